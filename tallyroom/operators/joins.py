@@ -6,11 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroom.functions.literals import literal_array
 from tallyroom.operators.sizing import is_small
 from tallyroom.session import shuffle_width
 
-# A key with more than this share of the rows is hot, so there are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.005
+# At most this many keys are spread, which covers every key with more than half a percent of the rows.
+MAX_HOT_KEYS = 200
+
+# A hot key is cut into pieces this many times smaller than a task's share, so that they pack evenly.
+PIECES_PER_TASK = 32
 
 _SALT = "_salt"
 
@@ -19,22 +23,33 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     """Join rows to a table that has at most a few rows for each key.
 
     ``how`` is inner, left, semi or anti. No broadcast is forced: if a side is small, the join is left to
-    the planner, which checks the size itself. Otherwise one pass over the key column finds the hot keys.
-    Their rows, and rows without a key, are spread over all tasks by a hash of their content, and only their
-    partners in ``table`` are copied. The hash sends a row to the same task on every retry; exact copies stay
-    together and are left to adaptive skew handling, as are keys below ``HOT_SHARE``.
+    the planner, which checks the size itself. Otherwise a sketch of the key column finds the hot keys, null
+    among them. Their rows are cut into pieces by a hash of their content, and only their partners in
+    ``table`` are copied. The hash sends a row to the same task on every retry; exact copies stay together
+    and are left to adaptive skew handling, as are the lesser keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if is_small(table) or is_small(rows):
+    hot = {} if is_small(table) or is_small(rows) else _pieces_by_key_hash(rows, key)
+    if not hot:
         return rows.join(table, key, how)
 
-    frequent = rows.freqItems([key], HOT_SHARE).first()[0]
-    is_hot = F.col(key).isin([F.lit(value) for value in frequent if value is not None])
-    ways = shuffle_width(rows.sparkSession)
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    return rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
+    by_hash = F.map_from_arrays(literal_array(list(hot), "bigint"), literal_array(list(hot.values()), "int"))
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
+    salted = rows.withColumn(_SALT, F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def _pieces_by_key_hash(rows: DataFrame, key: str) -> dict[int, int]:
+    """How many pieces each hot key needs, from one pass over the key column that shuffles no rows."""
+    width = shuffle_width(rows.sparkSession)
+    one_sketch_per_core = rows.select(F.xxhash64(key).alias("key")).coalesce(width)
+    frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})")
+    total, counts = one_sketch_per_core.agg(F.count("*"), frequent).first()
+    pieces = {key_hash: count * width * PIECES_PER_TASK // total for key_hash, count in counts}
+    return {key_hash: count for key_hash, count in pieces.items() if count > 1}
 
 
 def with_any_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

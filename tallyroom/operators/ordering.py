@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyroom.functions.literals import literal_array
 from tallyroom.operators.sizing import input_bytes
 from tallyroom.session import shuffle_width
 
@@ -25,6 +26,8 @@ _RANGE = "_range"
 
 def cut_points(rows: DataFrame, position: Column, ranges: int) -> list[float]:
     """Ascending values that cut a numeric expression into at most ``ranges`` parts of about equal size."""
+    if ranges < 2:
+        return []
     positions = rows.select(position.cast("double").alias("position"))
     one_sketch_per_core = positions.coalesce(shuffle_width(rows.sparkSession))
     shares = [part / ranges for part in range(1, ranges)]
@@ -35,8 +38,8 @@ def range_number(value: Column, cuts: Sequence[float], data_type: str = "double"
     """How many of the ascending cut points are at most the value, by binary search; 0 for null."""
     if not cuts:
         return F.lit(0)
-    points = F.split(F.lit(",".join(map(str, cuts))), ",").cast(f"array<{data_type}>")
-    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
+    points = literal_array(cuts, data_type)
+    steps = literal_array([1 << power for power in reversed(range(len(cuts).bit_length()))], "int")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(points, passed + step - 1) <= value.cast(data_type), passed + step).otherwise(passed)

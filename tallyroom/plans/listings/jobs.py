@@ -23,6 +23,9 @@ from tallyroom.sources.journal import Journal
 from tallyroom.sources.scratch import materialize
 from tallyroom.spec import Field
 
+# The columns that the cleaning rules compare or fill keep their declared types, whatever their values suggest.
+_NEEDED_TYPES = {f.name: f for f in LISTING_FIELDS if f.name in (*cleaning.FILL_VALUES, "rating", "ratings_count")}
+
 
 def infer_crawl_types(records: DataFrame) -> DataFrame:
     """The names and types of a crawl's columns. A crawl without files is taken to have the usual columns."""
@@ -60,7 +63,7 @@ def clean_crawl(
     with Journal(spark, output).new_entry() as run:
         records = read_records(spark, source)
         types = run.write("column_types", infer_crawl_types(records))
-        fields = fields or inferred_fields(types)
+        fields = fields or [_NEEDED_TYPES.get(field.name, field) for field in inferred_fields(types)]
         raw, filled = _before_and_after_filling(records, fields)
 
         survivors = cleaning.first_copies(filled, SEQ).withColumnRenamed("sale", "Sale")

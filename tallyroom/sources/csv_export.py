@@ -8,7 +8,8 @@ from tallyroom.operators.cleaning import nan_to_null
 # Quoted line breaks make a file unsplittable for most readers, so no file is allowed to grow without bound.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Left unset, the character that escapes the escape is NUL, which the reader then drops beside a quote.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def write_indexed_csv(rows: DataFrame, folder: str, index: str) -> DataFrame:

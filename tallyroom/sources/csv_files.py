@@ -68,14 +68,14 @@ def in_file_order(records: DataFrame) -> OrderedRows:
 
 
 def delivery_number(path: Column) -> Column:
-    """A file's id, which is the same in every run: the digits of its name, as in ``sales-2025-01-15.csv``.
+    """A file's id, the same in every run: the number that ends its name, as in ``sales-2025-01-15.csv``.
 
-    A name without digits, or with more than 18, gets a negative id from its hash and so comes first.
+    Any other file is known by its path, whose hash is made negative so that numbered files come later.
     """
-    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    digits = F.regexp_replace(F.regexp_replace(name, r"(\.[A-Za-z]\w*)+$", ""), "[^0-9]", "")
-    from_hash = F.xxhash64(name).bitwiseOR(F.lit(-(2**63)))
-    return F.when(F.length(digits).between(1, 18), digits.cast("bigint")).otherwise(from_hash)
+    name = F.url_decode(F.substring_index(path, "/", -1))
+    digits = F.translate(F.regexp_extract(name, r"\A[^0-9]*([0-9_-]+)(\.[A-Za-z]\w*)*\z", 1), "_-", "")
+    from_path = F.xxhash64(path).bitwiseOR(F.lit(-(2**63)))
+    return F.when(F.length(digits).between(1, 18), digits.cast("bigint")).otherwise(from_path)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:

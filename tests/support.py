@@ -5,10 +5,12 @@ import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +52,14 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before_finish() -> Iterator[None]:
+    """Have the job in the block die after it has written its rows, just before it would record that."""
+    with patch("tallyroom.sources.files.create_marker", side_effect=OSError("power cut")):
+        with pytest.raises(Exception, match="power cut"):
+            yield
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows given by position or by name; columns that a named row leaves out are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
