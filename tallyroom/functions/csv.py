@@ -6,6 +6,8 @@ trimmed. Spark's CSV reader and casts repair what they can (an unclosed quote, `
 number), whereas a load has to report such input, so the forms are stated here as patterns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ _UP_TO_OPEN_FIELD = rf'(?:{_FIELD},)*+"{_IN_QUOTES}'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# Values that are readable by their look alone: too short to overflow, or days that every year has.
+_MONTH_AND_DAY = "(?:0?[1-9]|1[0-2])/(?:1[0-9]|2[0-8]|0?[1-9])|(?:0?[13-9]|1[0-2])/(?:29|30)|(?:0?[13578]|1[02])/31"
+_PLAINLY_READABLE = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,30}+\.?[0-9]*+",
+    "date": f"(?:{_MONTH_AND_DAY})/[1-9][0-9]{{3}}",
+}
+
+
+def plainly_fits(record: Column, data_types: Sequence[str]) -> Column:
+    """A quick test that a record has exactly these fields, each empty or readable.
+
+    It passes nearly every good record in one match, and no bad one. Those it fails need a closer look.
+    """
+    forms = {kind: f'(?:{form}|"(?:{form})?"|)' for kind, form in _PLAINLY_READABLE.items()}
+    return record.rlike(rf"\A{','.join({'string': _FIELD, **forms}[kind] for kind in data_types)}\z")
+
 
 def has_fields(record: Column, at_least: int = 1, at_most: int | None = None) -> Column:
     """Whether a record's quoting is intact and its number of fields lies within the bounds."""
@@ -26,10 +46,9 @@ def has_fields(record: Column, at_least: int = 1, at_most: int | None = None) ->
 
 
 def split_fields(record: Column) -> Column:
-    """The unquoted fields of a record, or null if its quoting is broken."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    plain = F.when(~record.contains('"'), F.split(record, ","))
-    return plain.when(has_fields(record), F.transform(as_written, _unquote))
+    """The unquoted fields of a record whose quoting is intact."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(r'((?:"[^"]*+")++|[^,]*+),'), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

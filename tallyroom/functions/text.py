@@ -19,8 +19,10 @@ _PLAIN_LETTERS = {
 def decode_windows_1252(content: Column) -> Column:
     """Bytes in Windows-1252, which many exporters call latin1 and Spark does not offer, as text."""
     text = F.decode(content, "ISO-8859-1")
-    translated = F.translate(text, "".join(map(chr, WINDOWS_1252_UPPER)), "".join(WINDOWS_1252_UPPER.values()))
-    return F.when(text.rlike(r"[\x80-\x9F]"), translated).otherwise(text)
+    misread, meant = "".join(map(chr, WINDOWS_1252_UPPER)), "".join(WINDOWS_1252_UPPER.values())
+    # Replacing only the few characters that occur is several times faster than translating the whole text.
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\x80-\x9F]"), 0))
+    return F.aggregate(found, text, lambda done, letter: F.replace(done, letter, F.translate(letter, misread, meant)))
 
 
 def any_spelling(text: Column | str) -> Column:

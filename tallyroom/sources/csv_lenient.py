@@ -28,7 +28,7 @@ SEQ = "seq"
 def header_names(records: DataFrame) -> list[str]:
     """The column names in the first file's header, as distinct identifiers; none if there is no file."""
     first = records.where(F.col("line_no") == 0).orderBy("file_id").limit(1)
-    header = first.select(split_fields(F.col("content"))).first()
+    header = first.select(F.when(has_fields(first.content), split_fields(first.content))).first()
     if header and header[0] is None:
         raise ValueError("the header of the first file has broken quoting")
     names = []

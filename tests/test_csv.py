@@ -4,6 +4,8 @@ import csv
 import gzip
 import itertools
 import random
+from calendar import monthrange
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyroom.functions.csv import has_fields, read_as, split_fields
 from tallyroom.sources.csv_export import write_indexed_csv
-from tallyroom.sources.csv_files import RECORD_SCHEMA, read_lines, read_records
+from tallyroom.sources.csv_files import LINE_SCHEMA, RECORD_SCHEMA, read_lines, read_records
 from tallyroom.sources.csv_lenient import header_names, infer_types
+from tallyroom.sources.csv_strict import check_lines
+from tallyroom.spec import Field, Table
 from tests.support import assert_same_rows, configured, frame, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -61,13 +65,35 @@ def test_every_short_record_splits_as_a_character_scan_does(spark):
     records = ["".join(letters) for size in range(7) for letters in itertools.product('a,"\n ', repeat=size)]
     record = F.col("record")
     found = frame(spark, "record string", [(text,) for text in records]).select(
-        record, split_fields(record), has_fields(record, at_most=3)
+        record, F.when(has_fields(record), split_fields(record)), has_fields(record, at_most=3)
     )
     for text, fields, has_few in found.collect():
         assert fields == fields_of(text), repr(text)
         assert has_few == (fields is not None and len(fields) <= 3), repr(text)
 
 
+def test_every_short_line_is_checked_and_read_as_a_character_scan_does(spark):
+    table = Table("pairs", (Field("a", "string"), Field("b", "string")))
+    texts = ["".join(letters) for size in range(7) for letters in itertools.product('#,"\r\0 ', repeat=size)]
+    lines = frame(spark, LINE_SCHEMA, [(file_id, 1, text.encode()) for file_id, text in enumerate(texts)])
+    for row in check_lines(lines, table).collect():
+        fields = fields_of(texts[row.file_id].removesuffix("\r")) or []
+        assert row.reason == (None if len(fields) == 2 else "fields"), repr(texts[row.file_id])
+        assert row.reason or [row.a, row.b] == [field or None for field in fields], repr(texts[row.file_id])
+
+
+def test_exactly_the_days_of_the_calendar_pass_the_check(spark):
+    days = list(itertools.product((1900, 2015, 2016), range(14), range(33)))
+    written = [form.format(*day).encode() for day in days for form in ("{1}/{2}/{0}", '"{1:02}/{2:02}/{0}"')]
+    lines = frame(spark, LINE_SCHEMA, [(place // 2, 1, line) for place, line in enumerate(written)])
+    for row in check_lines(lines, Table("days", (Field("day", "date"),))).collect():
+        year, month, day = days[row.file_id]
+        if 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]:
+            assert (row.reason, row.day) == (None, date(year, month, day))
+        else:
+            assert row.reason == "date"
+
+
 def test_a_field_may_be_huge_and_full_of_quotes(spark):
     text = 'a "b",\n' * 200_000
     record = frame(spark, "record string", [('1,"' + text.replace('"', '""') + '",2',)])
