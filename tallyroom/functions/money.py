@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 
 def exact_sum(amount: str) -> Column:
-    """The exact sum of a column of doubles, each taken to four decimals; null if all are null."""
-    return F.sum(F.col(amount).cast("decimal(34,4)"))
+    """The exact sum of a column of doubles, each taken to four decimals; null if all are null.
+
+    Spark casts a double to a decimal by way of its text, which costs more than all the rest of a report.
+    Only huge amounts and those close to half a ten-thousandth need that; the others are scaled instead.
+    """
+    scaled = f"`{amount}` * 1e4"
+    is_clear = f"abs({scaled}) < 1e13 AND abs({scaled} - rint({scaled})) < 0.49"
+    return F.expr(
+        f"sum(if({is_clear}, CAST(rint({scaled}) AS bigint) * 0.0001, CAST(`{amount}` AS decimal(34,4))))"
+    )
 
 
 def to_cents(total: Column | str) -> Column:

@@ -23,24 +23,30 @@ from tallyroom.sources.scratch import materialize
 STATEMENT = "statement_id"
 CLAIM = "claim"
 
-CLAIMS_PER_TASK = 500_000
+CLAIMS_PER_TASK = 200_000
 
 
-def lost_claims(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
+def lost_claims(claims: DataFrame, at_most: int, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """Each statement that loses, with one value that an earlier winner holds.
 
-    ``claims`` has one row for each distinct pair of ``statement_id`` and non-null ``claim``, as has the result.
+    ``claims`` has one row for each distinct pair of ``statement_id`` and non-null ``claim``, and no more
+    than ``at_most`` rows. The result has the same two columns.
     """
-    losses = []
+    if at_most <= claims_per_task:
+        return _lost_in_one_range(claims)
+    claims, losses = materialize(claims), []
     while (waiting := claims.count()) > claims_per_task:
         winners = materialize(_winners_of_pass(claims, math.ceil(2 * waiting / claims_per_task)))
         held = lookup(claims, winners, STATEMENT, "semi").select(CLAIM, F.col(STATEMENT).alias("holder"))
         beaten = lookup(claims, held, CLAIM).where(F.col("holder") < F.col(STATEMENT))
         losses.append(materialize(beaten.groupBy(STATEMENT).agg(F.min(CLAIM).alias(CLAIM))))
         claims = materialize(lookup(claims, winners.union(losses[-1].select(STATEMENT)), STATEMENT, "anti"))
+    return union_all([*losses, _lost_in_one_range(claims)])
 
-    last_range = claims.withColumns({"part": F.lit("last"), "waits": F.lit(False)})
-    return union_all([*losses, _walk_parts(last_range).where(F.isnotnull(CLAIM))])
+
+def _lost_in_one_range(claims: DataFrame) -> DataFrame:
+    whole = claims.withColumns({"part": F.lit("whole"), "waits": F.lit(False)})
+    return _walk_parts(whole).where(F.isnotnull(CLAIM))
 
 
 def _winners_of_pass(claims: DataFrame, ranges: int) -> DataFrame:

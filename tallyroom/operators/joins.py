@@ -19,7 +19,9 @@ PIECES_PER_TASK = 32
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join rows to a table that has at most a few rows for each key.
 
     ``how`` is inner, left, semi or anti. No broadcast is forced: if a side is small, the join is left to
@@ -27,10 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     among them. Their rows are cut into pieces by a hash of their content, and only their partners in
     ``table`` are copied. The hash sends a row to the same task on every retry; exact copies stay together
     and are left to adaptive skew handling, as are the lesser keys.
+
+    If ``rows`` is itself a join, pass the table that supplied its keys as ``keys_from``, so that the sketch
+    need not run that join.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = {} if is_small(table) or is_small(rows) else _pieces_by_key_hash(rows, key)
+    if is_small(table) or is_small(rows):
+        return rows.join(table, key, how)
+    hot = _pieces_by_key_hash(rows if keys_from is None else keys_from, key)
     if not hot:
         return rows.join(table, key, how)
 

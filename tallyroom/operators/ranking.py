@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ordering import in_order
+from tallyroom.operators.sizing import is_small
 from tallyroom.sources.scratch import materialize
 
 RANK = "rank_no"
@@ -35,7 +36,9 @@ def top_within(groups: DataFrame, within: list[str], measure: str, label: str, k
 
 
 def rank_many(groups: DataFrame, measure: str, label: str) -> DataFrame:
-    """Rank any number of rows, spread over all tasks."""
+    """Rank any number of rows, spread over all tasks unless they come from a small input."""
+    if is_small(groups):
+        return rank_few(groups, measure, label)
     worse = F.coalesce(-F.col(measure).cast("double"), F.lit(float("inf")))
     ordered = in_order(materialize(groups), F.isnull(measure), -F.col(measure), label, position=worse)
     return ordered.numbered(RANK).rows.withColumn(RANK, (F.col(RANK) + 1).cast("int"))

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+# Spark reads an input up to the first size in only a few tasks. The second is worth a task of heavy work.
+FEW_SPLITS_BYTES = 32 << 20
+HEAVY_TASK_BYTES = 128 << 10
+
 
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of everything that a frame reads, or None if a source does not say."""
@@ -16,3 +20,12 @@ def is_small(rows: DataFrame) -> bool:
     size = input_bytes(rows)
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return size is not None and size <= limit
+
+
+def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input out by a unique key before heavy work on each row. A large one is left as it is."""
+    size = input_bytes(rows)
+    if size is None or size > FEW_SPLITS_BYTES:
+        return rows
+    tasks = min(size // HEAVY_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key) if tasks > 1 else rows

@@ -1,6 +1,7 @@
 """Verdicts on insert statements, equal to running them one by one against a table that enforces its rules."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +27,15 @@ def decide_statements(
     among otherwise valid statements that share a value, and only those go on to ``lost_claims``.
     """
     claims = rows.select(STATEMENT, _claim(table)).dropna(subset=CLAIM)
-    checked, shared = run_together(
+    (shared, shared_count), checked = run_together(
         rows.sparkSession,
-        [
-            lambda: materialize(_check_alone(rows, claims, table, stored, parents or {})),
-            lambda: materialize(_shared_claims(claims)),
-        ],
+        [partial(_shared_claims, claims), partial(_check_alone, rows, claims, table, stored, parents or {})],
     )
     repeats = shared.where(F.col("count") > 1).select(STATEMENT, _about_claim(table, "occurs twice"))
     faulty = checked.dropna(subset="reason").select(STATEMENT).union(repeats.select(STATEMENT)).distinct()
-    contested = materialize(lookup(shared.drop("count"), faulty, STATEMENT, "anti"))
-    lost = lost_claims(contested).select(STATEMENT, _about_claim(table, "belongs to an earlier statement"))
+    contested = lookup(shared.drop("count"), faulty, STATEMENT, "anti")
+    too_late = _about_claim(table, "belongs to an earlier statement")
+    lost = lost_claims(contested, shared_count).select(STATEMENT, too_late)
 
     verdicts = _per_statement([checked, repeats, lost])
     return verdicts.select(STATEMENT, "row_count", F.isnull("reason").alias("accepted"), "reason")
@@ -63,13 +62,14 @@ def _check_alone(
         )
         for field in table.foreign_keys
     ]
-    return _per_statement([in_cells, taken, *without_parent])
+    return materialize(_per_statement([in_cells, taken, *without_parent]))
 
 
-def _shared_claims(claims: DataFrame) -> DataFrame:
-    """The values that were submitted more than once, with how often each statement holds them."""
+def _shared_claims(claims: DataFrame) -> tuple[DataFrame, int]:
+    """How often each statement holds each value that was submitted more than once, and that table's size."""
     recurring = claims.groupBy(CLAIM).count().where(F.col("count") > 1).select(CLAIM)
-    return lookup(claims, recurring, CLAIM, "semi").groupBy(STATEMENT, CLAIM).count()
+    shared = materialize(lookup(claims, recurring, CLAIM, "semi").groupBy(STATEMENT, CLAIM).count())
+    return shared, shared.count()
 
 
 def _per_statement(findings: list[DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyroom.sources.csv_lenient import (
     inferred_fields,
     malformed_records,
     read_rows,
+    split_records,
 )
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.scratch import materialize
@@ -27,9 +28,11 @@ from tallyroom.spec import Field
 _NEEDED_TYPES = {f.name: f for f in LISTING_FIELDS if f.name in (*cleaning.FILL_VALUES, "rating", "ratings_count")}
 
 
-def infer_crawl_types(records: DataFrame) -> DataFrame:
-    """The names and types of a crawl's columns. A crawl without files is taken to have the usual columns."""
-    return infer_types(records, header_names(records) or [field.name for field in LISTING_FIELDS])
+def infer_crawl_types(spark: SparkSession, source: str) -> DataFrame:
+    """The names and types of a crawl's columns, from its header and all of its values."""
+    records = read_records(spark, source)
+    names = _column_names(records, None)
+    return infer_types(split_records(records, len(names)), names)
 
 
 def import_crawl(
@@ -40,9 +43,9 @@ def import_crawl(
     With ``fields=None`` the columns are named by the header and typed by their values.
     """
     with Journal(spark, output).new_entry() as run:
-        records = read_records(spark, source)
-        fields = fields or inferred_fields(infer_crawl_types(records))
-        tables = {"listings": read_rows(records, fields).rows, "malformed": malformed_records(records, len(fields))}
+        split, names = _split_crawl(spark, source, fields)
+        fields = fields or inferred_fields(infer_types(split, names))
+        tables = {"listings": read_rows(split, fields).rows, "malformed": malformed_records(split)}
         return run.write_all(tables)["listings"]
 
 
@@ -61,14 +64,15 @@ def clean_crawl(
     crawl before and after cleaning. With ``fields=None`` the crawl may have any further columns, in any order.
     """
     with Journal(spark, output).new_entry() as run:
-        records = read_records(spark, source)
-        types = run.write("column_types", infer_crawl_types(records))
+        split, names = _split_crawl(spark, source, fields)
+        types = infer_types(split, names)
         fields = fields or [_NEEDED_TYPES.get(field.name, field) for field in inferred_fields(types)]
-        raw, filled = _before_and_after_filling(records, fields)
+        raw, filled = _before_and_after_filling(split, fields)
 
         survivors = cleaning.first_copies(filled, SEQ).withColumnRenamed("sale", "Sale")
         reports = {
-            "malformed": malformed_records(records, len(fields)),
+            "malformed": malformed_records(split),
+            "column_types": types,
             "head_and_tail": head_and_tail(raw, SEQ),
             "missing_cells": _compared(missing_counts(raw.drop(SEQ)), missing_counts(filled.drop(SEQ))),
             "top_rated": cleaning.top_rated(filled),
@@ -81,11 +85,24 @@ def clean_crawl(
     return exported.withColumnRenamed("Sale", "sale")
 
 
-def _before_and_after_filling(records: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, DataFrame]:
-    """The typed rows as read and as filled, both from one table that took one parse and one shuffle."""
+def _column_names(records: DataFrame, fields: Sequence[Field] | None) -> list[str]:
+    """The declared names or else the header's. A crawl without files is taken to have the usual columns."""
+    if fields:
+        return [field.name for field in fields]
+    return header_names(records) or [field.name for field in LISTING_FIELDS]
+
+
+def _split_crawl(spark: SparkSession, source: str, fields: Sequence[Field] | None) -> tuple[DataFrame, list[str]]:
+    records = read_records(spark, source)
+    names = _column_names(records, fields)
+    return materialize(split_records(records, len(names))), names
+
+
+def _before_and_after_filling(split: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, DataFrame]:
+    """The typed rows as read and as filled, both from one table that is numbered and filled in one shuffle."""
     changed = [*cleaning.FILL_VALUES, "variations"]
     gaps = F.struct(*(F.isnull(name).alias(name) for name in changed))
-    rows = read_rows(records, fields).transform(lambda typed: typed.withColumn("_gap", gaps))
+    rows = read_rows(split, fields).transform(lambda typed: typed.withColumn("_gap", gaps))
     filled = materialize(cleaning.fill_gaps(rows))
     raw = filled.withColumns({name: F.when(~F.col(f"_gap.{name}"), F.col(name)) for name in changed})
     return raw.drop("_gap"), filled.drop("_gap")

@@ -12,7 +12,6 @@ from tallyroom.operators.medians import fill_medians
 from tallyroom.operators.ordering import in_order
 from tallyroom.plans.listings import cleaning, jobs
 from tallyroom.schemas import LISTINGS
-from tallyroom.sources.csv_files import read_records
 from tallyroom.sources.scratch import scratch_folder
 from tallyroom.sources.tables import read_table, table_path
 
@@ -39,7 +38,7 @@ def read_listings_csv(spark: SparkSession, data_dir: str, output: str | None = N
 
 def infer_listing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and type the raw crawl's columns from its header and all of its values."""
-    return jobs.infer_crawl_types(read_records(spark, _crawl(data_dir)))
+    return jobs.infer_crawl_types(spark, _crawl(data_dir))
 
 
 def export_listings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

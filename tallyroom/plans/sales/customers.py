@@ -45,14 +45,15 @@ def resolve_buyers(lines: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -
     ``buyer_id`` is the buyer's smallest customer id and ``buyer_name`` that id's most frequent spelling.
     Profit is exact, so that the rows can be summed further.
     """
-    visits = lines.groupBy("order_id", "customer_id", "customer_name", "segment", "postal_code")
+    untraced_order = F.when(F.isnull("customer_id"), F.col("order_id")).alias("order_id")
+    visits = lines.groupBy("customer_id", "customer_name", "segment", "postal_code", untraced_order)
     visits = materialize(visits.agg(F.count("*").alias("line_count"), exact_sum("profit").alias("profit")))
     identified = visits.where(F.isnotnull("customer_id"))
     buyers = materialize(_merge_accounts(_accounts(identified), max_coincidence))
 
     by_id = F.when(F.col("customer_id") == F.col("buyer_id"), "id").otherwise("profile")
     known = lookup(identified, buyers.drop("name_key"), "customer_id").withColumn("matched_by", by_id)
-    traced = _trace(visits.where(F.isnull("customer_id")), identified, buyers)
+    traced = _trace(visits.where(F.isnull("customer_id")), lines, buyers)
     assigned = known.unionByName(traced.select(*known.columns))
     return assigned.groupBy("customer_id", "customer_name", "buyer_id", "buyer_name", "matched_by").agg(
         F.sum("line_count").alias("line_count"), F.sum("profit").alias("profit")
@@ -71,10 +72,11 @@ def top_buyers(resolved: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _accounts(visits: DataFrame) -> DataFrame:
-    """Each customer id with the name, segment and postal code of most of its visits."""
+    """Each customer id with the name, segment and postal code of most of its lines."""
     traits = ["customer_name", "segment", "postal_code"]
-    texts = visits.select("customer_id", *(F.col(name).cast("string") for name in traits))
-    votes = texts.unpivot("customer_id", traits, "trait", "value").groupBy("customer_id", "trait", "value").count()
+    texts = visits.withColumn("postal_code", F.col("postal_code").cast("string"))
+    seen = texts.unpivot(["customer_id", "line_count"], traits, "trait", "value")
+    votes = seen.groupBy("customer_id", "trait", "value").agg(F.sum("line_count").alias("count"))
 
     def usual(trait: str) -> Column:
         counts = (F.col("trait") == trait) & F.isnotnull("value")
@@ -105,9 +107,11 @@ def _merge_accounts(accounts: DataFrame, max_coincidence: float) -> DataFrame:
     )
 
 
-def _trace(anonymous: DataFrame, identified: DataFrame, buyers: DataFrame) -> DataFrame:
+def _trace(anonymous: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
     """Visits without a customer id, with the buyer that their order or else their name points to."""
-    by_order = _sole_value(identified, "order_id", "customer_id").withColumnRenamed("sole", "by_order")
+    orders = anonymous.select("order_id").distinct()
+    same_orders = lookup(lines.select("order_id", "customer_id"), orders, "order_id", "semi")
+    by_order = _sole_value(same_orders, "order_id", "customer_id").withColumnRenamed("sole", "by_order")
     by_name = _sole_value(buyers, "name_key", "buyer_id").withColumnRenamed("sole", "by_name")
     keyed = anonymous.withColumn("name_key", name_key(F.col("customer_name")))
     pointed = lookup(lookup(keyed, by_order, "order_id", "left"), by_name, "name_key", "left")

@@ -105,5 +105,5 @@ def orders_with_any_customer(customers: DataFrame, orders: DataFrame) -> DataFra
 def item_details(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The items of known orders and products, with the product's name and the price actually charged."""
     ordered = lookup(items, orders.select("order_id"), "order_id", "semi")
-    named = lookup(ordered, products.select("product_id", "product_name"), "product_id")
+    named = lookup(ordered, products.select("product_id", "product_name"), "product_id", keys_from=items)
     return named.select("item_id", "order_id", "product_name", "quantity", "unit_price", "discount_pct")

@@ -30,7 +30,7 @@ def order_lines(shop: Shop) -> DataFrame:
         "item_id", "order_id", "product_id", "quantity", to_decimal_cents(net_amount()).alias("net_amount")
     )
     described = lookup(items, shop.products.select("product_id", "product_name", "category"), "product_id", "left")
-    return lookup(described, orders, "order_id", "left").select(
+    return lookup(described, orders, "order_id", "left", keys_from=items).select(
         "item_id",
         "order_id",
         "order_date",
@@ -63,7 +63,7 @@ def by_state_and_tier(shop: Shop) -> DataFrame:
     orders = lookup(placed, shop.customers.select("customer_id", "state"), "customer_id")
     products = shop.products.select("product_id", "category", price_tier(F.col("unit_price")).alias("price_tier"))
     items = shop.order_items.select("order_id", "product_id", "quantity", net_amount().alias("net"))
-    sold = lookup(lookup(items, products, "product_id"), orders, "order_id")
+    sold = lookup(lookup(items, products, "product_id"), orders, "order_id", keys_from=items)
 
     # An order has one customer, so both distinct counts come from one regrouping instead of copying each row.
     cell = ["state", "category", "price_tier"]

@@ -17,6 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM never compiles a longer method, so a stage that would need one is better off split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job or a micro-batch generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than planning with it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

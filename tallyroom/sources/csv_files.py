@@ -15,7 +15,7 @@ from tallyroom.functions.csv import opens_quotes, stays_in_quotes
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ordering import OrderedRows, in_order
 from tallyroom.sources.scratch import materialize
-from tallyroom.sources.tables import literal_rows
+from tallyroom.sources.tables import no_rows
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, content binary"
 RECORD_SCHEMA = "file_id bigint, line_no bigint, content string"
@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None)
     wanted = delivered if skip is None else delivered.join(skip.select("file_id"), "file_id", "anti")
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in wanted.select("path").collect()]
     if not paths:
-        return literal_rows(spark, LINE_SCHEMA)
+        return no_rows(spark, LINE_SCHEMA)
     return number_lines(scan_lines(spark.read, paths), delivery_number(F.col("path")))
 
 
@@ -58,7 +58,7 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     long_numbers = F.regexp_replace("path", "[0-9]+", "0" * 19 + "$0")
     name_order = Window.orderBy(F.regexp_replace(long_numbers, "0*([0-9]{20})", "$1"), "path")
     lines = number_lines(scan_lines(spark.read, source), F.dense_rank().over(name_order))
-    return materialize(_join_quoted_lines(lines))
+    return _join_quoted_lines(lines.withColumn("content", F.col("content").cast("string")))
 
 
 def in_file_order(records: DataFrame) -> OrderedRows:
@@ -112,27 +112,40 @@ def _refuse_shared_numbers(delivered: DataFrame) -> None:
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put lines that end inside quotes together with the lines that follow.
+    """Put the lines of each record together. Only records of several lines are regrouped."""
+    place = ["file_id", "line_no"]
+    continued = materialize(_lines_of_long_records(lines))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"], "\n")
+    pieces = lines.join(continued, place).groupBy("file_id", "record")
+    long_records = pieces.agg(F.min("line_no").alias("line_no"), joined.alias("content")).drop("record")
+    records = lines.join(continued, place, "anti").unionByName(long_records)
+    content = F.col("content")
+    without_cr = F.when(content.endswith("\r"), F.left(content, F.length(content) - 1))
+    return records.withColumn("content", without_cr.otherwise(content))
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The lines that end inside quotes and those after them, with a ``record`` number within their file.
 
     A line either settles whether it ends inside quotes whatever came before, or flips that state, or keeps
     it. So the state after any line is the last settled one, flipped once for each flipping line since.
     """
-    text = F.col("content").cast("string")
-    opens, flips = F.col("opens"), F.col("flips")
-    settles = (F.col("line_no") == 0) | (opens == stays_in_quotes(text))
-    marked = lines.withColumn("opens", opens_quotes(text)).withColumn("settles", settles)
-    marked = marked.withColumn("flips", (opens & ~F.col("settles")).cast("int"))
-
-    anchor = F.when(F.col("settles"), opens.cast("int") + F.col("flips_before"))
-    ends_record = 1 - (F.col("anchor") + F.col("flips_before") + flips).bitwiseAND(1)
-    numbered = (
-        in_file_order(marked)
+    content, opens = F.col("content"), F.col("opens")
+    effects = [opens_quotes(content).alias("opens"), stays_in_quotes(content).alias("stays")]
+    settles = (F.col("line_no") == 0) | (opens == F.col("stays"))
+    flips = (opens & ~settles).cast("int")
+    anchor = F.when(settles, opens.cast("int") + F.col("flips_before"))
+    states = (
+        in_file_order(materialize(lines.select("file_id", "line_no", *effects)))
         .with_total_before("flips_before", flips)
         .transform(lambda rows: rows.withColumn("anchor", anchor))
         .filled_forward("anchor")
-        .with_total_before("record", ends_record)
     )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text.alias("text"))))["text"], "\n")
-    records = numbered.rows.groupBy("file_id", "record")
-    content = F.regexp_replace(joined, r"\r\z", "").alias("content")
-    return records.agg(F.min("line_no").alias("line_no"), content).drop("record")
+    ends_inside = (F.col("anchor") + F.col("flips_before") + flips).bitwiseAND(1) == 1
+    unfinished = materialize(states.rows.where(ends_inside).select("file_id", "line_no"))
+
+    # Consecutive unfinished lines have the same difference between their line number and their count.
+    runs = in_file_order(unfinished).numbered("count").rows
+    return runs.selectExpr(
+        "file_id", "explode(array(line_no, line_no + 1)) AS line_no", "line_no - count AS record"
+    ).distinct()

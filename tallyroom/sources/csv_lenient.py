@@ -7,11 +7,12 @@ skipped. Only a record with too many fields or broken quoting is malformed.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.csv import has_fields, read_as, split_fields
 from tallyroom.operators.ordering import OrderedRows
+from tallyroom.operators.sizing import use_idle_cores
 from tallyroom.sources.csv_files import in_file_order
 from tallyroom.sources.tables import literal_rows
 from tallyroom.spec import Field
@@ -40,30 +41,44 @@ def header_names(records: DataFrame) -> list[str]:
     return names
 
 
-def read_rows(records: DataFrame, fields: Sequence[Field]) -> OrderedRows:
-    """The readable records as typed rows, led by ``seq``, which counts them from 0 across all files."""
+def split_records(records: DataFrame, width: int) -> DataFrame:
+    """Each record's ``cells`` as text, null where missing, or else its raw ``content`` if it is malformed.
+
+    This is the costly step. Materialize its result if more than one of the functions below is to use it.
+    """
+    content = F.col("content")
+    fits = F.when((F.col("line_no") != 0) & (content != ""), has_fields(content, at_most=width))
+    marks = ", ".join(map(repr, MISSING_MARKS))
+    present = F.expr(f"transform(fields, field -> if(field IN ({marks}), NULL, field))")
+    cells = ", ".join(f"get(fields, {place}) AS cell_{place}" for place in range(width))
+    return (
+        use_idle_cores(records, "file_id", "line_no")
+        .withColumn("readable", fits)
+        .withColumn("fields", F.when(F.col("readable"), split_fields(content)))
+        .withColumn("fields", present)
+        .withColumn("content", F.when(~F.col("readable"), content))
+        .selectExpr("file_id", "line_no", "readable", f"struct({cells}) AS cells", "content")
+    )
 
-    def typed(numbered: DataFrame) -> DataFrame:
-        values = [read_as(F.get("values", place), field.type).alias(field.name) for place, field in enumerate(fields)]
-        return numbered.withColumn("values", _present_values()).withColumn("row", F.struct(*values))
 
-    readable = in_file_order(records).transform(lambda rows: rows.where(_is_readable(len(fields))))
-    return readable.numbered(SEQ).transform(typed).select(SEQ, "row.*")
+def read_rows(split: DataFrame, fields: Sequence[Field]) -> OrderedRows:
+    """The readable records as typed rows, led by ``seq``, which counts them from 0 across all files."""
+    values = [read_as(F.col(f"cells.cell_{place}"), f.type).alias(f.name) for place, f in enumerate(fields)]
+    typed = split.where("readable").select("file_id", "line_no", F.struct(*values).alias("row"))
+    return in_file_order(typed).numbered(SEQ).select(SEQ, "row.*")
 
 
-def malformed_records(records: DataFrame, width: int) -> DataFrame:
-    """The raw records that have more than ``width`` fields or broken quoting."""
-    return records.where((F.col("line_no") != 0) & ~has_fields(F.col("content"), at_most=width))
+def malformed_records(split: DataFrame) -> DataFrame:
+    """The raw records that have too many fields or broken quoting."""
+    return split.where("NOT readable").select("file_id", "line_no", "content")
 
 
-def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def infer_types(split: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's type, from all of its values, with the counts that decided it.
 
     A column is ``string`` if any value is no number, ``bigint`` if it has values and all are whole, and else
     ``double``. Gaps do not change a type.
     """
-    values = records.where(_is_readable(len(names))).select(_present_values().alias("values"))
-    padded = F.array(*(F.get("values", place) for place in range(len(names))))
     value = F.col("value")
     kind = (
         F.when(F.isnull(value), "missing")
@@ -71,12 +86,13 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
         .when(F.isnotnull(read_as(value, "double")), "fraction")
         .otherwise("text")
     )
-    cells = values.select(F.posexplode(padded).alias("place", "value")).select("place", kind.alias("kind"))
+    values = F.posexplode(F.when(F.col("readable"), F.array("cells.*"))).alias("place", "value")
+    cells = split.select(values).select("place", kind.alias("kind"))
     tallies = {f"{name}_count": F.count_if(F.col("kind") == name) for name in ("missing", "whole", "fraction", "text")}
     counts = cells.groupBy("place").agg(*(tally.alias(name) for name, tally in tallies.items()))
 
     header = ({"place": place, "column_name": name} for place, name in enumerate(names))
-    columns = literal_rows(records.sparkSession, "place int, column_name string", header)
+    columns = literal_rows(split.sparkSession, "place int, column_name string", header)
     inferred = (
         F.when(F.col("text_count") > 0, "string")
         .when((F.col("whole_count") > 0) & (F.col("fraction_count") == 0), "bigint")
@@ -89,12 +105,3 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
 def inferred_fields(types: DataFrame) -> list[Field]:
     """The result of ``infer_types``, one row per column, as fields to read the records with."""
     return [Field(row.column_name, row.inferred_type) for row in sorted(types.collect())]
-
-
-def _is_readable(width: int) -> Column:
-    content = F.col("content")
-    return (F.col("line_no") != 0) & (content != "") & has_fields(content, at_most=width)
-
-
-def _present_values() -> Column:
-    return F.transform(split_fields(F.col("content")), lambda field: F.when(~field.isin(*MISSING_MARKS), field))

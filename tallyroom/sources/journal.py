@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyroom.session import run_together
 from tallyroom.sources import files
 from tallyroom.sources.scratch import scratch_scope, write_parquet
-from tallyroom.sources.tables import literal_rows
+from tallyroom.sources.tables import no_rows
 
 _FINISHED = "_FINISHED"
 _ENTRY_NAME = re.compile(r"(\d{6,})(?:-([\w-]+))?")
@@ -91,12 +91,12 @@ class Journal:
     def read_latest(self, name: str, schema: str) -> DataFrame:
         """The current version of a table that every entry replaces; empty before the first."""
         entry = self.latest()
-        return entry.read(name, schema) if entry else literal_rows(self.spark, schema)
+        return entry.read(name, schema) if entry else no_rows(self.spark, schema)
 
     def read_all(self, name: str, schema: str) -> DataFrame:
         """All rows of a table that entries add to; empty before the first does."""
         paths = [entry.path(name) for entry in self.entries() if files.exists(self.spark, entry.path(name))]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _begun(self) -> list[Entry]:
         names = filter(None, map(_ENTRY_NAME.fullmatch, files.list_names(self.spark, self.folder)))

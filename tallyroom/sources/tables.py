@@ -19,12 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table.name))
 
 
-def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping] = ()) -> DataFrame:
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
     """A few rows of metadata as a constant in the plan, which needs no Python worker to evaluate."""
     constant = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the planner knows to be empty, so that it drops any join or union with it."""
+    return literal_rows(spark, schema, []).where(F.lit(False))
+
+
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns in their declared order and types, followed by any extra columns."""
     return rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields), *extra)

@@ -28,9 +28,10 @@ _MATCHED_SCHEMA = (
 
 def with_verdict(submitted: DataFrame, customers: DataFrame, orders: DataFrame, today: date | None = None) -> DataFrame:
     """Each submitted order, completed, with the first fault that it has by itself or against the stored tables."""
-    rows = completed(submitted, INTO_ORDERS, today)
-    rows = lookup(rows, customers.select("customer_id", F.lit(True).alias("has_customer")), "customer_id", "left")
-    rows = lookup(rows, orders.select("order_id", F.lit(True).alias("is_stored")), "order_id", "left")
+    known_customers = customers.select("customer_id", F.lit(True).alias("has_customer"))
+    known_orders = orders.select("order_id", F.lit(True).alias("is_stored"))
+    rows = lookup(completed(submitted, INTO_ORDERS, today), known_customers, "customer_id", "left")
+    rows = lookup(rows, known_orders, "order_id", "left", keys_from=submitted)
     amount_rules = [rule for rule in rules.cell_rules(ORDERS) if rule.column == "total_amount"]
     verdict = (
         F.when(rules.any_broken(rules.required_rules(ORDERS)), "required")

@@ -15,7 +15,7 @@ def assert_settled_in_order(spark, wanted: dict[int, set[int]], **options) -> No
             held |= wanted[statement]
 
     pairs = [(statement, claim) for statement, claims in wanted.items() for claim in claims]
-    lost = lost_claims(frame(spark, "statement_id bigint, claim bigint", pairs), **options).collect()
+    lost = lost_claims(frame(spark, "statement_id bigint, claim bigint", pairs), len(pairs), **options).collect()
     assert sorted(statement for statement, _ in lost) == sorted(blockers)
     assert all(claim in blockers[statement] for statement, claim in lost)
 

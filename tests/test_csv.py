@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyroom.functions.csv import has_fields, read_as, split_fields
 from tallyroom.sources.csv_export import write_indexed_csv
 from tallyroom.sources.csv_files import LINE_SCHEMA, RECORD_SCHEMA, read_lines, read_records
-from tallyroom.sources.csv_lenient import header_names, infer_types
+from tallyroom.sources.csv_lenient import header_names, infer_types, split_records
 from tallyroom.sources.csv_strict import check_lines
 from tallyroom.spec import Field, Table
 from tests.support import assert_same_rows, configured, frame, tuples
@@ -167,7 +167,7 @@ def test_header_names_become_distinct_identifiers(spark):
 
 def test_one_value_anywhere_decides_a_type_and_gaps_do_not(spark):
     rows = [(1, line_no, "1,1,1,NA") for line_no in range(1, 500)] + [(2, 1, "null,4.0,x"), (2, 2, "x,x,x,x,x")]
-    types = infer_types(frame(spark, RECORD_SCHEMA, rows), list("abcd")).orderBy("ordinal")
+    types = infer_types(split_records(frame(spark, RECORD_SCHEMA, rows), 4), list("abcd")).orderBy("ordinal")
     assert [row.inferred_type for row in types.collect()] == ["bigint", "double", "string", "double"]
 
 

@@ -1,5 +1,6 @@
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,14 @@ def test_money_sums_do_not_depend_on_partitioning(spark):
         )
 
 
+def test_scaled_amounts_equal_their_decimal_text(spark):
+    rng = random.Random(5)
+    amounts = {round(rng.uniform(-1, 1) * 10 ** rng.randrange(13), rng.randrange(2, 8)) for _ in range(20_000)}
+    sums = frame(spark, "amount double", [(amount,) for amount in amounts]).groupBy("amount")
+    for amount, total in sums.agg(exact_sum("amount")).collect():
+        assert total == Decimal(repr(amount)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+
 def test_a_percentage_comes_off_exactly(check):
     expected = {Decimal("33.33"): Decimal("0.006667"), Decimal(100): 0, None: Decimal("0.01")}
     check(lambda percent: less_percent(F.lit(Decimal("0.01")), percent), "decimal(5,2)", expected)
