@@ -89,7 +89,8 @@ def report_shop(
     spark: SparkSession, data_dir: str, statements: str, output: str, *, database: str | None, today: date | None
 ) -> DataFrame:
     """Apply insert statements to the shop and write every standard report."""
-    return shop_jobs.load_and_report(read_shop(spark, data_dir), read_submissions(spark, statements), output, database, today)
+    stored, submitted = read_shop(spark, data_dir), read_submissions(spark, statements)
+    return shop_jobs.load_and_report(stored, submitted, output, database, today)
 
 
 def stream_sales(spark: SparkSession, inbox: str, output: str, *, every: str | None) -> StreamingQuery:

@@ -107,7 +107,8 @@ SELECT row_no, product_id, last_value(variations IGNORE NULLS) OVER so_far AS va
     max(row_no) FILTER (listings.variations IS NOT NULL) OVER so_far AS source_row_no
 FROM listings WINDOW so_far AS (ORDER BY row_no)"""
 
-DEDUP_LISTINGS_KEEP_FIRST = f"SELECT min(row_no) AS row_no, {_DATA}, count(*) AS copies FROM {_PRESENT} GROUP BY {_DATA}"
+DEDUP_LISTINGS_KEEP_FIRST = f"""
+SELECT min(row_no) AS row_no, {_DATA}, count(*) AS copies FROM {_PRESENT} GROUP BY {_DATA}"""
 
 LISTINGS_CLEANING_EFFECT = f"""
 WITH unfilled AS (SELECT count(*) FROM {_filled(_PRESENT, "row_no")} WHERE variations IS NULL)

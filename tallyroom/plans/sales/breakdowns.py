@@ -22,7 +22,9 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     def revenue_before(distance: int) -> Column:
         return F.first("revenue").over(calendar.rangeBetween(-distance, -distance))
 
-    return months.withColumns({"previous_month_revenue": revenue_before(1), "previous_year_revenue": revenue_before(12)})
+    return months.withColumns(
+        {"previous_month_revenue": revenue_before(1), "previous_year_revenue": revenue_before(12)}
+    )
 
 
 def top_products_per_region(lines: DataFrame, k: int = 3) -> DataFrame:

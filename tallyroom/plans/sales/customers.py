@@ -117,7 +117,8 @@ def _trace(anonymous: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFra
     pointed = lookup(lookup(keyed, by_order, "order_id", "left"), by_name, "name_key", "left")
     evidence = F.when(F.isnotnull("by_order"), "order").when(F.isnotnull("by_name"), "name").otherwise("unresolved")
     decided = pointed.withColumns({"account": F.coalesce("by_order", "by_name"), "matched_by": evidence})
-    return lookup(decided, buyers.select(F.col("customer_id").alias("account"), "buyer_id", "buyer_name"), "account", "left")
+    owners = buyers.select(F.col("customer_id").alias("account"), "buyer_id", "buyer_name")
+    return lookup(decided, owners, "account", "left")
 
 
 def _sole_value(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -46,7 +46,8 @@ def quarantine_sales_lines(spark: SparkSession, data_dir: str, output: str | Non
 
 def merge_sales_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales table after delivered lines have replaced or joined its lines by ``row_id``."""
-    return corrections.merge_corrections(_lines(spark, data_dir), _deliveries(data_dir), output or scratch_folder(spark))
+    stored = _lines(spark, data_dir)
+    return corrections.merge_corrections(stored, _deliveries(data_dir), output or scratch_folder(spark))
 
 
 def dedup_order_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

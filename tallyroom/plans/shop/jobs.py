@@ -76,7 +76,7 @@ def summary(shop: Shop, written: dict[str, DataFrame]) -> DataFrame:
         return rows.select(F.col(label).alias("label"), *numbers).unpivot("label", list(values), "report", "value")
 
     def size(report: str, label: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(report).alias("report"), F.lit(label).alias("label"), F.count("*").cast("double").alias("value"))
+        return figures(rows.agg(F.lit(label).alias("name"), F.count("*").alias("rows")), "name", **{report: "rows"})
 
     prices = {"avg_price": "avg_unit_price", "max_price": "most_expensive", "min_price": "cheapest"}
     return union_all(

@@ -25,7 +25,9 @@ def _customers_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, ORDERS)
 
 
-def shop_load(spark: SparkSession, data_dir: str, output: str | None = None, today: date | None = REPLAY_DAY) -> DataFrame:
+def shop_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date | None = REPLAY_DAY
+) -> DataFrame:
     """Apply every submitted statement to a new shop database, and return each statement's verdict."""
     database = new_database(spark, "shop", output)
     return loading.load_shop(read_shop(spark, data_dir), read_submissions(spark, data_dir), database, today)
@@ -73,7 +75,8 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email addresses that recur among stored and submitted customers, whatever their case."""
-    return checks.repeated_emails(read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, INTO_CUSTOMERS.log))
+    stored, submitted = read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, INTO_CUSTOMERS.log)
+    return checks.repeated_emails(stored, submitted)
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:

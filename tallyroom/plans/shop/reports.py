@@ -49,14 +49,17 @@ def high_priced_categories(products: DataFrame, mean_above: int = 2000) -> DataF
 
 
 def price_tiers(products: DataFrame) -> DataFrame:
-    return products.select("product_id", "product_name", "unit_price", price_tier(F.col("unit_price")).alias("price_tier"))
+    tier = price_tier(F.col("unit_price")).alias("price_tier")
+    return products.select("product_id", "product_name", "unit_price", tier)
 
 
 def delivered(orders: DataFrame) -> DataFrame:
     return orders.where(is_delivered())
 
 
-def not_cancelled_between(orders: DataFrame, first: date = date(2024, 8, 10), last: date = date(2024, 8, 25)) -> DataFrame:
+def not_cancelled_between(
+    orders: DataFrame, first: date = date(2024, 8, 10), last: date = date(2024, 8, 25)
+) -> DataFrame:
     """The orders from ``first`` to ``last``, both days included, that were not cancelled."""
     return orders.where(F.col("order_date").between(first, last) & (F.col("status") != "Cancelled"))
 
@@ -72,7 +75,9 @@ def delivery_totals(orders: DataFrame) -> DataFrame:
 
 
 def status_summary(orders: DataFrame) -> DataFrame:
-    totals = orders.groupBy("status").agg(F.count("order_id").alias("order_count"), F.sum("total_amount").alias("revenue"))
+    totals = orders.groupBy("status").agg(
+        F.count("order_id").alias("order_count"), F.sum("total_amount").alias("revenue")
+    )
     return rank_few(totals, "revenue", "status")
 
 

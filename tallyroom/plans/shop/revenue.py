@@ -67,7 +67,9 @@ def by_state_and_tier(shop: Shop) -> DataFrame:
 
     # An order has one customer, so both distinct counts come from one regrouping instead of copying each row.
     cell = ["state", "category", "price_tier"]
-    per_order = sold.groupBy(*cell, "customer_id", "order_id").agg(F.sum("quantity").alias("units"), F.sum("net").alias("net"))
+    per_order = sold.groupBy(*cell, "customer_id", "order_id").agg(
+        F.sum("quantity").alias("units"), F.sum("net").alias("net")
+    )
     return per_order.groupBy(*cell).agg(
         F.count("*").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
@@ -86,4 +88,5 @@ def customer_ranking(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
     )
     everyone = customers.select("customer_id").join(activity, "customer_id", "left")
-    return rank_sharing_ties(everyone.fillna(0, ["order_count", "delivered_orders", "delivered_revenue"]), "delivered_revenue")
+    everyone = everyone.fillna(0, ["order_count", "delivered_orders", "delivered_revenue"])
+    return rank_sharing_ties(everyone, "delivered_revenue")

@@ -99,7 +99,8 @@ def infer_types(split: DataFrame, names: Sequence[str]) -> DataFrame:
         .otherwise("double")
     )
     counted = columns.join(counts, "place", "left").fillna(0, list(tallies))
-    return counted.select((F.col("place") + 1).alias("ordinal"), "column_name", inferred.alias("inferred_type"), *tallies)
+    ordinal = (F.col("place") + 1).alias("ordinal")
+    return counted.select(ordinal, "column_name", inferred.alias("inferred_type"), *tallies)
 
 
 def inferred_fields(types: DataFrame) -> list[Field]:

@@ -42,7 +42,8 @@ def _clean_batch(earlier: Journal, batch: DataFrame, entry: Entry) -> None:
     filled = fill_gaps(in_order(batch, "row_no")).withColumn("variations", F.coalesce("variations", F.lit(carried)))
     survivors = materialize(first_copies(filled, "row_no").withColumn("fingerprint", _fingerprint()))
     # The history is first cut down to this batch's fingerprints, so it is scanned in one column and not shuffled.
-    seen = earlier.read_all("listings", "fingerprint binary").join(survivors.select("fingerprint"), "fingerprint", "semi")
+    history = earlier.read_all("listings", "fingerprint binary")
+    seen = history.join(survivors.select("fingerprint"), "fingerprint", "semi")
     progress = {
         "last_row_no": reached if last is None else last,
         "variations": carried if variations is None else variations,

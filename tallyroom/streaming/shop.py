@@ -45,7 +45,12 @@ def with_verdict(submitted: DataFrame, customers: DataFrame, orders: DataFrame,
 
 
 def screen_orders(
-    inbox: str, output: str, customers: DataFrame, orders: DataFrame, today: date | None = None, every: str | None = None
+    inbox: str,
+    output: str,
+    customers: DataFrame,
+    orders: DataFrame,
+    today: date | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Route arriving orders to ``passed`` or ``failed``, each by itself; the stored tables do not change."""
 

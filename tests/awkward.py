@@ -26,7 +26,10 @@ SALES_HEADER = ",".join(ORDER_LINES.columns).encode()
 
 def sales_line(**changes: str) -> bytes:
     """A well-formed delivered line, with some fields replaced by the given text."""
-    usual = "1,W-1,3/7/2016,03/09/2016,First Class,K1,Ann Lee,Trade,Land,Town,Shire,01000,Coast,P1,Pets,Bowl,Dish,12.5,2,0.2,1.25"
+    usual = (
+        "1,W-1,3/7/2016,03/09/2016,First Class,K1,Ann Lee,Trade,Land,Town,Shire,01000,Coast,"
+        "P1,Pets,Bowl,Dish,12.5,2,0.2,1.25"
+    )
     fields = dict(zip(ORDER_LINES.columns, usual.split(",")))
     return ",".join({**fields, **changes}.values()).encode("latin-1")
 
@@ -100,13 +103,15 @@ def _listing_records(rng: random.Random) -> list[tuple]:
         '8,"closed" early,1,1,1,a,a,a,a',
         '9,Long,3,3,150,🧵,,,"' + 'word, ""word"" ' * 4000 + '"',
     ]
-    files = {file_id: [LISTING_HEADER, *rng.choices(records, k=size)] for file_id, size in [(3, 60), (2**60, 9), (2**60 + 1, 9)]}
+    sizes = {3: 60, 2**60: 9, 2**60 + 1: 9}
+    files = {file_id: [LISTING_HEADER, *rng.choices(records, k=size)] for file_id, size in sizes.items()}
     return numbered({-1: [LISTING_HEADER], 2: [LISTING_HEADER, *reversed(records)], **files})
 
 
 def _order_lines(rng: random.Random) -> list[dict]:
     pick = rng.choice
-    days = [None, date(2015, 12, 31), date(2016, 1, 1), date(2016, 2, 29), date(2017, 1, 1), date(2017, 1, 2), date(2018, 2, 1)]
+    days = ["2015-12-31", "2016-01-01", "2016-02-29", "2017-01-01", "2017-01-02", "2018-02-01"]
+    days = [None, *map(date.fromisoformat, days)]
     rows = [
         {
             "row_id": pick([None, 1, 1, 2**62, rng.randrange(200)]),
@@ -156,7 +161,10 @@ def _sales_lines(rng: random.Random) -> list[tuple]:
         sales_line(city='"open'),
         sales_line(city='"shut" early'),
         sales_line(profit='"1'),
-        *(sales_line(order_date=day, sales="x") for day in ("2/30/2016", "2016-03-07", "3/7/16", "1/1/0000", "13/1/2016")),
+        *(
+            sales_line(order_date=day, sales="x")
+            for day in ("2/30/2016", "2016-03-07", "3/7/16", "1/1/0000", "13/1/2016")
+        ),
         *(sales_line(quantity=number) for number in ("2147483648", "1.0", " 1", "1e1", "-")),
         *(sales_line(sales=number) for number in ("NaN", "Infinity", "1e999", '"1,200"', "1d", ".", "0x1")),
     ]
@@ -174,10 +182,11 @@ def _shop(rng: random.Random) -> dict[str, list]:
     pick, texts = rng.choice, [*TEXTS[1:], "a/b", "x" * 120]
     prices = [Decimal(price) for price in ("-1", "0.01", "999.99", "1000", "2000", "2000.01", "3000", "3000.01")]
     statuses = ["Delivered", "Delivered", "delivered", "Cancelled", "Cancelled ", "Pending", ""]
-    states, shares = ["Maharashtra", "maharashtra", ""], [None, Decimal(0), Decimal("12.5"), Decimal(50), Decimal("999.99")]
+    states, flags = ["Maharashtra", "maharashtra", ""], [None, True]
+    shares = [None, Decimal(0), Decimal("12.5"), Decimal(50), Decimal("999.99")]
     return {
         "shop_customers": [
-            (key, pick(texts), pick(texts), f"C{key % 25}@x.example", pick(texts), pick(states), _day(rng), pick([None, True]))
+            (key, pick(texts), pick(texts), f"C{key % 25}@x.example", pick(texts), pick(states), _day(rng), pick(flags))
             for key in range(30)
         ],
         "shop_products": [
@@ -185,9 +194,14 @@ def _shop(rng: random.Random) -> dict[str, list]:
             (20, "At the bound", "Exactly", "b", Decimal(2000), 0),
             (2**62, "Dearest", "Dear", "b", Decimal("99999999.99"), -1),
         ],
-        "shop_orders": [(key, pick([1, 99, rng.randrange(20)]), _day(rng), pick(statuses), pick(prices)) for key in range(60)],
+        "shop_orders": [
+            (key, pick([1, 99, rng.randrange(20)]), _day(rng), pick(statuses), pick(prices)) for key in range(60)
+        ],
         "shop_order_items": [
-            *((key, pick([3, rng.randrange(10, 70)]), pick([77, *range(5)]), 3, pick(prices), pick(shares)) for key in range(500)),
+            *(
+                (key, pick([3, rng.randrange(10, 70)]), pick([77, *range(5)]), 3, pick(prices), pick(shares))
+                for key in range(500)
+            ),
             (500, 3, 2**62, 2**31 - 1, Decimal("99999999.99"), Decimal("-999.99")),
         ],
     }
@@ -203,6 +217,9 @@ def _submissions(rng: random.Random) -> dict[str, list]:
     def key() -> int:
         return mostly(rng.randrange(15, 140), 2**62 + 1)
 
+    def day() -> date:
+        return mostly(_day(rng))
+
     def flag() -> bool:
         return rng.random() < 0.3
 
@@ -216,9 +233,25 @@ def _submissions(rng: random.Random) -> dict[str, list]:
         return mostly("Shipped", "shipped", "", "s" * 21)
 
     makers = {
-        "customer_inserts": lambda: (key(), name(), name(), email(), name(), name(), mostly(_day(rng)), mostly(True), flag()),
-        "product_inserts": lambda: (key(), name(), name(), name(), amount("0", "99999999.99", "1e8", "-1e9"), mostly(0, -1), flag()),
-        "order_inserts": lambda: (key(), mostly(rng.randrange(45)), mostly(_day(rng)), status(), amount("0", "-0.01", "1e10"), flag(), flag()),
+        "customer_inserts": lambda: (key(), name(), name(), email(), name(), name(), day(), mostly(True), flag()),
+        "product_inserts": lambda: (
+            key(),
+            name(),
+            name(),
+            name(),
+            amount("0", "99999999.99", "1e8", "-1e9"),
+            mostly(0, -1),
+            flag(),
+        ),
+        "order_inserts": lambda: (
+            key(),
+            mostly(rng.randrange(45)),
+            day(),
+            status(),
+            amount("0", "-0.01", "1e10"),
+            flag(),
+            flag(),
+        ),
         "item_inserts": lambda: (
             mostly(rng.randrange(490, 600)),
             mostly(rng.randrange(80)),

@@ -12,7 +12,8 @@ def test_chains_stars_and_loops_each_form_one_component(spark, links_per_task):
     size = 2000 if links_per_task else 6
     chain = rng.sample([f"chain {n}" for n in range(size)], size)
     star = [f"star {n}" for n in range(size)]
-    links = [*zip(chain, chain[1:]), *((leaf, "hub") for leaf in star), ("a", "b"), ("b", "a"), ("alone", "alone"), ("c", None)]
+    odd = [("a", "b"), ("b", "a"), ("alone", "alone"), ("c", None)]
+    links = [*zip(chain, chain[1:]), *((leaf, "hub") for leaf in star), *odd]
 
     groups = {}
     found = connected_components(frame(spark, "x string, y string", links), links_per_task).collect()

@@ -103,7 +103,11 @@ def test_a_field_may_be_huge_and_full_of_quotes(spark):
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        ("int", {"+007": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1}, ["2147483648", "1.0", " 1", "1\n", "١", "+", ""]),
+        (
+            "int",
+            {"+007": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1},
+            ["2147483648", "1.0", " 1", "1\n", "١", "+", ""],
+        ),
         ("double", {"5.": 5.0, "-.5E+1": -5.0, "1e-999": 0.0}, ["1e999", "NaN", "inf", "1f", "0x1p1", "1e", ".", "1 "]),
     ],
 )

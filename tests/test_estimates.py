@@ -21,7 +21,8 @@ def test_customer_counts_are_within_five_percent(spark, data_dir):
 
 def test_quantiles_are_values_within_half_a_point_of_their_rank(spark, data_dir):
     with duckdb_over(data_dir) as tables:
-        sales = dict(tables.sql("SELECT category, list(sales) FROM order_lines WHERE sales IS NOT NULL GROUP BY ALL").fetchall())
+        by_category = tables.sql("SELECT category, list(sales) FROM order_lines WHERE sales IS NOT NULL GROUP BY ALL")
+        sales = dict(by_category.fetchall())
     found = approx_sales_quantiles(spark, data_dir).collect()
     assert len(found) == len({row[:2] for row in found}) == 5 * len(sales)
     for category, percentile, count, quantile in found:

@@ -15,7 +15,8 @@ def mine(spark, baskets: list[list[int]], min_count: int, min_share: Fraction) -
 
 
 def count_all(baskets: list[list[int]]) -> Counter:
-    return Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(set(basket)), size))
+    distinct = [sorted(set(basket)) for basket in baskets]
+    return Counter(items for basket in distinct for size in (2, 3, 4) for items in combinations(basket, size))
 
 
 def test_counts_equal_listing_every_subset(spark):

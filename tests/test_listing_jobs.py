@@ -42,9 +42,11 @@ def test_the_job_writes_its_export_views_and_reports(spark, tmp_path):
     assert pd.read_csv(export, index_col=0).Sale.to_dict() == {0: "No Sale", 1: "Mega Sale", 3: "No Sale"}
     assert tuples(run.read("malformed")) == [(2, 1, ",,,,,,,,,")]
     assert_same_rows(run.read("shape"), [("before", 4, 9), ("after", 3, 9)])
-    assert_same_rows(run.read("missing_cells").where("column_name = 'variations'"), [("before", "variations", 3), ("after", "variations", 1)])
+    gaps = run.read("missing_cells").where("column_name = 'variations'")
+    assert_same_rows(gaps, [("before", "variations", 3), ("after", "variations", 1)])
     assert tuples(run.read("top_rated").select("seq", "seller_name")) == [(0, "Unknown Seller")]
-    assert tuples(run.read("head_and_tail").where("side = 'tail' AND place = 4").select("seq", "discount")) == [(3, None)]
+    last = run.read("head_and_tail").where("side = 'tail' AND place = 4")
+    assert tuples(last.select("seq", "discount")) == [(3, None)]
     assert run.read("column_types").where("column_name = 'ratings_count'").first().inferred_type == "string"
     assert run.read("ratings").columns == ["seq", "product_id", "title", "rating"]
 

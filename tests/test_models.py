@@ -63,14 +63,16 @@ def test_ratings_are_estimated_well_and_without_the_products_own(spark, sample_d
     chosen = F.col("product_id") == listings.where("rating BETWEEN 3 AND 5").agg(F.mode("product_id")).first()[0]
     altered = estimate_ratings(listings.withColumn("rating", F.when(chosen, 1.0).otherwise(F.col("rating"))))
     its_rows = listings.where(chosen).select("row_no")
-    assert_same_rows(*(rows.join(its_rows, "row_no").select("row_no", "predicted_rating") for rows in (altered, estimates)))
+    new, old = (rows.join(its_rows, "row_no").select("row_no", "predicted_rating") for rows in (altered, estimates))
+    assert_same_rows(new, old)
 
 
 def test_every_customer_gets_their_measures_and_a_group(spark, data_dir):
     customers = queries.segment_customers(spark, data_dir)
     habits = """
         SELECT customer_id, (max(max(order_date)) OVER () - max(order_date))::INT AS recency_days,
-            count(DISTINCT order_id) AS orders_count, coalesce(sum(sales::VARCHAR::DECIMAL(34, 4)), 0)::DOUBLE AS revenue
+            count(DISTINCT order_id) AS orders_count,
+            coalesce(sum(sales::VARCHAR::DECIMAL(34, 4)), 0)::DOUBLE AS revenue
         FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id"""
     assert_matches_sql(customers.drop("group_no"), habits, data_dir)
     assert {row.group_no for row in customers.collect()} <= {1, 2, 3, 4, 5}
@@ -95,7 +97,8 @@ def test_every_category_gets_24_months(spark, data_dir):
         calendar AS (SELECT DISTINCT category,
             unnest(range(DATE '2018-01-01', DATE '2020-01-01', INTERVAL 1 MONTH))::DATE AS month_start FROM sold)
         SELECT category, month_start,
-            if(year(month_start) = 2018, coalesce(sum(sales::VARCHAR::DECIMAL(34, 4)), 0), NULL)::DOUBLE AS actual_revenue
+            if(year(month_start) = 2018, coalesce(sum(sales::VARCHAR::DECIMAL(34, 4)), 0), NULL)::DOUBLE
+                AS actual_revenue
         FROM calendar LEFT JOIN sold USING (category, month_start) GROUP BY category, month_start"""
     assert_matches_sql(forecast.drop("forecast_revenue"), actuals, data_dir)
     assert all(math.isfinite(row.forecast_revenue) for row in forecast.collect())

@@ -13,7 +13,10 @@ from tests.support import assert_same_rows, frame, tuples
 def test_chained_steps_equal_one_walk_down_the_table(spark, ranges):
     rng = random.Random(ranges)
     keys = sorted({rng.choice([rng.randrange(200), rng.randrange(-(2**63), 2**63), 2**60 + n]) for n in range(300)})
-    rows = [(key, rng.choice([None, None, "", f"v{key}"]) if 5 < n < 60 or n > 250 else None, n % 3) for n, key in enumerate(keys)]
+    rows = [
+        (key, rng.choice([None, None, "", f"v{key}"]) if 5 < n < 60 or n > 250 else None, n % 3)
+        for n, key in enumerate(keys)
+    ]
     filled = itertools.accumulate((value for _, value, _ in rows), lambda last, value: last if value is None else value)
     totals = itertools.accumulate((weight for _, _, weight in rows), initial=0)
     expected = list(zip(keys, filled, range(len(keys)), totals))
@@ -31,7 +34,8 @@ def test_ranges_are_even_however_the_keys_cluster(spark):
 
 
 def test_ties_go_to_the_smaller_label_and_null_measures_come_last(spark):
-    groups = frame(spark, "label string, total double", [("b", 1.0), ("z", None), ("a", 1.0), (None, 1.0), ("B", 2.0), ("c", -1.0)])
+    totals = {"b": 1.0, "z": None, "a": 1.0, None: 1.0, "B": 2.0, "c": -1.0}
+    groups = frame(spark, "label string, total double", totals.items())
     expected = [("B", 2.0, 1), (None, 1.0, 2), ("a", 1.0, 3), ("b", 1.0, 4), ("c", -1.0, 5), ("z", None, 6)]
     assert tuples(rank_few(groups, "total", "label")) == expected
     assert tuples(top(groups, "total", "label", 3)) == expected[:3]

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, frame, stopping_before_finish, tuple
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     folder = tmp_path / "inbox"
-    deliver(folder, 1, sales_line(product_name='"Caf\xe9 \x93mug\x94, 4"""') + b"\r", sales_line(row_id="2"), sales_line(row_id="2"))
+    quoted = sales_line(product_name='"Caf\xe9 \x93mug\x94, 4"""') + b"\r"
+    deliver(folder, 1, quoted, sales_line(row_id="2"), sales_line(row_id="2"))
     deliver(folder, 2, sales_line(row_id="3"), sales_line(ship_date="2/30/2016"), b"")
     deliver(folder, 3)
     return folder
@@ -35,7 +36,8 @@ RECONCILED = [(1, "loaded", 3, 0, None, 3, 6), (2, "rejected", 3, 2, 2, 0, 0), (
 
 def test_files_load_whole_or_not_at_all_and_only_once(spark, inbox, table_name):
     first = loading.load_files(spark, str(inbox), table_name).where("line_no = 1").first()
-    assert (first.product_name, first.order_date, first.postal_code, first.profit) == ('Café “mug”, 4"', date(2016, 3, 7), 1000, 1.25)
+    assert first.product_name == 'Café “mug”, 4"'
+    assert (first.order_date, first.postal_code, first.profit) == (date(2016, 3, 7), 1000, 1.25)
     rejected = loading.files_seen(loading.load_log(spark, table_name)).where("status = 'rejected'")
     assert tuples(rejected) == [(2, "rejected", 3, 2, 2, "date", "ship_date", sales_line(ship_date="2/30/2016"))]
 
@@ -71,7 +73,8 @@ def test_a_lenient_load_keeps_the_good_lines_of_a_bad_file(spark, inbox, tmp_pat
 
 
 def test_the_whole_job_writes_every_report_with_rankings_in_order(spark, inbox, tmp_path):
-    deliver(inbox, 4, *(sales_line(city=f"City {n}", product_name=f"Item {n}", sales=str(20_000 + n)) for n in range(9)))
+    large = [sales_line(city=f"City {n}", product_name=f"Item {n}", sales=str(20_000 + n)) for n in range(9)]
+    deliver(inbox, 4, *large)
     deliver(inbox, 5, sales_line(sales="-1", order_date="1/2/2017", ship_mode="Ground"))
     summary = jobs.load_and_report(spark, str(inbox), str(tmp_path / "out"))
     audit = dict(summary.where("report = 'audit'").select("measure", "value").collect())

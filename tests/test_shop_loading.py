@@ -17,7 +17,10 @@ from tests.support import assert_same_rows, frame, stopping_before_finish
 
 DAY = date(2025, 1, 15)
 DEFAULTS = {"is_premium": False, "stock_qty": 0, "status": "Pending", "discount_pct": 0}
-LENGTHS = {"first_name": 50, "last_name": 50, "email": 100, "city": 50, "state": 50, "product_name": 100, "category": 50, "brand": 50}
+LENGTHS = {
+    **dict.fromkeys(["first_name", "last_name", "city", "state", "category", "brand"], 50),
+    **dict.fromkeys(["email", "product_name"], 100),
+}
 CHECKS = {
     "unit_price": lambda price: 0 < price < 10**8,
     "stock_qty": lambda stock: stock >= 0,
@@ -47,13 +50,16 @@ def one_by_one(data_dir: str, targets=TARGETS) -> tuple[dict[str, list[dict]], d
         columns, key = target.table.columns, target.table.key
         statements = defaultdict(list)
         for row in pq.read_table(f"{data_dir}/{target.log_name}.parquet").to_pylist():
-            supplied = {**(DEFAULTS if row["use_default"] else {}), **({"order_date": DAY} if row.get("use_today") else {})}
+            supplied = dict(DEFAULTS) if row["use_default"] else {}
+            if row.get("use_today"):
+                supplied["order_date"] = DAY
             statements[row["statement_id"]].append({**row, **supplied})
         for statement, rows in sorted(statements.items()):
             wanted = Counter(value for row in rows for value in unique_values(row, key))
             cells = [(column, row[column]) for row in rows for column in columns]
             faults = {column for column, value in cells if not is_valid(column, value)}
-            faults |= {column for column, value in cells if column.endswith("_id") and column != key and (column, value) not in taken}
+            parents = {(column, value) for column, value in cells if column.endswith("_id") and column != key}
+            faults |= {column for column, _ in parents - taken}
             faults |= {value[0] for value, uses in wanted.items() if uses > 1 or value in taken}
             verdicts[target.name, statement] = len(rows), faults
             if not faults:
@@ -69,7 +75,8 @@ def as_tuples(rows: list[dict], columns: list[str]) -> list[tuple]:
 def test_a_load_equals_running_the_statements_one_by_one(spark, data_dir, tmp_path):
     tables, expected = one_by_one(data_dir)
     verdicts = queries.shop_load(spark, data_dir, str(tmp_path)).collect()
-    assert_same_rows([row[:4] for row in verdicts], [(*key, size, not faults) for key, (size, faults) in expected.items()])
+    outcomes = [(*statement, size, not faults) for statement, (size, faults) in expected.items()]
+    assert_same_rows([row[:4] for row in verdicts], outcomes)
     for row in verdicts:
         assert row.reason is None if row.accepted else row.reason.split()[0] in expected[row[:2]][1]
     for target in TARGETS:
@@ -111,8 +118,11 @@ def test_the_summary_describes_the_loaded_tables(spark, data_dir, tmp_path):
         expected += [("status_orders", status, len(totals)), ("status_revenue", status, sum(totals))]
     for category in {product["category"] for product in products}:
         prices = [product["unit_price"] for product in products if product["category"] == category]
-        expected += [(f"{name}_price", category, figure(prices)) for name, figure in [("avg", mean), ("max", max), ("min", min)]]
-    tiers = Counter(("Budget", "Mid-Range", "Premium")[(p["unit_price"] >= 1000) + (p["unit_price"] > 3000)] for p in products)
+        figures = {"avg_price": mean(prices), "max_price": max(prices), "min_price": min(prices)}
+        expected += [(report, category, value) for report, value in figures.items()]
+    tiers = Counter(
+        "Budget" if p["unit_price"] < 1000 else "Premium" if p["unit_price"] > 3000 else "Mid-Range" for p in products
+    )
     expected += [("price_tier", tier, count) for tier, count in tiers.items()]
 
     known, buyers = {c["customer_id"] for c in customers}, {o["customer_id"] for o in orders}
@@ -122,7 +132,9 @@ def test_the_summary_describes_the_loaded_tables(spark, data_dir, tmp_path):
         "delivered": sum(o["status"] == "Delivered" for o in orders),
         "electronics": sum(p["category"] == "Electronics" and p["unit_price"] > 2000 for p in products),
         "joined": sum(c["state"] == "Maharashtra" and c["join_date"].year == 2024 for c in customers),
-        "august": sum(date(2024, 8, 10) <= o["order_date"] <= date(2024, 8, 25) and o["status"] != "Cancelled" for o in orders),
+        "august": sum(
+            date(2024, 8, 10) <= o["order_date"] <= date(2024, 8, 25) and o["status"] != "Cancelled" for o in orders
+        ),
         "inner": inner,
         "left": inner + len(known - buyers),
         "right": len(orders),

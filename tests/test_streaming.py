@@ -54,7 +54,11 @@ def test_a_late_line_revises_its_day(spark, tmp_path):
         write_rows(inbox / name, ORDER_LINES.schema, [line])
         run_through_stops(lambda: sales.track_daily_revenue(spark, str(inbox), output))
 
-    expected = [(date(2015, 1, 1), "Pets", 3, 1, 1.01, -0.01), (date(2018, 1, 1), "Pets", 1, 0, 1.0, None), (None, None, 1, 0, None, None)]
+    expected = [
+        (date(2015, 1, 1), "Pets", 3, 1, 1.01, -0.01),
+        (date(2018, 1, 1), "Pets", 1, 0, 1.0, None),
+        (None, None, 1, 0, None, None),
+    ]
     assert_same_rows(sales.daily_revenue(spark, output), expected)
 
 
@@ -103,8 +107,12 @@ def test_items_meet_their_orders_whichever_comes_first(spark, tmp_path, as_if_la
     products = frame(spark, "product_id bigint, product_name string", [(1, "Lamp")])
 
     def arrive(name: str, order_ids: dict, item_keys: dict) -> None:
-        write_rows(orders / name, INTO_ORDERS.log.schema, [{"entry_id": e, "order_id": o} for e, o in order_ids.items()])
-        item_rows = [{"entry_id": e, "order_id": o, "product_id": p, "use_default": True} for e, (o, p) in item_keys.items()]
+        order_rows = [{"entry_id": entry_id, "order_id": order_id} for entry_id, order_id in order_ids.items()]
+        write_rows(orders / name, INTO_ORDERS.log.schema, order_rows)
+        item_rows = [
+            {"entry_id": entry_id, "order_id": order_id, "product_id": product_id, "use_default": True}
+            for entry_id, (order_id, product_id) in item_keys.items()
+        ]
         write_rows(items / name, INTO_ORDER_ITEMS.log.schema, item_rows)
 
     arrive("1.parquet", {1: 100, 2: None}, {11: (100, 1), 12: (200, 1), 13: (None, 1), 14: (100, 9)})
