@@ -1,6 +1,7 @@
 """Constants for plans."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +10,8 @@ from pyspark.sql import functions as F
 def literal_array(numbers: Sequence[float], element_type: str) -> Column:
     """A constant, non-empty array of numbers. It reaches the JVM in one call, where ``lit`` makes one for each."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+
+
+def literal_structs(schema: str, records: Iterable[Mapping]) -> Column:
+    """A constant array of structs, from records of plain values."""
+    return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")

@@ -28,8 +28,8 @@ def decode_windows_1252(content: Column) -> Column:
 def any_spelling(text: Column | str) -> Column:
     """Text that compares, groups and joins without regard to case and accents. Spaces still count.
 
-    Collated text is sorted instead of hashed and is not pushed into scans, so aggregate by the exact text
-    first and apply this to the few spellings that remain.
+    Collated text is sorted instead of hashed and is not pushed into scans, so on a large table it is
+    cheapest to aggregate by the exact text first and apply this to the few spellings that remain.
     """
     return F.collate(text, "UNICODE_CI_AI")
 

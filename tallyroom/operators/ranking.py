@@ -20,7 +20,7 @@ def _best_first(measure: str, label: str) -> list[Column]:
 
 
 def rank_few(groups: DataFrame, measure: str, label: str) -> DataFrame:
-    """Rank the totals of a short, closed list, such as the months or the order statuses, in one task."""
+    """Rank rows that are known to be few, such as the twelve months, in one task."""
     return groups.withColumn(RANK, F.row_number().over(Window.orderBy(*_best_first(measure, label))))
 
 
@@ -36,11 +36,13 @@ def top_within(groups: DataFrame, within: list[str], measure: str, label: str, k
 
 
 def rank_many(groups: DataFrame, measure: str, label: str) -> DataFrame:
-    """Rank any number of rows, spread over all tasks unless they come from a small input."""
+    """Rank any number of rows, spread over all tasks unless they turn out to be few."""
+    if not is_small(groups):
+        groups = materialize(groups)
     if is_small(groups):
         return rank_few(groups, measure, label)
     worse = F.coalesce(-F.col(measure).cast("double"), F.lit(float("inf")))
-    ordered = in_order(materialize(groups), F.isnull(measure), -F.col(measure), label, position=worse)
+    ordered = in_order(groups, F.isnull(measure), -F.col(measure), label, position=worse)
     return ordered.numbered(RANK).rows.withColumn(RANK, (F.col(RANK) + 1).cast("int"))
 
 

@@ -35,7 +35,7 @@ def standard_reports(lines: DataFrame) -> dict[str, DataFrame]:
         "first_class_shipments": reports.shipped_by(lines),
         "category_stats": reports.category_stats(lines),
         "customers_per_region": reports.customers_per_region(lines),
-        "profit_by_segment": reports.profit_by_segment(lines),
+        "profit_by_segment": reports.profit_by_segment(lines).orderBy(RANK),
         "top_products": reports.top_products(lines),
         "top_categories": reports.top_categories(lines),
         "revenue_by_month_name": reports.revenue_by_month_name(lines),

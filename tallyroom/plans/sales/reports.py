@@ -45,7 +45,7 @@ def customers_per_region(lines: DataFrame) -> DataFrame:
 
 
 def profit_by_segment(lines: DataFrame) -> DataFrame:
-    return rank_few(_profit_by(lines, "segment"), "total_profit", "segment")
+    return rank_many(_profit_by(lines, "segment"), "total_profit", "segment")
 
 
 def top_products(lines: DataFrame, k: int = 3) -> DataFrame:

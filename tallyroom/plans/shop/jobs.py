@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.operators.joins import union_all
+from tallyroom.operators.ranking import RANK
 from tallyroom.plans.shop import reports, revenue
 from tallyroom.plans.shop.loading import load_shop
 from tallyroom.plans.shop.tables import Shop, shop_in
@@ -59,7 +60,7 @@ def standard_reports(shop: Shop) -> dict[str, DataFrame]:
         "delivered_orders": reports.delivered(orders),
         "orders_in_period": reports.not_cancelled_between(orders),
         "delivery_totals": reports.delivery_totals(orders),
-        "status_summary": reports.status_summary(orders),
+        "status_summary": reports.status_summary(orders).orderBy(RANK),
         "orders_with_names": reports.orders_with_names(customers, orders),
         "customers_with_any_orders": reports.customers_with_any_orders(customers, orders),
         "customers_and_orders": reports.customers_and_orders(customers, orders),
@@ -87,7 +88,7 @@ def summary(shop: Shop, written: dict[str, DataFrame]) -> DataFrame:
             figures(written["price_stats"], "category", **prices),
             figures(written["price_tiers"].groupBy("price_tier").count(), "price_tier", price_tier="count"),
         ]
-    )
+    ).select("report", "label", "value")
 
 
 def write_order_lines(shop: Shop, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyroom.functions.dates import in_years
 from tallyroom.functions.labels import price_tier
 from tallyroom.operators.joins import lookup, with_any_children
-from tallyroom.operators.ranking import rank_few
+from tallyroom.operators.ranking import rank_many
 
 # A table cannot repeat a column name, so the order's side of the join key goes by this one.
 _ORDER_KEY = "order_customer_id"
@@ -78,7 +78,7 @@ def status_summary(orders: DataFrame) -> DataFrame:
     totals = orders.groupBy("status").agg(
         F.count("order_id").alias("order_count"), F.sum("total_amount").alias("revenue")
     )
-    return rank_few(totals, "revenue", "status")
+    return rank_many(totals, "revenue", "status")
 
 
 def orders_with_names(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ def create_warehouse(spark: SparkSession, data_dir: str, sales_database: str, sh
 
     def create(database: str, table: Table) -> DataFrame:
         name = catalog.create_from(read_table(spark, data_dir, table), database, table)
-        row_count = F.lit(spark.table(name).count()).cast("bigint").alias("row_count")
-        return catalog.describe(spark, name).select(F.lit(table.name).alias("table_name"), "*", row_count)
+        return catalog.describe(spark, name).select(F.lit(table.name).alias("table_name"), "*")
 
     for database in (sales_database, shop_database):
         catalog.create_database(spark, database)

@@ -1,11 +1,11 @@
 """Reading declared tables, and building the few-row frames that describe them."""
 
-import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroom.functions.literals import literal_structs
 from tallyroom.spec import Table
 
 
@@ -21,8 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
     """A few rows of metadata as a constant in the plan, which needs no Python worker to evaluate."""
-    constant = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(constant))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(schema, rows)))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

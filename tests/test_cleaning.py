@@ -3,11 +3,12 @@ import statistics
 
 import pytest
 
-from tallyroom.operators.cleaning import dedup_keep_first, drop_columns, fill_constants
+from tallyroom.operators.cleaning import dedup_keep_first, drop_columns, fill_constants, ignoring_spelling
 from tallyroom.operators.medians import exact_medians, fill_medians
 from tallyroom.operators.profiling import column_types, duplicate_keys, head, missing_counts, tail
 from tallyroom.plans.listings.cleaning import clean
-from tallyroom.schemas import LISTINGS
+from tallyroom.plans.sales import reports
+from tallyroom.schemas import LISTINGS, ORDER_LINES
 from tests.awkward import NAN
 from tests.support import assert_same_rows, frame, tuples
 
@@ -49,6 +50,13 @@ def test_both_ends_come_in_ascending_order(spark):
     assert tuples(column_types(rows)) == [(1, "id", "bigint")]
 
 
+def test_reports_can_ignore_case_and_accents(spark):
+    lines = [("Café", "first class", 1.0), ("CAFE", "First Class", 2.0), ("cafe ", "First Class ", 2.5)]
+    rows = frame(spark, ORDER_LINES.schema, [dict(zip(["product_name", "ship_mode", "sales"], line)) for line in lines])
+    assert [row.revenue for row in reports.top_products(ignoring_spelling(rows)).collect()] == [3.0, 2.5]
+    assert reports.shipped_by(ignoring_spelling(rows)).count() == 2
+
+
 def test_null_keys_count_as_duplicates(spark):
     assert tuples(duplicate_keys(frame(spark, "key int", [(1,), (1,), (2,), (None,)]), "key")) == [(4, 2, 2)]
 

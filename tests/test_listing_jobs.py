@@ -6,7 +6,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 from tallyroom.plans.listings import jobs, sql
+from tallyroom.schemas import LISTINGS
 from tallyroom.sources.journal import Journal
+from tallyroom.sources.tables import read_table
 from tests.awkward import LISTING_HEADER
 from tests.support import assert_matches_sql, assert_same_rows, sample_data, tuples
 
@@ -59,6 +61,15 @@ def test_a_crawl_with_other_columns_is_read_by_its_header(spark, tmp_path):
     assert_same_rows(cleaned.select("price", "product_id", "seller_name", "sale"), expected)
 
 
+def test_an_export_is_read_back_with_its_types_inferred(spark, tmp_path):
+    listings = read_table(spark, sample_data("sf0.001"), LISTINGS)
+    jobs.export_listings(listings, str(tmp_path / "export"))
+    source = Journal(spark, str(tmp_path / "export")).latest().path("listings.csv")
+    imported = jobs.import_crawl(spark, source, str(tmp_path / "out"), fields=None)
+    assert imported.dtypes == [("seq", "bigint"), ("column_1", "bigint"), *listings.dtypes[1:]]
+    assert imported.count() == listings.count()
+
+
 def test_a_new_export_supersedes_the_earlier_one(spark, tmp_path):
     jobs.export_listings(spark.range(50).selectExpr("id AS row_no", "'old' AS title"), str(tmp_path))
     exported = jobs.export_listings(spark.range(1).selectExpr("id AS row_no", "'new' AS title"), str(tmp_path))

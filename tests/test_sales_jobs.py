@@ -8,12 +8,12 @@ import pytest
 from tallyroom.plans.sales import corrections, jobs, loading
 from tallyroom.plans.sales.queries import preview_order_lines
 from tallyroom.plans.sales.totals import CategoryTotals
-from tallyroom.schemas import ORDER_LINES
+from tallyroom.schemas import LOADED_LINES, ORDER_LINES
 from tallyroom.sources import catalog
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.tables import read_table
 from tests.awkward import deliver, sales_line
-from tests.support import assert_same_rows, frame, stopping_before_finish, tuples
+from tests.support import assert_same_rows, frame, stopping_before_finish, tuples, write_rows
 
 
 @pytest.fixture
@@ -59,6 +59,14 @@ def test_a_load_stopped_anywhere_resumes_without_loss_or_repeats(spark, inbox, t
     assert_same_rows(loading.reconcile_load(spark, table_name), RECONCILED)
 
 
+def test_the_finished_tasks_of_a_killed_write_do_not_slip_into_the_next(spark, inbox, tmp_path):
+    table_name = f"{catalog.new_database(spark, 'sales', str(tmp_path / 'database'))}.lines"
+    staged = tmp_path / "database/lines/_temporary/0/task_1_m_0/part-0.parquet"
+    write_rows(staged, LOADED_LINES.schema, [{"file_id": 1, "line_no": 1}])
+    loading.load_files(spark, str(inbox), table_name)
+    assert_same_rows(loading.reconcile_load(spark, table_name), RECONCILED)
+
+
 def test_the_record_of_loads_outlasts_the_catalog(spark, inbox, table_name):
     loading.load_files(spark, str(inbox), table_name)
     spark.sql(f"DROP TABLE {table_name}")
