@@ -26,9 +26,8 @@ def lookup(
 
     ``how`` is inner, left, semi or anti. No broadcast is forced: if a side is small, the join is left to
     the planner, which checks the size itself. Otherwise a sketch of the key column finds the hot keys, null
-    among them. Their rows are cut into pieces by a hash of their content, and only their partners in
-    ``table`` are copied. The hash sends a row to the same task on every retry; exact copies stay together
-    and are left to adaptive skew handling, as are the lesser keys.
+    among them. Their rows are cut into pieces, and only their partners in ``table`` are copied. Lesser keys
+    are left to adaptive skew handling.
 
     If ``rows`` is itself a join, pass the table that supplied its keys as ``keys_from``, so that the sketch
     need not run that join.
@@ -44,7 +43,9 @@ def lookup(
     by_hash = F.map_from_arrays(literal_array(list(hot), "bigint"), literal_array(list(hot.values()), "int"))
     key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
     pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
-    salted = rows.withColumn(_SALT, F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0))
+    # The partition a row comes from tells exact copies apart and, unlike a random number, is the same on a retry.
+    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    salted = rows.withColumn(_SALT, F.when(pieces > 1, piece).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 

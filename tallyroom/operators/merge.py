@@ -17,7 +17,7 @@ def latest_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let each change replace all stored rows with its key, however many and whether or not they differ."""
-    known = lookup(stored.select(key), changes.select(key), key, "semi").distinct()
+    known = stored.select(key).distinct().join(changes.select(key), key, "semi")
     marked = changes.join(known.withColumn("action", F.lit("updated")), key, "left").fillna({"action": "inserted"})
     return _untouched(stored, changes, key).unionByName(marked)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroom.operators.cleaning import nan_to_null
+from tallyroom.operators.sizing import is_small
 from tallyroom.sources.tables import literal_rows
 
 
@@ -25,12 +26,20 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def head(rows: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows by a unique order column."""
-    return rows.orderBy(order).limit(n)
+    return _first(rows, order, F.asc(order), n)
 
 
 def tail(rows: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The last ``n`` rows by a unique order column, still in ascending order."""
-    return rows.orderBy(F.desc(order)).limit(n).orderBy(order)
+    return _first(rows, order, F.desc(order), n).orderBy(order)
+
+
+def _first(rows: DataFrame, order: str, direction: Column, n: int) -> DataFrame:
+    """A large table is searched in its order column alone; the range found there lets the scan skip the rest."""
+    if not is_small(rows):
+        lowest, highest = rows.select(order).orderBy(direction).limit(n).agg(F.min(order), F.max(order)).first()
+        rows = rows.where(F.col(order).between(lowest, highest))
+    return rows.orderBy(direction).limit(n)
 
 
 def head_and_tail(rows: DataFrame, order: str, n: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.operators.joins import lookup, union_all
+from tallyroom.operators.joins import lookup
 from tallyroom.operators.merge import latest_per_key, replace_by_key
 from tallyroom.plans.sales.loading import validate_files
 from tallyroom.schemas import ORDER_LINES
@@ -33,22 +33,12 @@ def merge_corrections(stored: DataFrame, source: str, output: str) -> DataFrame:
 def remove_copies(lines: DataFrame, output: str) -> DataFrame:
     """Write ``sales`` with each distinct line once, and ``conflicts`` with the versions that share a ``row_id``.
 
-    Every line tells how many ``copies`` it had and whether it is in ``conflict``. Conflicting versions all
-    stay, since nothing says which of them is right. A line whose ``row_id`` occurs once can have neither, so
-    only the others are compared in all their columns.
+    Returns the distinct lines with how many ``copies`` each had and whether it is in ``conflict``. Conflicting
+    versions all stay, since nothing says which of them is right.
     """
-    has_id = F.isnotnull("row_id")
     with Journal(lines.sparkSession, output).new_entry() as run:
-        recurring = materialize(_recurring_ids(lines))
-        single = lookup(lines.where(has_id), recurring, "row_id", "anti")
-        suspects = lookup(lines, recurring, "row_id", "semi").unionByName(lines.where(~has_id))
-        versions = materialize(suspects.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
-        disputed = _recurring_ids(versions).withColumn("conflict", F.lit(True))
-        flagged = lookup(versions, disputed, "row_id", "left")
-        distinct = union_all([flagged, single]).fillna({"copies": 1, "conflict": False})
-        return run.write_all({"sales": distinct, "conflicts": flagged.where("conflict")})["sales"]
-
-
-def _recurring_ids(lines: DataFrame) -> DataFrame:
-    uses = lines.where(F.isnotnull("row_id")).groupBy("row_id").count()
-    return uses.where(F.col("count") > 1).select("row_id")
+        distinct = run.write("sales", lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
+        versions = distinct.where(F.isnotnull("row_id")).groupBy("row_id").count()
+        conflicts = run.write("conflicts", lookup(distinct, versions.where(F.col("count") > 1), "row_id", "semi"))
+    disputed = conflicts.select("row_id", F.lit(True).alias("conflict")).distinct()
+    return lookup(distinct, disputed, "row_id", "left").fillna({"conflict": False})

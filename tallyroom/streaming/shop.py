@@ -77,8 +77,8 @@ def match_items(
 ) -> StreamingQuery:
     """Append each item of a known product with its order, as soon as both have arrived.
 
-    Either may come first, by any delay, so the join has no watermark and keeps both sides in its state; use the
-    RocksDB state store on a cluster. ``spread`` must stay the same for the life of an output folder.
+    Either may come first, by any delay, so the join has no watermark and keeps both sides in its state, which
+    calls for RocksDB as in ``build_session``. ``spread`` must stay the same for the life of an output folder.
     """
     spark = products.sparkSession
     orders = read_inbox(spark, orders_inbox, INTO_ORDERS.log.schema).select(

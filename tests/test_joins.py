@@ -42,16 +42,11 @@ def test_only_a_side_within_the_size_limit_is_broadcast(spark, orders, customers
         assert "Broadcast" not in plan_of(lookup(orders, customers, "customer"))
 
 
-def test_exact_copies_of_one_row_are_split_adaptively(spark, customers, as_if_large):
-    copies = spark.range(200_000, numPartitions=8).selectExpr("if(id % 100 = 0, id % 1000, 7) AS customer")
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
-    }
-    with configured(spark, tiny_partitions):
-        joined = lookup(copies, customers, "customer", "left")
-        assert len(joined.collect()) == 200_000
-        assert "skew=true" in plan_of(joined)
+def test_exact_copies_of_one_row_are_spread_too(spark, customers, as_if_large):
+    copies = spark.range(200_000, numPartitions=200).selectExpr("if(id % 3 = 0, 7, id % 1000) AS customer")
+    joined = lookup(copies, customers, "customer")
+    assert joined.count() == 200_000
+    assert largest_share(joined) < 0.2
 
 
 def test_a_lookup_cannot_keep_unmatched_rows_of_the_table(orders, customers):

@@ -115,8 +115,11 @@ def test_corrections_replace_every_version_and_survive_a_stop(spark, inbox, tmp_
 
 def test_conflicting_versions_are_written_apart(spark, tmp_path):
     versions = [(1, 1.0), (1, 1.0), (1, 2.0), (2, 1.0), (2, 1.0), (None, 1.0), (None, 2.0)]
-    corrections.remove_copies(frame(spark, "row_id bigint, sales double", versions), str(tmp_path))
-    assert_same_rows(Journal(spark, str(tmp_path)).latest().read("conflicts"), [(1, 1.0, 2, True), (1, 2.0, 1, True)])
+    distinct = corrections.remove_copies(frame(spark, "row_id bigint, sales double", versions), str(tmp_path))
+    run = Journal(spark, str(tmp_path)).latest()
+    assert_same_rows(distinct.where("conflict"), [(1, 1.0, 2, True), (1, 2.0, 1, True)])
+    assert_same_rows(run.read("conflicts"), [(1, 1.0, 2), (1, 2.0, 1)])
+    assert_same_rows(run.read("sales").drop("copies"), set(versions))
 
 
 def test_totals_count_each_file_once_however_it_is_offered(spark, inbox, tmp_path):
