@@ -50,7 +50,7 @@ def tally_outcomes(lines: DataFrame) -> DataFrame:
 def train(outcomes: DataFrame) -> PipelineModel:
     """A logistic regression on ``tally_outcomes``. Hashing the inputs makes null and unseen values harmless."""
     hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=1 << 12)
-    regression = LogisticRegression(labelCol="is_loss", weightCol="lines", regParam=1e-3, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(labelCol="is_loss", weightCol="lines", regParam=1e-3, maxIter=12)
     return Pipeline(stages=[hasher, regression]).fit(outcomes)
 
 

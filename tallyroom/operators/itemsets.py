@@ -36,12 +36,13 @@ def frequent_sets(
     narrow, set_aside = _narrow_limit(baskets_by_width, support)
 
     popular = members.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") >= support)
-    members = lookup(members, popular, "item")
+    popular_members = lookup(members, popular, "item")
     if not set_aside:
-        sets = _grow_sets(members, support, max_size)
+        sets = _grow_sets(popular_members, support, max_size)
     else:
         wide = materialize(widths.where(F.col("width") > narrow).select("basket"))
-        candidates = _grow_sets(lookup(members, wide, "basket", "anti"), support - set_aside, max_size)
+        in_narrow = lookup(popular_members, wide, "basket", "anti", keys_from=members)
+        candidates = _grow_sets(in_narrow, support - set_aside, max_size)
         in_wide = _count_holders(candidates, lookup(members, wide, "basket", "semi"), max_size)
         totals = candidates.unionByName(in_wide).groupBy("items").agg(F.sum("count").alias("count"))
         sets = totals.where(F.col("count") >= support)

@@ -7,39 +7,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
-from tallyroom.operators.sizing import is_small
+from tallyroom.operators.sizing import input_bytes, is_small, measures_small
 from tallyroom.session import shuffle_width
 
 # At most this many keys are spread, which covers every key with more than half a percent of the rows.
+# Lesser keys are left to Spark's adaptive skew handling.
 MAX_HOT_KEYS = 200
 
 # A hot key is cut into pieces this many times smaller than a task's share, so that they pack evenly.
 PIECES_PER_TASK = 32
 
+# Measuring a table runs its plan once more, which pays if the other side reads this many times as much.
+WORTH_MEASURING = 10
+
 _SALT = "_salt"
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows to a table that has at most a few rows for each key.
+    """Join rows to a table that has at most a few rows for each key. ``how`` is inner, left, semi or anti.
 
-    ``how`` is inner, left, semi or anti. No broadcast is forced: if a side is small, the join is left to
-    the planner, which checks the size itself. Otherwise a sketch of the key column finds the hot keys, null
-    among them. Their rows are cut into pieces, and only their partners in ``table`` are copied. Lesser keys
-    are left to adaptive skew handling.
+    The plan follows the sizes of the two sides:
 
-    If ``rows`` is itself a join, pass the table that supplied its keys as ``keys_from``, so that the sketch
-    need not run that join.
+    - A small table is left to the planner, which broadcasts it.
+    - If the rows are few, their keys cut the table down first, so that it is scanned but not shuffled.
+    - A table from a far smaller input than the rows is measured, and broadcast if it proves small. The planner
+      would learn that only after shuffling the rows.
+    - Otherwise both are shuffled, with the hot keys spread. If ``rows`` is itself a join, pass the table that
+      supplied its keys as ``keys_from``, so that finding them need not run that join.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if is_small(table) or is_small(rows):
+    if how in ("semi", "anti"):
+        table = table.select(key)
+    keys = (rows if keys_from is None else keys_from).select(key)
+
+    if is_small(table):
         return rows.join(table, key, how)
-    hot = _pieces_by_key_hash(rows if keys_from is None else keys_from, key)
+    if is_small(keys):
+        return rows.join(table.join(keys, key, "semi"), key, how)
+    if WORTH_MEASURING * input_bytes(table) < input_bytes(rows) and measures_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return _salted_join(rows, table, key, how, _pieces_by_key_hash(keys))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dict[int, int]) -> DataFrame:
+    """Cut the rows of each hot key into pieces, and copy only their partners in the table."""
     if not hot:
         return rows.join(table, key, how)
-
     by_hash = F.map_from_arrays(literal_array(list(hot), "bigint"), literal_array(list(hot.values()), "int"))
     key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
     pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
@@ -50,10 +66,10 @@ def lookup(
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
-def _pieces_by_key_hash(rows: DataFrame, key: str) -> dict[int, int]:
-    """How many pieces each hot key needs, from one pass over the key column that shuffles no rows."""
-    width = shuffle_width(rows.sparkSession)
-    one_sketch_per_core = rows.select(F.xxhash64(key).alias("key")).coalesce(width)
+def _pieces_by_key_hash(keys: DataFrame) -> dict[int, int]:
+    """How many pieces each hot key needs, null among them, from a sketch that takes one pass and shuffles no rows."""
+    width = shuffle_width(keys.sparkSession)
+    one_sketch_per_core = keys.select(F.xxhash64(*keys.columns).alias("key")).coalesce(width)
     frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})")
     total, counts = one_sketch_per_core.agg(F.count("*"), frequent).first()
     pieces = {key_hash: count * width * PIECES_PER_TASK // total for key_hash, count in counts}

@@ -17,7 +17,7 @@ def latest_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let each change replace all stored rows with its key, however many and whether or not they differ."""
-    known = stored.select(key).distinct().join(changes.select(key), key, "semi")
+    known = lookup(stored.select(key), changes, key, "semi").distinct()
     marked = changes.join(known.withColumn("action", F.lit("updated")), key, "left").fillna({"action": "inserted"})
     return _untouched(stored, changes, key).unionByName(marked)
 
@@ -25,11 +25,11 @@ def replace_by_key(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Merge into a table with a unique key. A change that equals the stored row counts as kept."""
     row = F.struct(*stored.columns)
-    before = lookup(stored, changes.select(key), key, "semi").select(key, row.alias("_before"))
+    before = lookup(stored, changes, key, "semi").select(key, row.alias("_before"))
     action = F.when(F.isnull("_before"), "inserted").when(F.col("_before") == row, "kept").otherwise("updated")
     marked = changes.join(before, key, "left").withColumn("action", action).drop("_before")
     return _untouched(stored, changes, key).unionByName(marked)
 
 
 def _untouched(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    return lookup(stored, changes.select(key), key, "anti").select(*stored.columns, F.lit("kept").alias("action"))
+    return lookup(stored, changes, key, "anti").select(*stored.columns, F.lit("kept").alias("action"))

@@ -59,8 +59,8 @@ def in_order(
     if position is None:
         position = order[0]
     if ranges is None:
-        by_size = math.ceil((input_bytes(rows) or 0) / BYTES_PER_RANGE)
-        ranges = max(4 * shuffle_width(rows.sparkSession), by_size)
+        size = input_bytes(rows)
+        ranges = max(4 * shuffle_width(rows.sparkSession), size // BYTES_PER_RANGE if math.isfinite(size) else 0)
     cuts = cut_points(rows, position, min(ranges, MAX_RANGES))
     hidden_keys = {f"_key_{place}": key for place, key in enumerate(order)}
     return OrderedRows(rows.withColumns({_RANGE: range_number(position, cuts), **hidden_keys}), tuple(hidden_keys))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ordering import in_order
 from tallyroom.operators.sizing import is_small
-from tallyroom.sources.scratch import materialize
+from tallyroom.sources.scratch import materialize, materialize_unless_small
 
 RANK = "rank_no"
 
@@ -37,8 +37,7 @@ def top_within(groups: DataFrame, within: list[str], measure: str, label: str, k
 
 def rank_many(groups: DataFrame, measure: str, label: str) -> DataFrame:
     """Rank any number of rows, spread over all tasks unless they turn out to be few."""
-    if not is_small(groups):
-        groups = materialize(groups)
+    groups = materialize_unless_small(groups)
     if is_small(groups):
         return rank_few(groups, measure, label)
     worse = F.coalesce(-F.col(measure).cast("double"), F.lit(float("inf")))

@@ -1,31 +1,46 @@
-"""What the planner knows about a frame's size, without running a job."""
+"""How large a frame is, for choosing between plans. "Small" is the session's limit for a broadcast."""
+
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 # Spark reads an input up to the first size in only a few tasks. The second is worth a task of heavy work.
 FEW_SPLITS_BYTES = 32 << 20
 HEAVY_TASK_BYTES = 128 << 10
 
 
-def input_bytes(rows: DataFrame) -> int | None:
-    """The size of everything that a frame reads, or None if a source does not say."""
-    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+def input_bytes(rows: DataFrame) -> float:
+    """The size of everything that a frame reads, found without a job; infinite if a source does not say."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size())]
-    return None if any(size >= unknown for size in sizes) else sum(sizes)
+    size = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return size if size < _settings(rows).defaultSizeInBytes() else math.inf
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a frame reads no more than the session allows for a broadcast."""
-    size = input_bytes(rows)
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size is not None and size <= limit
+    """Whether everything that a frame reads is small."""
+    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def measures_small(rows: DataFrame) -> bool:
+    """Whether the rows themselves are small, by a job that adds up their bytes. Nested columns never are."""
+    limit, columns = _settings(rows).autoBroadcastJoinThreshold(), rows.schema.fields
+    if limit < 0 or not all(isinstance(column.dataType, AtomicType) for column in columns):
+        return False
+    texts = [column.name for column in columns if isinstance(column.dataType, (StringType, BinaryType))]
+    count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    return 8 * len(columns) * count + sum(filter(None, text_bytes)) <= limit
 
 
 def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out by a unique key before heavy work on each row. A large one is left as it is."""
     size = input_bytes(rows)
-    if size is None or size > FEW_SPLITS_BYTES:
+    if size > FEW_SPLITS_BYTES:
         return rows
     tasks = min(size // HEAVY_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *key) if tasks > 1 else rows
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -9,7 +9,7 @@ from tallyroom.plans.sales.loading import validate_files
 from tallyroom.schemas import ORDER_LINES
 from tallyroom.sources.csv_files import read_lines
 from tallyroom.sources.journal import Journal
-from tallyroom.sources.scratch import materialize
+from tallyroom.sources.scratch import materialize, materialize_unless_small
 
 
 def merge_corrections(stored: DataFrame, source: str, output: str) -> DataFrame:
@@ -39,6 +39,7 @@ def remove_copies(lines: DataFrame, output: str) -> DataFrame:
     with Journal(lines.sparkSession, output).new_entry() as run:
         distinct = run.write("sales", lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
         versions = distinct.where(F.isnotnull("row_id")).groupBy("row_id").count()
-        conflicts = run.write("conflicts", lookup(distinct, versions.where(F.col("count") > 1), "row_id", "semi"))
+        recurring = materialize_unless_small(versions.where(F.col("count") > 1))
+        conflicts = run.write("conflicts", lookup(distinct, recurring, "row_id", "semi"))
     disputed = conflicts.select("row_id", F.lit(True).alias("conflict")).distinct()
     return lookup(distinct, disputed, "row_id", "left").fillna({"conflict": False})

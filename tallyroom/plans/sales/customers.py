@@ -11,7 +11,7 @@ from tallyroom.functions.money import exact_sum, money_sum, to_cents
 from tallyroom.functions.text import name_key
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ranking import top
-from tallyroom.sources.scratch import materialize
+from tallyroom.sources.scratch import materialize, materialize_unless_small
 
 # Two accounts are merged only if their agreement would arise by chance less often than this.
 MAX_COINCIDENCE = 0.01
@@ -20,7 +20,7 @@ MAX_COINCIDENCE = 0.01
 def namesakes(lines: DataFrame) -> DataFrame:
     """For every name that several ids use, the orders and profit that each id contributes to it."""
     named = lines.where(F.isnotnull("customer_name") & F.isnotnull("customer_id"))
-    accounts = materialize(
+    accounts = materialize_unless_small(
         named.groupBy("customer_name", "customer_id").agg(
             F.count_distinct("order_id").alias("orders_count"), money_sum("profit").alias("total_profit")
         )

@@ -26,7 +26,7 @@ def write_customer_sketches(lines: DataFrame, output: str) -> DataFrame:
 
 def customers_from_sketches(sketches: DataFrame) -> DataFrame:
     """Lines and estimated customers per region and ``period``: a year, 'undated' or 'all'."""
-    year = F.coalesce(F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("undated"))
+    year = F.when(F.isnull("year"), "undated").otherwise(F.format_string("%04d", "year"))
     periods = sketches.withColumn("period", F.explode(F.array(year, F.lit("all"))))
     return periods.groupBy("region", "period").agg(
         F.sum("line_count").alias("line_count"),

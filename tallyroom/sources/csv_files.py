@@ -35,12 +35,12 @@ def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None)
     """
     if is_archive(source):
         lines = spark.read.schema(LINE_SCHEMA).parquet(source)
-        return lines if skip is None else lookup(lines, skip.select("file_id"), "file_id", "anti")
+        return lines if skip is None else lookup(lines, skip, "file_id", "anti")
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     delivered = listing.select("path", delivery_number(F.col("_metadata.file_path")).alias("file_id"))
     _refuse_shared_numbers(delivered)
-    wanted = delivered if skip is None else delivered.join(skip.select("file_id"), "file_id", "anti")
+    wanted = delivered if skip is None else delivered.join(skip, "file_id", "anti")
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in wanted.select("path").collect()]
     if not paths:
         return no_rows(spark, LINE_SCHEMA)

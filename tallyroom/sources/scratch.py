@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyroom.operators.sizing import is_small
 from tallyroom.sources import files
 
 _own_folders: dict[str, files.TemporaryFolder] = {}
@@ -61,3 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner its true size.
     """
     return write_parquet(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_unless_small(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are used twice, unless their input is so small that recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)

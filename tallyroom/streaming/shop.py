@@ -11,6 +11,7 @@ from tallyroom.operators.joins import lookup
 from tallyroom.plans.shop.tables import completed
 from tallyroom.schemas import INTO_ORDER_ITEMS, INTO_ORDERS, ORDERS
 from tallyroom.sources.journal import Entry, Journal
+from tallyroom.sources.scratch import materialize_unless_small
 from tallyroom.streaming.runner import read_inbox, write_batches
 
 # The state of one order's items is spread over this many keys, and the order is kept under each of them.
@@ -55,7 +56,7 @@ def screen_orders(
     """Route arriving orders to ``passed`` or ``failed``, each by itself; the stored tables do not change."""
 
     def route(batch: DataFrame, entry: Entry) -> None:
-        screened = with_verdict(batch, customers, orders, today)
+        screened = materialize_unless_small(with_verdict(batch, customers, orders, today))
         entry.write_all({"passed": screened.where("verdict = 'ok'"), "failed": screened.where("verdict != 'ok'")})
 
     return write_batches(read_inbox(customers.sparkSession, inbox, INTO_ORDERS.log.schema), output, route, every)

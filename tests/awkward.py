@@ -156,6 +156,7 @@ def _sales_lines(rng: random.Random) -> list[tuple]:
     bad = [
         b"",
         b"\r",
+        b"," * 30_000,
         sales_line() + b",",
         sales_line() + b"\r\r",
         sales_line(city='"open'),

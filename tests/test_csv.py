@@ -82,6 +82,11 @@ def test_every_short_line_is_checked_and_read_as_a_character_scan_does(spark):
         assert row.reason or [row.a, row.b] == [field or None for field in fields], repr(texts[row.file_id])
 
 
+def test_a_line_with_more_fields_than_spark_reads_is_only_malformed(spark):
+    lines = frame(spark, LINE_SCHEMA, [(1, 1, b"a," * 30_000)])
+    assert check_lines(lines, Table("one", (Field("a", "string"),))).first().reason == "fields"
+
+
 def test_exactly_the_days_of_the_calendar_pass_the_check(spark):
     days = list(itertools.product((1900, 2015, 2016), range(14), range(33)))
     written = [form.format(*day).encode() for day in days for form in ("{1}/{2}/{0}", '"{1:02}/{2:02}/{0}"')]

@@ -42,6 +42,23 @@ def test_only_a_side_within_the_size_limit_is_broadcast(spark, orders, customers
         assert "Broadcast" not in plan_of(lookup(orders, customers, "customer"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_few_rows_cut_a_large_table_down_before_any_shuffle(spark, orders, how):
+    many = spark.range(2_000_000).select((F.col("id") * 7).alias("customer"), F.col("id").alias("detail"))
+    joined = lookup(orders, many, "customer", how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert_same_rows(joined, orders.join(many, "customer", how))
+
+
+@pytest.mark.parametrize(("kept", "is_broadcast"), [(10, True), (100, False)])
+def test_a_filtered_table_is_broadcast_if_it_measures_small(spark, orders, kept, is_broadcast):
+    table = spark.range(500).where(F.col("id") < kept).select(F.col("id").alias("customer"), F.lit("text"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup(orders, table, "customer", "left")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert_same_rows(joined, orders.join(table, "customer", "left"))
+
+
 def test_exact_copies_of_one_row_are_spread_too(spark, customers, as_if_large):
     copies = spark.range(200_000, numPartitions=200).selectExpr("if(id % 3 = 0, 7, id % 1000) AS customer")
     joined = lookup(copies, customers, "customer")

@@ -47,6 +47,12 @@ def test_rankings_with_a_limit_sort_nothing_whole(spark, sample_dir):
     assert "row_number(), 3, Partial" in plan_of(sales.top_products_per_region(spark, sample_dir))
 
 
+def test_only_the_summary_of_a_forward_fill_goes_through_one_task(spark, sample_dir):
+    tree = plan_of(listings.fill_variations_forward(spark, sample_dir))
+    gathered = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: SinglePartition", tree)
+    assert [re.findall(r"(\w+)#", columns) for columns in gathered] == [["_range", "variations", "source_row_no"]]
+
+
 @pytest.mark.parametrize(
     "query",
     [shop.order_item_details, shop.customers_with_any_orders, shop.revenue_by_state_and_tier, shop.check_foreign_keys],
