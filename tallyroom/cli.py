@@ -22,6 +22,7 @@ from tallyroom.plans.shop.tables import read_shop, read_submissions
 from tallyroom.plans.warehouse import create_and_describe_tables
 from tallyroom.schemas import LISTING_FIELDS, ORDER_LINES
 from tallyroom.session import build_session
+from tallyroom.sources.catalog import load_log
 from tallyroom.sources.journal import publish
 from tallyroom.sources.tables import read_table
 from tallyroom.streaming import listings as listing_streams
@@ -56,7 +57,7 @@ def clean_listings(spark: SparkSession, source: str, output: str, *, infer_colum
 def load_sales(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Load new sales files into a table, each whole or not at all, and show the files' verdicts."""
     sales_loading.load_files(spark, source, table)
-    verdicts = sales_loading.files_seen(sales_loading.load_log(spark, table))
+    verdicts = sales_loading.files_seen(load_log(spark, table))
     return verdicts.drop("content").orderBy(verdicts.status.desc(), "file_id")
 
 

@@ -15,47 +15,59 @@ from tallyroom.plans.shop.tables import Shop, completed
 from tallyroom.schemas import INTO_CUSTOMERS, INTO_ORDER_ITEMS, INTO_ORDERS, INTO_PRODUCTS, PRODUCTS, TARGETS, Target
 from tallyroom.session import run_together
 from tallyroom.sources import catalog
-from tallyroom.sources.journal import Entry, Journal
+from tallyroom.sources.journal import Journal
 from tallyroom.sources.tables import conform
 from tallyroom.spec import Table
 
 # The targets of one wave do not depend on each other, only on those of earlier waves.
 _WAVES = ((INTO_CUSTOMERS, INTO_PRODUCTS), (INTO_ORDERS,), (INTO_ORDER_ITEMS,))
 
-
-def create_shop(stored: Shop, database: str) -> None:
-    """Create the database and its four tables, and copy the stored rows, unchecked, into those that are empty."""
-    spark = stored.customers.sparkSession
-    catalog.create_database(spark, database)
-    copies = [partial(catalog.create_from, stored.of(target), database, target.table) for target in TARGETS]
-    run_together(spark, copies)
+# Marks a logged load whose accepted rows are all in the table.
+_APPENDED = "_APPENDED"
 
 
 def load_shop(stored: Shop, submitted: Shop, database: str, today: date | None = None) -> DataFrame:
-    """Apply the submitted statements to a database that starts from ``stored``, and return their verdicts.
+    """Apply the submitted statements to a database, and return their verdicts.
+
+    The first load creates the tables and copies the ``stored`` rows into them, unchecked. Parents are loaded
+    before their children, so a statement that needs a rejected parent is rejected too. Loading the same
+    statements again adds nothing, because their keys are then stored.
 
-    Parents are loaded before their children, so a statement that needs a rejected parent is rejected too. The
-    verdicts of every load are kept in the database's ``_loads`` folder. Loading the same statements again adds
-    nothing, because their keys are then stored.
+    Each table logs the ``verdicts`` and the ``accepted`` rows before it takes those rows. If a load stops while
+    appending, the next one first adds the rest, so that no statement stays half applied.
     """
     spark = stored.customers.sparkSession
-    create_shop(stored, database)
+    catalog.create_database(spark, database)
+    run_together(spark, [partial(_prepare, stored.of(target), target.table, database) for target in TARGETS])
     verdicts = []
-    with Journal(spark, f"{catalog.database_location(spark, database)}/_loads").new_entry() as run:
-        for wave in _WAVES:
-            loads = [partial(_load, completed(submitted.of(t), t, today), t, database, run) for t in wave]
-            verdicts += run_together(spark, loads)
+    for wave in _WAVES:
+        loads = [partial(_load, completed(submitted.of(target), target, today), target, database) for target in wave]
+        verdicts += run_together(spark, loads)
     return union_all(verdicts)
 
 
-def _load(rows: DataFrame, target: Target, database: str, run: Entry) -> DataFrame:
+def _prepare(stored: DataFrame, table: Table, database: str) -> None:
+    """Create a table if need be, and give it every row that it should have before this load."""
+    spark, name = stored.sparkSession, f"{database}.{table.name}"
+    catalog.create_table(spark, name, table)
+    last_load = catalog.load_log(spark, name).latest()
+    if last_load is None:
+        catalog.append_missing(stored, name, table)
+    elif not last_load.has(_APPENDED):
+        catalog.append_missing(last_load.read("accepted", table.schema), name, table)
+        last_load.mark(_APPENDED)
+
+
+def _load(rows: DataFrame, target: Target, database: str) -> DataFrame:
     spark, table = rows.sparkSession, target.table
     name = f"{database}.{table.name}"
     parents = {field.parent: spark.table(f"{database}.{field.parent.name}") for field in table.foreign_keys}
-    decided = decide_statements(rows, table, spark.table(name), parents)
-    verdicts = run.write(target.name, decided.select(F.lit(target.name).alias("target"), "*"))
-    catalog.append(accepted_rows(rows, verdicts, table).select(*table.columns), name, table)
-    return verdicts
+    with catalog.load_log(spark, name).new_entry() as load:
+        verdicts = load.write("verdicts", decide_statements(rows, table, spark.table(name), parents))
+        accepted = load.write("accepted", accepted_rows(rows, verdicts, table))
+    catalog.append(accepted.select(*table.columns), name, table)
+    load.mark(_APPENDED)
+    return verdicts.select(F.lit(target.name).alias("target"), "*")
 
 
 def append_statements(

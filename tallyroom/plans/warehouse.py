@@ -14,10 +14,13 @@ from tallyroom.spec import Table
 
 
 def create_warehouse(spark: SparkSession, data_dir: str, sales_database: str, shop_database: str) -> DataFrame:
-    """Create both databases with their declared tables, fill them from a data folder, and describe them."""
+    """Create both databases with their declared tables, fill the empty ones from a data folder, and describe all."""
 
     def create(database: str, table: Table) -> DataFrame:
-        name = catalog.create_from(read_table(spark, data_dir, table), database, table)
+        name = f"{database}.{table.name}"
+        catalog.create_table(spark, name, table)
+        if spark.table(name).isEmpty():
+            catalog.append(read_table(spark, data_dir, table), name, table)
         return catalog.describe(spark, name).select(F.lit(table.name).alias("table_name"), "*")
 
     for database in (sales_database, shop_database):

@@ -55,6 +55,7 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     """
     if is_archive(source):
         return spark.read.schema(RECORD_SCHEMA).parquet(source)
+    # Paths are compared with each number in them padded to 20 digits. The window sees one row per split.
     long_numbers = F.regexp_replace("path", "[0-9]+", "0" * 19 + "$0")
     name_order = Window.orderBy(F.regexp_replace(long_numbers, "0*([0-9]{20})", "$1"), "path")
     lines = number_lines(scan_lines(spark.read, source), F.dense_rank().over(name_order))

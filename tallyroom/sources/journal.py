@@ -52,8 +52,12 @@ class Entry:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
-    def is_finished(self) -> bool:
-        return files.exists(self.spark, self.path(_FINISHED))
+    def has(self, name: str) -> bool:
+        """Whether the entry holds a table or a mark of this name."""
+        return files.exists(self.spark, self.path(name))
+
+    def mark(self, name: str) -> None:
+        files.create_marker(self.spark, self.path(name))
 
 
 @dataclass(frozen=True)
@@ -74,19 +78,19 @@ class Journal:
         files.make_folder(self.spark, entry.folder)
         with scratch_scope(self.spark):
             yield entry
-        files.create_marker(self.spark, entry.path(_FINISHED))
+        entry.mark(_FINISHED)
 
     def entries(self) -> list[Entry]:
         """The finished entries, oldest first."""
-        return [entry for entry in self._begun() if entry.is_finished()]
+        return [entry for entry in self._begun() if entry.has(_FINISHED)]
 
     def latest(self) -> Entry | None:
         """The newest finished entry, if there is one."""
-        return next((entry for entry in reversed(self._begun()) if entry.is_finished()), None)
+        return next((entry for entry in reversed(self._begun()) if entry.has(_FINISHED)), None)
 
     def was_interrupted(self) -> bool:
         """Whether any run stopped before it finished its entry."""
-        return not all(entry.is_finished() for entry in self._begun())
+        return not all(entry.has(_FINISHED) for entry in self._begun())
 
     def read_latest(self, name: str, schema: str) -> DataFrame:
         """The current version of a table that every entry replaces; empty before the first."""
@@ -95,7 +99,7 @@ class Journal:
 
     def read_all(self, name: str, schema: str) -> DataFrame:
         """All rows of a table that entries add to; empty before the first does."""
-        paths = [entry.path(name) for entry in self.entries() if files.exists(self.spark, entry.path(name))]
+        paths = [entry.path(name) for entry in self.entries() if entry.has(name)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _begun(self) -> list[Entry]:

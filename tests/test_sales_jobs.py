@@ -38,7 +38,7 @@ def test_files_load_whole_or_not_at_all_and_only_once(spark, inbox, table_name):
     first = loading.load_files(spark, str(inbox), table_name).where("line_no = 1").first()
     assert first.product_name == 'Café “mug”, 4"'
     assert (first.order_date, first.postal_code, first.profit) == (date(2016, 3, 7), 1000, 1.25)
-    rejected = loading.files_seen(loading.load_log(spark, table_name)).where("status = 'rejected'")
+    rejected = loading.files_seen(catalog.load_log(spark, table_name)).where("status = 'rejected'")
     assert tuples(rejected) == [(2, "rejected", 3, 2, 2, "date", "ship_date", sales_line(ship_date="2/30/2016"))]
 
     deliver(inbox, 4, sales_line())

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from statistics import mean
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyroom.plans.shop import loading, queries
 from tallyroom.plans.shop.tables import completed, read_shop, read_submissions, shop_in
 from tallyroom.schemas import INTO_ORDERS, INTO_PRODUCTS, PRODUCTS, TARGETS
-from tallyroom.sources.catalog import new_database
+from tallyroom.sources import catalog
 from tallyroom.sources.journal import Journal
+from tests.awkward import write_tables
 from tests.support import assert_same_rows, frame, stopping_before_finish
 
 DAY = date(2025, 1, 15)
@@ -85,7 +87,7 @@ def test_a_load_equals_running_the_statements_one_by_one(spark, data_dir, tmp_pa
 
 
 def test_loading_the_same_statements_again_adds_nothing(spark, awkward_dir):
-    database = new_database(spark, "shop")
+    database = catalog.new_database(spark, "shop")
     inputs = read_shop(spark, awkward_dir), read_submissions(spark, awkward_dir)
     assert not loading.load_shop(*inputs, database, DAY).where("accepted").isEmpty()
     sizes = [table.count() for table in shop_in(spark, database)]
@@ -93,6 +95,30 @@ def test_loading_the_same_statements_again_adds_nothing(spark, awkward_dir):
     assert [table.count() for table in shop_in(spark, database)] == sizes
 
 
+@pytest.mark.parametrize("stopped_in", ["stored", "accepted"])
+def test_a_load_that_stops_while_appending_is_completed_by_the_next(spark, tmp_path, monkeypatch, stopped_in):
+    product = ("Lamp", "Home", "Glow", Decimal(5), 1)
+    tables = {
+        "shop_products": [(key, *product) for key in (1, 2)],
+        "product_inserts": [(key, 1, key, *product, False) for key in (3, 4)],
+    }
+    data_dir, database, append = write_tables(tmp_path, tables), catalog.new_database(spark, "shop"), catalog.append
+    inputs = read_shop(spark, data_dir), read_submissions(spark, data_dir)
+    first_key = {"stored": 1, "accepted": 3}[stopped_in]
+
+    def append_half(rows, name, table):
+        if table != PRODUCTS or (half := rows.where(rows.product_id == first_key)).isEmpty():
+            return append(rows, name, table)
+        append(half, name, table)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(catalog, "append", append_half)
+        loading.load_shop(*inputs, database, DAY)
+    loading.load_shop(*inputs, database, DAY)
+    assert_same_rows(shop_in(spark, database).products, [(key, *product) for key in (1, 2, 3, 4)])
+
+
 @pytest.mark.parametrize(
     ("query", "target"),
     [(queries.append_products_validated, INTO_PRODUCTS), (queries.append_orders_validated, INTO_ORDERS)],
