@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
-from tallyroom.operators.sizing import input_bytes, is_small, measures_small
+from tallyroom.operators.sizing import for_sketching, input_bytes, is_small, measures_small
 from tallyroom.session import shuffle_width
 
 # At most this many keys are spread, which covers every key with more than half a percent of the rows.
@@ -69,9 +69,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dic
 def _pieces_by_key_hash(keys: DataFrame) -> dict[int, int]:
     """How many pieces each hot key needs, null among them, from a sketch that takes one pass and shuffles no rows."""
     width = shuffle_width(keys.sparkSession)
-    one_sketch_per_core = keys.select(F.xxhash64(*keys.columns).alias("key")).coalesce(width)
+    hashes = for_sketching(keys.select(F.xxhash64(*keys.columns).alias("key")))
     frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})")
-    total, counts = one_sketch_per_core.agg(F.count("*"), frequent).first()
+    total, counts = hashes.agg(F.count("*"), frequent).first()
     pieces = {key_hash: count * width * PIECES_PER_TASK // total for key_hash, count in counts}
     return {key_hash: count for key_hash, count in pieces.items() if count > 1}
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.operators.cleaning import fill_constants, nan_to_null
+from tallyroom.operators.sizing import for_sketching
 
 # A sketch of this accuracy misplaces a value by at most one part in so many.
-ACCURACY = 10_000
+ACCURACY = 1000
 
 
 def fill_medians(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
@@ -28,12 +29,12 @@ def fill_medians(rows: DataFrame, columns: Sequence[str], exact: bool = True) ->
 def approximate_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, float | None]:
     """For each column of doubles, one of its values whose rank is within ``1 / accuracy`` of the middle."""
     sketches = [F.percentile_approx(name, 0.5, accuracy).alias(name) for name in numbers.columns]
-    return nan_to_null(numbers).agg(*sketches).first().asDict()
+    return for_sketching(nan_to_null(numbers)).agg(*sketches).first().asDict()
 
 
 def exact_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, float | None]:
     """For each column of doubles, its middle value, or the mean of the two middle values."""
-    numbers = nan_to_null(numbers)
+    numbers = for_sketching(nan_to_null(numbers))
     first_look = numbers.agg(
         *(F.struct(F.count(name), _pivots(F.col(name), 0.5, accuracy)) for name in numbers.columns)
     ).first()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
-from tallyroom.operators.sizing import input_bytes
+from tallyroom.operators.sizing import for_sketching, input_bytes
 from tallyroom.session import shuffle_width
 
 BYTES_PER_RANGE = 128 << 20
@@ -21,6 +21,10 @@ BYTES_PER_RANGE = 128 << 20
 # Bounds the cut points that are collected and the summary that is broadcast.
 MAX_RANGES = 50_000
 
+# A sketch grows with the number of ranges. Beyond the first number it is fed only so many positions per range.
+MAX_SKETCHED_RANGES = 1000
+POSITIONS_PER_RANGE = 200
+
 _RANGE = "_range"
 
 
@@ -29,9 +33,11 @@ def cut_points(rows: DataFrame, position: Column, ranges: int) -> list[float]:
     if ranges < 2:
         return []
     positions = rows.select(position.cast("double").alias("position"))
-    one_sketch_per_core = positions.coalesce(shuffle_width(rows.sparkSession))
-    shares = [part / ranges for part in range(1, ranges)]
-    return sorted(set(one_sketch_per_core.approxQuantile("position", shares, 0.25 / ranges)))
+    if ranges > MAX_SKETCHED_RANGES:
+        positions = positions.sample(min(POSITIONS_PER_RANGE * ranges / max(rows.count(), 1), 1.0), seed=0)
+    shares = literal_array([part / ranges for part in range(1, ranges)], "double")
+    points = for_sketching(positions).agg(F.percentile_approx("position", shares, 10 * ranges)).first()[0]
+    return sorted(set(points or []))
 
 
 def range_number(value: Column, cuts: Sequence[float], data_type: str = "double") -> Column:
@@ -92,10 +98,9 @@ class OrderedRows:
     def with_total_before(self, name: str, weight: Column) -> "OrderedRows":
         """Add the sum of ``weight`` over all earlier rows, 0 for the first."""
         totals = self.ranged.groupBy(_RANGE).agg(F.sum(weight).alias(name))
-        offsets = totals.select(_RANGE, F.sum(name).over(_earlier_ranges()).alias("_offset"))
-        within = F.sum(weight).over(self._range_up_to(-1))
-        total = F.coalesce("_offset", F.lit(0)) + F.coalesce(within, F.lit(0))
-        return replace(self, ranged=self._with(offsets).withColumn(name, total).drop("_offset"))
+        offsets = totals.select(_RANGE, F.sum(name).over(_earlier_ranges()).alias("_earlier"))
+        within = self.ranged.withColumn(name, F.sum(weight).over(self._range_up_to(-1)))
+        return self._completed(within, offsets, {name: F.zeroifnull("_earlier") + F.zeroifnull(name)})
 
     def filled_forward(self, *columns: str) -> "OrderedRows":
         """Replace each null by the nearest earlier value of its column; leading nulls stay."""
@@ -104,15 +109,15 @@ class OrderedRows:
             *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in columns)
         )
         inherited = [F.last(name, ignorenulls=True).over(_earlier_ranges()).alias(name) for name in columns]
-        carried = last_values.select(_RANGE, F.struct(*inherited).alias("_carried"))
-        filled = {
-            name: F.coalesce(F.last(name, ignorenulls=True).over(self._range_up_to(0)), f"_carried.{name}")
-            for name in columns
-        }
-        return replace(self, ranged=self._with(carried).withColumns(filled).drop("_carried"))
-
-    def _with(self, one_row_per_range: DataFrame) -> DataFrame:
-        return self.ranged.join(F.broadcast(one_row_per_range), _RANGE, "left")
+        carried = last_values.select(_RANGE, F.struct(*inherited).alias("_earlier"))
+        so_far = self._range_up_to(0)
+        within = self.ranged.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+        return self._completed(within, carried, {name: F.coalesce(name, f"_earlier.{name}") for name in columns})
+
+    def _completed(self, within: DataFrame, one_row_per_range: DataFrame, columns: dict[str, Column]) -> "OrderedRows":
+        """Combine the results within each range with what it inherits, which thus never enters the shuffle."""
+        joined = within.join(F.broadcast(one_row_per_range), _RANGE, "left")
+        return replace(self, ranged=joined.withColumns(columns).drop("_earlier"))
 
     def _range_up_to(self, offset: int) -> WindowSpec:
         return Window.partitionBy(_RANGE).orderBy(*self.keys).rowsBetween(Window.unboundedPreceding, offset)

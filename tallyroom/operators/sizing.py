@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tallyroom.session import shuffle_width
+
 # Spark reads an input up to the first size in only a few tasks. The second is worth a task of heavy work.
 FEW_SPLITS_BYTES = 32 << 20
 HEAVY_TASK_BYTES = 128 << 10
@@ -42,5 +44,10 @@ def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read rows in no more tasks than a shuffle has, because one task must merge the sketches of them all."""
+    return rows.coalesce(shuffle_width(rows.sparkSession))
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

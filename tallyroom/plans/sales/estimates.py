@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroom.operators.sizing import for_sketching
 from tallyroom.sources.journal import publish
 
 # 2 ** 15 registers give a standard error of 0.6 % in at most 32 KB.
@@ -18,7 +19,7 @@ def write_customer_sketches(lines: DataFrame, output: str) -> DataFrame:
     """Store a HyperLogLog sketch of the customers of each region and year, and return the stored table."""
     # Hashed first, because the sketch would skip an empty id as if it were null.
     customer = F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id"))
-    sketches = lines.groupBy("region", F.year("order_date").alias("year")).agg(
+    sketches = for_sketching(lines).groupBy("region", F.year("order_date").alias("year")).agg(
         F.count("*").alias("line_count"), F.hll_sketch_agg(customer, SKETCH_BITS).alias("customers")
     )
     return publish(sketches, output, "customer_sketches")
@@ -38,7 +39,7 @@ def sales_quantiles(lines: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 7
     """Estimated percentiles of line sales, one row for each category and percentile."""
     quantiles = F.percentile_approx("sales", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     categories = (
-        lines.where(F.isnotnull("sales"))
+        for_sketching(lines.where(F.isnotnull("sales")))
         .groupBy("category")
         .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("spread"))
     )

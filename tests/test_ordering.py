@@ -26,11 +26,12 @@ def test_chained_steps_equal_one_walk_down_the_table(spark, ranges):
     assert_same_rows(ordered.with_total_before("total", F.col("weight")).rows.drop("weight"), expected)
 
 
-def test_ranges_are_even_however_the_keys_cluster(spark):
-    key = F.when(F.col("id") < 20_000, F.col("id")).otherwise(F.col("id") * 10**13)
-    rows = spark.range(30_000).select(key.alias("key"))
-    sizes = rows.groupBy(range_number(F.col("key"), cut_points(rows, F.col("key"), 20))).count()
-    assert sizes.agg(F.max("count")).first()[0] <= 1.5 * 30_000 / 20
+@pytest.mark.parametrize("ranges", [20, 1200])
+def test_ranges_are_even_however_the_keys_cluster(spark, ranges):
+    key = F.when(F.col("id") < 400_000, F.col("id")).otherwise(F.col("id") * 10**13)
+    rows = spark.range(600_000).select(key.alias("key"))
+    sizes = rows.groupBy(range_number(F.col("key"), cut_points(rows, F.col("key"), ranges))).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1.5 * 600_000 / ranges
 
 
 def test_ties_go_to_the_smaller_label_and_null_measures_come_last(spark):
