@@ -159,6 +159,7 @@ PARAMETERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser("tallyroom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
@@ -172,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command: show the first rows of its result, or wait for its stream."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:

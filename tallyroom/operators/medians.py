@@ -83,6 +83,7 @@ class _Search:
         return F.array(*(F.array(F.count_if(value < pivot), F.count_if(value <= pivot)) for pivot in self.pivots))
 
     def narrow(self, counts: list[list[int]]) -> None:
+        """Settle on a pivot whose counts enclose the rank, or else move the bounds up to the pivots."""
         end = self.passed + self.candidates
         for pivot, (below, up_to) in zip(self.pivots, counts):
             if self.rank > up_to:
@@ -96,6 +97,7 @@ class _Search:
         self.candidates = end - self.passed
 
     def next_pivots(self, accuracy: int) -> Column:
+        """Two of the remaining values, estimated to lie just below and just above the rank."""
         value = F.col(self.column)
         above_low = F.lit(True) if self.low is None else value > self.low
         below_high = F.lit(True) if self.high is None else value < self.high

@@ -81,6 +81,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows without their bookkeeping columns."""
         return self.ranged.drop(_RANGE, *self.keys)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedRows":

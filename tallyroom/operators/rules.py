@@ -23,6 +23,7 @@ class CellRule:
 
 
 def required_rules(table: Table) -> list[CellRule]:
+    """A required column must not be null; empty text is a value."""
     return [CellRule(f.name, f"{f.name} is required", F.isnull(f.name)) for f in table.fields if f.required]
 
 
@@ -43,6 +44,7 @@ def _size_rule(field: Field) -> CellRule:
 
 
 def range_rules(table: Table) -> list[CellRule]:
+    """A number must keep its column's check. Violations report the ``value``."""
     return [
         CellRule(
             field.name,
@@ -56,6 +58,7 @@ def range_rules(table: Table) -> list[CellRule]:
 
 
 def allowed_value_rules(table: Table) -> list[CellRule]:
+    """A column with a list of values must hold exactly one of them."""
     return [
         CellRule(f.name, f"{f.name} is not one of {', '.join(f.allowed)}", ~F.col(f.name).isin(*f.allowed))
         for f in table.fields

@@ -25,6 +25,7 @@ def fill_gaps(listings: OrderedRows) -> DataFrame:
 
 
 def with_sale_label(listings: DataFrame) -> DataFrame:
+    """Add ``sale``, the label of the discount."""
     return listings.withColumn("sale", sale_label(F.col("discount")))
 
 
@@ -39,14 +40,17 @@ def clean(listings: DataFrame, order: str = "row_no") -> DataFrame:
 
 
 def is_top_rated() -> Column:
+    """Whether a listing is rated highly by many buyers. A missing rating never is."""
     return (F.col("rating") >= TOP_RATING) & ~F.isnan("rating") & (F.col("ratings_count") > MANY_RATINGS)
 
 
 def top_rated(listings: DataFrame) -> DataFrame:
+    """The listings that are rated highly by many buyers."""
     return nan_to_null(listings.where(is_top_rated()))
 
 
 def ratings(listings: DataFrame, order: str = "row_no") -> DataFrame:
+    """Each listing's row number, product, title and rating."""
     return nan_to_null(listings.select(order, "product_id", "title", "rating"))
 
 

@@ -14,6 +14,7 @@ from tallyroom.operators.ranking import rank_few, rank_many, top
 
 
 def preview(lines: DataFrame, n: int = 3) -> DataFrame:
+    """Any ``n`` lines with their customer and profit, found without reading the whole table."""
     return lines.select("order_id", "customer_id", "customer_name", "country", "profit").limit(n)
 
 
@@ -23,14 +24,17 @@ def ordered_between(lines: DataFrame, first: date = date(2016, 1, 1), last: date
 
 
 def shipped_by(lines: DataFrame, mode: str = "First Class") -> DataFrame:
+    """The order and date of each line with the given ship mode."""
     return lines.where(F.col("ship_mode") == mode).select("order_id", "order_date", "ship_mode")
 
 
 def negative_sales(lines: DataFrame) -> DataFrame:
+    """The lines with sales below zero, which are refunds or mistakes."""
     return lines.where(F.col("sales") < 0)
 
 
 def category_stats(lines: DataFrame) -> DataFrame:
+    """Each category's number of lines and their total, mean, highest and lowest sales, unrounded."""
     return lines.groupBy("category").agg(
         F.count("*").alias("line_count"),
         F.sum("sales").alias("total_sales"),
@@ -41,10 +45,12 @@ def category_stats(lines: DataFrame) -> DataFrame:
 
 
 def customers_per_region(lines: DataFrame) -> DataFrame:
+    """The exact number of customer ids in each region."""
     return lines.groupBy("region").agg(F.count_distinct("customer_id").alias("unique_customers"))
 
 
 def profit_by_segment(lines: DataFrame) -> DataFrame:
+    """All customer segments, ranked by profit."""
     return rank_many(_profit_by(lines, "segment"), "total_profit", "segment")
 
 
@@ -55,6 +61,7 @@ def top_products(lines: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_categories(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The categories with the most profit."""
     return top(_profit_by(lines, "category"), "total_profit", "category", k)
 
 

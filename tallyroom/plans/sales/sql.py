@@ -13,6 +13,7 @@ def exact_sum(amount: str) -> str:
 
 
 def money_sum(amount: str) -> str:
+    """The exact sum, rounded to cents."""
     return f"round({exact_sum(amount)}, 2)::DOUBLE"
 
 

@@ -44,6 +44,7 @@ class CategoryTotals:
         return True
 
     def report(self) -> DataFrame:
+        """Each category's lines, revenue, profit and mean, highest and lowest sales so far."""
         return self._summary().select(
             "category",
             "line_count",

@@ -15,26 +15,32 @@ _ORDER_KEY = "order_customer_id"
 
 
 def is_delivered() -> Column:
+    """Whether an order counts towards revenue."""
     return F.col("status") == "Delivered"
 
 
 def directory(customers: DataFrame) -> DataFrame:
+    """Every customer's name and city."""
     return customers.select("first_name", "last_name", "city")
 
 
 def joined_in(customers: DataFrame, year: int = 2024, state: str = "Maharashtra") -> DataFrame:
+    """The customers of a state who joined in a calendar year."""
     return customers.where(in_years(F.col("join_date"), year) & (F.col("state") == state))
 
 
 def categories(products: DataFrame) -> DataFrame:
+    """The distinct product categories."""
     return products.select("category").distinct()
 
 
 def costly(products: DataFrame, category: str = "Electronics", price_above: int = 2000) -> DataFrame:
+    """The products of a category that cost more than the bound."""
     return products.where((F.col("category") == category) & (F.col("unit_price") > price_above))
 
 
 def price_stats(products: DataFrame) -> DataFrame:
+    """Each category's mean, highest and lowest price, every product counting once."""
     return products.groupBy("category").agg(
         (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_unit_price"),
         F.max("unit_price").alias("most_expensive"),
@@ -49,11 +55,13 @@ def high_priced_categories(products: DataFrame, mean_above: int = 2000) -> DataF
 
 
 def price_tiers(products: DataFrame) -> DataFrame:
+    """Every product with its price and tier."""
     tier = price_tier(F.col("unit_price")).alias("price_tier")
     return products.select("product_id", "product_name", "unit_price", tier)
 
 
 def delivered(orders: DataFrame) -> DataFrame:
+    """The delivered orders."""
     return orders.where(is_delivered())
 
 
@@ -75,6 +83,7 @@ def delivery_totals(orders: DataFrame) -> DataFrame:
 
 
 def status_summary(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per status, ranked by revenue."""
     totals = orders.groupBy("status").agg(
         F.count("order_id").alias("order_count"), F.sum("total_amount").alias("revenue")
     )

@@ -21,10 +21,11 @@ LINE_SCHEMA = "file_id bigint, line_no bigint, content binary"
 RECORD_SCHEMA = "file_id bigint, line_no bigint, content string"
 
 # Up to this many splits, their line offsets are broadcast; beyond it they are joined by a shuffle.
-MAX_BROADCAST_SPLITS = 2_000_000
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def is_archive(source: str) -> bool:
+    """Whether a source is a Parquet table of records rather than a folder of CSV files."""
     return source.rstrip("/").endswith(".parquet")
 
 
@@ -41,6 +42,7 @@ def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None)
     delivered = listing.select("path", delivery_number(F.col("_metadata.file_path")).alias("file_id"))
     _refuse_shared_numbers(delivered)
     wanted = delivered if skip is None else delivered.join(skip, "file_id", "anti")
+    # Only names are collected, which planning a scan holds anyway. They are escaped so as not to be read as globs.
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in wanted.select("path").collect()]
     if not paths:
         return no_rows(spark, LINE_SCHEMA)

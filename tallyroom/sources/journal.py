@@ -40,6 +40,7 @@ class Entry:
         return f"{self.folder}/{name}"
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table of this entry. With a schema, only its columns are read and no job is spent on finding them."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
@@ -57,6 +58,7 @@ class Entry:
         return files.exists(self.spark, self.path(name))
 
     def mark(self, name: str) -> None:
+        """Record that a step is done."""
         files.create_marker(self.spark, self.path(name))
 
 

@@ -15,7 +15,7 @@ from tallyroom.sources.scratch import materialize_unless_small
 from tallyroom.streaming.runner import read_inbox, write_batches
 
 # The state of one order's items is spread over this many keys, and the order is kept under each of them.
-ORDER_SPREAD = 4
+ORDER_SPREAD = 8
 
 _SCREENED_SCHEMA = (
     "entry_id bigint, order_id bigint, customer_id bigint, order_date date, status string, "
