@@ -6,23 +6,39 @@ A sum of doubles depends on the order of addition, so amounts are summed as deci
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A total before rounding. Amounts from VAST up could overflow a decimal and have no cents to keep, so they are
+# added apart, as doubles. One mistyped exponent thus shows in a report instead of stopping it.
+TOTAL = "struct<exact: decimal(38,4), vast: double>"
+VAST = 1e21
+
 
 def exact_sum(amount: str) -> Column:
-    """The exact sum of a column of doubles, each taken to four decimals; null if all are null.
+    """The ``TOTAL`` of a column of doubles, each taken to four decimals.
 
     Spark casts a double to a decimal by way of its text, which costs more than all the rest of a report.
-    Only huge amounts and those close to half a ten-thousandth need that; the others are scaled instead.
+    Only large amounts and those close to half a ten-thousandth need that; the others are scaled instead.
     """
-    scaled = f"`{amount}` * 1e4"
-    is_clear = f"abs({scaled}) < 1e13 AND abs({scaled} - rint({scaled})) < 0.49"
-    return F.expr(
-        f"sum(if({is_clear}, CAST(rint({scaled}) AS bigint) * 0.0001, CAST(`{amount}` AS decimal(34,4))))"
-    )
+    value, scaled = f"`{amount}`", f"`{amount}` * 1e4"
+    exact = f"""CASE
+        WHEN abs({value}) < 1e9 AND abs({scaled} - rint({scaled})) < 0.49 THEN CAST(rint({scaled}) AS bigint) * 0.0001
+        WHEN abs({value}) >= {VAST} THEN 0
+        ELSE CAST({value} AS decimal(28,4)) END"""
+    return F.expr(f"struct(sum({exact}) AS exact, sum(if(abs({value}) >= {VAST}, {value}, 0)) AS vast)")
+
+
+def sum_of_totals(total: str) -> Column:
+    """The ``TOTAL`` of a column of totals."""
+    return F.struct(F.sum(f"{total}.exact").alias("exact"), F.sum(f"{total}.vast").alias("vast"))
+
+
+def unrounded(total: Column) -> Column:
+    """A total as a double; null if it was made of nulls alone."""
+    return total["exact"].cast("double") + total["vast"]
 
 
-def to_cents(total: Column | str) -> Column:
-    """An exact total rounded to cents, halves away from zero, as a double for reporting."""
-    return F.round(total, 2).cast("double")
+def to_cents(total: Column) -> Column:
+    """A total rounded to cents, halves away from zero, as a double; null if it was made of nulls alone."""
+    return F.round(total["exact"], 2).cast("double") + total["vast"]
 
 
 def money_sum(amount: str) -> Column:
@@ -30,9 +46,9 @@ def money_sum(amount: str) -> Column:
     return to_cents(exact_sum(amount))
 
 
-def to_decimal_cents(total: Column | str) -> Column:
-    """An exact total rounded to cents, halves away from zero, and kept as a decimal."""
-    return F.round(total, 2).cast("decimal(28,2)")
+def to_decimal_cents(amount: Column) -> Column:
+    """A decimal amount rounded to cents, halves away from zero, and kept as a decimal."""
+    return F.round(amount, 2).cast("decimal(28,2)")
 
 
 def less_percent(amount: Column, percent: Column) -> Column:

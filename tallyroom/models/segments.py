@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.functions.money import exact_sum
+from tallyroom.functions.money import exact_sum, unrounded
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def buying_habits(lines: DataFrame) -> DataFrame:
         dated.groupBy("customer_id").agg(
             F.max(F.unix_date("order_date")).alias("last_day"),
             F.count_distinct("order_id").alias("orders_count"),
-            F.coalesce(exact_sum("sales").cast("double"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(unrounded(exact_sum("sales")), F.lit(0.0)).alias("revenue"),
         )
     )
     latest = customers.agg(F.max("last_day")).first()[0] or 0

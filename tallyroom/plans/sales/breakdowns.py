@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroom.functions.dates import month_index
 from tallyroom.functions.labels import sale_label_of_fraction
-from tallyroom.functions.money import exact_sum, money_sum, to_cents
+from tallyroom.functions.money import exact_sum, money_sum, sum_of_totals, to_cents
 from tallyroom.functions.text import any_spelling
 from tallyroom.operators.ranking import RANK, top_within
 
@@ -55,7 +55,7 @@ def totals_in_any_spelling(lines: DataFrame, key: str) -> DataFrame:
         F.min(key).alias(key),
         F.count(key).alias("spelling_count"),
         F.sum("lines").alias("line_count"),
-        to_cents(F.sum("sales")).alias("revenue"),
-        to_cents(F.sum("profit")).alias("total_profit"),
+        to_cents(sum_of_totals("sales")).alias("revenue"),
+        to_cents(sum_of_totals("profit")).alias("total_profit"),
     )
     return totals.drop("_folded")

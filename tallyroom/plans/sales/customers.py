@@ -7,7 +7,7 @@ the lines that have no id and split a person who opened a second account.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.functions.money import exact_sum, money_sum, to_cents
+from tallyroom.functions.money import exact_sum, money_sum, sum_of_totals, unrounded
 from tallyroom.functions.text import name_key
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ranking import top
@@ -43,7 +43,7 @@ def resolve_buyers(lines: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -
     - ``unresolved``: the line has no id and is left without a buyer rather than guessed.
 
     ``buyer_id`` is the buyer's smallest customer id and ``buyer_name`` that id's most frequent spelling.
-    Profit is exact, so that the rows can be summed further.
+    Profit is not rounded, so that the rows can be summed further.
     """
     untraced_order = F.when(F.isnull("customer_id"), F.col("order_id")).alias("order_id")
     visits = lines.groupBy("customer_id", "customer_name", "segment", "postal_code", untraced_order)
@@ -56,7 +56,7 @@ def resolve_buyers(lines: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -
     traced = _trace(visits.where(F.isnull("customer_id")), lines, buyers)
     assigned = known.unionByName(traced.select(*known.columns))
     return assigned.groupBy("customer_id", "customer_name", "buyer_id", "buyer_name", "matched_by").agg(
-        F.sum("line_count").alias("line_count"), F.sum("profit").alias("profit")
+        F.sum("line_count").alias("line_count"), unrounded(sum_of_totals("profit")).alias("profit")
     )
 
 
@@ -66,7 +66,7 @@ def top_buyers(resolved: DataFrame, k: int = 10) -> DataFrame:
     totals = buyers.agg(
         F.count_distinct("customer_id").alias("id_count"),
         F.count_distinct("customer_name").alias("spelling_count"),
-        to_cents(F.sum("profit")).alias("total_profit"),
+        money_sum("profit").alias("total_profit"),
     )
     return top(totals, "total_profit", "buyer_id", k)
 

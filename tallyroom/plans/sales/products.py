@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.functions.money import exact_sum, to_cents
+from tallyroom.functions.money import exact_sum, sum_of_totals, to_cents
 from tallyroom.operators.components import connected_components
 from tallyroom.operators.joins import lookup
 from tallyroom.sources.scratch import materialize
@@ -29,6 +29,6 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         F.min("product_id").alias("group_id"),
         F.count_distinct("product_id").alias("id_count"),
         F.count_distinct("product_name").alias("name_count"),
-        to_cents(F.sum("sales")).alias("group_revenue"),
+        to_cents(sum_of_totals("sales")).alias("group_revenue"),
     )
     return lookup(members.select("product_id", "component").distinct(), groups, "component").drop("component")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.dates import month_name
-from tallyroom.functions.money import exact_sum, money_sum, to_cents
+from tallyroom.functions.money import exact_sum, money_sum, to_cents, unrounded
 from tallyroom.operators.ranking import rank_few, rank_many, top
 
 
@@ -85,8 +85,9 @@ def top_customers_by_profit(lines: DataFrame, k: int = 10) -> DataFrame:
 def high_sales_low_profit_cities(lines: DataFrame, sales_above: int = 10000, profit_below: int = 1000) -> DataFrame:
     """Cities that sell much and earn little. The bounds apply to the sums before they are rounded."""
     cities = lines.groupBy("city").agg(exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit"))
-    found = cities.where((F.col("sales") > sales_above) & (F.col("profit") < profit_below))
-    rounded = found.select("city", to_cents("sales").alias("revenue"), to_cents("profit").alias("total_profit"))
+    sales, profit = F.col("sales"), F.col("profit")
+    found = cities.where((unrounded(sales) > sales_above) & (unrounded(profit) < profit_below))
+    rounded = found.select("city", to_cents(sales).alias("revenue"), to_cents(profit).alias("total_profit"))
     return rank_many(rounded, "revenue", "city")
 
 

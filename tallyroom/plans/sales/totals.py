@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroom.functions.money import exact_sum, to_cents
+from tallyroom.functions.money import TOTAL, exact_sum, sum_of_totals, to_cents
 from tallyroom.plans.sales.loading import files_seen, validate_files
 from tallyroom.sources.csv_files import read_lines
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.scratch import scratch_scope
 
 _SUMMARY_SCHEMA = (
-    "category string, line_count bigint, sales decimal(38,4), profit decimal(38,4), "
+    f"category string, line_count bigint, sales {TOTAL}, profit {TOTAL}, "
     "raw_sales double, priced_lines bigint, highest_sale double, lowest_sale double"
 )
 
@@ -48,8 +48,8 @@ class CategoryTotals:
         return self._summary().select(
             "category",
             "line_count",
-            to_cents("sales").alias("revenue"),
-            to_cents("profit").alias("total_profit"),
+            to_cents(F.col("sales")).alias("revenue"),
+            to_cents(F.col("profit")).alias("total_profit"),
             F.try_divide("raw_sales", "priced_lines").alias("avg_sales"),
             "highest_sale",
             "lowest_sale",
@@ -72,6 +72,12 @@ def _summarise(lines: DataFrame) -> DataFrame:
 
 
 def _merge(summaries: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("line_count", "sales", "profit", "raw_sales", "priced_lines")]
-    extremes = [F.max("highest_sale").alias("highest_sale"), F.min("lowest_sale").alias("lowest_sale")]
-    return summaries.groupBy("category").agg(*sums, *extremes)
+    return summaries.groupBy("category").agg(
+        F.sum("line_count").alias("line_count"),
+        sum_of_totals("sales").alias("sales"),
+        sum_of_totals("profit").alias("profit"),
+        F.sum("raw_sales").alias("raw_sales"),
+        F.sum("priced_lines").alias("priced_lines"),
+        F.max("highest_sale").alias("highest_sale"),
+        F.min("lowest_sale").alias("lowest_sale"),
+    )

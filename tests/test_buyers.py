@@ -1,5 +1,7 @@
 """Telling buyers apart. The names are made up."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def test_the_ranking_counts_each_buyer_once(resolved):
 
 def test_no_line_or_profit_is_lost_and_no_id_is_split(spark, data_dir):
     rows = resolve_customer_identities(spark, data_dir).collect()
-    count, profit = read_table(spark, data_dir, ORDER_LINES).agg(F.count("*"), exact_sum("profit")).first()
+    count, profit = read_table(spark, data_dir, ORDER_LINES).agg(F.count("*"), exact_sum("profit")["exact"]).first()
     assert sum(row.line_count for row in rows) == count
-    assert sum(row.profit or 0 for row in rows) == (profit or 0)
+    assert sum(Decimal(repr(row.profit or 0)) for row in rows) == (profit or 0)
     assignments = {(row.customer_id, row.buyer_id) for row in rows if row.customer_id is not None}
     assert len(assignments) == len(dict(assignments))

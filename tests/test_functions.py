@@ -73,17 +73,22 @@ def test_name_keys_ignore_case_accents_and_spacing(check):
 def test_money_sums_do_not_depend_on_partitioning(spark):
     amounts = frame(spark, "amount double", [(1e15,), (0.1,), (-1e15,), (0.905,), (None,)] * 3)
     for partitions in (1, 7):
-        assert tuple(amounts.repartition(partitions).agg(exact_sum("amount"), money_sum("amount")).first()) == (
-            Decimal("3.015"),
-            3.02,
-        )
+        totals = amounts.repartition(partitions).agg(exact_sum("amount")["exact"], money_sum("amount"))
+        assert tuple(totals.first()) == (Decimal("3.015"), 3.02)
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total"), [([4e98, 1.0], 4e98), ([4e98, 1.005, -4e98], 1.01), ([-1e308], -1e308), ([None], None)]
+)
+def test_an_amount_too_vast_for_a_decimal_still_counts(spark, amounts, total):
+    assert frame(spark, "amount double", zip(amounts)).agg(money_sum("amount")).first()[0] == total
 
 
 def test_scaled_amounts_equal_their_decimal_text(spark):
     rng = random.Random(5)
     amounts = {round(rng.uniform(-1, 1) * 10 ** rng.randrange(13), rng.randrange(2, 8)) for _ in range(20_000)}
     sums = frame(spark, "amount double", [(amount,) for amount in amounts]).groupBy("amount")
-    for amount, total in sums.agg(exact_sum("amount")).collect():
+    for amount, total in sums.agg(exact_sum("amount")["exact"]).collect():
         assert total == Decimal(repr(amount)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
 
