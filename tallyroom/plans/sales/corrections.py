@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.merge import latest_per_key, replace_by_key
-from tallyroom.plans.sales.loading import validate_files
+from tallyroom.plans.sales.loading import files_seen, validate_files
 from tallyroom.schemas import ORDER_LINES
 from tallyroom.sources.csv_files import read_lines
 from tallyroom.sources.journal import Journal
@@ -15,16 +15,16 @@ from tallyroom.sources.scratch import materialize, materialize_unless_small
 def merge_corrections(stored: DataFrame, source: str, output: str) -> DataFrame:
     """Upsert the sound files of ``source`` by ``row_id``, the latest line winning, and return the new table.
 
-    The first merge starts from ``stored`` and later ones from the ``sales`` that the last one wrote to
-    ``output``. Until a merge has finished, readers see the table before it. Delivered lines that have no
-    ``row_id`` cannot be matched and are set aside.
+    The first merge starts from ``stored``. Later ones start from the ``sales`` that the last one wrote to
+    ``output`` and skip the files it has seen, so a resent file cannot undo a newer correction. Until a merge has
+    finished, readers see the table before it. Delivered lines that have no ``row_id`` are set aside.
     """
     spark = stored.sparkSession
     versions = Journal(spark, output)
     previous = versions.latest()
     current = previous.read("sales", ORDER_LINES.schema) if previous else stored
     with versions.new_entry() as run:
-        delivered = materialize(validate_files(read_lines(spark, source), run))
+        delivered = materialize(validate_files(read_lines(spark, source, skip=files_seen(versions)), run))
         latest = latest_per_key(delivered.where(F.isnotnull("row_id")), "row_id", "file_id", "line_no")
         merged = replace_by_key(current, latest.select(*ORDER_LINES.columns), "row_id")
         return run.write_all({"sales": merged, "without_row_id": delivered.where(F.isnull("row_id"))})["sales"]

@@ -23,7 +23,7 @@ def clean_arrivals(spark: SparkSession, inbox: str, output: str, every: str | No
     An arrival must appear all at once and hold larger ``row_no`` values than those before it; otherwise the
     stream stops, since rows that were already published might have been filled wrongly.
     """
-    arrivals = read_inbox(spark, inbox, LISTINGS.schema)
+    arrivals = read_inbox(spark, inbox, LISTINGS.schema, whole_arrivals=True)
     return write_batches(arrivals, output, partial(_clean_batch, Journal(spark, output)), every)
 
 

@@ -112,6 +112,9 @@ def test_corrections_replace_every_version_and_survive_a_stop(spark, inbox, tmp_
     assert_same_rows(merged.select("row_id", "sales"), [(1, None), (2, 12.5), (3, 9.0), (None, 9.0)])
     assert tuples(versions.latest().read("without_row_id").select("file_id", "line_no")) == [(10, 3)]
 
+    resent = corrections.merge_corrections(stored, str(inbox / "sales-1.csv"), output)
+    assert_same_rows(resent.drop("action"), merged.drop("action"))
+
 
 def test_conflicting_versions_are_written_apart(spark, tmp_path):
     versions = [(1, 1.0), (1, 1.0), (1, 2.0), (2, 1.0), (2, 1.0), (None, 1.0), (None, 2.0)]

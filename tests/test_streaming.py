@@ -14,6 +14,7 @@ from tallyroom.schemas import INTO_ORDER_ITEMS, INTO_ORDERS, LISTINGS, ORDER_LIN
 from tallyroom.sources import files
 from tallyroom.sources.journal import Journal
 from tallyroom.streaming import listings, sales, shop
+from tallyroom.streaming.runner import BATCH_LIMIT
 from tests.awkward import awkward_tables, deliver, sales_line
 from tests.support import assert_matches_sql, assert_same_rows, frame, stopping_before_finish, write_rows
 
@@ -45,6 +46,16 @@ def test_each_delivered_line_is_ingested_or_quarantined_once(spark, tmp_path):
     assert_same_rows(sales.quarantined_lines(spark, output), [(2, 2, "number", "quantity", sales_line(quantity="two"))])
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    monkeypatch.setitem(BATCH_LIMIT, "maxBytesPerTrigger", "1")
+    for number in (1, 2):
+        deliver(inbox, number, sales_line())
+    sales.ingest_files(spark, str(inbox), output).awaitTermination()
+    assert len(Journal(spark, output).entries()) == 2
+    assert_same_rows(sales.ingested_lines(spark, output).select("file_id"), [(1,), (2,)])
+
+
 def test_a_late_line_revises_its_day(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     old, new = ({"order_date": day, "category": "Pets", "sales": 1.004} for day in (date(2015, 1, 1), date(2018, 1, 1)))
