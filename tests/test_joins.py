@@ -66,6 +66,14 @@ def test_exact_copies_of_one_row_are_spread_too(spark, customers, as_if_large):
     assert largest_share(joined) < 0.2
 
 
+def test_rows_reach_the_same_task_when_a_lost_shuffle_is_redone(spark, orders, customers, as_if_large):
+    placed = lookup(orders, customers, "customer", "left").withColumn("task", F.spark_partition_id())
+    first = placed.collect()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(placed, first)
+
+
 def test_a_lookup_cannot_keep_unmatched_rows_of_the_table(orders, customers):
     with pytest.raises(ValueError):
         lookup(orders, customers, "customer", "full")
