@@ -1,5 +1,8 @@
 """Every query that SQL can state, against that statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from tallyroom.plans.listings import queries as listing_queries
@@ -10,14 +13,31 @@ from tallyroom.plans.shop import queries as shop_queries
 from tallyroom.plans.shop import sql as shop_sql
 from tests.support import assert_matches_sql
 
-STATED_QUERIES = [
-    pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+STATED_QUERIES = {
+    name.lower(): (getattr(queries, name.lower()), statement)
     for queries, sql in [(listing_queries, listing_sql), (sales_queries, sales_sql), (shop_queries, shop_sql)]
     for name, statement in vars(sql).items()
     if name.isupper() and hasattr(queries, name.lower())
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcomes for a data folder. The selected queries run side by side, as one alone leaves most cores idle."""
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+
+    def compare(name: str, data_dir: str) -> None:
+        query, statement = STATED_QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+    @cache
+    def compare_all(data_dir: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(compare, name, data_dir) for name in sorted(selected)}
+
+    return compare_all
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_matches_its_statement(comparisons, data_dir, name):
+    comparisons(data_dir)[name].result()
