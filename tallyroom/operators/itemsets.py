@@ -69,7 +69,8 @@ def _grow_sets(members: DataFrame, support: int, max_size: int) -> DataFrame:
     found = []
     for _ in range(2, max_size + 1):
         alike = stems.where(F.size("rest") > 1).groupBy("stem", "rest").agg(F.sum("count").alias("count"))
-        longer = materialize(alike).select("*", F.posexplode("rest").alias("place", "item")).select(
+        choices = materialize(alike).select("*", F.posexplode("rest").alias("place", "item"))
+        longer = choices.select(
             F.array_append("stem", F.col("item")).alias("stem"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
             "count",
@@ -85,7 +86,6 @@ def _grow_sets(members: DataFrame, support: int, max_size: int) -> DataFrame:
 
 def _count_holders(sets: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
     """How many baskets hold each set, starting from the baskets of its rarest item."""
-    members = members.select("basket", "item")
     holders = sets.select("items", F.col("items")[0].alias("item")).join(members, "item")
     for place in range(1, max_size):
         asked = holders.withColumn("item", F.coalesce(F.get("items", place), "item"))

@@ -18,6 +18,7 @@ from tallyroom.sources.csv_lenient import (
     inferred_fields,
     malformed_records,
     read_rows,
+    require_one_header,
     split_records,
 )
 from tallyroom.sources.journal import Journal
@@ -94,6 +95,8 @@ def _column_names(records: DataFrame, fields: Sequence[Field] | None) -> list[st
 
 def _split_crawl(spark: SparkSession, source: str, fields: Sequence[Field] | None) -> tuple[DataFrame, list[str]]:
     records = read_records(spark, source)
+    if not fields:
+        require_one_header(records)
     names = _column_names(records, fields)
     return materialize(split_records(records, len(names))), names
 

@@ -41,6 +41,14 @@ def header_names(records: DataFrame) -> list[str]:
     return names
 
 
+def require_one_header(records: DataFrame) -> None:
+    """Refuse files whose headers differ, since their fields would be read under the wrong names."""
+    headers = records.where(F.col("line_no") == 0).select(F.struct(split_fields(F.col("content")), "file_id"))
+    one, other = headers.toDF("header").agg(F.min("header"), F.max("header")).first()
+    if one and one[0] != other[0]:
+        raise ValueError(f"files {one.file_id} and {other.file_id} have different headers: {one[0]} and {other[0]}")
+
+
 def split_records(records: DataFrame, width: int) -> DataFrame:
     """Each record's ``cells`` as text, null where missing, or else its raw ``content`` if it is malformed.
 

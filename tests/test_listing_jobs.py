@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from tallyroom.plans.listings import jobs, sql
 from tallyroom.schemas import LISTINGS
@@ -61,6 +62,12 @@ def test_a_crawl_with_other_columns_is_read_by_its_header(spark, tmp_path):
     assert_same_rows(cleaned.select("price", "product_id", "seller_name", "sale"), expected)
 
 
+def test_files_that_are_read_by_their_header_must_agree_on_it(spark, tmp_path):
+    source = crawl(tmp_path / "in", "title,rating\nHat,4\n", '"title",rating\n', "rating,title\n4,Cap\n")
+    with pytest.raises(ValueError, match="files 3 and 2 have different headers"):
+        jobs.import_crawl(spark, source, str(tmp_path / "out"), fields=None)
+
+
 def test_an_export_is_read_back_with_its_types_inferred(spark, tmp_path):
     listings = read_table(spark, sample_data("sf0.001"), LISTINGS)
     jobs.export_listings(listings, str(tmp_path / "export"))
