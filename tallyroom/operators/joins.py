@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
+from tallyroom.functions.names import quoted, unused_name
 from tallyroom.operators.sizing import for_sketching, input_bytes, is_small, measures_small
 from tallyroom.session import shuffle_width
 
@@ -20,8 +21,6 @@ PIECES_PER_TASK = 32
 # Measuring a table runs its plan once more, which pays if the other side reads this many times as much.
 WORTH_MEASURING = 10
 
-_SALT = "_salt"
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
@@ -60,10 +59,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dic
     key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
     pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     # The partition a row comes from tells exact copies apart and, unlike a random number, is the same on a retry.
-    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    salted = rows.withColumn(_SALT, F.when(pieces > 1, piece).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)
+    salt = unused_name("_salt", *rows.columns, *table.columns)
+    salted = rows.withColumn(salt, F.when(pieces > 1, piece).otherwise(0))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [key, salt], how).drop(salt)
 
 
 def _pieces_by_key_hash(keys: DataFrame) -> dict[int, int]:

@@ -28,6 +28,13 @@ POSITIONS_PER_RANGE = 200
 _RANGE = "_range"
 
 
+def range_count(rows: DataFrame) -> int:
+    """Enough ranges to keep every task busy, and to keep each range small."""
+    size = input_bytes(rows)
+    by_size = size // BYTES_PER_RANGE if math.isfinite(size) else 0
+    return min(max(4 * shuffle_width(rows.sparkSession), by_size), MAX_RANGES)
+
+
 def cut_points(rows: DataFrame, position: Column, ranges: int) -> list[float]:
     """Ascending values that cut a numeric expression into at most ``ranges`` parts of about equal size."""
     if ranges < 2:
@@ -64,10 +71,7 @@ def in_order(
     order = [F.col(key) if isinstance(key, str) else key for key in keys]
     if position is None:
         position = order[0]
-    if ranges is None:
-        size = input_bytes(rows)
-        ranges = max(4 * shuffle_width(rows.sparkSession), size // BYTES_PER_RANGE if math.isfinite(size) else 0)
-    cuts = cut_points(rows, position, min(ranges, MAX_RANGES))
+    cuts = cut_points(rows, position, range_count(rows) if ranges is None else min(ranges, MAX_RANGES))
     hidden_keys = {f"_key_{place}": key for place, key in enumerate(order)}
     return OrderedRows(rows.withColumns({_RANGE: range_number(position, cuts), **hidden_keys}), tuple(hidden_keys))
 
