@@ -1,7 +1,8 @@
 """Joins that stay balanced when one customer, order or product holds a large share of the rows."""
 
 from collections.abc import Iterable
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def lookup(
         return rows.join(table.join(keys, key, "semi"), key, how)
     if WORTH_MEASURING * input_bytes(table) < input_bytes(rows) and measures_small(table):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, _pieces_by_key_hash(keys))
+    return _salted_join(rows, table, key, how, _pieces_by_key_hash(_Keys.of(keys)))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dict[int, int]) -> DataFrame:
@@ -56,7 +57,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dic
     if not hot:
         return rows.join(table, key, how)
     by_hash = F.map_from_arrays(literal_array(list(hot), "bigint"), literal_array(list(hot.values()), "int"))
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema.toNullable()[key].dataType))
     pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     # The partition a row comes from tells exact copies apart and, unlike a random number, is the same on a retry.
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
@@ -67,13 +68,31 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dic
     return salted.join(copied, [key, salt], how).drop(salt)
 
 
-def _pieces_by_key_hash(keys: DataFrame) -> dict[int, int]:
-    """How many pieces each hot key needs, null among them, from a sketch that takes one pass and shuffles no rows."""
-    width = shuffle_width(keys.sparkSession)
-    hashes = for_sketching(keys.select(F.xxhash64(*keys.columns).alias("key")))
+@dataclass(frozen=True)
+class _Keys:
+    """A column of join keys. It equals another that has the same plan over an input of the same size."""
+
+    rows: DataFrame = field(compare=False)
+    plan: int
+    size: float
+    width: int
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "_Keys":
+        plan = keys._jdf.queryExecution().optimizedPlan().semanticHash()
+        return cls(keys, plan, input_bytes(keys), shuffle_width(keys.sparkSession))
+
+
+@lru_cache(maxsize=64)
+def _pieces_by_key_hash(keys: _Keys) -> dict[int, int]:
+    """How many pieces each hot key needs, null among them, from a sketch that takes one pass and shuffles no rows.
+
+    Joins on the same keys share the answer. One that is out of date would cost balance, but never change a result.
+    """
+    hashes = for_sketching(keys.rows.select(F.xxhash64(*keys.rows.columns).alias("key")))
     frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})")
     total, counts = hashes.agg(F.count("*"), frequent).first()
-    pieces = {key_hash: count * width * PIECES_PER_TASK // total for key_hash, count in counts}
+    pieces = {key_hash: count * keys.width * PIECES_PER_TASK // total for key_hash, count in counts}
     return {key_hash: count for key_hash, count in pieces.items() if count > 1}
 
 
