@@ -7,6 +7,7 @@ and uniform over its encoding, which is taken to be the smallest known alphabet
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -52,18 +53,19 @@ def alphabet_of(token: Column) -> Column:
 def p_values(token: Column) -> Column:
     """A struct of the p-values of a token of at least two symbols.
 
-    ``uniformity`` is Pearson's test over single symbols and ``pooled_uniformity`` over quarters of the alphabet,
-    which has power where a token is shorter than its alphabet. ``runs`` counts the runs in either half of the
+    ``uniformity`` is Pearson's test over single symbols and ``pooled_uniformity`` over digits, capitals and the
+    rest, which has power where a token is shorter than its alphabet. ``runs`` counts the runs in either half of the
     alphabet, and ``serial_correlation`` compares each symbol with the next.
     """
 
     def battery(alphabet: Column) -> Column:
         base = F.length(alphabet)
+        classes = F.array(F.lit(0), *(F.regexp_count(alphabet, F.lit(upto)) for upto in ("[0-9]", "[0-9A-Z]")), base)
         return let(
             F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1),
             lambda values: F.struct(
-                _uniformity(values, base, base).alias("uniformity"),
-                _uniformity(values, base, F.lit(4)).alias("pooled_uniformity"),
+                let(F.sequence(F.lit(0), base), partial(_uniformity, values)).alias("uniformity"),
+                let(F.array_distinct(classes), partial(_uniformity, values)).alias("pooled_uniformity"),
                 _runs(values, base).alias("runs"),
                 _serial_correlation(values, base).alias("serial_correlation"),
             ),
@@ -115,11 +117,12 @@ def looks_random(token: Column, thresholds: dict[int, int]) -> Column:
     return evidence(token) < F.get(literal_array(by_stratum, "int"), stratum(token))
 
 
-def _uniformity(values: Column, base: Column, bins: Column) -> Column:
-    n = F.size(values).cast("double")
+def _uniformity(values: Column, edges: Column) -> Column:
+    """Pearson's test of the counts between ascending edges, which run from 0 to the size of the alphabet."""
+    n, bins, base = F.size(values).cast("double"), F.size(edges) - 1, F.element_at(edges, -1)
 
     def term(place: Column) -> Column:
-        low, high = F.floor(place * base / bins), F.floor((place + 1) * base / bins)
+        low, high = edges[place], edges[place + 1]
         observed, expected = F.size(F.filter(values, lambda v: (v >= low) & (v < high))), n * (high - low) / base
         return (observed - expected) ** 2 / expected
 
@@ -133,7 +136,7 @@ def _uniformity(values: Column, base: Column, bins: Column) -> Column:
         spread = 2 / (9 * freedom)
         return _normal_tail((F.cbrt(ratio) - 1 + spread) / F.sqrt(spread))
 
-    return let(8 * variance**3 / third_moment**2, tail)
+    return F.when(bins > 1, let(8 * variance**3 / third_moment**2, tail)).otherwise(1.0)
 
 
 def _runs(values: Column, base: Column) -> Column:
