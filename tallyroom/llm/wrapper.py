@@ -97,7 +97,16 @@ class Wrapper:
             holder: self._usual_prose.get(self._slot_of[holder], size)
             for holder, size in _prose_by_holder(content).items()
         }
-        return [block.text for block in (_main_part(content, richness) if richness else content)]
+        main = _main_part(content, richness, self._headline(content, richness)) if richness else content
+        return [block.text for block in main]
+
+    def _headline(self, content: list[Block], richness: dict[Node, float]) -> Block | None:
+        """The top-level heading that varies most on the site, or else a heading just before the richest text."""
+        if titles := [block for block in content if block.node.tag == "h1"]:
+            return max(titles, key=lambda block: len(self._slot_of[block.node].texts))
+        richest = max(richness, key=richness.get)
+        first = next(at for at, block in enumerate(content) if richest in block.node.lineage())
+        return content[first - 1] if first and content[first - 1].node.tag in HEADINGS else None
 
     def _absorb(self, node: Node, slot: Slot, matching: Matching) -> None:
         """Note the slot of each node. An unmatched node gets a new one, after that of its previous sibling."""
@@ -155,9 +164,8 @@ def _prose_by_holder(content: list[Block]) -> Counter:
     return sizes
 
 
-def _main_part(content: list[Block], richness: dict[Node, float]) -> list[Block]:
+def _main_part(content: list[Block], richness: dict[Node, float], headline: Block | None) -> list[Block]:
     """The blocks of the richest container under the headline, with what leads up to it and what continues it."""
-    headline = next((block for block in content if block.node.tag == "h1"), None)
     body, scope = _body_and_scope(headline, richness)
     body = next((node for node in body.lineage() if node.tag == "article"), body)
     # Unnamed containers side by side are layout, but sections and named ones are parts of one text.
