@@ -6,11 +6,13 @@ with the set so far.
 
 The widest baskets take no part in that growth. If ``n`` baskets are set aside, a frequent set still lies in
 ``support - n`` of the others, so those propose every candidate and the wide baskets are only asked, by joins,
-which candidates they hold.
+which candidates they hold. That happens at every size, so only sets that are truly frequent grow further.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +40,10 @@ def frequent_sets(
     popular = members.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") >= support)
     popular_members = lookup(members, popular, "item")
     if not set_aside:
-        sets = _grow_sets(popular_members, support, max_size)
-    else:
-        wide = materialize(widths.where(F.col("width") > narrow).select("basket"))
-        in_narrow = lookup(popular_members, wide, "basket", "anti", keys_from=members)
-        candidates = _grow_sets(in_narrow, support - set_aside, max_size)
-        in_wide = _count_holders(candidates, lookup(members, wide, "basket", "semi"), max_size)
-        totals = candidates.unionByName(in_wide).groupBy("items").agg(F.sum("count").alias("count"))
-        sets = totals.where(F.col("count") >= support)
-    return sets.withColumn("items", F.sort_array("items"))
+        return _grow_sets(popular_members, max_size, lambda counts: counts.where(F.col("count") >= support))
+    wide = materialize(widths.where(F.col("width") > narrow).select("basket"))
+    in_narrow, in_wide = (lookup(popular_members, wide, "basket", how, keys_from=members) for how in ("anti", "semi"))
+    return _grow_sets(in_narrow, max_size, partial(_frequent_with, materialize(in_wide), set_aside, support))
 
 
 def _narrow_limit(baskets_by_width: dict[int, int], support: int) -> tuple[int, int]:
@@ -60,14 +57,17 @@ def _narrow_limit(baskets_by_width: dict[int, int], support: int) -> tuple[int,
     return limit, wider
 
 
-def _grow_sets(members: DataFrame, support: int, max_size: int) -> DataFrame:
-    """Frequent sets with their rarest item first. A row of ``stems`` is a set and the items that may follow."""
+def _grow_sets(members: DataFrame, max_size: int, keep_frequent: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """A row of ``stems`` is a set, rarest item first, and the items that may follow it.
+
+    ``keep_frequent`` is given the ``count`` of each ``stem`` with each further ``item``, and the size of those sets.
+    """
     rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "item")))["item"]
     baskets = members.groupBy("basket").agg(rarest_first.alias("rest"))
     stems = baskets.select(F.slice("rest", 1, 0).alias("stem"), "rest", F.lit(1).alias("count"))
 
     found = []
-    for _ in range(2, max_size + 1):
+    for size in range(2, max_size + 1):
         alike = stems.where(F.size("rest") > 1).groupBy("stem", "rest").agg(F.sum("count").alias("count"))
         choices = materialize(alike).select("*", F.posexplode("rest").alias("place", "item"))
         longer = choices.select(
@@ -76,18 +76,20 @@ def _grow_sets(members: DataFrame, support: int, max_size: int) -> DataFrame:
             "count",
         )
         steps = longer.select("stem", F.explode("rest").alias("item"), "count").groupBy("stem", "item")
-        frequent = materialize(steps.agg(F.sum("count").alias("count")).where(F.col("count") >= support))
-        found.append(frequent.select(F.array_append("stem", F.col("item")).alias("items"), "count"))
+        frequent = materialize(keep_frequent(steps.agg(F.sum("count").alias("count")), size))
+        found.append(frequent.select(F.sort_array(F.array_append("stem", F.col("item"))).alias("items"), "count"))
 
         followers = frequent.groupBy("stem").agg(F.collect_list("item").alias("followers"))
         stems = lookup(longer, followers, "stem").withColumn("rest", F.array_intersect("rest", "followers"))
     return union_all(found)
 
 
-def _count_holders(sets: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
-    """How many baskets hold each set, starting from the baskets of its rarest item."""
-    holders = sets.select("items", F.col("items")[0].alias("item")).join(members, "item")
-    for place in range(1, max_size):
-        asked = holders.withColumn("item", F.coalesce(F.get("items", place), "item"))
-        holders = asked.join(members, ["basket", "item"], "semi")
-    return holders.groupBy("items").count()
+def _frequent_with(wide: DataFrame, set_aside: int, support: int, counts: DataFrame, size: int) -> DataFrame:
+    """Add the ``wide`` baskets that hold each candidate, starting from those of its rarest item."""
+    candidates = materialize(counts.where(F.col("count") >= support - set_aside))
+    members = wide.select("basket", F.col("item").alias("member"))
+    holders = lookup(candidates.withColumn("member", F.col("stem")[0]), members, "member")
+    for member in [*(F.col("stem")[place] for place in range(1, size - 1)), F.col("item")]:
+        holders = holders.withColumn("member", member).join(members, ["basket", "member"], "semi")
+    both = candidates.unionByName(holders.select("stem", "item", F.lit(1).alias("count")))
+    return both.groupBy("stem", "item").agg(F.sum("count").alias("count")).where(F.col("count") >= support)

@@ -32,3 +32,18 @@ def test_very_wide_baskets_count_without_being_expanded(spark):
     narrow = [[item] for item in range(3000)] * 4 + [[1, 2, 3, 4]] * 4 + [[5, 6]] * 3
     expected = {items: count + 2 for items, count in count_all(narrow).items() if count == 4}
     assert mine(spark, [*narrow, *[list(range(3000))] * 2], 6, Fraction(0)) == expected
+
+
+def test_unrelated_wide_baskets_do_not_let_rare_sets_grow(spark):
+    """The three equal baskets fall short of the support, but hold 175 million quadruples."""
+    baskets = [list(range(256))] * 3 + [[item] for item in range(256)] * 2 + [list(range(1000, 1600))] * 2
+    assert mine(spark, baskets, 5, Fraction(0)) == {}
+
+
+def test_counts_with_many_wide_baskets_equal_listing_every_subset(spark, as_if_large):
+    rng = random.Random(5)
+    baskets = [rng.sample(range(12), rng.randint(2, 8)) for _ in range(250)]
+    baskets += [rng.sample(range(45), 34) for _ in range(10)]
+    expected = {items: count for items, count in count_all(baskets).items() if count >= 20}
+    assert {len(items) for items in expected} == {2, 3, 4}
+    assert mine(spark, baskets, 20, Fraction(0)) == expected
