@@ -5,7 +5,9 @@ second statement may lose to the first, which lets the third win, and so on down
 
 The statements are cut into consecutive ranges that each fit one task. A pass walks every range in order, all
 ranges at once, and decides each statement that does not wait on an undecided one in an earlier range. A chain
-therefore costs one pass for each range it crosses, not one for each link.
+therefore costs one pass for each range it crosses, not one for each link. Once a pass settles little, only long
+chains are left. Their earlier half is then settled by itself before the later half is looked at again, so that a
+claim is rewritten once for each halving and not once for each range before it.
 """
 
 import math
@@ -25,6 +27,9 @@ CLAIM = "claim"
 
 CLAIMS_PER_TASK = 200_000
 
+# A pass is worth repeating if it settled this share of the claims.
+GOOD_PROGRESS = 0.2
+
 
 def lost_claims(claims: DataFrame, at_most: int, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """Each statement that loses, with one value that an earlier winner holds.
@@ -34,16 +39,42 @@ def lost_claims(claims: DataFrame, at_most: int, claims_per_task: int = CLAIMS_P
     """
     if at_most <= claims_per_task:
         return _lost_in_one_range(claims)
-    claims, losses = materialize(claims), []
+    return _settle(materialize(claims), claims_per_task)
+
+
+def _settle(claims: DataFrame, claims_per_task: int) -> DataFrame:
+    losses, before = [], math.inf
     while (waiting := claims.count()) > claims_per_task:
-        winners = materialize(_winners_of_pass(claims, math.ceil(2 * waiting / claims_per_task)))
-        held = lookup(claims, winners, STATEMENT, "semi").select(CLAIM, F.col(STATEMENT).alias("holder"))
-        beaten = lookup(claims, held, CLAIM).where(F.col("holder") < F.col(STATEMENT))
-        losses.append(materialize(beaten.groupBy(STATEMENT).agg(F.min(CLAIM).alias(CLAIM))))
+        ranges = math.ceil(2 * waiting / claims_per_task)
+        if (ranges > MAX_RANGES or waiting > (1 - GOOD_PROGRESS) * before) and (halves := _halves(claims)):
+            return union_all([*losses, _settle_in_turn(*halves, claims_per_task)])
+        winners = materialize(_winners_of_pass(claims, ranges))
+        losses.append(_beaten(claims, lookup(claims, winners, STATEMENT, "semi")))
         claims = materialize(lookup(claims, winners.union(losses[-1].select(STATEMENT)), STATEMENT, "anti"))
+        before = waiting
     return union_all([*losses, _lost_in_one_range(claims)])
 
 
+def _halves(claims: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The claims of the earlier and of the later statements; none if the median statement is also the last."""
+    is_earlier = F.col(STATEMENT).cast("double") <= cut_points(claims, F.col(STATEMENT), 2)[0]
+    return None if claims.where(~is_earlier).isEmpty() else (claims.where(is_earlier), claims.where(~is_earlier))
+
+
+def _settle_in_turn(earlier: DataFrame, later: DataFrame, claims_per_task: int) -> DataFrame:
+    earlier = materialize(earlier)
+    lost = materialize(_settle(earlier, claims_per_task))
+    beaten = _beaten(later, lookup(earlier, lost, STATEMENT, "anti"))
+    return union_all([lost, beaten, _settle(materialize(lookup(later, beaten, STATEMENT, "anti")), claims_per_task)])
+
+
+def _beaten(claims: DataFrame, won: DataFrame) -> DataFrame:
+    """The statements that want a value which an earlier one has ``won``, each with such a value."""
+    held = won.select(CLAIM, F.col(STATEMENT).alias("holder"))
+    too_late = lookup(claims, held, CLAIM).where(F.col("holder") < F.col(STATEMENT))
+    return materialize(too_late.groupBy(STATEMENT).agg(F.min(CLAIM).alias(CLAIM)))
+
+
 def _lost_in_one_range(claims: DataFrame) -> DataFrame:
     whole = claims.withColumns({"part": F.lit("whole"), "waits": F.lit(False)})
     return _walk_parts(whole).where(F.isnotnull(CLAIM))

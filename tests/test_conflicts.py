@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tallyroom.operators import conflicts
 from tallyroom.operators.conflicts import lost_claims
 from tests.support import frame
 
@@ -28,6 +29,18 @@ def test_a_long_chain_costs_passes_by_its_ranges_not_its_links(spark):
     assert_settled_in_order(spark, {n: {n, n + 1} for n in range(20_000)}, claims_per_task=15_000)
 
 
+def test_the_end_of_a_chain_is_not_walked_in_every_pass(spark, monkeypatch):
+    walked, walk = [], conflicts._winners_of_pass
+
+    def counting(claims, ranges):
+        walked.append(claims.count())
+        return walk(claims, ranges)
+
+    monkeypatch.setattr(conflicts, "_winners_of_pass", counting)
+    assert_settled_in_order(spark, {n: {n, n + 1} for n in range(1000)}, claims_per_task=260)
+    assert sum(count > 1000 for count in walked) == 1
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_tangled_claims_across_many_ranges(spark, seed):
     rng = random.Random(seed)
