@@ -97,8 +97,10 @@ def _merge_accounts(accounts: DataFrame, max_coincidence: float) -> DataFrame:
 
     alike = lookup(alike, keyed.groupBy("name_key").agg(F.count("*").alias("same_name")), "name_key")
     alike = lookup(alike, keyed.groupBy("home").agg(F.count("*").alias("same_home")), "home")
-    coincidences = (F.col("same_name") - 1.0) * (F.col("same_home") - 1)
-    merged = alike.where(coincidences < max_coincidence * total).select("profile", "first")
+    # The chance that a namesake has this home is judged by the other accounts: the candidates are no evidence for it.
+    neighbours, others = F.col("same_home") - F.col("alike"), F.greatest(total - F.col("alike"), F.lit(1))
+    coincidences = (F.col("same_name") - 1) * (neighbours / others)
+    merged = alike.where(coincidences < max_coincidence).select("profile", "first")
     return lookup(keyed, merged, "profile", "left").select(
         "customer_id",
         "name_key",

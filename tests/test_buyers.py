@@ -1,5 +1,6 @@
 """Telling buyers apart. The names are made up."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -13,6 +14,16 @@ from tallyroom.sources.tables import read_table
 from tests.support import frame, tuples
 
 
+def resolve(spark, lines: list[tuple]):
+    schema = "order_id string, customer_id string, customer_name string, segment string, postal_code int"
+    return resolve_buyers(frame(spark, schema, lines).withColumn("profit", F.lit(1.0)))
+
+
+def merges(spark, accounts: list[tuple]) -> set[tuple]:
+    resolved = resolve(spark, [(None, *account) for account in accounts])
+    return set(tuples(resolved.where("matched_by = 'profile'").select("buyer_id", "customer_id")))
+
+
 @pytest.fixture(scope="module")
 def resolved(spark):
     crowd = [(f"C{n}", f"Z{n}", f"Person {n}", "Home", 1) for n in range(300)]
@@ -30,8 +41,7 @@ def resolved(spark):
         (None, "K6", None, None, None),
         (None, None, None, None, None),
     ]
-    schema = "order_id string, customer_id string, customer_name string, segment string, postal_code int"
-    return resolve_buyers(frame(spark, schema, crowd + lines).withColumn("profit", F.lit(1.0)))
+    return resolve(spark, crowd + lines)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +58,21 @@ def test_a_second_account_at_a_rare_address_is_merged(buyer_of):
     assert buyer_of["K2", "ZOE  LARK "] == ("K1", "profile")
 
 
+@pytest.mark.parametrize("unrelated", [10, 100, 10_000])
+def test_unrelated_accounts_do_not_change_a_merge(spark, unrelated):
+    crowd = [(f"Z{n}", f"Person {n}", "Home", n % 7) for n in range(unrelated)]
+    assert merges(spark, [*crowd, ("K1", "Zoë Lark", "Home", 77), ("K2", "Zoë Lark", "Home", 77)]) == {("K1", "K2")}
+
+
+def test_planted_second_accounts_are_found_among_many_namesakes(spark):
+    rng = random.Random(6)
+    people = [(f"A{n}", f"Name {rng.randrange(1500)}", "Home", int(3000 * rng.random() ** 2)) for n in range(5000)]
+    seconds = [(f"B{first}", name.upper(), *home) for first, name, *home in people[:300]]
+    found, planted = merges(spark, people + seconds), {(second[1:], second) for second, *_ in seconds}
+    assert len(found & planted) >= 0.95 * len(found)
+    assert len(found & planted) >= 0.85 * len(planted)
+
+
 def test_namesakes_elsewhere_or_in_a_crowded_place_stay_apart(buyer_of):
     assert buyer_of["K3", "Zoë Lark"] == ("K3", "id")
     assert buyer_of["K5", "Sam Reed"] == ("K5", "id")
