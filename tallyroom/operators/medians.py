@@ -34,8 +34,8 @@ def approximate_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[st
 
 def exact_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, float | None]:
     """For each column of doubles, its middle value, or the mean of the two middle values."""
-    numbers = for_sketching(nan_to_null(numbers))
-    first_look = numbers.agg(
+    numbers = nan_to_null(numbers)
+    first_look = for_sketching(numbers).agg(
         *(F.struct(F.count(name), _pivots(F.col(name), 0.5, accuracy)) for name in numbers.columns)
     ).first()
     searches = [
@@ -51,7 +51,7 @@ def exact_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, flo
             search.narrow(counts)
         unsettled = [search for search in unsettled if search.value is None]
         if unsettled:
-            proposals = numbers.agg(*(search.next_pivots(accuracy) for search in unsettled)).first()
+            proposals = for_sketching(numbers).agg(*(search.next_pivots(accuracy) for search in unsettled)).first()
             for search, pivots in zip(unsettled, proposals):
                 search.pivots = pivots
 

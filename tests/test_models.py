@@ -15,7 +15,7 @@ from tallyroom.models.ratings import estimate_ratings
 from tallyroom.schemas import LISTINGS, ORDER_LINES
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, sample_data
 
 NEW_YEAR = date(2018, 1, 1)
 
@@ -104,14 +104,16 @@ def test_every_category_gets_24_months(spark, data_dir):
     assert all(math.isfinite(row.forecast_revenue) for row in forecast.collect())
 
 
-def test_the_forecast_beats_the_mean_month_without_seeing_its_year(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(("scale", "error_share"), [("sf0.01", 0.8), ("sf0.1", 0.7)])
+def test_the_forecast_beats_the_mean_month_without_seeing_its_year(spark, tmp_path, scale, error_share):
+    sample_dir = sample_data(scale)
     lines = read_table(spark, sample_dir, ORDER_LINES)
     tested = forecast_revenue(lines, str(tmp_path), 2015, 2018).dropna()
     earlier = pd.read_parquet(f"{sample_dir}/order_lines.parquet").query("order_date < @NEW_YEAR")
     months = tested.toPandas()
     baseline = months.category.map(earlier.groupby("category").sales.sum() / 36)
     errors = [(months.actual_revenue - guess).abs().sum() for guess in (months.forecast_revenue, baseline)]
-    assert errors[0] < 0.8 * errors[1]
+    assert errors[0] < error_share * errors[1]
     assert list(written(spark, tmp_path, "error").first()) == pytest.approx(errors)
 
     hidden = lines.withColumn("sales", F.when(F.col("order_date") < NEW_YEAR, F.col("sales")))
