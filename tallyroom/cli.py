@@ -2,19 +2,27 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import Field, fields, is_dataclass
 from datetime import date
+from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyroom.functions.csv import CsvFormat
 from tallyroom.models import queries as model_queries
 from tallyroom.plans.listings import jobs as listing_jobs
 from tallyroom.plans.listings import queries as listing_queries
+from tallyroom.plans.reporting import reports_any_spelling, write_reports
 from tallyroom.plans.sales import jobs as sales_jobs
 from tallyroom.plans.sales import loading as sales_loading
 from tallyroom.plans.sales import queries as sales_queries
+from tallyroom.plans.sales.star import SalesStar
 from tallyroom.plans.sales.totals import CategoryTotals
+from tallyroom.plans.settings import ReportSettings
 from tallyroom.plans.shop import jobs as shop_jobs
 from tallyroom.plans.shop import loading as shop_loading
 from tallyroom.plans.shop import queries as shop_queries
@@ -32,7 +40,7 @@ from tallyroom.streaming import shop as shop_streams
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every entry point that takes a session and a data folder."""
-    found = {create_and_describe_tables.__name__: create_and_describe_tables}
+    found = {function.__name__: function for function in (create_and_describe_tables, reports_any_spelling)}
     for module in (listing_queries, sales_queries, shop_queries, model_queries):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
@@ -40,12 +48,17 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None) -> DataFrame:
+def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None, param: list[str]) -> DataFrame:
     """Run one of the queries that 'list' shows on a data folder."""
-    function = named_queries()[name]
+    function, given = named_queries()[name], {}
+    known = _query_parameters(function)
+    for key, _, text in (setting.partition("=") for setting in param):
+        if key not in known:
+            raise SystemExit(f"{name} has no parameter {key!r}; it has {', '.join(known) or 'none'}")
+        given[key] = _reader(known[key].annotation)(text)
     if "output" in inspect.signature(function).parameters:
-        return function(spark, data_dir, output)
-    result = function(spark, data_dir)
+        return function(spark, data_dir, output, **given)
+    result = function(spark, data_dir, **given)
     return publish(result, output, name) if output else result
 
 
@@ -54,32 +67,61 @@ def clean_listings(spark: SparkSession, source: str, output: str, *, infer_colum
     return listing_jobs.clean_crawl(spark, source, output, None if infer_columns else LISTING_FIELDS)
 
 
-def load_sales(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Load new sales files into a table, each whole or not at all, and show the files' verdicts."""
-    sales_loading.load_files(spark, source, table)
-    verdicts = sales_loading.files_seen(load_log(spark, table))
-    return verdicts.drop("content").orderBy(verdicts.status.desc(), "file_id")
+def combine_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Export CSV files with differing headers as one table."""
+    return listing_jobs.combine_files(spark, source, output)
 
 
-def salvage_sales(spark: SparkSession, source: str, output: str) -> DataFrame:
+def load_sales(spark: SparkSession, source: str, table: str, *, form: CsvFormat) -> DataFrame:
+    """Load new sales files into a table, each whole or not at all, and show what became of each file."""
+    sales_loading.load_files(spark, source, table, form)
+    return _rejected_first(sales_loading.delivery_report(load_log(spark, table).latest()))
+
+
+def load_senders(spark: SparkSession, senders: str, table: str) -> DataFrame:
+    """Load the folders of several senders, each in its own format, and show what became of each file."""
+    listed = json.loads(Path(senders).read_text())
+    declared = [sales_loading.Sender(name, own.pop("folder"), CsvFormat(**own)) for name, own in listed.items()]
+    return _rejected_first(sales_loading.load_senders(spark, declared, table))
+
+
+def salvage_sales(spark: SparkSession, source: str, output: str, *, form: CsvFormat) -> DataFrame:
     """Load every well-formed sales line, and show those that were quarantined."""
-    return sales_loading.load_leniently(spark, source, output).drop("content")
+    return sales_loading.load_leniently(spark, source, output, form).drop("content")
 
 
-def report_sales(spark: SparkSession, source: str, output: str, *, table: str | None) -> DataFrame:
+def report_sales(
+    spark: SparkSession, source: str, output: str, *, table: str | None, form: CsvFormat, settings: ReportSettings
+) -> DataFrame:
     """Load sales files and write every standard report."""
-    return sales_jobs.load_and_report(spark, source, output, table)
+    return sales_jobs.load_and_report(spark, source, output, table, form, settings)
+
 
+def report_tables(spark: SparkSession, data_dir: str, output: str, *, settings: ReportSettings) -> DataFrame:
+    """Write the sales and shop reports on stored tables; '--spelling any' ignores case and accents."""
+    return write_reports(spark, data_dir, output, settings)
 
-def refresh_totals(spark: SparkSession, source: str, output: str, *, data_dir: str | None) -> DataFrame:
+
+def refresh_totals(
+    spark: SparkSession, source: str, output: str, *, data_dir: str | None, form: CsvFormat
+) -> DataFrame:
     """Add new sales files to the category totals, which may start from a data folder's lines."""
     totals = CategoryTotals(spark, output)
     if data_dir:
         totals.start_from(read_table(spark, data_dir, ORDER_LINES))
-    totals.add_delivery(source)
+    totals.add_delivery(source, form)
     return totals.report()
 
 
+def extend_star(spark: SparkSession, source: str, output: str, *, data_dir: str | None, form: CsvFormat) -> DataFrame:
+    """Add new sales files to the dimension and fact tables, which may start from a data folder's lines."""
+    star = SalesStar(spark, output)
+    if data_dir:
+        star.start_from(read_table(spark, data_dir, ORDER_LINES))
+    star.add_delivery(source, form)
+    return star.facts().groupBy("run_no").count().orderBy("run_no")
+
+
 def load_shop(spark: SparkSession, data_dir: str, statements: str, database: str, *, today: date | None) -> DataFrame:
     """Apply insert statements to a shop database, and show the rejected ones."""
     verdicts = shop_loading.load_shop(read_shop(spark, data_dir), read_submissions(spark, statements), database, today)
@@ -94,9 +136,9 @@ def report_shop(
     return shop_jobs.load_and_report(stored, submitted, output, database, today)
 
 
-def stream_sales(spark: SparkSession, inbox: str, output: str, *, every: str | None) -> StreamingQuery:
+def stream_sales(spark: SparkSession, inbox: str, output: str, *, every: str | None, form: CsvFormat) -> StreamingQuery:
     """Load sales files as they are delivered."""
-    return sales_streams.ingest_files(spark, inbox, output, every)
+    return sales_streams.ingest_files(spark, inbox, output, every, form)
 
 
 def stream_revenue(spark: SparkSession, inbox: str, output: str, *, every: str | None) -> StreamingQuery:
@@ -124,14 +166,23 @@ def stream_items(
     return shop_streams.match_items(orders_inbox, items_inbox, output, read_shop(spark, data_dir).products, every)
 
 
+def _rejected_first(report: DataFrame) -> DataFrame:
+    return report.drop("content").orderBy(report.status != "rejected", "status", "path", "file_id")
+
+
 # A command's positional parameters become its arguments, and its keyword-only parameters its options.
+# A parameter that is a dataclass becomes one option for each of its fields.
 COMMANDS = (
     query,
     clean_listings,
+    combine_files,
     load_sales,
+    load_senders,
     salvage_sales,
     report_sales,
+    report_tables,
     refresh_totals,
+    extend_star,
     load_shop,
     report_shop,
     stream_sales,
@@ -152,7 +203,9 @@ PARAMETERS = {
     "inbox": {"help": "the folder that new files are moved into"},
     "orders_inbox": {"help": "the folder that files of submitted orders are moved into"},
     "items_inbox": {"help": "the folder that files of submitted items are moved into"},
-    "infer_columns": {"help": "take the columns from the files instead of the usual nine", "action": "store_true"},
+    "senders": {"help": 'a JSON file such as {"west": {"folder": "in/west", "encoding": "utf-8"}}'},
+    "param": {"help": "a parameter that 'list' shows", "action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "infer_columns": {"help": "type the columns by their values, not as the usual nine", "action": "store_true"},
     "today": {"help": "the day of the run (default: the current date)", "type": date.fromisoformat},
     "every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
 }
@@ -167,21 +220,47 @@ def build_parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            is_option = parameter.kind is parameter.KEYWORD_ONLY
-            own.add_argument(f"--{name.replace('_', '-')}" if is_option else name, **PARAMETERS[name])
+            if is_dataclass(parameter.annotation):
+                for field in fields(parameter.annotation):
+                    own.add_argument(_option(field.name), **_option_for(field))
+            else:
+                is_option = parameter.kind is parameter.KEYWORD_ONLY
+                own.add_argument(_option(name) if is_option else name, **PARAMETERS[name])
     return parser
 
 
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _option_for(field: Field) -> dict:
+    return {"type": _reader(field.type), "default": field.default, "help": f"default: {str(field.default)!r}"}
+
+
+def _reader(annotation: type) -> Callable[[str], object]:
+    """What turns an argument into a value of a type, or of an optional one."""
+    kind, *_ = get_args(annotation) or [annotation]
+    return date.fromisoformat if kind is date else kind
+
+
+def _query_parameters(function: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    return {name: each for name, each in list(inspect.signature(function).parameters.items())[2:] if name != "output"}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command: show the first rows of its result, or wait for its stream."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:
         for name, function in sorted(named_queries().items()):
-            print(f"{name:36}{function.__doc__}")
+            defaults = "".join(f" [{key}={each.default}]" for key, each in _query_parameters(function).items())
+            print(f"{name:36}{function.__doc__}{defaults}")
         return
+    for name, parameter in inspect.signature(command).parameters.items():
+        if is_dataclass(kind := parameter.annotation):
+            arguments[name] = kind(**{field.name: arguments.pop(field.name) for field in fields(kind)})
     result = command(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:
-        result.show(truncate=60)
+        result.show(truncate=120)

@@ -1,77 +1,126 @@
 """Expressions over the text of one CSV record.
 
-Commas separate fields. A field that starts with a quote must close just before a comma or the end; it may
-hold commas and line breaks, and a doubled quote in it is one quote. Backslashes are ordinary and nothing is
+A separator stands between fields. A field that starts with a quote must close just before a separator or the end; it
+may hold separators and line breaks, and a doubled quote in it is one quote. Backslashes are ordinary and nothing is
 trimmed. Spark's CSV reader and casts repair what they can (an unclosed quote, ``1,200`` or `` 7`` as a
 number), whereas a load has to report such input, so the forms are stated here as patterns.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyroom.functions.dates import parse_month_day_year
+from tallyroom.functions.dates import MONTH_DAY_YEAR, date_pattern, parse_date
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
-_UP_TO_OPEN_FIELD = rf'(?:{_FIELD},)*+"{_IN_QUOTES}'
+ENCODINGS = ("windows-1252", "iso-8859-1", "utf-8")
+
+# Characters that may separate or quote fields. None of them occurs in a number or a date.
+_MARKS = frozenset(",;:|\t~^\"'`")
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # Values that are readable by their look alone: too short to overflow, or days that every year has.
-_MONTH_AND_DAY = "(?:0?[1-9]|1[0-2])/(?:1[0-9]|2[0-8]|0?[1-9])|(?:0?[13-9]|1[0-2])/(?:29|30)|(?:0?[13578]|1[02])/31"
-_PLAINLY_READABLE = {
-    "int": "-?[0-9]{1,9}+",
-    "bigint": "-?[0-9]{1,18}+",
-    "double": r"-?[0-9]{1,30}+\.?[0-9]*+",
-    "date": f"(?:{_MONTH_AND_DAY})/[1-9][0-9]{{3}}",
-}
+_PLAIN_NUMBERS = {"int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+", "double": r"-?[0-9]{1,30}+\.?[0-9]*+"}
+_DAYS_OF_MONTHS = {"0?[1-9]|1[0-2]": "1[0-9]|2[0-8]|0?[1-9]", "0?[13-9]|1[0-2]": "29|30", "0?[13578]|1[02]": "31"}
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a sender writes its files. One carriage return before a line's end is never data."""
+
+    encoding: str = "windows-1252"
+    separator: str = ","
+    quote: str = '"'
+    line_end: str = "\n"
+    header_lines: int = 1
+    date_form: str = MONTH_DAY_YEAR
+
+    def __post_init__(self):
+        if self.encoding not in ENCODINGS:
+            raise ValueError(f"the encoding must be one of {', '.join(ENCODINGS)}")
+        if len({self.separator, self.quote} & _MARKS) != 2:
+            raise ValueError(f"the separator and the quote must be two of {''.join(sorted(_MARKS))!r}")
+        if self.header_lines < 0 or not self.line_end:
+            raise ValueError("a format needs a line end and a header of zero or more lines")
+        date_pattern(self.date_form)
+
+    def pattern(self, template: str) -> str:
+        """A regular expression with ``<sep>``, ``<quote>``, ``<quoted text>`` and ``<field>`` spelt out."""
+        for name, meaning in {
+            "<field>": "(?:<quote><quoted text><quote>|(?!<quote>)[^<sep>]*+)",
+            "<quoted text>": "(?:[^<quote>]++|<quote><quote>)*+",
+            "<quote>": re.escape(self.quote),
+            "<sep>": re.escape(self.separator),
+        }.items():
+            template = template.replace(name, meaning)
+        return template
+
 
+STANDARD_CSV = CsvFormat()
 
-def plainly_fits(record: Column, data_types: Sequence[str]) -> Column:
+_UP_TO_OPEN_FIELD = "(?:<field><sep>)*+<quote><quoted text>"
+
+
+def plainly_fits(record: Column, data_types: Sequence[str], form: CsvFormat = STANDARD_CSV) -> Column:
     """A quick test that a record has exactly these fields, each empty or readable.
 
     It passes nearly every good record in one match, and no bad one. Those it fails need a closer look.
     """
-    forms = {kind: f'(?:{form}|"(?:{form})?"|)' for kind, form in _PLAINLY_READABLE.items()}
-    return record.rlike(rf"\A{','.join({'string': _FIELD, **forms}[kind] for kind in data_types)}\z")
+    days = (date_pattern(form.date_form, yyyy="[1-9][0-9]{3}", M=m, d=d) for m, d in _DAYS_OF_MONTHS.items())
+    values = {**_PLAIN_NUMBERS, "date": "|".join(days)}
+    fields = {kind: f"(?:{value}|<quote>(?:{value})?<quote>|)" for kind, value in values.items()}
+    fields["string"] = "<field>"
+    return _matches(record, "<sep>".join(fields[kind] for kind in data_types), form)
 
 
-def has_fields(record: Column, at_least: int = 1, at_most: int | None = None) -> Column:
+def has_fields(record: Column, at_least: int = 1, at_most: int | None = None, form: CsvFormat = STANDARD_CSV) -> Column:
     """Whether a record's quoting is intact and its number of fields lies within the bounds."""
-    commas = f"{at_least - 1},{'' if at_most is None else at_most - 1}"
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{commas}}}+\z")
+    separators = f"{at_least - 1},{'' if at_most is None else at_most - 1}"
+    return _matches(record, f"<field>(?:<sep><field>){{{separators}}}+", form)
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, form: CsvFormat = STANDARD_CSV) -> Column:
     """The unquoted fields of a record whose quoting is intact."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(r'((?:"[^"]*+")++|[^,]*+),'), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
+    def unquote(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(2 * form.quote), F.lit(form.quote))
+        return F.when(field.startswith(form.quote), inside).otherwise(field)
 
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    ended_field = form.pattern("((?:<quote>[^<quote>]*+<quote>)++|[^<sep>]*+)<sep>")
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(form.separator)), F.lit(ended_field), 1)
+    without_quotes = F.split(record, form.pattern("<sep>"))
+    return F.when(record.contains(form.quote), F.transform(as_written, unquote)).otherwise(without_quotes)
 
 
 def opens_quotes(line: Column) -> Column:
     """Whether a line ends inside a quoted field, given that it starts a record."""
-    return line.rlike(rf"\A{_UP_TO_OPEN_FIELD}\z")
+    return _matches(line, _UP_TO_OPEN_FIELD)
 
 
 def stays_in_quotes(line: Column) -> Column:
     """Whether a line ends inside a quoted field, given that it starts inside one."""
-    return line.rlike(rf'\A{_IN_QUOTES}(?:",{_UP_TO_OPEN_FIELD})?\z')
+    return _matches(line, f"<quoted text>(?:<quote><sep>{_UP_TO_OPEN_FIELD})?")
+
+
+def ends_quoted_record(line: Column) -> Column:
+    """Whether a line completes a record with its quoting intact, given that it starts inside a quoted field."""
+    return _matches(line, r"<quoted text><quote>(?:<sep><field>)*+\r?")
+
+
+def _matches(text: Column, template: str, form: CsvFormat = STANDARD_CSV) -> Column:
+    return text.rlike(form.pattern(rf"\A{template}\z"))
 
 
-def read_as(text: Column, data_type: str) -> Column:
+def read_as(text: Column, data_type: str, form: CsvFormat = STANDARD_CSV) -> Column:
     """A field's text as a value of the given type, or null if it is not written as one."""
     if data_type == "string":
         return text
     if data_type == "date":
-        return parse_month_day_year(text)
+        return parse_date(text, form.date_form)
     if data_type in ("int", "bigint"):
         return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
     if data_type == "double":

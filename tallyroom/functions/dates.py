@@ -1,18 +1,30 @@
 """Calendar expressions."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month/day/year, with or without leading zeros. The calendar has no year 0.
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
+MONTH_DAY_YEAR = "M/d/yyyy"
 
+# How each part of a date is written, with or without leading zeros. The calendar has no year 0.
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
 
-def parse_month_day_year(text: Column) -> Column:
-    """The date written as ``3/7/2016`` or ``03/07/2016``; null for other forms and impossible days."""
-    year_first = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(_MONTH_DAY_YEAR), year_first.try_cast("date"))
+
+def date_pattern(form: str, **parts: str) -> str:
+    """A regular expression for a form such as ``d.M.yyyy``, from one for each of ``yyyy``, ``M`` and ``d``."""
+    pieces = re.split("([-./ ])", form)
+    if sorted(pieces[::2]) != sorted(_DATE_PARTS):
+        raise ValueError(f"a date form is yyyy, M and d in any order, separated by one of '-./ ': {form!r}")
+    return "".join(f"(?:{parts[piece]})" if piece in parts else re.escape(piece) for piece in pieces)
+
+
+def parse_date(text: Column, form: str = MONTH_DAY_YEAR) -> Column:
+    """The date written in a form, by default as ``3/7/2016`` or ``03/07/2016``; null for others and impossible days."""
+    named = {name: f"(?<{name}>{digits})" for name, digits in _DATE_PARTS.items()}
+    pattern = rf"\A{date_pattern(form, **named)}\z"
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${yyyy}-${M}-${d}").try_cast("date"))
 
 
 def in_years(day: Column, first: int, last: int | None = None) -> Column:

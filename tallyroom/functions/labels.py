@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 SALE_EDGES = (-1, 0, 20, 50, 100)
 SALE_LABELS = ("No Sale", "Limited Offer", "Special Offer", "Mega Sale")
 
-# The lowest and the highest price of the middle tier.
+# The price tiers, and the lowest and the highest price of the middle one.
+PRICE_TIERS = ("Budget", "Mid-Range", "Premium")
 MID_RANGE = (1000, 3000)
 
 
@@ -38,5 +39,5 @@ def sale_label_of_fraction(fraction: Column) -> Column:
 
 def price_tier(price: Column) -> Column:
     """Budget below the middle tier, Mid-Range within it, and Premium for anything else, null included."""
-    lowest, highest = MID_RANGE
-    return F.when(price < lowest, "Budget").when(price <= highest, "Mid-Range").otherwise("Premium")
+    (lowest, highest), (budget, mid_range, premium) = MID_RANGE, PRICE_TIERS
+    return F.when(price < lowest, budget).when(price <= highest, mid_range).otherwise(premium)

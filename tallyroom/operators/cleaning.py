@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.functions.text import any_spelling
-
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. To Spark, NaN is a value above every number and would pass ``rating >= 4.5``."""
@@ -31,11 +29,6 @@ def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.drop(*names)
 
 
-def ignoring_spelling(rows: DataFrame) -> DataFrame:
-    """Have any report on these rows filter and group text without regard to case and accents, as many databases do."""
-    return rows.withColumns({name: any_spelling(name) for name, kind in rows.dtypes if kind == "string"})
-
-
 def dedup_keep_first(rows: DataFrame, order: str) -> DataFrame:
     """One row for each set that is equal in all columns but ``order``, with its first position and ``copies``.
 

@@ -105,23 +105,31 @@ class OrderedRows:
         totals = self.ranged.groupBy(_RANGE).agg(F.sum(weight).alias(name))
         offsets = totals.select(_RANGE, F.sum(name).over(_earlier_ranges()).alias("_earlier"))
         within = self.ranged.withColumn(name, F.sum(weight).over(self._range_up_to(-1)))
-        return self._completed(within, offsets, {name: F.zeroifnull("_earlier") + F.zeroifnull(name)})
+        return self._completed(within, F.broadcast(offsets), {name: F.zeroifnull("_earlier") + F.zeroifnull(name)})
 
     def filled_forward(self, *columns: str) -> "OrderedRows":
         """Replace each null by the nearest earlier value of its column; leading nulls stay."""
+        return self._with_last(columns, up_to=0)
+
+    def with_last_before(self, name: str, value: Column) -> "OrderedRows":
+        """Add the nearest non-null ``value`` of an earlier row."""
+        return self.transform(lambda rows: rows.withColumn(name, value))._with_last([name], up_to=-1)
+
+    def _with_last(self, columns: Sequence[str], up_to: int) -> "OrderedRows":
         place = F.struct(*self.keys)
         last_values = self.ranged.groupBy(_RANGE).agg(
             *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in columns)
         )
         inherited = [F.last(name, ignorenulls=True).over(_earlier_ranges()).alias(name) for name in columns]
+        # These values may be of any size, so they are not forced into a broadcast. The rows already lie by range.
         carried = last_values.select(_RANGE, F.struct(*inherited).alias("_earlier"))
-        so_far = self._range_up_to(0)
+        so_far = self._range_up_to(up_to)
         within = self.ranged.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
         return self._completed(within, carried, {name: F.coalesce(name, f"_earlier.{name}") for name in columns})
 
     def _completed(self, within: DataFrame, one_row_per_range: DataFrame, columns: dict[str, Column]) -> "OrderedRows":
         """Combine the results within each range with what it inherits, which thus never enters the shuffle."""
-        joined = within.join(F.broadcast(one_row_per_range), _RANGE, "left")
+        joined = within.join(one_row_per_range, _RANGE, "left")
         return replace(self, ranged=joined.withColumns(columns).drop("_earlier"))
 
     def _range_up_to(self, offset: int) -> WindowSpec:

@@ -73,9 +73,12 @@ def profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     and spreads the rest evenly, and every figure is then taken from those counts.
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
 
     def cell(name: str) -> Column:
-        number, text = (F.col(name), F.lit(None)) if name in measures else (F.lit(None), F.col(name))
+        # A double cannot tell all whole numbers or decimals apart, so those are counted by their text.
+        number = F.col(name) if name in measures else F.lit(None)
+        text = F.lit(None) if name in measures and name in floats else F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"), number.cast("double").alias("number"), text.cast("string").alias("text")
         )

@@ -1,6 +1,11 @@
-"""The listing jobs. Each run writes a new entry of the journal in its output folder."""
+"""The listing jobs.
+
+CSV files in a folder are each read by their own header, so their columns may come in any order and with any others.
+The records of an archive are read by position, unless no ``fields`` are declared for them.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +14,51 @@ from tallyroom.operators.profiling import head_and_tail, missing_counts, shape
 from tallyroom.plans.listings import cleaning
 from tallyroom.schemas import LISTING_FIELDS
 from tallyroom.session import run_together
-from tallyroom.sources.csv_export import write_indexed_csv
-from tallyroom.sources.csv_files import read_records
+from tallyroom.sources.csv_export import read_indexed_csv, write_indexed_csv
+from tallyroom.sources.csv_files import is_archive, read_records
 from tallyroom.sources.csv_lenient import (
     SEQ,
-    header_names,
     infer_types,
     inferred_fields,
     malformed_records,
+    read_headers,
     read_rows,
-    require_one_header,
+    split_by_header,
     split_records,
 )
-from tallyroom.sources.journal import Journal
+from tallyroom.sources.journal import Journal, replacing
 from tallyroom.sources.scratch import materialize
 from tallyroom.spec import Field
 
 # The columns that the cleaning rules compare or fill keep their declared types, whatever their values suggest.
-_NEEDED_TYPES = {f.name: f for f in LISTING_FIELDS if f.name in (*cleaning.FILL_VALUES, "rating", "ratings_count")}
+_NEEDED_FIELDS = [field for field in LISTING_FIELDS if field.name in (*cleaning.FILL_VALUES, "rating", "ratings_count")]
+
+
+class _Crawl(NamedTuple):
+    """A crawl's ``split`` records, its columns' ``titles`` by identifier, and ``reports`` on reading it."""
+
+    split: DataFrame
+    titles: dict[str, str]
+    reports: dict[str, DataFrame]
+
+    def types(self) -> DataFrame:
+        title = F.element_at(F.lit(list(self.titles.values())), F.col("ordinal"))
+        return infer_types(self.split, list(self.titles)).withColumn("title", title)
+
+    def fields(self, declared: Sequence[Field]) -> list[Field]:
+        """All columns: the declared ones, which must be there, with their types, and the others with inferred ones."""
+        known = {field.name: field for field in declared}
+        if absent := [name for name in known if name not in self.titles]:
+            raise ValueError(f"no file has a column {', '.join(absent)}; they have {list(self.titles.values())}")
+        if len(known) < len(self.titles):
+            known = {field.name: field for field in inferred_fields(self.types())} | known
+        return [known[name] for name in self.titles]
 
 
 def infer_crawl_types(spark: SparkSession, source: str) -> DataFrame:
-    """The names and types of a crawl's columns, from its header and all of its values."""
-    records = read_records(spark, source)
-    names = _column_names(records, None)
-    return infer_types(split_records(records, len(names)), names)
+    """The names and types of a crawl's columns, from its headers and all of its values."""
+    split, titles, _ = _split_crawl(spark, source, None)
+    return infer_types(split, list(titles))
 
 
 def import_crawl(
@@ -41,19 +66,32 @@ def import_crawl(
 ) -> DataFrame:
     """Write a crawl's CSV files as the numbered, typed table ``listings``, and set ``malformed`` records aside.
 
-    With ``fields=None`` the columns are named by the header and typed by their values.
+    With ``fields=None`` all columns are typed by their values.
     """
     with Journal(spark, output).new_entry() as run:
-        split, names = _split_crawl(spark, source, fields)
-        fields = fields or inferred_fields(infer_types(split, names))
-        tables = {"listings": read_rows(split, fields).rows, "malformed": malformed_records(split)}
-        return run.write_all(tables)["listings"]
+        crawl = _read_crawl(spark, source, fields)
+        listings = read_rows(crawl.split, crawl.fields(fields or ())).rows
+        return run.write_all({"listings": listings, **crawl.reports})["listings"]
+
+
+def combine_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Export files with differing headers as one table, ``combined.csv``, and return what the export holds.
+
+    A column that a file lacks is missing in its rows, and the export has the input's own column names. Beside it go
+    the ``column_types``, the ``lacking_columns`` of each file and the ``malformed`` records.
+    """
+    with Journal(spark, output).new_entry() as run:
+        crawl = _read_crawl(spark, source, None)
+        types = run.write_all({"column_types": crawl.types(), **crawl.reports})["column_types"]
+        rows = materialize(read_rows(crawl.split, inferred_fields(types)).rows)
+        return write_indexed_csv(rows, run.path("combined.csv"), SEQ, crawl.titles)
 
 
 def export_listings(listings: DataFrame, output: str, index: str = "row_no") -> DataFrame:
-    """Export listings as CSV in row order, superseding any earlier export, and return what the files hold."""
-    with Journal(listings.sparkSession, output).new_entry() as run:
-        return write_indexed_csv(listings, run.path("listings.csv"), index)
+    """Export listings in row order as ``listings.csv``, in place of any earlier export, and return what it holds."""
+    with replacing(listings.sparkSession, output, "listings.csv") as folder:
+        schema = write_indexed_csv(listings, folder, index).schema
+    return read_indexed_csv(listings.sparkSession, f"{output}/listings.csv", schema)
 
 
 def clean_crawl(
@@ -62,43 +100,42 @@ def clean_crawl(
     """Read a crawl's CSV files, clean them, export ``cleaned.csv`` and return what the export holds.
 
     Beside the export go the records that could not be read, views of the filled rows, and reports on the
-    crawl before and after cleaning. With ``fields=None`` the crawl may have any further columns, in any order.
+    crawl before and after cleaning. With ``fields=None`` only the columns that the rules need have fixed types.
     """
     with Journal(spark, output).new_entry() as run:
-        split, names = _split_crawl(spark, source, fields)
-        types = infer_types(split, names)
-        fields = fields or [_NEEDED_TYPES.get(field.name, field) for field in inferred_fields(types)]
-        raw, filled = _before_and_after_filling(split, fields)
+        crawl = _read_crawl(spark, source, fields)
+        raw, filled = _before_and_after_filling(crawl.split, crawl.fields(fields or _NEEDED_FIELDS))
+
+        def export() -> DataFrame:
+            titles = {**crawl.titles, "sale": "Sale"}
+            return write_indexed_csv(cleaning.first_copies(filled, SEQ), run.path("cleaned.csv"), SEQ, titles)
 
-        survivors = cleaning.first_copies(filled, SEQ).withColumnRenamed("sale", "Sale")
         reports = {
-            "malformed": malformed_records(split),
-            "column_types": types,
+            **crawl.reports,
+            "column_types": crawl.types(),
             "head_and_tail": head_and_tail(raw, SEQ),
             "missing_cells": _compared(missing_counts(raw.drop(SEQ)), missing_counts(filled.drop(SEQ))),
             "top_rated": cleaning.top_rated(filled),
             "ratings": cleaning.ratings(filled, SEQ),
         }
-        exported, _ = run_together(
-            spark, [lambda: write_indexed_csv(survivors, run.path("cleaned.csv"), SEQ), lambda: run.write_all(reports)]
-        )
-        run.write("shape", _compared(shape(filled.drop(SEQ)), shape(exported.drop(SEQ, "Sale"))))
-    return exported.withColumnRenamed("Sale", "sale")
+        exported, _ = run_together(spark, [export, lambda: run.write_all(reports)])
+        run.write("shape", _compared(shape(filled.drop(SEQ)), shape(exported.drop(SEQ, "sale"))))
+    return exported
 
 
-def _column_names(records: DataFrame, fields: Sequence[Field] | None) -> list[str]:
-    """The declared names or else the header's. A crawl without files is taken to have the usual columns."""
-    if fields:
-        return [field.name for field in fields]
-    return header_names(records) or [field.name for field in LISTING_FIELDS]
+def _read_crawl(spark: SparkSession, source: str, fields: Sequence[Field] | None) -> _Crawl:
+    split, titles, reports = _split_crawl(spark, source, fields)
+    split = materialize(split)
+    return _Crawl(split, titles, {"malformed": malformed_records(split), **reports})
 
 
-def _split_crawl(spark: SparkSession, source: str, fields: Sequence[Field] | None) -> tuple[DataFrame, list[str]]:
+def _split_crawl(spark: SparkSession, source: str, fields: Sequence[Field] | None) -> _Crawl:
+    """A crawl without files is taken to have the declared or else the usual columns."""
     records = read_records(spark, source)
-    if not fields:
-        require_one_header(records)
-    names = _column_names(records, fields)
-    return materialize(split_records(records, len(names))), names
+    if not (fields and is_archive(source)) and (headers := read_headers(records)).titles:
+        return _Crawl(split_by_header(records, headers), headers.titles, {"lacking_columns": headers.lacking()})
+    names = [field.name for field in fields or LISTING_FIELDS]
+    return _Crawl(split_records(records, len(names)), dict(zip(names, names)), {})
 
 
 def _before_and_after_filling(split: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, DataFrame]:

@@ -49,6 +49,8 @@ def _column_profile(name: str) -> str:
 
 CLEANED_LISTINGS = _cleaned(_PRESENT, "row_no")
 
+TYPED_RECORDS = f"SELECT file_id, line_no, {_TYPED_CELLS} FROM {_RECORDS}"
+
 READ_LISTINGS_CSV = f"SELECT row_number() OVER (ORDER BY file_id, line_no) - 1 AS seq, {_TYPED_CELLS} FROM {_RECORDS}"
 
 CLEAN_LISTINGS = _cleaned(f"({READ_LISTINGS_CSV})", "seq")

@@ -1,20 +1,22 @@
 """Mending the sales table: merging corrected lines into it and removing its exact copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyroom.functions.csv import STANDARD_CSV, CsvFormat
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.merge import latest_per_key, replace_by_key
-from tallyroom.plans.sales.loading import files_seen, validate_files
+from tallyroom.plans.sales.loading import DELIVERY, new_files, validate_files
 from tallyroom.schemas import ORDER_LINES
-from tallyroom.sources.csv_files import read_lines
+from tallyroom.sources.csv_files import FILES_SCHEMA, delivery_order
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.scratch import materialize, materialize_unless_small
 
 
-def merge_corrections(stored: DataFrame, source: str, output: str) -> DataFrame:
+def merge_corrections(stored: DataFrame, source: str, output: str, form: CsvFormat = STANDARD_CSV) -> DataFrame:
     """Upsert the sound files of ``source`` by ``row_id``, the latest line winning, and return the new table.
 
+    Of the files in a folder the later one has the larger numbers in its path, and in an archive the larger id.
     The first merge starts from ``stored``. Later ones start from the ``sales`` that the last one wrote to
     ``output`` and skip the files it has seen, so a resent file cannot undo a newer correction. Until a merge has
     finished, readers see the table before it. Delivered lines that have no ``row_id`` are set aside.
@@ -23,9 +25,13 @@ def merge_corrections(stored: DataFrame, source: str, output: str) -> DataFrame:
     versions = Journal(spark, output)
     previous = versions.latest()
     current = previous.read("sales", ORDER_LINES.schema) if previous else stored
-    with versions.new_entry() as run:
-        delivered = materialize(validate_files(read_lines(spark, source, skip=files_seen(versions)), run))
-        latest = latest_per_key(delivered.where(F.isnotnull("row_id")), "row_id", "file_id", "line_no")
+    with versions.new_entry(DELIVERY) as run:
+        delivered = materialize(validate_files(new_files(versions, source, form), run, form))
+        # The window sees one row per file.
+        turn = F.row_number().over(Window.orderBy(delivery_order(F.col("path")), "file_id"))
+        turns = run.read("files", FILES_SCHEMA).select("file_id", turn.alias("turn"))
+        keyed = lookup(delivered.where(F.isnotnull("row_id")), turns, "file_id")
+        latest = latest_per_key(keyed, "row_id", "turn", "line_no")
         merged = replace_by_key(current, latest.select(*ORDER_LINES.columns), "row_id")
         return run.write_all({"sales": merged, "without_row_id": delivered.where(F.isnull("row_id"))})["sales"]
 

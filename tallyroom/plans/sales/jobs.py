@@ -1,19 +1,29 @@
 """The whole sales job: load the delivered files, then write every extract, report and audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroom.functions.csv import STANDARD_CSV, CsvFormat
 from tallyroom.operators.joins import union_all
 from tallyroom.operators.profiling import duplicate_keys, shape
-from tallyroom.operators.ranking import RANK
+from tallyroom.operators.ranking import RANK, top
 from tallyroom.plans.sales import reports
 from tallyroom.plans.sales.loading import load_files
+from tallyroom.plans.settings import USUAL, ReportSettings
 from tallyroom.schemas import ORDER_LINES
 from tallyroom.sources import catalog
 from tallyroom.sources.journal import Journal
+from tallyroom.sources.scratch import materialize_unless_small
 
 
-def load_and_report(spark: SparkSession, source: str, output: str, table_name: str | None = None) -> DataFrame:
+def load_and_report(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    table_name: str | None = None,
+    form: CsvFormat = STANDARD_CSV,
+    settings: ReportSettings = USUAL,
+) -> DataFrame:
     """Load ``source``, write the reports to ``output``, and return their figures in one long table.
 
     The files are added to ``table_name`` and the reports cover all of it. Without a name, they are loaded into
@@ -21,55 +31,64 @@ def load_and_report(spark: SparkSession, source: str, output: str, table_name: s
     """
     with Journal(spark, output).new_entry() as run:
         table_name = table_name or f"{catalog.new_database(spark, 'sales', run.path('database'))}.{ORDER_LINES.name}"
-        lines = load_files(spark, source, table_name).select(*ORDER_LINES.columns)
-        written = run.write_all({"schema": catalog.describe(spark, table_name), **standard_reports(lines)})
+        lines = load_files(spark, source, table_name, form).select(*ORDER_LINES.columns)
+        standard = standard_reports(lines, settings)
+        written = run.write_all({"schema": catalog.describe(spark, table_name, standard["shape"]), **standard})
     return summary(written)
 
 
-def standard_reports(lines: DataFrame) -> dict[str, DataFrame]:
-    """Every extract, report and audit by name. Ranked ones come largest first."""
+def standard_reports(lines: DataFrame, settings: ReportSettings = USUAL) -> dict[str, DataFrame]:
+    """Every extract, report and audit by name. A large table is counted only once for them."""
+    audit = materialize_unless_small(duplicate_keys(lines, "row_id"))
     return {
-        "shape": shape(lines),
+        "shape": audit.select(F.col("total_rows").alias("row_count"), F.lit(len(lines.columns)).alias("column_count")),
         "preview": reports.preview(lines),
-        "lines_in_period": reports.ordered_between(lines),
-        "first_class_shipments": reports.shipped_by(lines),
-        "category_stats": reports.category_stats(lines),
-        "customers_per_region": reports.customers_per_region(lines),
-        "profit_by_segment": reports.profit_by_segment(lines).orderBy(RANK),
-        "top_products": reports.top_products(lines),
-        "top_categories": reports.top_categories(lines),
-        "revenue_by_month_name": reports.revenue_by_month_name(lines),
-        "top_customers_by_orders": reports.top_customers_by_orders(lines),
-        "top_customers_by_profit": reports.top_customers_by_profit(lines),
-        "high_sales_low_profit_cities": reports.high_sales_low_profit_cities(lines).orderBy(RANK),
+        "lines_in_period": reports.ordered_between(lines, settings.first_day, settings.last_day),
+        "first_class_shipments": reports.shipped_by(lines, settings.ship_mode, settings.spelling),
+        **grouped_reports(lines, settings),
         "negative_sales": reports.negative_sales(lines),
-        "duplicate_audit": duplicate_keys(lines, "row_id"),
+        "duplicate_audit": audit,
+    }
+
+
+def grouped_reports(lines: DataFrame, settings: ReportSettings = USUAL) -> dict[str, DataFrame]:
+    """The grouped reports by name. Ranked ones come largest first."""
+    spelling = settings.spelling
+    categories = materialize_unless_small(reports.category_totals(lines, spelling))
+    profits = categories.select("category", "total_profit")
+    cities = reports.high_sales_low_profit_cities(lines, settings.sales_above, settings.profit_below, spelling)
+    return {
+        "category_stats": categories.drop("total_profit"),
+        "customers_per_region": reports.customers_per_region(lines, spelling),
+        "profit_by_segment": reports.profit_by_segment(lines, spelling).orderBy(RANK),
+        "top_products": reports.top_products(lines, settings.top_products, spelling),
+        "top_categories": top(profits, "total_profit", "category", settings.top_categories),
+        "revenue_by_month_name": reports.revenue_by_month_name(lines),
+        "top_customers_by_orders": reports.top_customers_by_orders(lines, settings.top_customers, spelling),
+        "top_customers_by_profit": reports.top_customers_by_profit(lines, settings.top_customers, spelling),
+        "high_sales_low_profit_cities": cities.orderBy(RANK),
     }
 
 
 def summary(written: dict[str, DataFrame]) -> DataFrame:
     """The figures of ``standard_reports`` as ``report``, ``label``, ``measure`` and ``value``."""
+    stats = {"total_sales": "total_sales", "avg_sales": "avg_sales"}
+    ends = {"max_sales": "highest_sale", "min_sales": "lowest_sale"}
+    counts = {"lines": "total_rows", "unique_rows": "unique_rows", "duplicate_rows": "duplicate_rows"}
+    return union_all(
+        [
+            grouped_figures(written, **stats, **ends),
+            figures(shape(written["negative_sales"]), "audit", F.lit("all"), negative_lines="row_count"),
+            figures(written["duplicate_audit"], "audit", F.lit("all"), **counts),
+        ]
+    )
 
-    def figures(rows: DataFrame, report: str, label: str | None, **measures: str) -> DataFrame:
-        labelled = rows.select(
-            F.lit(report).alias("report"),
-            (F.col(label) if label else F.lit("all")).alias("label"),
-            *(F.col(column).cast("double").alias(measure) for measure, column in measures.items()),
-        )
-        return labelled.unpivot(["report", "label"], list(measures), "measure", "value")
 
+def grouped_figures(written: dict[str, DataFrame], **of_categories: str) -> DataFrame:
+    """The figures of ``grouped_reports``, with the given measures of the categories beside their lines and profit."""
     return union_all(
         [
-            figures(
-                written["category_stats"],
-                "category",
-                "category",
-                lines="line_count",
-                total_sales="total_sales",
-                avg_sales="avg_sales",
-                max_sales="highest_sale",
-                min_sales="lowest_sale",
-            ),
+            figures(written["category_stats"], "category", "category", lines="line_count", **of_categories),
             figures(written["top_categories"], "category", "category", profit="total_profit"),
             figures(written["customers_per_region"], "region", "region", customers="unique_customers"),
             figures(written["profit_by_segment"], "segment", "segment", profit="total_profit"),
@@ -78,14 +97,12 @@ def summary(written: dict[str, DataFrame]) -> DataFrame:
             figures(written["top_customers_by_orders"], "customer_name", "customer_name", orders="orders_count"),
             figures(written["top_customers_by_profit"], "customer_name", "customer_name", profit="total_profit"),
             figures(written["high_sales_low_profit_cities"], "city", "city", revenue="revenue", profit="total_profit"),
-            figures(shape(written["negative_sales"]), "audit", None, negative_lines="row_count"),
-            figures(
-                written["duplicate_audit"],
-                "audit",
-                None,
-                lines="total_rows",
-                unique_rows="unique_rows",
-                duplicate_rows="duplicate_rows",
-            ),
         ]
     )
+
+
+def figures(rows: DataFrame, report: str, label: Column | str, /, **measures: str) -> DataFrame:
+    """One row for each row of a report and each of its measures, which are given with their columns."""
+    values = (F.col(column).cast("double") for column in measures.values())
+    labelled = rows.select(F.lit(report), label, *values).toDF("report", "label", *measures)
+    return labelled.unpivot(["report", "label"], list(measures), "measure", "value")

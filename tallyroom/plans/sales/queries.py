@@ -3,13 +3,18 @@
 Jobs write to ``output``, or to a scratch folder that ends with the application if none is given.
 """
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroom.operators.profiling import duplicate_keys
-from tallyroom.plans.sales import breakdowns, corrections, customers, estimates, jobs, loading, products, reports
+from tallyroom.plans.sales import audit, breakdowns, corrections, customers, estimates, jobs, loading, products, reports
+from tallyroom.plans.sales.star import SalesStar
+from tallyroom.plans.settings import USUAL
 from tallyroom.schemas import ORDER_LINES
 from tallyroom.sources.catalog import new_database
-from tallyroom.sources.csv_files import read_lines
+from tallyroom.sources.csv_files import read_delivery
 from tallyroom.sources.csv_strict import check_lines, file_report
 from tallyroom.sources.scratch import scratch_folder
 from tallyroom.sources.tables import read_table, table_path
@@ -31,7 +36,7 @@ def load_sales_files(spark: SparkSession, data_dir: str, output: str | None = No
 
 def check_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: the verdict that each delivered file would get, with its first malformed line."""
-    return file_report(check_lines(read_lines(spark, _deliveries(data_dir)), ORDER_LINES))
+    return file_report(check_lines(read_delivery(spark, _deliveries(data_dir)).lines, ORDER_LINES))
 
 
 def sales_load_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,19 +60,34 @@ def dedup_order_lines(spark: SparkSession, data_dir: str, output: str | None = N
     return corrections.remove_copies(_lines(spark, data_dir), output or scratch_folder(spark))
 
 
-def preview_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any three lines, with their customer and profit."""
-    return reports.preview(_lines(spark, data_dir))
+def audit_sales_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How many lines have gaps, values out of range, repeated row ids, or contradict others with the same id."""
+    return audit.audit_lines(_lines(spark, data_dir), output or scratch_folder(spark))
+
+
+def build_sales_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the sales table into dimensions and facts, add the delivered files, and return all lines with keys."""
+    star = SalesStar(spark, output or scratch_folder(spark))
+    star.start_from(_lines(spark, data_dir))
+    star.add_delivery(_deliveries(data_dir))
+    return star.lines()
+
+
+def preview_order_lines(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Any few lines, with their customer and profit."""
+    return reports.preview(_lines(spark, data_dir), n)
 
 
-def lines_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines ordered from 2016-01-01 to 2017-01-01, both days included."""
-    return reports.ordered_between(_lines(spark, data_dir))
+def lines_in_date_range(
+    spark: SparkSession, data_dir: str, first: date = USUAL.first_day, last: date = USUAL.last_day
+) -> DataFrame:
+    """The lines ordered in a period, both ends included; by default 2016-01-01 to 2017-01-01."""
+    return reports.ordered_between(_lines(spark, data_dir), first, last)
 
 
-def first_class_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order and date of every line shipped first class."""
-    return reports.shipped_by(_lines(spark, data_dir))
+def first_class_shipments(spark: SparkSession, data_dir: str, mode: str = USUAL.ship_mode) -> DataFrame:
+    """The order and date of every line shipped first class, or in another mode."""
+    return reports.shipped_by(_lines(spark, data_dir), mode)
 
 
 def negative_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +115,14 @@ def profit_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profit_by_segment(_lines(spark, data_dir))
 
 
-def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three product names with the most revenue."""
-    return reports.top_products(_lines(spark, data_dir))
+def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = USUAL.top_products) -> DataFrame:
+    """The product names with the most revenue; by default three."""
+    return reports.top_products(_lines(spark, data_dir), k)
 
 
-def top_categories_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five categories with the most profit."""
-    return reports.top_categories(_lines(spark, data_dir))
+def top_categories_by_profit(spark: SparkSession, data_dir: str, k: int = USUAL.top_categories) -> DataFrame:
+    """The categories with the most profit; by default five."""
+    return reports.top_categories(_lines(spark, data_dir), k)
 
 
 def revenue_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,19 +130,24 @@ def revenue_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_month_name(_lines(spark, data_dir))
 
 
-def top_customers_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customer names with the most orders."""
-    return reports.top_customers_by_orders(_lines(spark, data_dir))
+def top_customers_by_orders(spark: SparkSession, data_dir: str, k: int = USUAL.top_customers) -> DataFrame:
+    """The customer names with the most orders; by default ten."""
+    return reports.top_customers_by_orders(_lines(spark, data_dir), k)
 
 
-def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customer names with the most profit."""
-    return reports.top_customers_by_profit(_lines(spark, data_dir))
+def top_customers_by_profit(spark: SparkSession, data_dir: str, k: int = USUAL.top_customers) -> DataFrame:
+    """The customer names with the most profit; by default ten."""
+    return reports.top_customers_by_profit(_lines(spark, data_dir), k)
 
 
-def high_sales_low_profit_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities with sales above 10000 but profit below 1000, ranked by revenue."""
-    return reports.high_sales_low_profit_cities(_lines(spark, data_dir))
+def high_sales_low_profit_cities(
+    spark: SparkSession,
+    data_dir: str,
+    sales_above: Decimal = USUAL.sales_above,
+    profit_below: Decimal = USUAL.profit_below,
+) -> DataFrame:
+    """The cities with high sales but low profit, by default above 10000 and below 1000, ranked by revenue."""
+    return reports.high_sales_low_profit_cities(_lines(spark, data_dir), sales_above, profit_below)
 
 
 def city_sales_any_spelling(spark: SparkSession, data_dir: str) -> DataFrame:

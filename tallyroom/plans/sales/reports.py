@@ -1,9 +1,10 @@
 """The standard extracts and reports on sales lines.
 
-Text compares exactly, null is a group of its own, and repeated lines all count.
+Text compares exactly unless ``spelling`` says otherwise, null is a group of its own, and repeated lines all count.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyroom.functions.dates import month_name
 from tallyroom.functions.money import exact_sum, money_sum, to_cents, unrounded
 from tallyroom.operators.ranking import rank_few, rank_many, top
+from tallyroom.operators.spelling import Spelling
+from tallyroom.plans.settings import USUAL
 
 
 def preview(lines: DataFrame, n: int = 3) -> DataFrame:
@@ -18,14 +21,14 @@ def preview(lines: DataFrame, n: int = 3) -> DataFrame:
     return lines.select("order_id", "customer_id", "customer_name", "country", "profit").limit(n)
 
 
-def ordered_between(lines: DataFrame, first: date = date(2016, 1, 1), last: date = date(2017, 1, 1)) -> DataFrame:
+def ordered_between(lines: DataFrame, first: date = USUAL.first_day, last: date = USUAL.last_day) -> DataFrame:
     """The lines ordered from ``first`` to ``last``, both days included."""
     return lines.where(F.col("order_date").between(first, last))
 
 
-def shipped_by(lines: DataFrame, mode: str = "First Class") -> DataFrame:
+def shipped_by(lines: DataFrame, mode: str = USUAL.ship_mode, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """The order and date of each line with the given ship mode."""
-    return lines.where(F.col("ship_mode") == mode).select("order_id", "order_date", "ship_mode")
+    return lines.where(spelling.of("ship_mode") == mode).select("order_id", "order_date", "ship_mode")
 
 
 def negative_sales(lines: DataFrame) -> DataFrame:
@@ -33,36 +36,45 @@ def negative_sales(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("sales") < 0)
 
 
-def category_stats(lines: DataFrame) -> DataFrame:
+def category_stats(lines: DataFrame, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """Each category's number of lines and their total, mean, highest and lowest sales, unrounded."""
-    return lines.groupBy("category").agg(
+    return category_totals(lines, spelling).drop("revenue", "total_profit")
+
+
+def category_totals(lines: DataFrame, spelling: Spelling = Spelling.EXACT) -> DataFrame:
+    """The ``category_stats`` with each category's revenue and profit in cents."""
+    return spelling.grouped(
+        lines,
+        "category",
         F.count("*").alias("line_count"),
         F.sum("sales").alias("total_sales"),
         F.avg("sales").alias("avg_sales"),
         F.max("sales").alias("highest_sale"),
         F.min("sales").alias("lowest_sale"),
+        money_sum("sales").alias("revenue"),
+        money_sum("profit").alias("total_profit"),
     )
 
 
-def customers_per_region(lines: DataFrame) -> DataFrame:
+def customers_per_region(lines: DataFrame, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """The exact number of customer ids in each region."""
-    return lines.groupBy("region").agg(F.count_distinct("customer_id").alias("unique_customers"))
+    return spelling.grouped(lines, "region", F.count_distinct(spelling.of("customer_id")).alias("unique_customers"))
 
 
-def profit_by_segment(lines: DataFrame) -> DataFrame:
+def profit_by_segment(lines: DataFrame, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """All customer segments, ranked by profit."""
-    return rank_many(_profit_by(lines, "segment"), "total_profit", "segment")
+    return rank_many(_profit_by(lines, "segment", spelling), "total_profit", "segment")
 
 
-def top_products(lines: DataFrame, k: int = 3) -> DataFrame:
+def top_products(lines: DataFrame, k: int = USUAL.top_products, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """The product names with the most revenue; ids that share a name count together."""
-    revenue = lines.groupBy("product_name").agg(money_sum("sales").alias("revenue"))
+    revenue = spelling.grouped(lines, "product_name", money_sum("sales").alias("revenue"))
     return top(revenue, "revenue", "product_name", k)
 
 
-def top_categories(lines: DataFrame, k: int = 5) -> DataFrame:
+def top_categories(lines: DataFrame, k: int = USUAL.top_categories, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """The categories with the most profit."""
-    return top(_profit_by(lines, "category"), "total_profit", "category", k)
+    return top(_profit_by(lines, "category", spelling), "total_profit", "category", k)
 
 
 def revenue_by_month_name(lines: DataFrame) -> DataFrame:
@@ -71,25 +83,34 @@ def revenue_by_month_name(lines: DataFrame) -> DataFrame:
     return rank_few(months.select(month_name(F.col("month")).alias("month_name"), "revenue"), "revenue", "month_name")
 
 
-def top_customers_by_orders(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_customers_by_orders(
+    lines: DataFrame, k: int = USUAL.top_customers, spelling: Spelling = Spelling.EXACT
+) -> DataFrame:
     """The customer names with the most distinct orders; namesakes count together."""
-    orders = lines.groupBy("customer_name").agg(F.count_distinct("order_id").alias("orders_count"))
+    orders = spelling.grouped(lines, "customer_name", F.count_distinct(spelling.of("order_id")).alias("orders_count"))
     return top(orders, "orders_count", "customer_name", k)
 
 
-def top_customers_by_profit(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_customers_by_profit(
+    lines: DataFrame, k: int = USUAL.top_customers, spelling: Spelling = Spelling.EXACT
+) -> DataFrame:
     """The customer names with the most profit; namesakes count together."""
-    return top(_profit_by(lines, "customer_name"), "total_profit", "customer_name", k)
+    return top(_profit_by(lines, "customer_name", spelling), "total_profit", "customer_name", k)
 
 
-def high_sales_low_profit_cities(lines: DataFrame, sales_above: int = 10000, profit_below: int = 1000) -> DataFrame:
+def high_sales_low_profit_cities(
+    lines: DataFrame,
+    sales_above: Decimal = USUAL.sales_above,
+    profit_below: Decimal = USUAL.profit_below,
+    spelling: Spelling = Spelling.EXACT,
+) -> DataFrame:
     """Cities that sell much and earn little. The bounds apply to the sums before they are rounded."""
-    cities = lines.groupBy("city").agg(exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit"))
+    cities = spelling.grouped(lines, "city", exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit"))
     sales, profit = F.col("sales"), F.col("profit")
     found = cities.where((unrounded(sales) > sales_above) & (unrounded(profit) < profit_below))
     rounded = found.select("city", to_cents(sales).alias("revenue"), to_cents(profit).alias("total_profit"))
     return rank_many(rounded, "revenue", "city")
 
 
-def _profit_by(lines: DataFrame, key: str) -> DataFrame:
-    return lines.groupBy(key).agg(money_sum("profit").alias("total_profit"))
+def _profit_by(lines: DataFrame, key: str, spelling: Spelling) -> DataFrame:
+    return spelling.grouped(lines, key, money_sum("profit").alias("total_profit"))

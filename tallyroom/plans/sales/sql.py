@@ -199,3 +199,31 @@ SALES_LOAD_AND_REPORT = f"WITH order_lines AS MATERIALIZED ({LOAD_SALES_FILES})
     f"SELECT '{report}' AS report, {label} AS label, '{measure}' AS measure, {value}::DOUBLE AS value FROM ({rows})"
     for report, label, measure, value, rows in _FIGURES
 )
+
+
+def _audited(rule: str, name: str, fails: str, rows: str = "order_lines") -> str:
+    """A line is checked if it can be said whether it fails."""
+    return f"""SELECT '{rule}' AS rule, '{name}' AS column_name, count(fails) AS checked_rows,
+        count(*) FILTER (fails) AS failed_rows FROM (SELECT {fails} AS fails FROM {rows})"""
+
+
+def _contradictions(name: str, key: str) -> str:
+    usual = f"""SELECT {key}, {name} AS usual FROM order_lines WHERE {name} IS NOT NULL GROUP BY {key}, {name}
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {name}) = 1"""
+    return _audited("conflict", name, f"{name} <> usual", f"order_lines JOIN ({usual}) USING ({key})")
+
+
+AUDIT_SALES_QUALITY = " UNION ALL ".join(
+    [
+        *(_audited("missing", name, f"{name} IS NULL") for name in ORDER_LINES.columns),
+        _audited("range", "sales", "sales < 0"),
+        _audited("range", "quantity", "quantity < 1"),
+        _audited("range", "discount", "discount < 0 OR discount > 1"),
+        _audited("range", "ship_date", "ship_date < order_date"),
+        _audited("repeated", "row_id", "count(*) OVER (PARTITION BY row_id) > 1", "order_lines WHERE row_id NOT NULL"),
+        _contradictions("order_date", "order_id"),
+        _contradictions("customer_id", "order_id"),
+        _contradictions("customer_name", "customer_id"),
+        _contradictions("product_name", "product_id"),
+    ]
+)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroom.functions.csv import STANDARD_CSV, CsvFormat
 from tallyroom.functions.money import TOTAL, exact_sum, sum_of_totals, to_cents
-from tallyroom.plans.sales.loading import files_seen, validate_files
-from tallyroom.sources.csv_files import read_lines
+from tallyroom.plans.sales.loading import DELIVERY, new_files, validate_files
 from tallyroom.sources.journal import Journal
-from tallyroom.sources.scratch import scratch_scope
 
 _SUMMARY_SCHEMA = (
     f"category string, line_count bigint, sales {TOTAL}, profit {TOTAL}, "
@@ -32,16 +31,13 @@ class CategoryTotals:
             with self._journal.new_entry() as run:
                 run.write("summary", _summarise(lines))
 
-    def add_delivery(self, source: str) -> bool:
+    def add_delivery(self, source: str, form: CsvFormat = STANDARD_CSV) -> bool:
         """Merge the sound files of a delivery that were not seen before; false if it held nothing new."""
-        with scratch_scope(self._spark):
-            lines = read_lines(self._spark, source, skip=files_seen(self._journal))
-            if lines.isEmpty():
-                return False
-            before = self._summary()
-            with self._journal.new_entry() as run:
-                run.write("summary", _merge(before.unionByName(_summarise(validate_files(lines, run)))))
-        return True
+        before = self._summary()
+        with self._journal.new_entry(DELIVERY) as run:
+            lines = validate_files(new_files(self._journal, source, form), run, form)
+            run.write("summary", _merge(before.unionByName(_summarise(lines))))
+        return not run.read("files", "file_id bigint").isEmpty()
 
     def report(self) -> DataFrame:
         """Each category's lines, revenue, profit and mean, highest and lowest sales so far."""

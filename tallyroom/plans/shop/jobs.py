@@ -1,10 +1,11 @@
-"""The shop jobs that write reports and copies. Each run is a new entry of the journal in its output folder."""
+"""The shop jobs that write reports and copies."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroom.functions.labels import PRICE_TIERS
 from tallyroom.operators.joins import union_all
 from tallyroom.operators.ranking import RANK
 from tallyroom.plans.shop import reports, revenue
@@ -12,7 +13,7 @@ from tallyroom.plans.shop.loading import load_shop
 from tallyroom.plans.shop.tables import Shop, shop_in
 from tallyroom.schemas import TARGETS
 from tallyroom.sources.catalog import new_database
-from tallyroom.sources.journal import Journal, publish
+from tallyroom.sources.journal import Journal, replacing
 from tallyroom.sources.layout import cluster_as_declared, cluster_by
 from tallyroom.spec import Table
 
@@ -57,14 +58,11 @@ def standard_reports(shop: Shop) -> dict[str, DataFrame]:
         "price_stats": reports.price_stats(products),
         "high_priced_categories": reports.high_priced_categories(products),
         "price_tiers": reports.price_tiers(products),
-        "delivered_orders": reports.delivered(orders),
+        "delivered_orders": reports.with_status(orders),
         "orders_in_period": reports.not_cancelled_between(orders),
         "delivery_totals": reports.delivery_totals(orders),
         "status_summary": reports.status_summary(orders).orderBy(RANK),
-        "orders_with_names": reports.orders_with_names(customers, orders),
-        "customers_with_any_orders": reports.customers_with_any_orders(customers, orders),
-        "customers_and_orders": reports.customers_and_orders(customers, orders),
-        "orders_with_any_customer": reports.orders_with_any_customer(customers, orders),
+        **reports.customer_order_reports(customers, orders),
         "item_details": reports.item_details(items, orders, products),
     }
 
@@ -80,20 +78,24 @@ def summary(shop: Shop, written: dict[str, DataFrame]) -> DataFrame:
         return figures(rows.agg(F.lit(label).alias("name"), F.count("*").alias("rows")), "name", **{report: "rows"})
 
     prices = {"avg_price": "avg_unit_price", "max_price": "most_expensive", "min_price": "cheapest"}
+    tiers = written["price_tiers"].agg(*(F.count_if(F.col("price_tier") == tier).alias(tier) for tier in PRICE_TIERS))
     return union_all(
         [
             *(size("table_rows", name, rows) for name, rows in shop._asdict().items()),
             *(size("extract_rows", label, written[name]) for label, name in _COUNTED.items()),
             figures(written["status_summary"], "status", status_orders="order_count", status_revenue="revenue"),
             figures(written["price_stats"], "category", **prices),
-            figures(written["price_tiers"].groupBy("price_tier").count(), "price_tier", price_tier="count"),
+            figures(tiers.unpivot([], PRICE_TIERS, "tier", "count"), "tier", price_tier="count"),
         ]
     ).select("report", "label", "value")
 
 
 def write_order_lines(shop: Shop, output: str) -> DataFrame:
-    """Write the shop as flat ``order_lines``, laid out by order date, superseding any earlier version."""
-    return publish(cluster_by(revenue.order_lines(shop), ["order_date"], "item_id"), output, "order_lines")
+    """Write the shop as flat ``order_lines``, laid out by order date, in place of any earlier version."""
+    lines = cluster_by(revenue.order_lines(shop), ["order_date"], "item_id")
+    with replacing(lines.sparkSession, output, "order_lines") as folder:
+        lines.write.parquet(folder)
+    return lines.sparkSession.read.schema(lines.schema).parquet(f"{output}/order_lines")
 
 
 def write_clustered(shop: Shop, output: str) -> dict[Table, DataFrame]:

@@ -4,11 +4,13 @@ Jobs write to ``output``, or to a scratch folder that ends with the application
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroom.operators import rules
 from tallyroom.operators.joins import union_all
+from tallyroom.plans.settings import USUAL
 from tallyroom.plans.shop import baskets, checks, jobs, loading, reports, revenue
 from tallyroom.plans.shop.tables import read_shop, read_submissions
 from tallyroom.schemas import CUSTOMERS, INTO_CUSTOMERS, INTO_ORDERS, INTO_PRODUCTS, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -131,9 +133,11 @@ def customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.directory(read_table(spark, data_dir, CUSTOMERS))
 
 
-def customers_joined_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers in Maharashtra who joined in 2024."""
-    return reports.joined_in(read_table(spark, data_dir, CUSTOMERS))
+def customers_joined_in_year(
+    spark: SparkSession, data_dir: str, year: int = USUAL.join_year, state: str = USUAL.state
+) -> DataFrame:
+    """The customers in a state who joined in a year; by default Maharashtra and 2024."""
+    return reports.joined_in(read_table(spark, data_dir, CUSTOMERS), year, state)
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,11 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.categories(read_table(spark, data_dir, PRODUCTS))
 
 
-def costly_electronics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The electronics that cost more than 2000."""
-    return reports.costly(read_table(spark, data_dir, PRODUCTS))
+def costly_electronics(
+    spark: SparkSession, data_dir: str, category: str = USUAL.category, price_above: Decimal = USUAL.price_above
+) -> DataFrame:
+    """The products of a category above a price; by default electronics above 2000."""
+    return reports.costly(read_table(spark, data_dir, PRODUCTS), category, price_above)
 
 
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +157,9 @@ def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_stats(read_table(spark, data_dir, PRODUCTS))
 
 
-def high_priced_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories whose mean price is above 2000."""
-    return reports.high_priced_categories(read_table(spark, data_dir, PRODUCTS))
+def high_priced_categories(spark: SparkSession, data_dir: str, mean_above: Decimal = USUAL.price_above) -> DataFrame:
+    """The categories whose mean price is above a bound; by default 2000."""
+    return reports.high_priced_categories(read_table(spark, data_dir, PRODUCTS), mean_above)
 
 
 def product_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,14 +167,16 @@ def product_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_tiers(read_table(spark, data_dir, PRODUCTS))
 
 
-def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that were delivered."""
-    return reports.delivered(read_table(spark, data_dir, ORDERS))
+def delivered_orders(spark: SparkSession, data_dir: str, status: str = USUAL.status) -> DataFrame:
+    """The orders that were delivered, or that have another status."""
+    return reports.with_status(read_table(spark, data_dir, ORDERS), status)
 
 
-def orders_in_period_not_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders from 2024-08-10 to 2024-08-25 that were not cancelled."""
-    return reports.not_cancelled_between(read_table(spark, data_dir, ORDERS))
+def orders_in_period_not_cancelled(
+    spark: SparkSession, data_dir: str, first: date = USUAL.first_order_day, last: date = USUAL.last_order_day
+) -> DataFrame:
+    """The orders of a period that were not cancelled; by default 2024-08-10 to 2024-08-25."""
+    return reports.not_cancelled_between(read_table(spark, data_dir, ORDERS), first, last)
 
 
 def order_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:

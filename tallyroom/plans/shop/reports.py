@@ -1,14 +1,18 @@
-"""The shop's standard extracts, aggregates and joins. Text compares exactly."""
+"""The shop's standard extracts, aggregates and joins. Text compares exactly unless ``spelling`` says otherwise."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.dates import in_years
 from tallyroom.functions.labels import price_tier
-from tallyroom.operators.joins import lookup, with_any_children
+from tallyroom.operators.joins import lookup, union_all, with_any_children
 from tallyroom.operators.ranking import rank_many
+from tallyroom.operators.spelling import Spelling
+from tallyroom.plans.settings import USUAL
+from tallyroom.sources.scratch import materialize_unless_small
 
 # A table cannot repeat a column name, so the order's side of the join key goes by this one.
 _ORDER_KEY = "order_customer_id"
@@ -24,9 +28,11 @@ def directory(customers: DataFrame) -> DataFrame:
     return customers.select("first_name", "last_name", "city")
 
 
-def joined_in(customers: DataFrame, year: int = 2024, state: str = "Maharashtra") -> DataFrame:
+def joined_in(
+    customers: DataFrame, year: int = USUAL.join_year, state: str = USUAL.state, spelling: Spelling = Spelling.EXACT
+) -> DataFrame:
     """The customers of a state who joined in a calendar year."""
-    return customers.where(in_years(F.col("join_date"), year) & (F.col("state") == state))
+    return customers.where(in_years(F.col("join_date"), year) & (spelling.of("state") == state))
 
 
 def categories(products: DataFrame) -> DataFrame:
@@ -34,21 +40,28 @@ def categories(products: DataFrame) -> DataFrame:
     return products.select("category").distinct()
 
 
-def costly(products: DataFrame, category: str = "Electronics", price_above: int = 2000) -> DataFrame:
+def costly(
+    products: DataFrame,
+    category: str = USUAL.category,
+    price_above: Decimal = USUAL.price_above,
+    spelling: Spelling = Spelling.EXACT,
+) -> DataFrame:
     """The products of a category that cost more than the bound."""
-    return products.where((F.col("category") == category) & (F.col("unit_price") > price_above))
+    return products.where((spelling.of("category") == category) & (F.col("unit_price") > price_above))
 
 
-def price_stats(products: DataFrame) -> DataFrame:
+def price_stats(products: DataFrame, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """Each category's mean, highest and lowest price, every product counting once."""
-    return products.groupBy("category").agg(
+    return spelling.grouped(
+        products,
+        "category",
         (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_unit_price"),
         F.max("unit_price").alias("most_expensive"),
         F.min("unit_price").alias("cheapest"),
     )
 
 
-def high_priced_categories(products: DataFrame, mean_above: int = 2000) -> DataFrame:
+def high_priced_categories(products: DataFrame, mean_above: Decimal = USUAL.price_above) -> DataFrame:
     """Categories whose mean price is above the bound. Sums are compared, since a mean would be rounded."""
     excess = products.groupBy("category").agg(F.sum(F.col("unit_price") - mean_above).alias("excess"))
     return excess.where(F.col("excess") > 0).select("category")
@@ -60,16 +73,19 @@ def price_tiers(products: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name", "unit_price", tier)
 
 
-def delivered(orders: DataFrame) -> DataFrame:
-    """The delivered orders."""
-    return orders.where(is_delivered())
+def with_status(orders: DataFrame, status: str = USUAL.status, spelling: Spelling = Spelling.EXACT) -> DataFrame:
+    """The orders with a status, by default the delivered ones."""
+    return orders.where(spelling.of("status") == status)
 
 
 def not_cancelled_between(
-    orders: DataFrame, first: date = date(2024, 8, 10), last: date = date(2024, 8, 25)
+    orders: DataFrame,
+    first: date = USUAL.first_order_day,
+    last: date = USUAL.last_order_day,
+    spelling: Spelling = Spelling.EXACT,
 ) -> DataFrame:
     """The orders from ``first`` to ``last``, both days included, that were not cancelled."""
-    return orders.where(F.col("order_date").between(first, last) & (F.col("status") != "Cancelled"))
+    return orders.where(F.col("order_date").between(first, last) & (spelling.of("status") != "Cancelled"))
 
 
 def delivery_totals(orders: DataFrame) -> DataFrame:
@@ -82,12 +98,10 @@ def delivery_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def status_summary(orders: DataFrame) -> DataFrame:
+def status_summary(orders: DataFrame, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """Orders and revenue per status, ranked by revenue."""
-    totals = orders.groupBy("status").agg(
-        F.count("order_id").alias("order_count"), F.sum("total_amount").alias("revenue")
-    )
-    return rank_many(totals, "revenue", "status")
+    figures = F.count("order_id").alias("order_count"), F.sum("total_amount").alias("revenue")
+    return rank_many(spelling.grouped(orders, "status", *figures), "revenue", "status")
 
 
 def orders_with_names(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -116,6 +130,21 @@ def orders_with_any_customer(customers: DataFrame, orders: DataFrame) -> DataFra
     return lookup(orders, keyed, _ORDER_KEY, "left").select(*customers.columns, *orders.columns)
 
 
+def customer_order_reports(customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The four reports above by name, from a single join and the customers that it leaves out."""
+    by_order = materialize_unless_small(orders_with_any_customer(customers, orders))
+    matched = by_order.where(F.isnotnull("customer_id"))
+    buyers = orders.select("customer_id").distinct()
+    by_customer = union_all([matched, materialize_unless_small(customers.join(buyers, "customer_id", "anti"))])
+    names = "first_name", "last_name"
+    return {
+        "orders_with_names": matched.select("order_id", "order_date", *names, "total_amount"),
+        "customers_with_any_orders": by_customer.select("customer_id", *names, "order_id", "order_date", "status"),
+        "customers_and_orders": by_customer,
+        "orders_with_any_customer": by_order,
+    }
+
+
 def item_details(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The items of known orders and products, with the product's name and the price actually charged."""
     ordered = lookup(items, orders.select("order_id"), "order_id", "semi")

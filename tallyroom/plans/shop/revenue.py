@@ -7,7 +7,7 @@ from tallyroom.functions.labels import price_tier
 from tallyroom.functions.money import less_percent, to_decimal_cents
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ranking import rank_sharing_ties
-from tallyroom.plans.shop.reports import delivered, is_delivered
+from tallyroom.plans.shop.reports import is_delivered, with_status
 from tallyroom.plans.shop.tables import Shop
 
 
@@ -59,7 +59,7 @@ def unreconciled_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def by_state_and_tier(shop: Shop) -> DataFrame:
     """Delivered revenue by the customer's state and the product's category and price tier."""
-    placed = delivered(shop.orders).select("order_id", "customer_id")
+    placed = with_status(shop.orders).select("order_id", "customer_id")
     orders = lookup(placed, shop.customers.select("customer_id", "state"), "customer_id")
     products = shop.products.select("product_id", "category", price_tier(F.col("unit_price")).alias("price_tier"))
     items = shop.order_items.select("order_id", "product_id", "quantity", net_amount().alias("net"))

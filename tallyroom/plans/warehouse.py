@@ -19,8 +19,7 @@ def create_warehouse(spark: SparkSession, data_dir: str, sales_database: str, sh
     def create(database: str, table: Table) -> DataFrame:
         name = f"{database}.{table.name}"
         catalog.create_table(spark, name, table)
-        if spark.table(name).isEmpty():
-            catalog.append(read_table(spark, data_dir, table), name, table)
+        _fill_once(read_table(spark, data_dir, table), name, table)
         return catalog.describe(spark, name).select(F.lit(table.name).alias("table_name"), "*")
 
     for database in (sales_database, shop_database):
@@ -29,6 +28,15 @@ def create_warehouse(spark: SparkSession, data_dir: str, sales_database: str, sh
     return union_all(run_together(spark, [partial(create, sales_database, ORDER_LINES), *shop_tables]))
 
 
+def _fill_once(rows: DataFrame, name: str, table: Table) -> None:
+    """Copy rows into an empty table, or complete a copy that was stopped. Any other table is left as it is."""
+    present, log = rows.sparkSession.table(name), catalog.load_log(rows.sparkSession, name, "_copies")
+    is_empty = present.isEmpty()
+    if not log.latest() and (is_empty or log.stopped()):
+        with log.new_entry():
+            catalog.append(rows if is_empty else rows.exceptAll(present), name, table)
+
+
 def create_and_describe_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy a data folder into two new databases, and list each column's type, nullability, key and default."""
     sales, shop = (catalog.new_database(spark, name, output and f"{output}/{name}") for name in ("sales", "shop"))

@@ -49,9 +49,8 @@ ORDER_LINES = Table(
 )
 
 # Sales lines as the loaders store them, each with the file and the line that it came from.
-LOADED_LINES = Table(
-    "loaded_lines", (Field("file_id", "bigint"), Field("line_no", "bigint"), *ORDER_LINES.fields)
-)
+LINE_ORIGIN = (Field("file_id", "bigint"), Field("line_no", "bigint"))
+LOADED_LINES = Table("loaded_lines", (*LINE_ORIGIN, *ORDER_LINES.fields))
 
 # The states that an order can be in.
 ORDER_STATUSES = ("Pending", "Shipped", "Delivered", "Cancelled")

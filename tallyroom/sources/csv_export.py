@@ -1,5 +1,8 @@
 """CSV exports whose first column holds the row number and has no name, as data frame tools expect."""
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,14 +15,18 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
-def write_indexed_csv(rows: DataFrame, folder: str, index: str) -> DataFrame:
+def write_indexed_csv(rows: DataFrame, folder: str, index: str, titles: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new folder of headed files, and return the rows as read back from them.
 
     Rows ascend by ``index`` through the files taken in name order. Null, NaN and empty text are all written
-    as empty fields; every other value survives unchanged.
+    as empty fields; every other value survives unchanged. A column is headed by its entry in ``titles``, unless
+    that is empty or, in any case, the title of another.
     """
-    indexed = nan_to_null(rows).select(index, *(name for name in rows.columns if name != index))
-    writer = indexed.orderBy(index).withColumnRenamed(index, "").write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    wanted = {index: ""} | {name: (titles or {}).get(name, name) for name in rows.columns if name != index}
+    uses = Counter(title.lower() for title in wanted.values())
+    header = [title if name == index or uses[title.lower()] == 1 else name for name, title in wanted.items()]
+    indexed = nan_to_null(rows).select(*wanted)
+    writer = indexed.orderBy(index).toDF(*header).write.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     return read_indexed_csv(rows.sparkSession, folder, indexed.schema)
 

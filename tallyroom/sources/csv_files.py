@@ -5,13 +5,13 @@ that already has these three columns. Files are read in splits, so one very larg
 tasks even if its fields hold line breaks, which Spark's own multi-line reader cannot do.
 """
 
-import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyroom.functions.csv import opens_quotes, stays_in_quotes
+from tallyroom.functions.csv import ends_quoted_record, opens_quotes, stays_in_quotes
 from tallyroom.operators.joins import lookup
 from tallyroom.operators.ordering import OrderedRows, in_order
 from tallyroom.sources.scratch import materialize
@@ -19,99 +19,122 @@ from tallyroom.sources.tables import no_rows
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, content binary"
 RECORD_SCHEMA = "file_id bigint, line_no bigint, content string"
+FILES_SCHEMA = "file_id bigint, path string"
 
-# Up to this many splits, their line offsets are broadcast; beyond it they are joined by a shuffle.
+# Up to this many splits, their line offsets are broadcast, at four numbers each. More are joined by a shuffle.
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
+class Delivery(NamedTuple):
+    """The undecoded ``lines`` of new files, the ``paths`` of those that lie in a folder, and the ``skipped`` files."""
+
+    lines: DataFrame
+    paths: DataFrame
+    skipped: DataFrame | None = None
+
+
 def is_archive(source: str) -> bool:
     """Whether a source is a Parquet table of records rather than a folder of CSV files."""
     return source.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, source: str, skip: DataFrame | None = None) -> DataFrame:
-    """The lines of delivered files as undecoded bytes, without the files whose ``file_id`` is in ``skip``.
+def read_delivery(spark: SparkSession, source: str, seen: DataFrame | None = None, line_end: str = "\n") -> Delivery:
+    """The files of a source whose ``file_id`` is not in ``seen``, and the rows of ``seen`` that it offers again.
 
-    Files in a folder get their ``delivery_number``, and skipped ones are not opened.
+    A file in a folder is known by its whole path, whatever its name or content.
     """
     if is_archive(source):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(source)
-        return lines if skip is None else lookup(lines, skip, "file_id", "anti")
+        lines, no_paths = spark.read.schema(LINE_SCHEMA).parquet(source), no_rows(spark, FILES_SCHEMA)
+        if seen is None:
+            return Delivery(lines, no_paths)
+        offered = lines.select("file_id").distinct()
+        return Delivery(lookup(lines, seen, "file_id", "anti"), no_paths, seen.join(offered, "file_id", "semi"))
+    if seen is None:
+        return number_lines(scan_lines(spark.read, source, line_end))
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    delivered = listing.select("path", delivery_number(F.col("_metadata.file_path")).alias("file_id"))
-    _refuse_shared_numbers(delivered)
-    wanted = delivered if skip is None else delivered.join(skip, "file_id", "anti")
-    # Only names are collected, which planning a scan holds anyway. They are escaped so as not to be read as globs.
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in wanted.select("path").collect()]
-    if not paths:
-        return no_rows(spark, LINE_SCHEMA)
-    return number_lines(scan_lines(spark.read, paths), delivery_number(F.col("path")))
+    offered = listing.select(_file_id(), _modified())
+    skipped = seen.join(offered, "file_id", "semi")
+    oldest_new = offered.join(seen, "file_id", "anti").agg(F.min("modified")).first()[0]
+    if oldest_new is None:
+        return Delivery(no_rows(spark, LINE_SCHEMA), no_rows(spark, FILES_SCHEMA), skipped)
+    # A filter on the files' own times keeps the scan from opening those that are older than every new one.
+    recent = scan_lines(spark.read, source, line_end).where(F.col("modified") >= oldest_new)
+    return number_lines(recent, skip=seen)._replace(skipped=skipped)
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:
     """The records of UTF-8 files whose quoted fields may hold line breaks.
 
     Files in a folder are numbered in name order, ``9.csv`` before ``10.csv``, and a record's ``line_no`` is
-    the line on which it starts.
+    the line on which it starts. A line whose quote is never properly closed is a record by itself.
     """
     if is_archive(source):
         return spark.read.schema(RECORD_SCHEMA).parquet(source)
-    # Paths are compared with each number in them padded to 20 digits. The window sees one row per split.
-    long_numbers = F.regexp_replace("path", "[0-9]+", "0" * 19 + "$0")
-    name_order = Window.orderBy(F.regexp_replace(long_numbers, "0*([0-9]{20})", "$1"), "path")
-    lines = number_lines(scan_lines(spark.read, source), F.dense_rank().over(name_order))
+    # The window sees one row per split.
+    name_order = Window.orderBy(_with_long_numbers(F.col("path")), "path")
+    lines = number_lines(scan_lines(spark.read, source), F.dense_rank().over(name_order)).lines
     return _join_quoted_lines(lines.withColumn("content", F.col("content").cast("string")))
 
 
-def in_file_order(records: DataFrame) -> OrderedRows:
-    """Records ordered by file and line. The line counts as a fraction, so a large file spans many ranges."""
+def in_file_order(records: DataFrame, backwards: bool = False) -> OrderedRows:
+    """Records ordered by file and line."""
+    sign = -1 if backwards else 1
     position = F.col("file_id") + F.least(F.col("line_no") / 2**36, F.lit(1))
-    return in_order(records, "file_id", "line_no", position=position)
+    return in_order(records, sign * F.col("file_id"), sign * F.col("line_no"), position=sign * position)
 
 
-def delivery_number(path: Column) -> Column:
-    """A file's id, the same in every run: the number that ends its name, as in ``sales-2025-01-15.csv``.
-
-    Any other file is known by its path, whose hash is made negative so that numbered files come later.
-    """
-    name = F.url_decode(F.substring_index(path, "/", -1))
-    digits = F.translate(F.regexp_extract(name, r"\A[^0-9]*([0-9_-]+)(\.[A-Za-z]\w*)*\z", 1), "_-", "")
-    from_path = F.xxhash64(path).bitwiseOR(F.lit(-(2**63)))
-    return F.when(F.length(digits).between(1, 18), digits.cast("bigint")).otherwise(from_path)
+def delivery_order(path: Column) -> Column:
+    """Sorts files by each number in their paths in turn, so that ``2025-2-1`` comes after ``2025-1-15``."""
+    numbers = F.regexp_extract_all(_with_long_numbers(path), F.lit("[0-9]+"), 0)
+    return F.struct(numbers.alias("numbers"), path.alias("path"))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The raw lines of files, in batch or as a stream, each with the ``path`` and ``split`` that held it."""
-    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+def scan_lines(reader: DataFrameReader | DataStreamReader, source: str, line_end: str = "\n") -> DataFrame:
+    """The raw lines of files, in batch or as a stream, each with the file and the ``split`` that held it."""
+    return reader.text(source, lineSep=line_end, recursiveFileLookup=True).select(
+        _file_id(),
+        _modified(),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("content"),
     )
 
 
-def number_lines(scanned: DataFrame, file_id: Column) -> DataFrame:
-    """Number the lines from ``scan_lines`` within their files; ``file_id`` is an expression over ``path``.
+def number_lines(scanned: DataFrame, new_id: Column | None = None, skip: DataFrame | None = None) -> Delivery:
+    """Number the lines from ``scan_lines`` within their files, but for those whose ``file_id`` is in ``skip``.
 
     A task counts its lines as it reads them. The counts are written once, so that a retried task or another
     choice of splits cannot change them, and each split is then shifted by the lines in the splits before it.
+    ``new_id`` is an expression over ``path`` that replaces the files' ids.
     """
     counted = materialize(scanned.withColumn("tick", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_tick")
-    sizes = counted.groupBy("path", "split").agg(F.count("*").alias("lines"), F.min("tick").alias("first_tick"))
-    splits = materialize(sizes.select("path", "split", file_id.cast("bigint").alias("file_id"), shift.alias("shift")))
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    line_no = (F.col("tick") + F.col("shift")).alias("line_no")
-    return counted.join(splits, ["path", "split"]).select("file_id", line_no, "content")
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    sizes = counted.groupBy("file_id", "path", "split").agg(F.count("*").alias("lines"), F.min("tick").alias("first"))
+    named = sizes.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+    wanted = named if skip is None else named.join(skip, "file_id", "anti")
+    new_id = F.col("file_id") if new_id is None else new_id.cast("bigint")
+    splits = materialize(wanted.select("file_id", "path", "split", new_id.alias("id"), shift.alias("shift")))
+
+    shifts = F.broadcast(splits.drop("path")) if splits.count() <= MAX_BROADCAST_SPLITS else splits.drop("path")
+    file_id, line_no = F.col("id").alias("file_id"), (F.col("tick") + F.col("shift")).alias("line_no")
+    lines = counted.join(shifts, ["file_id", "split"]).select(file_id, line_no, "content")
+    return Delivery(lines, splits.select(file_id, "path").distinct())
 
 
-def _refuse_shared_numbers(delivered: DataFrame) -> None:
-    ends = delivered.groupBy("file_id").agg(F.min("path").alias("one"), F.max("path").alias("other"))
-    clash = ends.where(F.col("one") != F.col("other")).first()
-    if clash:
-        raise ValueError(f"{clash.one} and {clash.other} have the same delivery number, {clash.file_id}")
+def _file_id() -> Column:
+    """A hash of the path, the same in every run. It is negative, and so apart from the ids of archived files."""
+    return F.xxhash64("_metadata.file_path").bitwiseOR(F.lit(-(2**63))).alias("file_id")
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time").alias("modified")
+
+
+def _with_long_numbers(path: Column) -> Column:
+    """The path with each number in it padded to 20 digits, so that numbers compare as text."""
+    return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "0" * 19 + "$0"), "0*([0-9]{20})", "$1")
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -130,16 +153,16 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """The lines that end inside quotes and those after them, with a ``record`` number within their file.
 
-    A line either settles whether it ends inside quotes whatever came before, or flips that state, or keeps
-    it. So the state after any line is the last settled one, flipped once for each flipping line since.
+    Only a line whose quote is properly closed later opens a record. Then a line either settles whether it ends
+    inside quotes whatever came before, or flips that state, or keeps it. So the state after any line is the last
+    settled one, flipped once for each flipping line since.
     """
-    content, opens = F.col("content"), F.col("opens")
-    effects = [opens_quotes(content).alias("opens"), stays_in_quotes(content).alias("stays")]
+    opens = F.col("opens")
     settles = (F.col("line_no") == 0) | (opens == F.col("stays"))
     flips = (opens & ~settles).cast("int")
     anchor = F.when(settles, opens.cast("int") + F.col("flips_before"))
     states = (
-        in_file_order(materialize(lines.select("file_id", "line_no", *effects)))
+        in_file_order(materialize(_quoting_effects(lines)))
         .with_total_before("flips_before", flips)
         .transform(lambda rows: rows.withColumn("anchor", anchor))
         .filled_forward("anchor")
@@ -152,3 +175,15 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     return runs.selectExpr(
         "file_id", "explode(array(line_no, line_no + 1)) AS line_no", "line_no - count AS record"
     ).distinct()
+
+
+def _quoting_effects(lines: DataFrame) -> DataFrame:
+    """Whether each line ``opens`` a record that a later line completes, and whether an open record ``stays`` open."""
+    content, file_id = F.col("content"), F.col("file_id")
+    tests = {"opens": opens_quotes(content), "stays": stays_in_quotes(content), "ends": ends_quoted_record(content)}
+    effects = materialize(lines.withColumns(tests).drop("content"))
+    # The first line after it that would not keep a record open decides what becomes of an opening line.
+    outcome = F.when(~F.col("stays"), F.struct(file_id, "ends"))
+    ahead = in_file_order(effects, backwards=True).with_last_before("next", outcome).rows
+    is_completed = F.col("next.file_id").eqNullSafe(file_id) & F.col("next.ends")
+    return ahead.select(file_id, "line_no", (F.col("opens") & is_completed).alias("opens"), "stays")

@@ -5,15 +5,19 @@ skipped. Only a record with too many fields or broken quoting is malformed.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.functions.csv import has_fields, read_as, split_fields
+from tallyroom.operators.joins import lookup
 from tallyroom.operators.ordering import OrderedRows
 from tallyroom.operators.sizing import use_idle_cores
 from tallyroom.sources.csv_files import in_file_order
+from tallyroom.sources.scratch import materialize
 from tallyroom.sources.tables import literal_rows
 from tallyroom.spec import Field
 
@@ -26,53 +30,100 @@ MISSING_MARKS = (
 SEQ = "seq"
 
 
-def header_names(records: DataFrame) -> list[str]:
-    """The column names in the first file's header, as distinct identifiers; none if there is no file."""
-    first = records.where(F.col("line_no") == 0).orderBy("file_id").limit(1)
-    header = first.select(F.when(has_fields(first.content), split_fields(first.content))).first()
-    if header and header[0] is None:
-        raise ValueError("the header of the first file has broken quoting")
-    names = []
-    for ordinal, written in enumerate(header[0] if header else [], 1):
-        name = re.sub(r"\W+", "_", written).strip("_").lower() or f"column_{ordinal}"
-        while name == SEQ or name in names:
-            name = f"{name}_{ordinal}"
-        names.append(name)
-    return names
+class Headers(NamedTuple):
+    """The columns of a set of files, by first appearance.
+
+    ``titles`` maps an identifier for each column to its name as written. ``files`` has each ``file_id`` with the
+    ``width`` of its header and the ``places`` of the columns in it, null for those it lacks.
+    """
+
+    titles: dict[str, str]
+    files: DataFrame
+
+    def lacking(self) -> DataFrame:
+        """The ``file_id`` and ``column_name``, as others write it, of each column that a file lacks."""
+        absent = F.filter(F.lit(list(self.titles.values())), lambda _, at: F.isnull(F.get("places", at)))
+        return self.files.select("file_id", F.explode(absent.cast("array<string>")).alias("column_name"))
+
+
+def read_headers(records: DataFrame) -> Headers:
+    """Match the files' columns by their exact names. A name that one header repeats is as many columns."""
+    headed = materialize(records.where(F.col("line_no") == 0).select("file_id", "content"))
+    unmarked = F.ltrim("content", F.lit("\ufeff"))
+    fields = F.when(has_fields(unmarked), split_fields(unmarked))
+    # Only the different headers are collected.
+    different = sorted(headed.groupBy("content").agg(F.min("file_id"), fields).collect(), key=lambda row: row[1])
+    for _, file_id, written in different:
+        if written is None:
+            raise ValueError(f"the header of file {file_id} has broken quoting")
+
+    place_of = {header: _places(written) for header, _, written in different}
+    columns = list(dict.fromkeys(column for places in place_of.values() for column in places))
+    layouts = (
+        {"content": header, "width": len(places), "places": list(map(places.get, columns))}
+        for header, places in place_of.items()
+    )
+    by_header = literal_rows(records.sparkSession, "content string, width int, places array<int>", layouts)
+    return Headers(_by_identifier([title for title, _ in columns]), headed.join(by_header, "content").drop("content"))
+
+
+def _places(header: Sequence[str]) -> dict[tuple[str, int], int]:
+    """The position of each column, which is known by its name and the number of that name's use."""
+    uses, places = Counter(), {}
+    for place, title in enumerate(header):
+        uses[title] += 1
+        places[title, uses[title]] = place
+    return places
 
 
-def require_one_header(records: DataFrame) -> None:
-    """Refuse files whose headers differ, since their fields would be read under the wrong names."""
-    headers = records.where(F.col("line_no") == 0).select(F.struct(split_fields(F.col("content")), "file_id"))
-    one, other = headers.toDF("header").agg(F.min("header"), F.max("header")).first()
-    if one and one[0] != other[0]:
-        raise ValueError(f"files {one.file_id} and {other.file_id} have different headers: {one[0]} and {other[0]}")
+def _by_identifier(titles: Sequence[str]) -> dict[str, str]:
+    named = {}
+    for ordinal, title in enumerate(titles, 1):
+        name = re.sub(r"\W+", "_", title).strip("_").lower() or f"column_{ordinal}"
+        while name == SEQ or name in named:
+            name = f"{name}_{ordinal}"
+        named[name] = title
+    return named
 
 
 def split_records(records: DataFrame, width: int) -> DataFrame:
-    """Each record's ``cells`` as text, null where missing, or else its raw ``content`` if it is malformed.
+    """Each record's ``cells`` as text, by position and null where missing, or its raw ``content`` if it is malformed.
 
     This is the costly step. Materialize its result if more than one of the functions below is to use it.
     """
+    return _split(records, has_fields(F.col("content"), at_most=width), [str(place) for place in range(width)])
+
+
+def split_by_header(records: DataFrame, headers: Headers) -> DataFrame:
+    """As ``split_records``, with each file's cells in the order of ``headers.titles``."""
+    places = [f"places[{column}]" for column in range(len(headers.titles))]
+    laid_out = lookup(records, headers.files, "file_id")
+    return _split(laid_out, has_fields(F.col("content")) & (F.size("fields") <= F.col("width")), places)
+
+
+def _split(records: DataFrame, fits: Column, places: Sequence[str]) -> DataFrame:
     content = F.col("content")
-    fits = F.when((F.col("line_no") != 0) & (content != ""), has_fields(content, at_most=width))
     marks = ", ".join(map(repr, MISSING_MARKS))
     present = F.expr(f"transform(fields, field -> if(field IN ({marks}), NULL, field))")
-    cells = ", ".join(f"get(fields, {place}) AS cell_{place}" for place in range(width))
+    cells = ", ".join(f"get(fields, {place}) AS cell_{column}" for column, place in enumerate(places))
     return (
         use_idle_cores(records, "file_id", "line_no")
-        .withColumn("readable", fits)
-        .withColumn("fields", F.when(F.col("readable"), split_fields(content)))
-        .withColumn("fields", present)
+        .withColumn("fields", split_fields(content))
+        .withColumn("readable", F.when((F.col("line_no") != 0) & (content != ""), fits))
+        .withColumn("fields", F.when(F.col("readable"), present))
         .withColumn("content", F.when(~F.col("readable"), content))
         .selectExpr("file_id", "line_no", "readable", f"struct({cells}) AS cells", "content")
     )
 
 
+def typed_cells(fields: Sequence[Field]) -> list[Column]:
+    """The ``cells`` of split records as the given columns."""
+    return [read_as(F.col(f"cells.cell_{place}"), field.type).alias(field.name) for place, field in enumerate(fields)]
+
+
 def read_rows(split: DataFrame, fields: Sequence[Field]) -> OrderedRows:
     """The readable records as typed rows, led by ``seq``, which counts them from 0 across all files."""
-    values = [read_as(F.col(f"cells.cell_{place}"), f.type).alias(f.name) for place, f in enumerate(fields)]
-    typed = split.where("readable").select("file_id", "line_no", F.struct(*values).alias("row"))
+    typed = split.where("readable").select("file_id", "line_no", F.struct(*typed_cells(fields)).alias("row"))
     return in_file_order(typed).numbered(SEQ).select(SEQ, "row.*")
 
 

@@ -40,6 +40,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused name on the same file system."""
+    system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, failing if it is already there."""
     system, location = _resolve(spark, path)

@@ -2,16 +2,17 @@
 
 Every run or micro-batch writes its tables into a new numbered entry and marks the entry finished last::
 
-    catalogue/000001/products/...   catalogue/000001/_FINISHED
+    catalogue/000001/products/...   catalogue/_FINISHED-000001
     catalogue/000002/products/...   (stopped: never read)
-    catalogue/000003/products/...   catalogue/000003/_FINISHED
+    catalogue/000003/products/...   catalogue/_FINISHED-000003
 
+The marks lie beside the entries, so one listing shows the state of a journal of any length.
 A table that is replaced is read from the latest finished entry, one that grows from all of them. Nothing is
 overwritten or removed, so readers are never disturbed. A journal has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +24,7 @@ from tallyroom.sources import files
 from tallyroom.sources.scratch import scratch_scope, write_parquet
 from tallyroom.sources.tables import no_rows
 
-_FINISHED = "_FINISHED"
+_FINISHED = "_FINISHED-{:06d}"
 _ENTRY_NAME = re.compile(r"(\d{6,})(?:-([\w-]+))?")
 
 
@@ -72,7 +73,7 @@ class Journal:
     @contextmanager
     def new_entry(self, label: str | None = None) -> Iterator[Entry]:
         """An entry that is finished unless the block raises. The block's intermediate tables end with it."""
-        number = max((entry.number for entry in self._begun()), default=0) + 1
+        number = max((entry.number for entry in self._states()), default=0) + 1
         name = f"{number:06d}-{label}" if label else f"{number:06d}"
         if not _ENTRY_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
@@ -80,34 +81,57 @@ class Journal:
         files.make_folder(self.spark, entry.folder)
         with scratch_scope(self.spark):
             yield entry
-        entry.mark(_FINISHED)
+        files.create_marker(self.spark, f"{self.folder}/{_FINISHED.format(number)}")
 
     def entries(self) -> list[Entry]:
         """The finished entries, oldest first."""
-        return [entry for entry in self._begun() if entry.has(_FINISHED)]
+        return [entry for entry, finished in self._states().items() if finished]
 
     def latest(self) -> Entry | None:
         """The newest finished entry, if there is one."""
-        return next((entry for entry in reversed(self._begun()) if entry.has(_FINISHED)), None)
+        return next(reversed(self.entries()), None)
 
-    def was_interrupted(self) -> bool:
-        """Whether any run stopped before it finished its entry."""
-        return not all(entry.has(_FINISHED) for entry in self._begun())
+    def stopped(self) -> list[Entry]:
+        """The entries whose runs have not finished them, oldest first."""
+        return [entry for entry, finished in self._states().items() if not finished]
 
     def read_latest(self, name: str, schema: str) -> DataFrame:
         """The current version of a table that every entry replaces; empty before the first."""
-        entry = self.latest()
-        return entry.read(name, schema) if entry else no_rows(self.spark, schema)
+        return read_entries(self.spark, self.entries()[-1:], name, schema)
 
     def read_all(self, name: str, schema: str) -> DataFrame:
-        """All rows of a table that entries add to; empty before the first does."""
-        paths = [entry.path(name) for entry in self.entries() if entry.has(name)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        """All rows of a table that every entry adds to; empty before the first."""
+        return read_entries(self.spark, self.entries(), name, schema)
 
-    def _begun(self) -> list[Entry]:
-        names = filter(None, map(_ENTRY_NAME.fullmatch, files.list_names(self.spark, self.folder)))
+    def _states(self) -> dict[Entry, bool]:
+        """Whether each entry is finished, oldest first."""
+        listed = set(files.list_names(self.spark, self.folder))
+        names = sorted(filter(None, map(_ENTRY_NAME.fullmatch, listed)), key=lambda name: int(name[1]))
         entries = (Entry(self.spark, f"{self.folder}/{name[0]}", int(name[1]), name[2]) for name in names)
-        return sorted(entries, key=lambda entry: entry.number)
+        return {entry: _FINISHED.format(entry.number) in listed for entry in entries}
+
+
+def read_entries(spark: SparkSession, entries: Sequence[Entry], name: str, schema: str) -> DataFrame:
+    """The rows of a table that each of the entries holds."""
+    paths = [entry.path(name) for entry in entries]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A path to write a table to, which takes the place of ``folder/name`` once the block has succeeded.
+
+    Readers thus need no journal and find one version, even by a recursive read. The version before it is kept under
+    ``_versions``, which Spark and Hadoop readers pass over. A ``name`` that was not made in this way is left alone.
+    """
+    current, versions = f"{folder}/{name}", Journal(spark, f"{folder}/_versions/{name}")
+    if files.exists(spark, current) and not files.exists(spark, versions.folder):
+        raise FileExistsError(f"{current} was not written by this job")
+    with versions.new_entry() as run:
+        yield run.path("new")
+        if files.exists(spark, current):
+            files.rename(spark, current, run.path("replaced"))
+        files.rename(spark, run.path("new"), current)
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -10,10 +10,10 @@ from tallyroom.operators.ordering import in_order
 from tallyroom.plans.listings.cleaning import fill_gaps, first_copies
 from tallyroom.schemas import LISTING_FIELDS, LISTINGS
 from tallyroom.sources.journal import Entry, Journal
-from tallyroom.sources.scratch import materialize
 from tallyroom.sources.tables import literal_rows
 from tallyroom.streaming.runner import read_inbox, write_batches
 
+_CLEANED_SCHEMA = f"{LISTINGS.schema}, sale string"
 _PROGRESS_SCHEMA = "last_row_no bigint, variations string"
 
 
@@ -24,15 +24,21 @@ def clean_arrivals(spark: SparkSession, inbox: str, output: str, every: str | No
     stream stops, since rows that were already published might have been filled wrongly.
     """
     arrivals = read_inbox(spark, inbox, LISTINGS.schema, whole_arrivals=True)
-    return write_batches(arrivals, output, partial(_clean_batch, Journal(spark, output)), every)
+    return write_batches(arrivals, _arrivals_in(output), partial(_clean_batch, output), every)
 
 
 def cleaned_listings(spark: SparkSession, output: str) -> DataFrame:
     """The table that ``clean_arrivals`` has written so far."""
-    return Journal(spark, output).read_all("listings", f"{LISTINGS.schema}, sale string")
+    return Journal(spark, output).read_all("listings", _CLEANED_SCHEMA)
 
 
-def _clean_batch(earlier: Journal, batch: DataFrame, entry: Entry) -> None:
+def _arrivals_in(output: str) -> str:
+    """The journal of the arrivals as cleaned by themselves."""
+    return f"{output}/_arrivals"
+
+
+def _clean_batch(output: str, batch: DataFrame, entry: Entry) -> None:
+    earlier = Journal(entry.spark, _arrivals_in(output))
     newest_variations = F.max_by("variations", F.when(F.isnotnull("variations"), F.col("row_no")))
     first, last, variations = batch.agg(F.min("row_no"), F.max("row_no"), newest_variations).first()
     reached, carried = earlier.read_latest("progress", _PROGRESS_SCHEMA).first() or (None, None)
@@ -40,20 +46,24 @@ def _clean_batch(earlier: Journal, batch: DataFrame, entry: Entry) -> None:
         raise ValueError(f"row {first} arrived after row {reached}")
 
     filled = fill_gaps(in_order(batch, "row_no")).withColumn("variations", F.coalesce("variations", F.lit(carried)))
-    survivors = materialize(first_copies(filled, "row_no").withColumn("fingerprint", _fingerprint()))
-    # The history is first cut down to this batch's fingerprints, so it is scanned in one column and not shuffled.
-    history = earlier.read_all("listings", "fingerprint binary")
-    seen = history.join(survivors.select("fingerprint"), "fingerprint", "semi")
     progress = {
         "last_row_no": reached if last is None else last,
         "variations": carried if variations is None else variations,
     }
-    entry.write_all(
-        {
-            "listings": survivors.join(seen, "fingerprint", "anti"),
-            "progress": literal_rows(entry.spark, _PROGRESS_SCHEMA, [progress]),
-        }
-    )
+    survivors = first_copies(filled, "row_no")
+    entry.write_all({"listings": survivors, "progress": literal_rows(entry.spark, _PROGRESS_SCHEMA, [progress])})
+    _publish_unseen(entry.spark, output).awaitTermination()
+
+
+def _publish_unseen(spark: SparkSession, output: str) -> StreamingQuery:
+    """Pass on the cleaned rows that no earlier arrival had.
+
+    Filling needs a whole batch and must come first, so this is a second stream, which each batch runs to its end.
+    It keeps the fingerprints in keyed state and never reads old rows. A batch that is written twice counts once.
+    """
+    cleaned = read_inbox(spark, f"{_arrivals_in(output)}/*/listings", _CLEANED_SCHEMA, whole_arrivals=True)
+    unseen = cleaned.withColumn("fingerprint", _fingerprint()).dropDuplicates(["fingerprint"]).drop("fingerprint")
+    return write_batches(unseen, output, lambda rows, entry: entry.write("listings", rows))
 
 
 def _fingerprint() -> Column:

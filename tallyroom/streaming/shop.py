@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyroom.operators import rules
-from tallyroom.operators.joins import lookup
+from tallyroom.operators.joins import lookup, union_all
 from tallyroom.plans.shop.tables import completed
 from tallyroom.schemas import INTO_ORDER_ITEMS, INTO_ORDERS, ORDERS
 from tallyroom.sources.journal import Entry, Journal
 from tallyroom.sources.scratch import materialize_unless_small
 from tallyroom.streaming.runner import read_inbox, write_batches
 
-# The state of one order's items is spread over this many keys, and the order is kept under each of them.
-ORDER_SPREAD = 8
-
 _SCREENED_SCHEMA = (
     "entry_id bigint, order_id bigint, customer_id bigint, order_date date, status string, "
     "total_amount decimal(18,2), verdict string"
 )
+_ORDER_SCHEMA = "order_entry_id bigint, order_id bigint, customer_id bigint"
+_ITEM_SCHEMA = (
+    "item_entry_id bigint, order_id bigint, product_name string, "
+    "quantity int, unit_price decimal(18,2), discount_pct decimal(18,2)"
+)
 _MATCHED_SCHEMA = (
     "item_entry_id bigint, order_entry_id bigint, order_id bigint, customer_id bigint, product_name string, "
     "quantity int, unit_price decimal(18,2), discount_pct decimal(18,2)"
@@ -69,46 +71,37 @@ def screened_orders(spark: SparkSession, output: str) -> DataFrame:
 
 
 def match_items(
-    orders_inbox: str,
-    items_inbox: str,
-    output: str,
-    products: DataFrame,
-    every: str | None = None,
-    spread: int = ORDER_SPREAD,
+    orders_inbox: str, items_inbox: str, output: str, products: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each item of a known product with its order, as soon as both have arrived.
 
-    Either may come first, by any delay, so the join has no watermark and keeps both sides in its state, which
-    calls for RocksDB as in ``build_session``. ``spread`` must stay the same for the life of an output folder.
+    Either may come first, by any delay, so every order and item is kept, once, in a written table. A batch pairs its
+    new items with all orders and its new orders with the earlier items, spreading whichever keys are hot in it.
     """
     spark = products.sparkSession
     orders = read_inbox(spark, orders_inbox, INTO_ORDERS.log.schema).select(
-        F.col("entry_id").alias("order_entry_id"),
-        "order_id",
-        "customer_id",
-        F.explode(F.lit(list(range(spread)))).alias("salt"),
+        F.col("entry_id").alias("order_entry_id"), "order_id", "customer_id"
     )
     items = completed(read_inbox(spark, items_inbox, INTO_ORDER_ITEMS.log.schema), INTO_ORDER_ITEMS).select(
-        F.col("entry_id").alias("item_entry_id"),
-        "order_id",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "discount_pct",
-        F.pmod(F.hash("entry_id"), F.lit(spread)).alias("salt"),
+        F.col("entry_id").alias("item_entry_id"), "order_id", "product_id", "quantity", "unit_price", "discount_pct"
     )
 
-    def name_products(pairs: DataFrame, entry: Entry) -> None:
-        # The lookup may read the batch twice, and each reading would load and save the join's state.
-        pairs.persist()
-        try:
-            entry.write("items", lookup(pairs, products.select("product_id", "product_name"), "product_id"))
-        finally:
-            pairs.unpersist()
+    def pair(batch: DataFrame, entry: Entry) -> None:
+        arrived_items = batch.where(F.isnotnull("item_entry_id")).select(*items.columns)
+        new = entry.write_all(
+            {
+                "orders": batch.where(F.isnotnull("order_entry_id")).select(*orders.columns),
+                "items": lookup(arrived_items, products.select("product_id", "product_name"), "product_id"),
+            }
+        )
+        earlier = Journal(entry.spark, output)
+        of_new_items = lookup(new["items"], earlier.read_all("orders", _ORDER_SCHEMA).union(new["orders"]), "order_id")
+        of_new_orders = lookup(earlier.read_all("items", _ITEM_SCHEMA), new["orders"], "order_id")
+        entry.write("pairs", of_new_items.drop("product_id").unionByName(of_new_orders))
 
-    return write_batches(items.join(orders, ["order_id", "salt"]).drop("salt"), output, name_products, every)
+    return write_batches(union_all([orders, items]).where(F.isnotnull("order_id")), output, pair, every)
 
 
 def matched_items(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that ``match_items`` has written so far."""
-    return Journal(spark, output).read_all("items", _MATCHED_SCHEMA)
+    return Journal(spark, output).read_all("pairs", _MATCHED_SCHEMA)

@@ -34,7 +34,7 @@ def sales_line(**changes: str) -> bytes:
     return ",".join({**fields, **changes}.values()).encode("latin-1")
 
 
-def deliver(folder: Path, number: int, *lines: bytes) -> None:
+def deliver(folder: Path, number: int | str, *lines: bytes) -> None:
     """Put a headed sales file into a folder."""
     folder.mkdir(parents=True, exist_ok=True)
     (folder / f"sales-{number}.csv").write_bytes(b"".join(line + b"\n" for line in (SALES_HEADER, *lines)))

@@ -2,16 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +40,8 @@ def local_session(folder: Path) -> SparkSession:
 
 
 def sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -79,6 +83,24 @@ def write_rows(path: Path, schema: str, rows: Iterable[Sequence | dict]) -> str:
     return str(path)
 
 
+def by_file_number(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """The rows with each ``file_id`` replaced by the number in that file's name."""
+    numbers = paths.selectExpr("file_id AS id", "bigint(regexp_extract(path, '([0-9]+)[.]csv$')) AS number")
+    numbered = rows.join(numbers, F.col("file_id") == F.col("id"), "left")
+    return numbered.withColumn("file_id", F.col("number")).drop("id", "number", "path")
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function for the number of Spark jobs that the block has run."""
+    group = uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 

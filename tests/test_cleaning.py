@@ -3,9 +3,11 @@ import statistics
 
 import pytest
 
-from tallyroom.operators.cleaning import dedup_keep_first, drop_columns, fill_constants, ignoring_spelling
+from tallyroom.operators.cleaning import dedup_keep_first, drop_columns, fill_constants
 from tallyroom.operators.medians import exact_medians, fill_medians
 from tallyroom.operators.profiling import column_types, duplicate_keys, head, missing_counts, tail
+from tallyroom.operators.profiling import profile
+from tallyroom.operators.spelling import Spelling
 from tallyroom.plans.listings.cleaning import clean
 from tallyroom.plans.sales import reports
 from tallyroom.schemas import LISTINGS, ORDER_LINES
@@ -53,8 +55,8 @@ def test_both_ends_come_in_ascending_order(spark):
 def test_reports_can_ignore_case_and_accents(spark):
     lines = [("Café", "first class", 1.0), ("CAFE", "First Class", 2.0), ("cafe ", "First Class ", 2.5)]
     rows = frame(spark, ORDER_LINES.schema, [dict(zip(["product_name", "ship_mode", "sales"], line)) for line in lines])
-    assert [row.revenue for row in reports.top_products(ignoring_spelling(rows)).collect()] == [3.0, 2.5]
-    assert reports.shipped_by(ignoring_spelling(rows)).count() == 2
+    assert [row.revenue for row in reports.top_products(rows, spelling=Spelling.ANY).collect()] == [3.0, 2.5]
+    assert reports.shipped_by(rows, spelling=Spelling.ANY).count() == 2
 
 
 def test_null_keys_count_as_duplicates(spark):
@@ -73,3 +75,9 @@ def test_filling_comes_before_removing_duplicates(spark):
     expected = [(1, "S", "No Sale"), (3, "S", "No Sale"), (4, "L", "Mega Sale"), (5, "L", "No Sale")]
     assert_same_rows(cleaned.select("row_no", "variations", "sale"), expected)
     assert_same_rows(clean(cleaned.drop("sale")), cleaned)
+
+
+def test_a_profile_tells_apart_numbers_that_a_double_would_not(spark):
+    rows = frame(spark, "n bigint, x double", [(2**53, 0.0), (2**53 + 1, -0.0), (None, None)])
+    figures = profile(rows, ["n", "x"]).select("column_name", "distinct_count", "missing_count", "max_length")
+    assert sorted(figures.collect()) == [("n", 2, 1, None), ("x", 1, 1, None)]

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import itertools
+import os
 import random
 from calendar import monthrange
 from datetime import date
@@ -13,13 +14,13 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyroom.functions.csv import has_fields, read_as, split_fields
+from tallyroom.functions.csv import CsvFormat, has_fields, read_as, split_fields
 from tallyroom.sources.csv_export import write_indexed_csv
-from tallyroom.sources.csv_files import LINE_SCHEMA, RECORD_SCHEMA, read_lines, read_records
-from tallyroom.sources.csv_lenient import header_names, infer_types, split_records
+from tallyroom.sources.csv_files import LINE_SCHEMA, RECORD_SCHEMA, delivery_order, read_delivery, read_records
+from tallyroom.sources.csv_lenient import infer_types, read_headers, split_records
 from tallyroom.sources.csv_strict import check_lines
 from tallyroom.spec import Field, Table
-from tests.support import assert_same_rows, configured, frame, tuples
+from tests.support import assert_same_rows, by_file_number, configured, frame, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -52,13 +53,17 @@ def fields_of(record: str) -> list[str] | None:
 
 
 def records_of(lines: list[str]) -> list[tuple[int, str]]:
-    records = []
-    for line_no, line in enumerate(lines):
-        if records and scan(records[-1][1])[1] == "quoted":
-            records[-1] = (records[-1][0], f"{records[-1][1]}\n{line}")
-        else:
-            records.append((line_no, line))
-    return [(line_no, record.removesuffix("\r")) for line_no, record in records]
+    """A line that leaves a quote open takes the following ones, unless that never makes an intact record."""
+    records, start = [], 0
+    while start < len(lines):
+        end = start + 1
+        while end < len(lines) and scan("\n".join(lines[start:end]))[1] == "quoted":
+            end += 1
+        if fields_of("\n".join(lines[start:end]).removesuffix("\r")) is None:
+            end = start + 1
+        records.append((start, "\n".join(lines[start:end]).removesuffix("\r")))
+        start = end
+    return records
 
 
 def test_every_short_record_splits_as_a_character_scan_does(spark):
@@ -132,28 +137,70 @@ def test_lines_keep_their_bytes_and_numbers_across_splits(spark, tmp_path):
         (tmp_path / f"sales [new] {number}.csv").write_bytes(b"\n".join(lines) + b"\n")
     expected = [(number, line_no, line) for number, lines in files.items() for line_no, line in enumerate(lines)]
     with configured(spark, TINY_SPLITS):
-        assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+        lines, paths, _ = read_delivery(spark, str(tmp_path))
+        assert_same_rows(by_file_number(lines, paths), expected)
 
 
-def test_files_are_known_by_their_number_or_else_their_path(spark, tmp_path):
+def test_files_are_known_by_their_whole_path(spark, tmp_path):
+    names = ["north-1.csv", "south-01.csv", "a+b 100%.csv", "north/a+b 100%.csv", f"{10**30}.csv"]
     (tmp_path / "north").mkdir()
-    for name in ("sales-2025-01-15.csv", "export.csv", "north/export.csv"):
+    for name in names:
         (tmp_path / name).write_text(name)
-    (tmp_path / "7.csv.gz").write_bytes(gzip.compress(b"zipped"))
-    ids = {row.content.decode(): row.file_id for row in read_lines(spark, str(tmp_path)).collect()}
-    assert (ids["zipped"], ids["sales-2025-01-15.csv"]) == (7, 20250115)
-    assert 0 > ids["export.csv"] != ids["north/export.csv"] < 0
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"1.csv.gz"))
+    lines, paths, _ = read_delivery(spark, str(tmp_path))
+    found = lines.join(paths, "file_id").select("path", F.col("content").cast("string"))
+    assert_same_rows(found, [(f"file:{tmp_path}/{name}", name) for name in [*names, "1.csv.gz"]])
+
+    seen = paths.where(F.col("path").contains("/north"))
+    rest = read_delivery(spark, str(tmp_path), seen)
+    assert {row.content.decode() for row in rest.lines.collect()} == {*names[1:3], names[4], "1.csv.gz"}
+    assert_same_rows(rest.skipped, seen)
+
+
+def test_files_that_are_older_than_all_new_ones_are_not_opened_again(spark, tmp_path):
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b"old"))
+    seen = read_delivery(spark, str(tmp_path)).paths
+    (tmp_path / "1.csv.gz").write_bytes(b"no longer readable")
+    os.utime(tmp_path / "1.csv.gz", (1000, 1000))
+    (tmp_path / "2.csv").write_bytes(b"new")
+    assert [row.content for row in read_delivery(spark, str(tmp_path), seen).lines.collect()] == [b"new"]
+
+
+def test_deliveries_are_ordered_by_each_number_in_turn(spark):
+    ordered = ["z/s-2025-1-15.csv", "a/s-2025-2-1.csv", "2025-02/s-9.csv", "2025-10/s-1.csv", f"s-{10**19}.csv"]
+    paths = frame(spark, "path string", zip(reversed(ordered))).orderBy(delivery_order(F.col("path")))
+    assert [row.path for row in paths.collect()] == ordered
+
+
+@pytest.mark.parametrize("separator", [";", "|", "\t"])
+def test_lines_are_checked_and_read_in_a_senders_format(spark, separator):
+    form = CsvFormat(encoding="utf-8", separator=separator, quote="'", header_lines=0, date_form="d.M.yyyy")
+    expected = {
+        "\ufeff'it''s, \"é\" 🧵';13.2.2016".encode(): ('it\'s, "é" 🧵', date(2016, 2, 13), None),
+        b"'a;b';'29.02.2016'": (f"a{separator}b", date(2016, 2, 29), None),
+        b"\xe9;": (None, None, "encoding"),
+        b"a;2.13.2016": (None, None, "date"),
+        b"a;13/2/2016": (None, None, "date"),
+        b"'a;13.2.2016": (None, None, "fields"),
+    }
+    lines = [(1, line_no, line.replace(b";", separator.encode())) for line_no, line in enumerate(expected)]
+    table = Table("notes", (Field("note", "string"), Field("day", "date")))
+    rows = sorted(check_lines(frame(spark, LINE_SCHEMA, lines), table, form).collect())
+    assert [row.line_no for row in rows] == [1, 2, 3, 4, 5, 6]
+    found = [(None, None, row.reason) if row.reason else (row.note, row.day, None) for row in rows]
+    assert found == list(expected.values())
+
 
-    seen = frame(spark, "file_id bigint", [(7,), (ids["export.csv"],)])
-    rest = {row.content.decode() for row in read_lines(spark, str(tmp_path), skip=seen).collect()}
-    assert rest == {"sales-2025-01-15.csv", "north/export.csv"}
+@pytest.mark.parametrize("wrong", [{"encoding": "utf-16"}, {"separator": '"'}, {"quote": ""}, {"date_form": "d/M/yy"}])
+def test_an_unusable_format_is_refused(wrong):
+    with pytest.raises(ValueError):
+        CsvFormat(**wrong)
 
 
-def test_two_files_may_not_share_a_number(spark, tmp_path):
-    for name in ("north-1.csv", "south-01.csv"):
-        (tmp_path / name).write_text("header\n")
-    with pytest.raises(ValueError, match="same delivery number"):
-        read_lines(spark, str(tmp_path))
+def test_a_quote_that_is_never_closed_costs_one_record(spark, tmp_path):
+    records = ["a,b", '1,"never closed', *["2,plain"] * 3000, '3,"two\nlines"', '4,"open at the end', "5,last"]
+    (tmp_path / "crawl.csv").write_text("\n".join(records))
+    assert [row.content for row in sorted(read_records(spark, str(tmp_path)).collect())] == records
 
 
 def test_records_with_line_breaks_are_found_across_splits(spark, tmp_path, as_if_large):
@@ -171,7 +218,7 @@ def test_records_with_line_breaks_are_found_across_splits(spark, tmp_path, as_if
 
 def test_header_names_become_distinct_identifiers(spark):
     records = frame(spark, RECORD_SCHEMA, [(2, 0, "other"), (1, 0, '﻿Product ID,,"a, b",seq,product_id')])
-    assert header_names(records) == ["product_id", "column_2", "a_b", "seq_4", "product_id_5"]
+    assert list(read_headers(records).titles) == ["product_id", "column_2", "a_b", "seq_4", "product_id_5", "other"]
 
 
 def test_one_value_anywhere_decides_a_type_and_gaps_do_not(spark):

@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroom.functions.dates import month_name, parse_month_day_year
+from tallyroom.functions.dates import month_name, parse_date
 from tallyroom.functions.labels import bin_label, price_tier, sale_label, sale_label_of_fraction
 from tallyroom.functions.money import exact_sum, less_percent, money_sum
 from tallyroom.functions.text import decode_windows_1252, name_key
@@ -54,7 +54,7 @@ def test_price_tiers_include_both_ends_of_the_middle(check):
 def test_dates_parse_padded_or_not_and_must_exist(check):
     unreadable = ["2/30/2001", "2/29/1900", "0/1/2001", "2001-03-07", "3/7/01", "003/7/2001", "3/7/2001\n", "", None]
     readable = {"3/7/2001": date(2001, 3, 7), "03/07/2001": date(2001, 3, 7), "10/10/1582": date(1582, 10, 10)}
-    check(parse_month_day_year, "string", {**dict.fromkeys(unreadable), **readable})
+    check(parse_date, "string", {**dict.fromkeys(unreadable), **readable})
 
 
 def test_month_names_are_written_out(check):

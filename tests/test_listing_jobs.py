@@ -62,24 +62,47 @@ def test_a_crawl_with_other_columns_is_read_by_its_header(spark, tmp_path):
     assert_same_rows(cleaned.select("price", "product_id", "seller_name", "sale"), expected)
 
 
-def test_files_that_are_read_by_their_header_must_agree_on_it(spark, tmp_path):
-    source = crawl(tmp_path / "in", "title,rating\nHat,4\n", '"title",rating\n', "rating,title\n4,Cap\n")
-    with pytest.raises(ValueError, match="files 3 and 2 have different headers"):
-        jobs.import_crawl(spark, source, str(tmp_path / "out"), fields=None)
+def test_the_usual_job_reads_by_name_and_exports_the_inputs_own_names(spark, tmp_path):
+    titles = ["Price (EUR)", *reversed(LISTING_HEADER.replace("product_id", "Product ID").split(","))]
+    source = crawl(tmp_path / "in", f"{','.join(titles)}\n9.5,,,,,25,1,4,Hat,7\n")
+    cleaned = jobs.clean_crawl(spark, source, str(tmp_path / "out"))
+    assert tuples(cleaned.select("price_eur", "product_id", "title", "sale")) == [(9.5, 7, "Hat", "Special Offer")]
+    (export,) = (tmp_path / "out").glob("*/cleaned.csv/*.csv")
+    assert export.read_text().splitlines()[0] == ",".join(["", *titles, "Sale"])
+
+
+def test_a_crawl_without_a_declared_column_is_refused(spark, tmp_path):
+    source = crawl(tmp_path / "in", LISTING_HEADER.replace("discount", "rebate") + "\n1,Hat\n")
+    with pytest.raises(ValueError, match="no file has a column discount"):
+        jobs.clean_crawl(spark, source, str(tmp_path / "out"))
+
+
+def test_files_with_differing_headers_are_combined_by_exact_name(spark, tmp_path, as_if_large):
+    files = 'title,rating\n"Hat\nred",4\nx,1,2\n"open,3\nBag,2\n', '"title",No. (a)\n', "rating,Title,title\n4.5,T,Cap\n"
+    combined = jobs.combine_files(spark, crawl(tmp_path / "in", *files), str(tmp_path / "out"))
+    expected = [(0, "Hat\nred", 4.0, None, None), (1, "Bag", 2.0, None, None), (2, "Cap", 4.5, None, "T")]
+    assert_same_rows(combined, expected)
+
+    run = Journal(spark, str(tmp_path / "out")).latest()
+    assert_same_rows(run.read("malformed"), [(1, 3, "x,1,2"), (1, 4, '"open,3')])
+    types = [("title", "string"), ("rating", "double"), ("No. (a)", "double"), ("Title", "string")]
+    assert_same_rows(run.read("column_types").select("title", "inferred_type"), types)
+    lacking = [(1, "No. (a)"), (1, "Title"), (2, "rating"), (2, "Title"), (3, "No. (a)")]
+    assert_same_rows(run.read("lacking_columns"), lacking)
 
 
 def test_an_export_is_read_back_with_its_types_inferred(spark, tmp_path):
     listings = read_table(spark, sample_data("sf0.001"), LISTINGS)
     jobs.export_listings(listings, str(tmp_path / "export"))
-    source = Journal(spark, str(tmp_path / "export")).latest().path("listings.csv")
+    source = str(tmp_path / "export/listings.csv")
     imported = jobs.import_crawl(spark, source, str(tmp_path / "out"), fields=None)
     assert imported.dtypes == [("seq", "bigint"), ("column_1", "bigint"), *listings.dtypes[1:]]
     assert imported.count() == listings.count()
 
 
-def test_a_new_export_supersedes_the_earlier_one(spark, tmp_path):
+def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     jobs.export_listings(spark.range(50).selectExpr("id AS row_no", "'old' AS title"), str(tmp_path))
     exported = jobs.export_listings(spark.range(1).selectExpr("id AS row_no", "'new' AS title"), str(tmp_path))
     assert tuples(exported) == [(0, "new")]
-    current = Path(Journal(spark, str(tmp_path)).latest().path("listings.csv")).glob("*.csv")
+    current = (tmp_path / "listings.csv").rglob("*.csv")
     assert "".join(path.read_text().removeprefix(",title\n") for path in current) == "0,new\n"

@@ -5,6 +5,8 @@ from functools import cache
 
 import pytest
 
+from tallyroom.plans import reporting
+from tallyroom.plans import sql as reporting_sql
 from tallyroom.plans.listings import queries as listing_queries
 from tallyroom.plans.listings import sql as listing_sql
 from tallyroom.plans.sales import queries as sales_queries
@@ -15,7 +17,12 @@ from tests.support import assert_matches_sql
 
 STATED_QUERIES = {
     name.lower(): (getattr(queries, name.lower()), statement)
-    for queries, sql in [(listing_queries, listing_sql), (sales_queries, sales_sql), (shop_queries, shop_sql)]
+    for queries, sql in [
+        (listing_queries, listing_sql),
+        (sales_queries, sales_sql),
+        (shop_queries, shop_sql),
+        (reporting, reporting_sql),
+    ]
     for name, statement in vars(sql).items()
     if name.isupper() and hasattr(queries, name.lower())
 }

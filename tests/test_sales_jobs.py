@@ -2,9 +2,11 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from tallyroom.functions.csv import CsvFormat
 from tallyroom.plans.sales import corrections, jobs, loading
 from tallyroom.plans.sales.queries import preview_order_lines
 from tallyroom.plans.sales.totals import CategoryTotals
@@ -12,8 +14,9 @@ from tallyroom.schemas import LOADED_LINES, ORDER_LINES
 from tallyroom.sources import catalog
 from tallyroom.sources.journal import Journal
 from tallyroom.sources.tables import read_table
+from tallyroom.spec import Field, Table
 from tests.awkward import deliver, sales_line
-from tests.support import assert_same_rows, frame, stopping_before_finish, tuples, write_rows
+from tests.support import assert_same_rows, by_file_number, frame, plan_of, stopping_before_finish, tuples, write_rows
 
 
 @pytest.fixture
@@ -34,17 +37,22 @@ def table_name(spark) -> str:
 RECONCILED = [(1, "loaded", 3, 0, None, 3, 6), (2, "rejected", 3, 2, 2, 0, 0), (3, "loaded", 0, 0, None, 0, 0)]
 
 
+def reconciled(spark, table_name: str):
+    return by_file_number(*[loading.reconcile_load(spark, table_name)] * 2)
+
+
 def test_files_load_whole_or_not_at_all_and_only_once(spark, inbox, table_name):
     first = loading.load_files(spark, str(inbox), table_name).where("line_no = 1").first()
     assert first.product_name == 'Café “mug”, 4"'
     assert (first.order_date, first.postal_code, first.profit) == (date(2016, 3, 7), 1000, 1.25)
-    rejected = loading.files_seen(catalog.load_log(spark, table_name)).where("status = 'rejected'")
+    seen = loading.files_seen(catalog.load_log(spark, table_name))
+    rejected = by_file_number(seen.where("status = 'rejected'"), seen)
     assert tuples(rejected) == [(2, "rejected", 3, 2, 2, "date", "ship_date", sales_line(ship_date="2/30/2016"))]
 
     deliver(inbox, 4, sales_line())
     for _ in range(2):
         loading.load_files(spark, str(inbox), table_name)
-    assert_same_rows(loading.reconcile_load(spark, table_name), [*RECONCILED, (4, "loaded", 1, 0, None, 1, 2)])
+    assert_same_rows(reconciled(spark, table_name), [*RECONCILED, (4, "loaded", 1, 0, None, 1, 2)])
 
 
 @pytest.mark.parametrize("lines_written", [0, 2, 3])
@@ -56,7 +64,57 @@ def test_a_load_stopped_anywhere_resumes_without_loss_or_repeats(spark, inbox, t
     assert spark.table(table_name).count() == lines_written
 
     loading.load_files(spark, str(inbox), table_name)
-    assert_same_rows(loading.reconcile_load(spark, table_name), RECONCILED)
+    assert_same_rows(reconciled(spark, table_name), RECONCILED)
+
+
+def test_a_stop_that_was_made_good_does_not_have_later_loads_read_the_table(spark, inbox, table_name):
+    with stopping_before_finish():
+        loading.load_files(spark, str(inbox), table_name)
+    loading.load_files(spark, str(inbox), table_name)
+    deliver(inbox, 4, sales_line())
+    with patch.object(catalog, "append") as append:
+        loading.load_files(spark, str(inbox), table_name)
+    assert table_name not in plan_of(append.call_args.args[0])
+
+
+def test_files_with_equal_numbers_are_all_loaded_and_reported_when_skipped(spark, tmp_path, table_name):
+    folders = ["east", "west", "north/2025-01", "north/2025-02"]
+    for folder in folders:
+        deliver(tmp_path / folder, 17, sales_line(region=folder))
+    for source in ("east", "west", "north", ""):
+        table = loading.load_files(spark, str(tmp_path / source), table_name)
+    assert_same_rows(table.select("region"), zip(folders))
+    assert table.select("file_id", "line_no").distinct().count() == 4
+
+    report = loading.delivery_report(catalog.load_log(spark, table_name).latest())
+    expected = [(f"file:{tmp_path}/{folder}/sales-17.csv", "skipped", "already loaded") for folder in folders]
+    assert_same_rows(report.select("path", "status", "reason"), expected)
+
+
+def test_each_sender_is_read_in_its_own_format_into_any_declared_table(spark, tmp_path, table_name):
+    delivered = {
+        "east/1.csv": b"city,day\n\xc9vora,3/7/2016\n",
+        "west/1.csv": "Report\rcity;day\r'Évora';7/3/2016\r".encode(),
+        "west/2.csv": b"Report\rcity;day\rTown;\r\xc9vora;\r",
+    }
+    for name, content in delivered.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    forms = {"east": CsvFormat(), "west": CsvFormat("utf-8", ";", "'", "\r", 2, "d/M/yyyy")}
+    senders = [loading.Sender(name, str(tmp_path / name), form) for name, form in forms.items()]
+    visits = Table("visits", (Field("city", "string"), Field("day", "date")))
+
+    report = loading.load_senders(spark, senders, table_name, visits).select("sender", "status", "reason")
+    assert_same_rows(report, [("east", "loaded", None), ("west", "loaded", None), ("west", "rejected", "encoding")])
+    assert {row.status for row in loading.load_senders(spark, senders, table_name, visits).collect()} == {"skipped"}
+    assert_same_rows(spark.table(table_name).drop("file_id"), [(name, 1, "Évora", date(2016, 3, 7)) for name in forms])
+
+
+def test_a_correction_of_a_later_date_wins(spark, tmp_path):
+    for day, sales in {"2025-1-15": "1", "2025-2-1": "2", "2024-12-31": "3"}.items():
+        deliver(tmp_path / "inbox", day, sales_line(sales=sales))
+    merged = corrections.merge_corrections(frame(spark, ORDER_LINES.schema, []), f"{tmp_path}/inbox", f"{tmp_path}/out")
+    assert tuples(merged.select("sales")) == [(2.0,)]
 
 
 def test_the_finished_tasks_of_a_killed_write_do_not_slip_into_the_next(spark, inbox, tmp_path):
@@ -64,7 +122,7 @@ def test_the_finished_tasks_of_a_killed_write_do_not_slip_into_the_next(spark, i
     staged = tmp_path / "database/lines/_temporary/0/task_1_m_0/part-0.parquet"
     write_rows(staged, LOADED_LINES.schema, [{"file_id": 1, "line_no": 1}])
     loading.load_files(spark, str(inbox), table_name)
-    assert_same_rows(loading.reconcile_load(spark, table_name), RECONCILED)
+    assert_same_rows(reconciled(spark, table_name), RECONCILED)
 
 
 def test_the_record_of_loads_outlasts_the_catalog(spark, inbox, table_name):
@@ -75,8 +133,10 @@ def test_the_record_of_loads_outlasts_the_catalog(spark, inbox, table_name):
 
 def test_a_lenient_load_keeps_the_good_lines_of_a_bad_file(spark, inbox, tmp_path):
     quarantine = loading.load_leniently(spark, str(inbox), str(tmp_path / "out"))
+    run = Journal(spark, str(tmp_path / "out")).latest()
+    quarantine = by_file_number(quarantine, run.read("paths"))
     assert_same_rows(quarantine.drop("content"), [(2, 2, "date", "ship_date"), (2, 3, "fields", None)])
-    loaded = Journal(spark, str(tmp_path / "out")).latest().read("sales")
+    loaded = by_file_number(run.read("sales"), run.read("paths"))
     assert_same_rows(loaded.select("file_id", "line_no"), [(1, 1), (1, 2), (1, 3), (2, 1)])
 
 
@@ -110,7 +170,8 @@ def test_corrections_replace_every_version_and_survive_a_stop(spark, inbox, tmp_
 
     merged = corrections.merge_corrections(stored, source, output)
     assert_same_rows(merged.select("row_id", "sales"), [(1, None), (2, 12.5), (3, 9.0), (None, 9.0)])
-    assert tuples(versions.latest().read("without_row_id").select("file_id", "line_no")) == [(10, 3)]
+    set_aside = by_file_number(versions.latest().read("without_row_id"), loading.files_seen(versions))
+    assert tuples(set_aside.select("file_id", "line_no")) == [(10, 3)]
 
     resent = corrections.merge_corrections(stored, str(inbox / "sales-1.csv"), output)
     assert_same_rows(resent.drop("action"), merged.drop("action"))

@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroom.plans.shop import loading, queries
+from tallyroom.plans.shop import loading, queries, reports
 from tallyroom.plans.shop.tables import completed, read_shop, read_submissions, shop_in
 from tallyroom.schemas import INTO_ORDERS, INTO_PRODUCTS, PRODUCTS, TARGETS
 from tallyroom.sources import catalog
 from tallyroom.sources.journal import Journal
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, frame, stopping_before_finish
+from tests.support import assert_same_rows, counting_jobs, frame, plan_of, stopping_before_finish
 
 DAY = date(2025, 1, 15)
 DEFAULTS = {"is_premium": False, "stock_qty": 0, "status": "Pending", "discount_pct": 0}
@@ -149,7 +149,7 @@ def test_the_summary_describes_the_loaded_tables(spark, data_dir, tmp_path):
     tiers = Counter(
         "Budget" if p["unit_price"] < 1000 else "Premium" if p["unit_price"] > 3000 else "Mid-Range" for p in products
     )
-    expected += [("price_tier", tier, count) for tier, count in tiers.items()]
+    expected += [("price_tier", tier, tiers[tier]) for tier in ("Budget", "Mid-Range", "Premium")]
 
     known, buyers = {c["customer_id"] for c in customers}, {o["customer_id"] for o in orders}
     order_ids, product_ids = {o["order_id"] for o in orders}, {p["product_id"] for p in products}
@@ -174,6 +174,17 @@ def test_the_summary_describes_the_loaded_tables(spark, data_dir, tmp_path):
     assert rejected.count() == sum(bool(faults) for _, faults in verdicts.values())
 
 
+def test_the_reports_on_large_tables_join_customers_to_orders_once(spark, awkward_dir, as_if_large, tmp_path):
+    shop = read_shop(spark, awkward_dir)
+    with counting_jobs(spark) as jobs_run, Journal(spark, str(tmp_path)).new_entry() as run:
+        planned = reports.customer_order_reports(shop.customers, shop.orders)
+        assert not any("Join" in plan_of(rows) for rows in planned.values())
+        written = run.write_all(planned)
+    assert jobs_run() <= 12
+    for name, rows in written.items():
+        assert_same_rows(rows, getattr(reports, name)(shop.customers, shop.orders))
+
+
 def test_today_is_the_current_date_unless_given(spark):
     order = frame(spark, INTO_ORDERS.log.schema, [{"use_default": False, "use_today": True}])
     assert completed(order, INTO_ORDERS).select(F.col("order_date") == F.current_date()).first()[0]

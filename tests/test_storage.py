@@ -1,18 +1,21 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyroom.operators.rules import apply_defaults
-from tallyroom.plans.warehouse import create_and_describe_tables
+from tallyroom.plans.shop.queries import flatten_shop_orders
+from tallyroom.plans.warehouse import create_and_describe_tables, create_warehouse
 from tallyroom.schemas import ORDER_LINES, ORDERS, TARGETS
 from tallyroom.sources import catalog, files
-from tallyroom.sources.journal import Journal, publish
+from tallyroom.sources.journal import Journal, publish, replacing
 from tallyroom.sources.layout import cluster_as_declared
 from tallyroom.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, configured, frame, tuples
+from tallyroom.sources.tables import read_table
+from tests.support import assert_same_rows, configured, frame, stopping_before_finish, tuples
 
 
 def test_an_unfinished_entry_is_never_read(spark, tmp_path):
@@ -22,7 +25,7 @@ def test_an_unfinished_entry_is_never_read(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), journal.new_entry() as run:
         run.write("rows", spark.range(10, 12))
         raise ZeroDivisionError
-    assert journal.was_interrupted()
+    assert [entry.number for entry in journal.stopped()] == [2]
     assert tuples(journal.read_latest("rows", "id bigint")) == [(0,)]
 
     publish(spark.range(5, 6), journal.folder, "rows")
@@ -38,6 +41,43 @@ def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
     assert first.count() == 1
 
 
+def test_the_file_calls_of_a_run_do_not_grow_with_the_journal(spark, tmp_path):
+    journal, calls = Journal(spark, str(tmp_path)), []
+    for _ in range(12):
+        with patch.object(files, "_resolve", wraps=files._resolve) as resolve, journal.new_entry():
+            journal.latest(), journal.entries(), journal.stopped()
+        calls.append(resolve.call_count)
+    assert len(set(calls)) == 1
+
+
+def test_a_rerun_shows_only_the_new_table_under_the_same_name(spark, awkward_dir, empty_dir, tmp_path):
+    count = flatten_shop_orders(spark, awkward_dir, str(tmp_path)).count()
+    with pytest.raises(ZeroDivisionError), replacing(spark, str(tmp_path), "order_lines") as folder:
+        spark.range(1).write.parquet(folder)
+        raise ZeroDivisionError
+    assert pq.read_table(tmp_path / "order_lines").num_rows == count > 0
+
+    flatten_shop_orders(spark, empty_dir, str(tmp_path))
+    assert pq.read_table(tmp_path / "order_lines").num_rows == 0
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).isEmpty()
+
+
+def test_a_folder_of_the_users_is_not_replaced(spark, tmp_path):
+    (tmp_path / "rows").mkdir()
+    with pytest.raises(FileExistsError), replacing(spark, str(tmp_path), "rows"):
+        pass
+
+
+def test_a_half_copied_table_is_completed(spark, awkward_dir, monkeypatch):
+    databases, append = [catalog.new_database(spark, name) for name in ("sales", "shop")], catalog.append
+    with monkeypatch.context() as patched, stopping_before_finish():
+        patched.setattr(catalog, "append", lambda rows, *to: append(rows.limit(3), *to))
+        create_warehouse(spark, awkward_dir, *databases)
+    for _ in range(2):
+        create_warehouse(spark, awkward_dir, *databases)
+    assert_same_rows(spark.table(f"{databases[0]}.order_lines"), read_table(spark, awkward_dir, ORDER_LINES))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -1,5 +1,6 @@
 """The streams through arrivals, stops and restarts. The rows, including the corrupted ones, are made up."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
@@ -16,7 +17,14 @@ from tallyroom.sources.journal import Journal
 from tallyroom.streaming import listings, sales, shop
 from tallyroom.streaming.runner import BATCH_LIMIT
 from tests.awkward import awkward_tables, deliver, sales_line
-from tests.support import assert_matches_sql, assert_same_rows, frame, stopping_before_finish, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_file_number,
+    frame,
+    stopping_before_finish,
+    write_rows,
+)
 
 
 def run_through_stops(start: Callable[[], StreamingQuery]) -> None:
@@ -41,9 +49,23 @@ def test_each_delivered_line_is_ingested_or_quarantined_once(spark, tmp_path):
     deliver(inbox, 3)
     run_through_stops(lambda: sales.ingest_files(spark, str(inbox), output))
 
-    loaded = sales.ingested_lines(spark, output).select("file_id", "line_no", "city")
+    paths = sales.ingested_files(spark, output)
+    loaded = by_file_number(sales.ingested_lines(spark, output), paths).select("file_id", "line_no", "city")
     assert_same_rows(loaded, [(1, 1, "Évora"), (2, 1, "Town"), (2, 3, "Town")])
-    assert_same_rows(sales.quarantined_lines(spark, output), [(2, 2, "number", "quantity", sales_line(quantity="two"))])
+    quarantined = by_file_number(sales.quarantined_lines(spark, output), paths)
+    assert_same_rows(quarantined, [(2, 2, "number", "quantity", sales_line(quantity="two"))])
+
+
+def test_files_with_equal_names_get_their_own_keys_however_old_they_are(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    deliver(inbox / "2025-01", 1, sales_line())
+    deliver(inbox / "2025-02", 1, sales_line())
+    sales.ingest_files(spark, str(inbox), output).awaitTermination()
+    deliver(inbox / "1999", 1, sales_line())
+    os.utime(inbox / "1999/sales-1.csv", (10**9, 10**9))
+    sales.ingest_files(spark, str(inbox), output).awaitTermination()
+    keys = sales.ingested_lines(spark, output).select("file_id", "line_no").collect()
+    assert len(keys) == len(set(keys)) == 3
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
@@ -53,7 +75,8 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch
         deliver(inbox, number, sales_line())
     sales.ingest_files(spark, str(inbox), output).awaitTermination()
     assert len(Journal(spark, output).entries()) == 2
-    assert_same_rows(sales.ingested_lines(spark, output).select("file_id"), [(1,), (2,)])
+    loaded = by_file_number(sales.ingested_lines(spark, output), sales.ingested_files(spark, output))
+    assert_same_rows(loaded.select("file_id"), [(1,), (2,)])
 
 
 def test_a_late_line_revises_its_day(spark, tmp_path):
@@ -90,6 +113,17 @@ def test_fills_and_duplicates_reach_back_over_arrivals(spark, tmp_path, awkward_
         listings.clean_arrivals(spark, str(inbox), output).awaitTermination()
 
 
+def test_a_duplicate_is_known_without_reading_any_earlier_row(spark, tmp_path, as_if_large):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    write_rows(inbox / "1.parquet", LISTINGS.schema, [{"row_no": 1, "title": "Hat"}])
+    listings.clean_arrivals(spark, str(inbox), str(output)).awaitTermination()
+    for path in output.rglob("listings/*.parquet"):
+        path.write_bytes(b"no longer readable")
+    write_rows(inbox / "2.parquet", LISTINGS.schema, [{"row_no": 2, "title": "Hat"}, {"row_no": 3, "title": "Cap"}])
+    listings.clean_arrivals(spark, str(inbox), str(output)).awaitTermination()
+    assert_same_rows(Journal(spark, str(output)).latest().read("listings").select("row_no"), [(3,)])
+
+
 def test_orders_are_routed_by_their_first_fault(spark, tmp_path):
     inbox, output, day = tmp_path / "inbox", str(tmp_path / "out"), date(2025, 1, 15)
     good = {"order_id": 2, "customer_id": 1, "total_amount": Decimal(0), "use_default": True, "use_today": True}
@@ -133,6 +167,7 @@ def test_items_meet_their_orders_whichever_comes_first(spark, tmp_path, as_if_la
 
     pairs = shop.matched_items(spark, output).select("item_entry_id", "order_entry_id", "product_name", "discount_pct")
     assert_same_rows(pairs, [(*pair, "Lamp", 0) for pair in [(11, 1), (11, 4), (12, 3), (15, 1), (15, 4)]])
+    assert_same_rows(Journal(spark, output).read_all("orders", "order_entry_id bigint"), [(1,), (3,), (4,)])
 
 
 def test_a_stream_can_keep_running(spark, tmp_path):
