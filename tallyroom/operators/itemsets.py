@@ -40,7 +40,7 @@ def frequent_sets(
     popular = members.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") >= support)
     popular_members = lookup(members, popular, "item")
     if not set_aside:
-        return _grow_sets(popular_members, max_size, lambda counts: counts.where(F.col("count") >= support))
+        return _grow_sets(popular_members, max_size, lambda counts, _: counts.where(F.col("count") >= support))
     wide = materialize(widths.where(F.col("width") > narrow).select("basket"))
     in_narrow, in_wide = (lookup(popular_members, wide, "basket", how, keys_from=members) for how in ("anti", "semi"))
     return _grow_sets(in_narrow, max_size, partial(_frequent_with, materialize(in_wide), set_aside, support))
