@@ -3,47 +3,76 @@
 A sum of doubles depends on the order of addition, so amounts are summed as decimals and rounded last.
 """
 
-from pyspark.sql import Column
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A total before rounding. Amounts from VAST up could overflow a decimal and have no cents to keep, so they are
-# added apart, as doubles. One mistyped exponent thus shows in a report instead of stopping it.
-TOTAL = "struct<exact: decimal(38,4), vast: double>"
+# Amounts from VAST up could overflow a decimal, and one mistyped exponent should show in a report, not stop it.
+# Such doubles are whole multiples of _UNIT, so they are summed apart and exactly, as digits to a very large base.
 VAST = 1e21
+_UNIT, _BASE, _DIGITS = 2.0**17, 2.0**36, 28
+
+# A total before rounding. Its vast digits come most significant first and without carries.
+TOTAL = "struct<exact: decimal(38,4), vast: array<bigint>>"
+
+_known_to_be_vast: WeakKeyDictionary[DataFrame, dict[str, bool]] = WeakKeyDictionary()
 
 
-def exact_sum(amount: str) -> Column:
+def exact_sum(amount: str, scanned: DataFrame | None = None) -> Column:
     """The ``TOTAL`` of a column of doubles, each taken to four decimals.
 
     Spark casts a double to a decimal by way of its text, which costs more than all the rest of a report.
     Only large amounts and those close to half a ten-thousandth need that; the others are scaled instead.
+
+    Room for vast amounts makes a sum about 1.7 times as slow. Pass the ``scanned`` table to leave that room out
+    if it has none, which Parquet answers from its statistics. The result is the same either way.
     """
     value, scaled = f"`{amount}`", f"`{amount}` * 1e4"
     exact = f"""CASE
         WHEN abs({value}) < 1e9 AND abs({scaled} - rint({scaled})) < 0.49 THEN CAST(rint({scaled}) AS bigint) * 0.0001
         WHEN abs({value}) >= {VAST} THEN 0
         ELSE CAST({value} AS decimal(28,4)) END"""
-    return F.expr(f"struct(sum({exact}) AS exact, sum(if(abs({value}) >= {VAST}, {value}, 0)) AS vast)")
+    if scanned is not None and not _has_vast(scanned, amount):
+        return _total(exact, [])
+    places = (_UNIT * _BASE**power for power in reversed(range(_DIGITS)))
+    return _total(exact, [f"if(abs({value}) >= {VAST}, bigint({value} / {place}D % {_BASE}D), 0)" for place in places])
 
 
 def sum_of_totals(total: str) -> Column:
     """The ``TOTAL`` of a column of totals."""
-    return F.struct(F.sum(f"{total}.exact").alias("exact"), F.sum(f"{total}.vast").alias("vast"))
+    return _total(f"`{total}`.exact", [f"get(`{total}`.vast, {place})" for place in range(_DIGITS)])
+
+
+def _total(exact: str, digits: list[str]) -> Column:
+    sums = ", ".join(f"coalesce(sum({digit}), 0)" for digit in digits)
+    return F.expr(f"struct(sum({exact}) AS exact, CAST(array({sums}) AS array<bigint>) AS vast)")
+
+
+def _has_vast(rows: DataFrame, amount: str) -> bool:
+    known = _known_to_be_vast.setdefault(rows, {})
+    if amount not in known:
+        known[amount] = not rows.where((F.col(amount) >= VAST) | (F.col(amount) <= -VAST)).isEmpty()
+    return known[amount]
+
+
+def _vast(total: Column) -> Column:
+    return F.aggregate(total["vast"], F.lit(0.0), lambda higher, digit: higher * _BASE + digit) * _UNIT
 
 
 def unrounded(total: Column) -> Column:
     """A total as a double; null if it was made of nulls alone."""
-    return total["exact"].cast("double") + total["vast"]
+    return total["exact"].cast("double") + _vast(total)
 
 
 def to_cents(total: Column) -> Column:
     """A total rounded to cents, halves away from zero, as a double; null if it was made of nulls alone."""
-    return F.round(total["exact"], 2).cast("double") + total["vast"]
+    return F.round(total["exact"], 2).cast("double") + _vast(total)
 
 
-def money_sum(amount: str) -> Column:
-    """The exact sum of a column, rounded to cents."""
-    return to_cents(exact_sum(amount))
+def money_sum(amount: str, scanned: DataFrame | None = None) -> Column:
+    """The ``exact_sum`` of a column, rounded to cents."""
+    return to_cents(exact_sum(amount, scanned))
 
 
 def to_decimal_cents(amount: Column) -> Column:

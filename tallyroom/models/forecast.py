@@ -34,7 +34,7 @@ def monthly_revenue(lines: DataFrame, first_year: int, last_year: int) -> DataFr
     """Each category's ``revenue`` in every ``year`` and ``month`` of the period, 0 where it sold nothing."""
     sold = lines.where(F.isnotnull("category") & in_years(F.col("order_date"), first_year, last_year))
     months = sold.groupBy("category", F.trunc("order_date", "month").alias("start"))
-    sums = months.agg(unrounded(exact_sum("sales")).alias("revenue"))
+    sums = months.agg(unrounded(exact_sum("sales", lines)).alias("revenue"))
     by_month = F.map_from_entries(F.collect_list(F.struct("start", "revenue")))
     series = sums.groupBy("category").agg(by_month.alias("by_month"))
     calendar = F.sequence(F.lit(date(first_year, 1, 1)), F.lit(date(last_year, 12, 1)), F.expr("INTERVAL 1 MONTH"))

@@ -28,7 +28,7 @@ def buying_habits(lines: DataFrame) -> DataFrame:
         dated.groupBy("customer_id").agg(
             F.max(F.unix_date("order_date")).alias("last_day"),
             F.count_distinct("order_id").alias("orders_count"),
-            F.coalesce(unrounded(exact_sum("sales")), F.lit(0.0)).alias("revenue"),
+            F.coalesce(unrounded(exact_sum("sales", lines)), F.lit(0.0)).alias("revenue"),
         )
     )
     latest = customers.agg(F.max("last_day")).first()[0] or 0

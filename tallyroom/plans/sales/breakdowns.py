@@ -15,7 +15,7 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     months = (
         lines.where(F.isnotnull("order_date"))
         .groupBy("category", F.trunc("order_date", "month").alias("month_start"))
-        .agg(F.count_distinct("order_id").alias("orders_count"), money_sum("sales").alias("revenue"))
+        .agg(F.count_distinct("order_id").alias("orders_count"), money_sum("sales", lines).alias("revenue"))
     )
     calendar = Window.partitionBy("category").orderBy(month_index(F.col("month_start")))
 
@@ -30,7 +30,7 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 def top_products_per_region(lines: DataFrame, k: int = 3) -> DataFrame:
     """The product names with the most revenue in each region and year."""
     products = lines.groupBy("region", F.year("order_date").alias("order_year"), "product_name")
-    revenue = products.agg(money_sum("sales").alias("revenue"))
+    revenue = products.agg(money_sum("sales", lines).alias("revenue"))
     best = top_within(revenue, ["region", "order_year"], "revenue", "product_name", k)
     return best.select("region", "order_year", RANK, "product_name", "revenue")
 
@@ -41,15 +41,15 @@ def profit_by_discount_band(lines: DataFrame) -> DataFrame:
     return lines.groupBy("category", sale.alias("sale")).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("profit") < 0).alias("loss_lines"),
-        money_sum("sales").alias("revenue"),
-        money_sum("profit").alias("total_profit"),
+        money_sum("sales", lines).alias("revenue"),
+        money_sum("profit", lines).alias("total_profit"),
     )
 
 
 def totals_in_any_spelling(lines: DataFrame, key: str) -> DataFrame:
     """Totals by a text column whatever its case and accents, each under its smallest spelling."""
     spellings = lines.groupBy(key).agg(
-        F.count("*").alias("lines"), exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit")
+        F.count("*").alias("lines"), *(exact_sum(name, lines).alias(name) for name in ("sales", "profit"))
     )
     totals = spellings.groupBy(any_spelling(key).alias("_folded")).agg(
         F.min(key).alias(key),

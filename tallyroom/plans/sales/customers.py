@@ -22,7 +22,7 @@ def namesakes(lines: DataFrame) -> DataFrame:
     named = lines.where(F.isnotnull("customer_name") & F.isnotnull("customer_id"))
     accounts = materialize_unless_small(
         named.groupBy("customer_name", "customer_id").agg(
-            F.count_distinct("order_id").alias("orders_count"), money_sum("profit").alias("total_profit")
+            F.count_distinct("order_id").alias("orders_count"), money_sum("profit", lines).alias("total_profit")
         )
     )
     names = accounts.groupBy("customer_name").agg(F.count("*").alias("ids_with_name"))
@@ -47,7 +47,7 @@ def resolve_buyers(lines: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -
     """
     untraced_order = F.when(F.isnull("customer_id"), F.col("order_id")).alias("order_id")
     visits = lines.groupBy("customer_id", "customer_name", "segment", "postal_code", untraced_order)
-    visits = materialize(visits.agg(F.count("*").alias("line_count"), exact_sum("profit").alias("profit")))
+    visits = materialize(visits.agg(F.count("*").alias("line_count"), exact_sum("profit", lines).alias("profit")))
     identified = visits.where(F.isnotnull("customer_id"))
     buyers = materialize(_merge_accounts(_accounts(identified), max_coincidence))
 

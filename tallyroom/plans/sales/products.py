@@ -17,7 +17,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     all their pairs.
     """
     sold = lines.where(F.isnotnull("product_id")).groupBy("product_id", "product_name")
-    namings = materialize(sold.agg(exact_sum("sales").alias("sales")))
+    namings = materialize(sold.agg(exact_sum("sales", lines).alias("sales")))
 
     names = namings.where(F.isnotnull("product_name")).groupBy("product_name")
     shared = names.agg(F.min("product_id").alias("first_id"), F.count("*").alias("ids")).where(F.col("ids") > 1)

@@ -51,8 +51,8 @@ def category_totals(lines: DataFrame, spelling: Spelling = Spelling.EXACT) -> Da
         F.avg("sales").alias("avg_sales"),
         F.max("sales").alias("highest_sale"),
         F.min("sales").alias("lowest_sale"),
-        money_sum("sales").alias("revenue"),
-        money_sum("profit").alias("total_profit"),
+        money_sum("sales", lines).alias("revenue"),
+        money_sum("profit", lines).alias("total_profit"),
     )
 
 
@@ -68,7 +68,7 @@ def profit_by_segment(lines: DataFrame, spelling: Spelling = Spelling.EXACT) ->
 
 def top_products(lines: DataFrame, k: int = USUAL.top_products, spelling: Spelling = Spelling.EXACT) -> DataFrame:
     """The product names with the most revenue; ids that share a name count together."""
-    revenue = spelling.grouped(lines, "product_name", money_sum("sales").alias("revenue"))
+    revenue = spelling.grouped(lines, "product_name", money_sum("sales", lines).alias("revenue"))
     return top(revenue, "revenue", "product_name", k)
 
 
@@ -79,7 +79,7 @@ def top_categories(lines: DataFrame, k: int = USUAL.top_categories, spelling: Sp
 
 def revenue_by_month_name(lines: DataFrame) -> DataFrame:
     """The months of the year by revenue, with all years merged."""
-    months = lines.groupBy(F.month("order_date").alias("month")).agg(money_sum("sales").alias("revenue"))
+    months = lines.groupBy(F.month("order_date").alias("month")).agg(money_sum("sales", lines).alias("revenue"))
     return rank_few(months.select(month_name(F.col("month")).alias("month_name"), "revenue"), "revenue", "month_name")
 
 
@@ -105,7 +105,7 @@ def high_sales_low_profit_cities(
     spelling: Spelling = Spelling.EXACT,
 ) -> DataFrame:
     """Cities that sell much and earn little. The bounds apply to the sums before they are rounded."""
-    cities = spelling.grouped(lines, "city", exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit"))
+    cities = spelling.grouped(lines, "city", *(exact_sum(name, lines).alias(name) for name in ("sales", "profit")))
     sales, profit = F.col("sales"), F.col("profit")
     found = cities.where((unrounded(sales) > sales_above) & (unrounded(profit) < profit_below))
     rounded = found.select("city", to_cents(sales).alias("revenue"), to_cents(profit).alias("total_profit"))
@@ -113,4 +113,4 @@ def high_sales_low_profit_cities(
 
 
 def _profit_by(lines: DataFrame, key: str, spelling: Spelling) -> DataFrame:
-    return spelling.grouped(lines, key, money_sum("profit").alias("total_profit"))
+    return spelling.grouped(lines, key, money_sum("profit", lines).alias("total_profit"))

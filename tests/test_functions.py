@@ -1,13 +1,14 @@
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyroom.functions.dates import month_name, parse_date
 from tallyroom.functions.labels import bin_label, price_tier, sale_label, sale_label_of_fraction
-from tallyroom.functions.money import exact_sum, less_percent, money_sum
+from tallyroom.functions.money import exact_sum, less_percent, money_sum, sum_of_totals, to_cents
 from tallyroom.functions.text import decode_windows_1252, name_key
 from tests.support import frame
 
@@ -84,6 +85,15 @@ def test_an_amount_too_vast_for_a_decimal_still_counts(spark, amounts, total):
     assert frame(spark, "amount double", zip(amounts)).agg(money_sum("amount")).first()[0] == total
 
 
+@pytest.mark.parametrize("largest", [1e40, 1.7e308])
+def test_vast_amounts_cancel_exactly_in_every_order(spark, largest):
+    orders = enumerate(permutations([largest, 1e21, -largest, 3e22]))
+    amounts = frame(spark, "turn int, amount double", [(turn, amount) for turn, own in orders for amount in own])
+    totals = amounts.groupBy("turn").agg(exact_sum("amount", amounts).alias("total"))
+    assert {row[0] for row in totals.select(to_cents(totals.total)).collect()} == {1e21 + 3e22}
+    assert totals.where("turn < 2").agg(to_cents(sum_of_totals("total"))).first()[0] == 2 * (1e21 + 3e22)
+
+
 def test_scaled_amounts_equal_their_decimal_text(spark):
     rng = random.Random(5)
     amounts = {round(rng.uniform(-1, 1) * 10 ** rng.randrange(13), rng.randrange(2, 8)) for _ in range(20_000)}
