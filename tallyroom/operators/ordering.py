@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyroom.functions.literals import literal_array
 from tallyroom.operators.sizing import for_sketching, input_bytes
@@ -25,6 +26,9 @@ MAX_RANGES = 50_000
 MAX_SKETCHED_RANGES = 1000
 POSITIONS_PER_RANGE = 200
 
+# Positions of several fields cannot be sketched. So many of them for each range are sampled and sorted in one task.
+STRUCTS_PER_RANGE = 20
+
 _RANGE = "_range"
 
 
@@ -49,31 +53,43 @@ def cut_points(rows: DataFrame, position: Column, ranges: int) -> list[float]:
 
 def range_number(value: Column, cuts: Sequence[float], data_type: str = "double") -> Column:
     """How many of the ascending cut points are at most the value, by binary search; 0 for null."""
-    if not cuts:
-        return F.lit(0)
-    points = literal_array(cuts, data_type)
-    steps = literal_array([1 << power for power in reversed(range(len(cuts).bit_length()))], "int")
+    return _search(value.cast(data_type), literal_array(cuts, data_type), len(cuts)) if cuts else F.lit(0)
+
+
+def _search(value: Column, points: Column, count: int) -> Column:
+    steps = literal_array([1 << power for power in reversed(range(count.bit_length()))], "int")
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) <= value.cast(data_type), passed + step).otherwise(passed)
+        return F.when(F.get(points, passed + step - 1) <= value, passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _range_of(rows: DataFrame, position: Column, ranges: int) -> Column:
+    positions = rows.select(position.alias("position"))
+    if not isinstance(kind := positions.schema[0].dataType, StructType):
+        return range_number(position, cut_points(rows, position, ranges))
+    sample = positions.sample(min(STRUCTS_PER_RANGE * ranges / max(rows.count(), 1), 1.0), seed=0)
+    ascending = sample.agg(F.sort_array(F.collect_list("position")).alias("all"))
+    quantiles = f"transform(sequence(1L, {ranges}), part -> get(`all`, int(part * size(`all`) div {ranges})))"
+    cuts = ascending.select(F.to_json(F.array_compact(F.expr(quantiles)))).first()[0]
+    return _search(position, F.from_json(F.lit(cuts), f"array<{kind.simpleString()}>"), ranges)
+
+
 def in_order(
     rows: DataFrame, *keys: Column | str, position: Column | None = None, ranges: int | None = None
 ) -> "OrderedRows":
     """Give rows the ascending order of ``keys``, at the cost of one pass over ``position``.
 
-    ``position`` is a number that never falls along that order, by default the first key. Rows with the same
-    position share a range, so it should tell most rows apart.
+    ``position`` is a number or a struct that never falls along that order, by default the first key. Rows with the
+    same position share a range, so it should tell most rows apart.
     """
     order = [F.col(key) if isinstance(key, str) else key for key in keys]
     if position is None:
         position = order[0]
-    cuts = cut_points(rows, position, range_count(rows) if ranges is None else min(ranges, MAX_RANGES))
+    own_range = _range_of(rows, position, range_count(rows) if ranges is None else min(ranges, MAX_RANGES))
     hidden_keys = {f"_key_{place}": key for place, key in enumerate(order)}
-    return OrderedRows(rows.withColumns({_RANGE: range_number(position, cuts), **hidden_keys}), tuple(hidden_keys))
+    return OrderedRows(rows.withColumns({_RANGE: own_range, **hidden_keys}), tuple(hidden_keys))
 
 
 @dataclass(frozen=True)

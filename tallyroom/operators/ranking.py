@@ -40,8 +40,10 @@ def rank_many(groups: DataFrame, measure: str, label: str) -> DataFrame:
     groups = materialize_unless_small(groups)
     if is_small(groups):
         return rank_few(groups, measure, label)
-    worse = F.coalesce(-F.col(measure).cast("double"), F.lit(float("inf")))
-    ordered = in_order(groups, F.isnull(measure), -F.col(measure), label, position=worse)
+    # The start of the label spreads groups that tie, and keeps the cut points short.
+    worse = F.isnull(measure), -F.col(measure)
+    start = F.left(label, F.lit(64)) if dict(groups.dtypes)[label] == "string" else F.col(label)
+    ordered = in_order(groups, *worse, label, position=F.struct(*worse, start))
     return ordered.numbered(RANK).rows.withColumn(RANK, (F.col(RANK) + 1).cast("int"))
 
 

@@ -79,9 +79,8 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
 
 def in_file_order(records: DataFrame, backwards: bool = False) -> OrderedRows:
     """Records ordered by file and line."""
-    sign = -1 if backwards else 1
-    position = F.col("file_id") + F.least(F.col("line_no") / 2**36, F.lit(1))
-    return in_order(records, sign * F.col("file_id"), sign * F.col("line_no"), position=sign * position)
+    keys = [-F.col(name) if backwards else F.col(name) for name in ("file_id", "line_no")]
+    return in_order(records, *keys, position=F.struct(*keys))
 
 
 def delivery_order(path: Column) -> Column:

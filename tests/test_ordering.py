@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyroom.operators.ordering import cut_points, in_order, range_number
 from tallyroom.operators.ranking import rank_few, rank_many, rank_sharing_ties, top
+from tallyroom.sources.csv_files import in_file_order
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -47,3 +48,10 @@ def test_a_tie_among_most_rows_shares_one_rank(spark, as_if_large):
     rows = [(key, max(0, key // 2 - 200)) for key in range(500)]
     expected = [(key, total, 1 + sum(other > total for _, other in rows)) for key, total in rows]
     assert_same_rows(rank_sharing_ties(frame(spark, "key int, total int", rows), "total"), expected)
+
+
+def test_one_file_with_a_huge_id_is_spread_over_the_ranges(spark):
+    records = spark.range(5000).selectExpr(f"{2**62} AS file_id", "id AS line_no")
+    ordered = in_file_order(records).numbered("seq")
+    assert max(row["count"] for row in ordered.ranged.groupBy("_range").count().collect()) < 500
+    assert ordered.rows.where("seq != line_no").isEmpty()
