@@ -2,9 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyroom.functions.names import quoted, unused_name
+from tallyroom.operators.joins import union_all
+from tallyroom.sources.scratch import materialize_unless_small
+
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. To Spark, NaN is a value above every number and would pass ``rating >= 4.5``."""
@@ -37,3 +41,21 @@ def dedup_keep_first(rows: DataFrame, order: str) -> DataFrame:
     data = [name for name in rows.columns if name != order]
     sets = nan_to_null(rows).groupBy(*data).agg(F.min(order).alias(order), F.count("*").alias("copies"))
     return sets.select(*rows.columns, "copies")
+
+
+def first_copies_in_order(rows: DataFrame, order: str) -> DataFrame:
+    """The rows of ``dedup_keep_first``, sorted. Suits wide stored rows, which are shuffled only for that sort.
+
+    The first positions are found from fingerprints, and then sorted in among the rows to mark those that stay.
+    """
+    rows, is_row = nan_to_null(rows), unused_name("_is_row", *rows.columns)
+    firsts = rows.groupBy(row_fingerprint(rows.drop(order))).agg(F.min(order).alias(order)).select(order)
+    both = union_all([rows.withColumn(is_row, F.lit(True)), materialize_unless_small(firsts)])
+    is_marked = F.count("*").over(Window.partitionBy(order)) == 2
+    return both.repartitionByRange(order).withColumn(is_row, F.col(is_row) & is_marked).where(is_row).drop(is_row)
+
+
+def row_fingerprint(rows: DataFrame) -> Column:
+    """SHA-256 of a frame's columns. Adding zero turns -0.0 into 0.0, which it equals."""
+    values = (F.col(quoted(name)) + 0.0 if kind == "double" else F.col(quoted(name)) for name, kind in rows.dtypes)
+    return F.unhex(F.sha2(F.to_json(F.struct(*(value.alias(str(at)) for at, value in enumerate(values)))), 256))

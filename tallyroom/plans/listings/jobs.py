@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroom.operators.cleaning import first_copies_in_order
 from tallyroom.operators.profiling import head_and_tail, missing_counts, shape
 from tallyroom.plans.listings import cleaning
 from tallyroom.schemas import LISTING_FIELDS
@@ -107,8 +108,8 @@ def clean_crawl(
         raw, filled = _before_and_after_filling(crawl.split, crawl.fields(fields or _NEEDED_FIELDS))
 
         def export() -> DataFrame:
-            titles = {**crawl.titles, "sale": "Sale"}
-            return write_indexed_csv(cleaning.first_copies(filled, SEQ), run.path("cleaned.csv"), SEQ, titles)
+            cleaned = cleaning.with_sale_label(first_copies_in_order(filled, SEQ))
+            return write_indexed_csv(cleaned, run.path("cleaned.csv"), SEQ, {**crawl.titles, "sale": "Sale"})
 
         reports = {
             **crawl.reports,

@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyroom.operators.cleaning import row_fingerprint
 from tallyroom.operators.ordering import in_order
 from tallyroom.plans.listings.cleaning import fill_gaps, first_copies
-from tallyroom.schemas import LISTING_FIELDS, LISTINGS
+from tallyroom.schemas import LISTINGS
 from tallyroom.sources.journal import Entry, Journal
 from tallyroom.sources.tables import literal_rows
 from tallyroom.streaming.runner import read_inbox, write_batches
@@ -62,11 +63,6 @@ def _publish_unseen(spark: SparkSession, output: str) -> StreamingQuery:
     It keeps the fingerprints in keyed state and never reads old rows. A batch that is written twice counts once.
     """
     cleaned = read_inbox(spark, f"{_arrivals_in(output)}/*/listings", _CLEANED_SCHEMA, whole_arrivals=True)
-    unseen = cleaned.withColumn("fingerprint", _fingerprint()).dropDuplicates(["fingerprint"]).drop("fingerprint")
+    fingerprint = row_fingerprint(cleaned.drop("row_no"))
+    unseen = cleaned.withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"]).drop("fingerprint")
     return write_batches(unseen, output, lambda rows, entry: entry.write("listings", rows))
-
-
-def _fingerprint() -> Column:
-    """SHA-256 of the data columns. Adding zero turns -0.0 into 0.0, which it equals."""
-    values = [(F.col(f.name) + 0.0 if f.type == "double" else F.col(f.name)).alias(f.name) for f in LISTING_FIELDS]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

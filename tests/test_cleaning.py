@@ -1,18 +1,18 @@
 import random
+import re
 import statistics
 
 import pytest
 
-from tallyroom.operators.cleaning import dedup_keep_first, drop_columns, fill_constants
+from tallyroom.operators.cleaning import dedup_keep_first, drop_columns, fill_constants, first_copies_in_order
 from tallyroom.operators.medians import exact_medians, fill_medians
-from tallyroom.operators.profiling import column_types, duplicate_keys, head, missing_counts, tail
-from tallyroom.operators.profiling import profile
+from tallyroom.operators.profiling import column_types, duplicate_keys, head, missing_counts, profile, tail
 from tallyroom.operators.spelling import Spelling
 from tallyroom.plans.listings.cleaning import clean
 from tallyroom.plans.sales import reports
 from tallyroom.schemas import LISTINGS, ORDER_LINES
 from tests.awkward import NAN
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 
 def test_null_and_nan_are_the_same_gap(spark):
@@ -81,3 +81,11 @@ def test_a_profile_tells_apart_numbers_that_a_double_would_not(spark):
     rows = frame(spark, "n bigint, x double", [(2**53, 0.0), (2**53 + 1, -0.0), (None, None)])
     figures = profile(rows, ["n", "x"]).select("column_name", "distinct_count", "missing_count", "max_length")
     assert sorted(figures.collect()) == [("n", 2, 1, None), ("x", 1, 1, None)]
+
+
+def test_sorted_first_copies_shuffle_their_wide_rows_once(spark, as_if_large):
+    values = [("a", 0.0), ("a", -0.0), (None, float("nan")), (None, None), ("", None), ("a", 0.0)]
+    rows = frame(spark, "seq bigint, review string, x double", [(seq, *value) for seq, value in enumerate(values)])
+    firsts = first_copies_in_order(rows, "seq").orderBy("seq")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(firsts))) == 1
+    assert firsts.collect() == [(0, "a", 0.0), (2, None, None), (4, "", None)]
