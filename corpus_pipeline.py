@@ -2,8 +2,12 @@
 
 Each stage takes the session, what the stage before it kept, and the data folder. Its result is written to shared
 storage and read again, so a lost executor repeats at most part of one stage.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``, with TOKENIZER_DIR naming the vocabularies' folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tallyroom.llm.simhash import remove_near_duplicates
 from tallyroom.llm.tables import BENCHMARK, DOCUMENTS
 from tallyroom.llm.tasks import vocabulary_file
 from tallyroom.operators.sizing import use_idle_cores
+from tallyroom.session import build_session
 from tallyroom.sources.scratch import scratch_folder, scratch_scope, write_parquet
 from tallyroom.sources.tables import read_table
 
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _as_documents(rewritten: DataFrame) -> DataFrame:
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENTS.columns)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
