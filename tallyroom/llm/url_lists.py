@@ -50,21 +50,23 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the entries that hold on the day of the fetch, in the session's time zone, the one with the longest host
     decides, then the one with the longest path, then a block before an allow, then the first list by name.
     A capture that no entry covers, or that has no URL or no fetch time, is not blocked and has a null interval.
-    Every input row gives one output row; input columns with the names of the results are replaced.
+    Every input row gives one output row, so repeated rows stay and no rows give none. URLs may be of any length.
+    Other columns pass through, except that a result replaces one of its name.
     """
     intervals = materialize(validity_intervals(entries))
     url, pattern = F.col("url"), F.col("pattern")
     host_depth, path_depth = F.size(host_labels(pattern)), F.size(path_segments(pattern))
-    max_labels, max_segments = intervals.agg(F.max(host_depth), F.max(path_depth)).first()
+    host_depths, path_depths = intervals.agg(F.collect_set(host_depth), F.collect_set(path_depth)).first()
 
     # What lies deeper than every pattern decides nothing, so most captures share their visit with many others.
     visit = F.struct(
-        F.reverse(F.slice(F.reverse(host_labels(url)), 1, max_labels or 0)).alias("labels"),
-        F.slice(path_segments(url), 1, max_segments or 0).alias("segments"),
+        F.reverse(F.slice(F.reverse(host_labels(url)), 1, max(host_depths, default=0))).alias("labels"),
+        F.slice(path_segments(url), 1, max(path_depths, default=0)).alias("segments"),
         F.to_date("fetched_at").alias("day"),
     )
     visits = captures.select(visit.alias("key")).distinct()
-    probes = materialize(visits.select("key", F.explode(_covering_patterns(F.col("key"))).alias("pattern")))
+    covering = _covering_patterns(F.col("key"), host_depths, path_depths)
+    probes = materialize(visits.select("key", F.explode(covering).alias("pattern")))
     active = lookup(probes, intervals, "pattern").where(_holds_on(F.col("key.day")))
     precedence = F.struct(-host_depth, -path_depth, F.col("action") != "block", "list_name")
     verdicts = active.groupBy("key").agg(F.min_by(F.struct(*intervals.columns), precedence).alias("entry"))
@@ -80,12 +82,15 @@ def _address(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_patterns(visit: Column) -> Column:
-    """Every suffix of the host with every prefix of the path."""
+def _covering_patterns(visit: Column, host_depths: list[int], path_depths: list[int]) -> Column:
+    """The suffixes of the host with the prefixes of the path, at the depths that any pattern has."""
     labels, segments = visit["labels"], visit["segments"]
 
-    def below(_: Column, skipped: Column) -> Column:
-        suffix = F.slice(labels, skipped + 1, F.size(labels))
-        return F.transform(F.sequence(F.lit(0), F.size(segments)), lambda n: _address(suffix, F.slice(segments, 1, n)))
+    def within(depths: list[int], parts: Column) -> Column:
+        return F.filter(F.lit(sorted(depths)).cast("array<int>"), lambda depth: depth <= F.size(parts))
 
-    return F.flatten(F.transform(labels, below))
+    def with_paths(depth: Column) -> Column:
+        suffix = F.slice(labels, -depth, depth)
+        return F.transform(within(path_depths, segments), lambda n: _address(suffix, F.slice(segments, 1, n)))
+
+    return F.flatten(F.transform(within(host_depths, labels), with_paths))
