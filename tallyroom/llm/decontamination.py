@@ -52,6 +52,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     and are null for a clean document. An item shorter than a window is matched whole. Items with fewer than
     ``MIN_FIXED_WORDS`` words besides numbers and units match nothing, null and empty ones among them. Null and
     empty documents are clean, repeated documents are judged alike, and a repeated item counts once.
+    Texts may be of any length and no rows give no rows. Other columns pass through, unless a result has their name.
     """
     judged = attach(docs, document_key(), _leaks_by_document(docs, benchmark, window_words))
     return judged.withColumns({"contaminated": F.isnotnull("n_items"), "n_items": F.zeroifnull("n_items")})

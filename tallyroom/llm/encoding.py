@@ -32,6 +32,7 @@ def encode_documents(
 
     No text is special, and a null or empty one has no ids. Repeated rows get the same ids. ``round_trip`` also adds
     ``decoded`` as ``decode_documents`` would, without a second trip to Python.
+    Texts may be of any length and no rows give no rows. Other columns pass through, unless a result has their name.
     """
     ranks = Path(rank_file).read_bytes()
     added = {"ids": "array<int>", "decoded": "binary"} if round_trip else {"ids": "array<int>"}

@@ -28,6 +28,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     A null or empty page, or one without an article, has an empty text. Pages without a host share the empty one.
     A page that is alone on its host has no template, and is read by its markup and the size of its parts. Repeated
     rows stay and get the same text. Other columns pass through, except that an input ``text`` is replaced.
+    Pages may be of any size or depth, and no rows give no rows.
     """
     ship_library(pages.sparkSession)
     carried = F.struct(*map(quoted, pages.drop("html", "text").columns)).alias("page")

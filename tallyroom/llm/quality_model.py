@@ -39,7 +39,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, network: byte_cnn.Network) -> DataFrame:
-    """Add ``score``, the probability that the whole text is good. Equal texts score alike, null ones as empty."""
+    """Add ``score``, the probability that the whole text is good.
+
+    Equal texts and repeated rows score alike. A null text scores as the empty one, which is a chunk of padding.
+    Texts may be of any length and no rows give no rows. Other columns pass through, unless a result has their name.
+    """
 
     def compute(texts: pa.Array) -> list:
         return [list(map(network.probability, texts.to_pylist()))]

@@ -56,6 +56,7 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ``word_chars``, ``n_symbols`` and ``n_dup_lines`` describe the original text as well.
 
     A null or empty text has all measures 0 and is rejected. Rows are judged alone, so repeated rows are judged alike.
+    Texts may be of any length and no rows give no rows. Other columns pass through, unless a result has their name.
     """
     text = text_of()
     measures = let(

@@ -42,6 +42,7 @@ def remove_repeats(
     A byte goes if it lies in a run of ``min_bytes`` that also starts at another place, in any document. All
     occurrences go, so repeated rows of that length lose everything, and a cut may fall inside a character. Shorter
     texts are kept whole, a null one as no bytes. ``max_bucket_pieces`` only balances the work.
+    Texts may be of any length and no rows give no rows. Other columns pass through, unless a result has their name.
     """
     if not 1 <= min_bytes <= repeat_search.MAX_WIDTH:
         raise ValueError(f"min_bytes must be between 1 and {repeat_search.MAX_WIDTH}")

@@ -51,7 +51,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest id that
     links reach; it is null only if all those ids are. Null and empty texts have the fingerprint 0 and link like any
-    other. Repeated rows stay repeated, and other columns are ignored.
+    other. Texts may be of any length, repeated rows stay repeated, no rows give none, and other columns are ignored.
     """
     prints = _fingerprints(docs, shingle_words)
     grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint")
@@ -61,7 +61,11 @@ def near_duplicate_groups(
 def remove_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with its own columns: that with the smallest id, a null id coming last."""
+    """Exactly one row of each group, with its own columns: that with the smallest id, a null id coming last.
+
+    Groups are those of ``near_duplicate_groups``. Between equal ids a hash of the text decides, and of rows that
+    are equal in both, any one stays.
+    """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("key"))
     key, copy = (unused_name(name, *docs.columns) for name in ("_key", "_copy"))
     # Spark keeps only the first of a key in each task before this shuffle, and the join then needs no other.
