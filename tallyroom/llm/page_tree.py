@@ -29,8 +29,12 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
+# A character reference with so many digits that Python would refuse to read the number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Classes that describe the article's subject or the page's state, not the element's role.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
+# Classes of a header that belongs to the article and not to the site.
+_OF_ARTICLE = ("article", "entry", "post")
 
 # Deeper elements keep their text, but count as their ancestor at this depth.
 MAX_DEPTH = 100
@@ -67,7 +71,7 @@ class Node:
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """Text between two block boundaries, with single spaces, and how many of its characters are in links."""
+    """Text between two block boundaries or line breaks, with single spaces, and its characters in links."""
 
     text: str
     link_chars: int
@@ -83,7 +87,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Unseen text, and text that the markup itself calls furniture, is left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return Page(builder.root, _outside_furniture(builder.blocks))
 
@@ -122,9 +126,7 @@ class _TreeBuilder(HTMLParser):
             self._within_skipped[tag] += 1
         elif tag in _BLOCKS:
             self._open_block(tag, dict(attrs))
-        elif tag == "br":
-            self._words.append(" ")
-        elif tag == "hr":
+        elif tag in ("br", "hr"):
             self._end_text()
         elif tag in _EMPTY or tag in ("html", "head", "body"):
             return
@@ -166,7 +168,7 @@ class _TreeBuilder(HTMLParser):
         node = self._open[-1][1]
         if len(self._open) <= MAX_DEPTH:
             names = _names(attributes)
-            in_article = self._open_tags["article"] or self._open_tags["main"]
+            in_article = self._open_tags["article"] or self._open_tags["main"] or names.startswith(_OF_ARTICLE)
             is_site_header = not in_article and (tag == "header" or names.lower() in ("header", "site-header"))
             furniture = tag in _FURNITURE_TAGS or is_site_header or _is_hidden(attributes) or _names_furniture(names)
             node = node.child(tag, f"{tag} {_SERIAL_NUMBER.sub('', names)}{'!' * furniture}".strip(), furniture)

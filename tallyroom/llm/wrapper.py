@@ -20,18 +20,22 @@ PAGES_AGAINST_COINCIDENCE = 5
 
 MENU_LINK_SHARE = 0.7
 
+# A slot rotates if the average text in it is used on this many pages.
+ROTATING_USES = 2
+
 # The text under the headline is the article, unless it is less than this share of the richest text on the page.
 MIN_HEADED_SHARE = 0.2
 
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A place in the wrapper. It counts the distinct pages that fill it, and on how many each text occurs."""
+    """A place in the wrapper. It counts the distinct pages that fill it, and their ``uses`` of each text and in all."""
 
     label: str
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
     texts: Counter = field(default_factory=Counter)
+    uses: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -97,17 +101,35 @@ class Wrapper:
             holder: self._usual_prose.get(self._slot_of[holder], size)
             for holder, size in _prose_by_holder(content).items()
         }
-        main = _main_part(content, richness, self._headline(content, richness)) if richness else content
-        return [block.text for block in main]
+        if not richness:
+            return [block.text for block in content]
+        headline = self._headline(content, richness)
+        body, scope = _body_and_scope(headline, richness)
+        return [block.text for block in self._without_insets(_main_part(content, headline, body, scope), body)]
 
     def _headline(self, content: list[Block], richness: dict[Node, float]) -> Block | None:
         """The top-level heading that varies most on the site, or else a heading just before the richest text."""
-        if titles := [block for block in content if block.node.tag == "h1"]:
-            return max(titles, key=lambda block: len(self._slot_of[block.node].texts))
         richest = max(richness, key=richness.get)
         first = next(at for at, block in enumerate(content) if richest in block.node.lineage())
+        nearest_first = content[first::-1] + content[first + 1 :]
+        if titles := [block for block in nearest_first if block.node.tag == "h1"]:
+            return max(titles, key=lambda block: len(self._slot_of[block.node].texts))
         return content[first - 1] if first and content[first - 1].node.tag in HEADINGS else None
 
+    def _without_insets(self, blocks: list[Block], body: Node) -> list[Block]:
+        """Leave out boxes that rotate a few texts, as adverts do, and lists of records that trail the body."""
+        last_own = max(at for at, block in enumerate(blocks) if _holder(block.node) is body)
+        around = set(body.lineage())
+
+        def is_inset(at: int, block: Block) -> bool:
+            boxes = [node for node in block.node.lineage() if node.tag in CONTAINERS and node not in around]
+            if not boxes or boxes[-1].label == body.label and boxes[-1].parent is body.parent:
+                return False
+            trails = at > last_own and any(_lists_records(self._slot_of[box]) for box in boxes)
+            return trails or block.node.tag != "h1" and _rotates(self._slot_of[block.node])
+
+        return [block for at, block in enumerate(blocks) if not is_inset(at, block)]
+
     def _absorb(self, node: Node, slot: Slot, matching: Matching) -> None:
         """Note the slot of each node. An unmatched node gets a new one, after that of its previous sibling."""
         self._slot_of[node] = slot
@@ -130,6 +152,7 @@ class Wrapper:
             slot.link_chars += block.link_chars
         for node, text in {(block.node, block.text) for block in page.blocks}:
             self._slot_of[node].texts[text] += 1
+            self._slot_of[node].uses += 1
         for node in {block.node for block in page.blocks}:
             self._slot_of[node].pages += 1
 
@@ -137,18 +160,38 @@ class Wrapper:
         def is_content(block: Block) -> bool:
             slot = self._slot_of[block.node]
             is_menu = slot.link_chars > MENU_LINK_SHARE * slot.chars and block.node.tag != "h1"
-            return not is_menu and block.text not in self._template[slot]
+            # What the page itself marks as the running text of its article stays, however many articles share it.
+            is_running_text = _varies(slot) and _holder(block.node).tag == "article"
+            return not is_menu and (is_running_text or block.text not in self._template[slot])
 
         return list(filter(is_content, page.blocks))
 
 
 def _template_texts(slot: Slot, site_pages: int) -> set[str]:
-    never_varies = all(count == slot.pages for count in slot.texts.values()) and not slot.label.startswith("h1")
-    least = 2 if never_varies else PAGES_AGAINST_COINCIDENCE
+    least = PAGES_AGAINST_COINCIDENCE if _varies(slot) or _tag(slot) == "h1" else 2
     needed = max(least, TEMPLATE_SHARE_OF_SLOT * slot.pages, TEMPLATE_SHARE_OF_SITE * site_pages)
     return {text for text, count in slot.texts.items() if count >= needed}
 
 
+def _varies(slot: Slot) -> bool:
+    return slot.uses < slot.pages * len(slot.texts)
+
+
+def _rotates(slot: Slot) -> bool:
+    return slot.pages >= PAGES_AGAINST_COINCIDENCE and slot.uses >= ROTATING_USES * len(slot.texts)
+
+
+def _lists_records(slot: Slot) -> bool:
+    """Whether a slot repeats one container that has no heading of a part of an article, as a list of comments does."""
+    boxes = (child for child in slot.children if _tag(child) in CONTAINERS - {"td"})
+    records = Counter(box.label for box in boxes if not any(_tag(part) in ("h2", "h3") for part in box.children))
+    return any(count > 1 for count in records.values())
+
+
+def _tag(slot: Slot) -> str:
+    return slot.label.partition(" ")[0]
+
+
 def _holder(node: Node) -> Node:
     """The container whose prose a node is. One of several like containers of bare text is itself just a paragraph."""
     while node.parent and (node.tag not in CONTAINERS or not node.children and node.parent.by_label[node.label][1:]):
@@ -164,9 +207,8 @@ def _prose_by_holder(content: list[Block]) -> Counter:
     return sizes
 
 
-def _main_part(content: list[Block], richness: dict[Node, float], headline: Block | None) -> list[Block]:
-    """The blocks of the richest container under the headline, with what leads up to it and what continues it."""
-    body, scope = _body_and_scope(headline, richness)
+def _main_part(content: list[Block], headline: Block | None, body: Node, scope: Node) -> list[Block]:
+    """The blocks of the body, with what leads up to it and what continues it."""
     body = next((node for node in body.lineage() if node.tag == "article"), body)
     # Unnamed containers side by side are layout, but sections and named ones are parts of one text.
     is_part = body.parent and body.tag != "article" and (body.tag == "section" or body.label != body.tag)
