@@ -160,9 +160,9 @@ class Wrapper:
         def is_content(block: Block) -> bool:
             slot = self._slot_of[block.node]
             is_menu = slot.link_chars > MENU_LINK_SHARE * slot.chars and block.node.tag != "h1"
-            # What the page itself marks as the running text of its article stays, however many articles share it.
-            is_running_text = _varies(slot) and _holder(block.node).tag == "article"
-            return not is_menu and (is_running_text or block.text not in self._template[slot])
+            # What a page marks as the title or running text of its article stays, however many articles share it.
+            is_marked = (_varies(slot) or block.node.tag == "h1") and _holder(block.node).tag == "article"
+            return not is_menu and (is_marked or block.text not in self._template[slot])
 
         return list(filter(is_content, page.blocks))
 
