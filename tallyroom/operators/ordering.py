@@ -65,7 +65,8 @@ def _search(value: Column, points: Column, count: int) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def _range_of(rows: DataFrame, position: Column, ranges: int) -> Column:
+def range_of(rows: DataFrame, position: Column, ranges: int) -> Column:
+    """The number of each row's range, among ranges of about equal size that ascend with a number or a struct."""
     positions = rows.select(position.alias("position"))
     if not isinstance(kind := positions.schema[0].dataType, StructType):
         return range_number(position, cut_points(rows, position, ranges))
@@ -87,7 +88,7 @@ def in_order(
     order = [F.col(key) if isinstance(key, str) else key for key in keys]
     if position is None:
         position = order[0]
-    own_range = _range_of(rows, position, range_count(rows) if ranges is None else min(ranges, MAX_RANGES))
+    own_range = range_of(rows, position, range_count(rows) if ranges is None else min(ranges, MAX_RANGES))
     hidden_keys = {f"_key_{place}": key for place, key in enumerate(order)}
     return OrderedRows(rows.withColumns({_RANGE: own_range, **hidden_keys}), tuple(hidden_keys))
 
