@@ -7,6 +7,7 @@ anchor compares its visitors with its residents. An anchor has at most 64 reside
 
 At a threshold of 2 a fingerprint visits about 680 anchors. Anchors with the same leading bits form a cell, and a
 fingerprint crosses the shuffle once for each cell, about 80 times, to be replicated further inside the task.
+A cell that a cluster of near copies crowds is divided by more bits, as often as it takes.
 """
 
 from functools import cache
@@ -20,21 +21,26 @@ from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
 from tallyroom.llm.tasks import expand_ranges, offsets_of, ship_library
+from tallyroom.operators.joins import lookup, union_all
+from tallyroom.sources.scratch import materialize
 
 COVERING_RADIUS = 1
 
-# Cells are made smaller, from at least this many leading bits, until each expects no more visits than this.
-MIN_CELL_BITS = 12
+# Cells have as many leading bits as it takes to expect no more than so many visits in each.
+MIN_CELL_BITS, MAX_CELL_BITS = 12, 57
 VISITS_PER_CELL = 1 << 20
 
-# A cell that got more replicates this many fingerprints at a time.
+# A cell with more visitors is divided by this many further bits.
+MAX_CELL_VISITORS = 1 << 20
+_DIVIDING_BITS = 15
+
 _VISITORS_AT_ONCE = 2048
 
 # Parity check j covers the bits whose position has bit j set, so a syndrome is the position of the bit to flip.
 _PARITY_CHECKS = [sum(1 << bit for bit in range(64) if bit >> check & 1) for check in range(6)]
 
 
-def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int, max_visitors: int = MAX_CELL_VISITORS) -> DataFrame:
     """Links ``a``, ``b`` that connect the values of a distinct ``fingerprint`` column just as all near pairs would.
 
     Each cell returns a spanning forest of the pairs that it finds, so a dense cluster gives few links.
@@ -43,13 +49,26 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     reach = COVERING_RADIUS + max_distance
     visits = fingerprints.count() * sum(comb(64, weight) for weight in range(reach + 1)) // 64
     cell_bits = max(MIN_CELL_BITS, (visits // VISITS_PER_CELL).bit_length())
-
+    sent, links = _sent_to_cells(fingerprints, reach, cell_bits), []
+    while more_bits := min(_DIVIDING_BITS, MAX_CELL_BITS - cell_bits):
+        crowded = materialize(sent.groupBy("cell").count().where(F.col("count") > max_visitors))
+        if crowded.isEmpty():
+            break
+        links.append(_compare_in_cells(lookup(sent, crowded, "cell", "anti"), cell_bits, max_distance))
+        visitors = materialize(lookup(sent, crowded, "cell", "semi").select("fingerprint").distinct())
+        cell_bits += more_bits
+        finer = _sent_to_cells(visitors, reach, cell_bits).withColumn("parent", F.shiftright("cell", more_bits))
+        sent = lookup(finer, crowded.withColumnRenamed("cell", "parent"), "parent", "semi").drop("parent")
+    return union_all([*links, _compare_in_cells(sent, cell_bits, max_distance)])
+
+
+def _compare_in_cells(sent: DataFrame, cell_bits: int, max_distance: int) -> DataFrame:
     def compare(cell: tuple[pa.Scalar], visitors: pa.Table) -> pa.Table:
         values = visitors["fingerprint"].to_numpy().view(np.uint64)
         links = np.array(links_in_cell(cell[0].as_py(), values, cell_bits, max_distance), np.uint64).reshape(-1, 2)
         return pa.table({"a": links[:, 0].astype(np.int64), "b": links[:, 1].astype(np.int64)})
 
-    return _sent_to_cells(fingerprints, reach, cell_bits).groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
+    return sent.groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _sent_to_cells(fingerprints: DataFrame, reach: int, cell_bits: int) -> DataFrame:

@@ -22,8 +22,8 @@ def test_every_value_is_within_one_bit_of_its_anchor():
     assert np.bitwise_count(values ^ anchors).max() == 1
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
-def test_links_connect_what_comparing_all_pairs_would(spark, max_distance):
+def checked_links(spark, max_distance: int, **options) -> tuple[list, list, list]:
+    """The values, links and near pairs of some random walks and a dense cluster, once the links prove right."""
     rng, values = random.Random(max_distance), {0, 1 << 63, 2**64 - 1}
     for _ in range(60):
         value = rng.getrandbits(64)
@@ -33,11 +33,22 @@ def test_links_connect_what_comparing_all_pairs_would(spark, max_distance):
     values.update(low << 20 for low in range(256))
     signed = np.array(list(values), np.uint64).view(np.int64).tolist()
 
-    links = tuples(near_links(frame(spark, "fingerprint bigint", zip(signed)), max_distance))
+    links = tuples(near_links(frame(spark, "fingerprint bigint", zip(signed)), max_distance, **options))
     pairs = brute_force.near_pairs(signed, max_distance)
     assert set(map(frozenset, links)) <= set(map(frozenset, pairs))
     assert brute_force.smallest_connected(signed, links) == brute_force.smallest_connected(signed, pairs)
-    assert len(links) < len(signed) < len(pairs)
+    return signed, links, pairs
+
+
+@pytest.mark.parametrize("max_distance", [1, 2])
+def test_few_links_connect_what_comparing_all_pairs_would(spark, max_distance):
+    values, links, pairs = checked_links(spark, max_distance)
+    assert len(links) < len(values) < len(pairs)
+
+
+def test_dividing_crowded_cells_neither_loses_nor_repeats_a_link(spark):
+    _, links, _ = checked_links(spark, 2, max_visitors=100)
+    assert len(links) == len(set(links))
 
 
 def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
