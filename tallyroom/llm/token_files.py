@@ -21,7 +21,7 @@ from tallyroom.llm.columns import text_of
 from tallyroom.llm.huffman import CanonicalCode, code_lengths
 from tallyroom.llm.tasks import offsets_of, with_computed
 from tallyroom.llm.word_tokenizer import word_tokenizer
-from tallyroom.operators.ordering import cut_points, range_count, range_number
+from tallyroom.operators.ordering import range_count, range_of
 from tallyroom.sources.scratch import scratch_folder, scratch_scope
 
 # The decoding table has two to the power of this many entries.
@@ -67,6 +67,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenised(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+    """The ids of each document, written once. A number for each ``row`` lets even equal rows span several shards."""
+
     def compute(texts: pa.Array) -> list:
         return [word_tokenizer(definition, end_id).encode(texts)]
 
@@ -75,6 +77,7 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         F.col("doc_id").cast("bigint"),
         (F.octet_length("ids") / id_bytes).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("checksum"),
+        F.monotonically_increasing_id().alias("row"),
         "ids",
     )
     path = scratch_folder(docs.sparkSession)
@@ -106,8 +109,8 @@ def _write_shards(tokens: DataFrame, id_type: str, code: CanonicalCode, path: st
     def compute(ids: pa.Array, counts: pa.Array) -> list:
         return list(code.encode(np.frombuffer(b"".join(ids.to_pylist()), id_type), counts.to_numpy()))
 
-    position = F.col("doc_id") + F.col("checksum") / (1 << 32)
-    sharded = tokens.withColumn("shard", range_number(position, cut_points(tokens, position, range_count(tokens))))
+    order = "doc_id", "checksum", "row"
+    sharded = tokens.withColumn("shard", range_of(tokens, F.struct(*order), range_count(tokens)))
     sizes = dict(sharded.groupBy("shard").agg(F.sum("n_tokens")).collect())
     shard_starts = offsets_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0))])
 
@@ -116,7 +119,7 @@ def _write_shards(tokens: DataFrame, id_type: str, code: CanonicalCode, path: st
     named = coded.withColumns(
         {"start": F.get(literal_array(shard_starts, "bigint"), "shard"), "shard": F.format_string("%05d", "shard")}
     )
-    earlier = Window.partitionBy("shard").orderBy("doc_id", "checksum").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = named.withColumn("start", F.col("start") + F.zeroifnull(F.sum("n_tokens").over(earlier)))
-    stored = placed.sortWithinPartitions("shard", "doc_id", "checksum").drop("ids", "checksum")
+    stored = placed.sortWithinPartitions("shard", *order).drop("ids", "checksum", "row")
     stored.write.partitionBy("shard").parquet(path)
