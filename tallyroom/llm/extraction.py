@@ -21,6 +21,9 @@ from tallyroom.sources.scratch import materialize
 COHORT_PAGES = 64
 COHORT_BYTES = 16 << 20
 
+# No hash can deal equal rows apart, so a row that repeats more often is read once and joined to its copies.
+MAX_EQUAL_ROWS = 8
+
 
 def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Replace the ``html`` of each page (``page_id``, ``url``) by the ``text`` of its article, one block to a line.
@@ -32,13 +35,26 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     """
     ship_library(pages.sparkSession)
     carried = F.struct(*map(quoted, pages.drop("html", "text").columns)).alias("page")
-    hosted = pages.select(carried, host_of(F.col("url")).alias("host"), text_of("html").alias("html"))
-    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1)
-    cohort = F.pmod(F.xxhash64("page.page_id", "page.url", "html"), F.coalesce("cohorts", F.lit(1)))
-    dealt = lookup(hosted, materialize(large_hosts), "host", "left").withColumn("cohort", cohort)
-    schema = StructType([hosted.schema["page"]]).add("text", "string")
-    return dealt.groupBy("host", "cohort").applyInArrow(_read_cohort, schema).select("page.*", "text")
+    key = F.struct("page_id", F.xxhash64("url", text_of("html")).alias("content_hash")).alias("key")
+    keyed = pages.select(key, carried, host_of(F.col("url")).alias("host"), text_of("html").alias("html"))
+    sizes = materialize(keyed.groupBy("key", "host", F.octet_length("html").alias("bytes")).count())
+    needed = F.greatest(F.count("*") / cohort_pages, F.sum("bytes") / COHORT_BYTES)
+    large_hosts = materialize(sizes.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1))
+
+    repeated = sizes.where(F.col("count") > MAX_EQUAL_ROWS)
+    if repeated.isEmpty():
+        return _read_in_cohorts(keyed, large_hosts).select("page.*", "text")
+    copies, others = (lookup(keyed, repeated, "key", how) for how in ("semi", "anti"))
+    read = materialize(_read_in_cohorts(others.unionByName(copies.dropDuplicates(["key"])), large_hosts))
+    of_copies = lookup(copies.select("key", "page"), read.select("key", "text"), "key")
+    return lookup(read, repeated, "key", "anti").unionByName(of_copies).select("page.*", "text")
+
+
+def _read_in_cohorts(keyed: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    cohort = F.pmod(F.xxhash64("key"), F.coalesce("cohorts", F.lit(1)))
+    dealt = lookup(keyed, large_hosts, "host", "left").withColumn("cohort", cohort)
+    schema = StructType([keyed.schema["key"], keyed.schema["page"]]).add("text", "string")
+    return dealt.groupBy("host", "cohort").applyInArrow(_read_cohort, schema)
 
 
 def articles_of(documents: list[str]) -> list[str]:
@@ -50,4 +66,5 @@ def articles_of(documents: list[str]) -> list[str]:
 
 
 def _read_cohort(cohort: pa.Table) -> pa.Table:
-    return pa.table({"page": cohort["page"], "text": pa.array(articles_of(cohort["html"].to_pylist()), pa.string())})
+    texts = pa.array(articles_of(cohort["html"].to_pylist()), pa.string())
+    return cohort.select(["key", "page"]).append_column("text", texts)
