@@ -45,12 +45,13 @@ MAX_SIBLINGS_APART = 8
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """An element, or a run of like siblings such as the paragraphs of an article."""
+    """An element, or a run of like sibling ``elements`` such as the paragraphs of an article."""
 
     tag: str
     label: str
     parent: "Node | None" = None
     furniture: bool = False
+    elements: int = 1
     children: list["Node"] = field(default_factory=list)
     by_label: dict[str, list["Node"]] = field(default_factory=dict)
 
@@ -61,11 +62,17 @@ class Node:
             yield node
             node = node.parent
 
+    def alike(self) -> list["Node"]:
+        """The node and its siblings of the same label."""
+        return self.parent.by_label[self.label] if self.parent else [self]
+
     def child(self, tag: str, label: str, furniture: bool) -> "Node":
         alike = self.by_label.setdefault(label, [])
         if len(alike) < (MAX_SIBLINGS_APART if tag in CONTAINERS else 1):
             alike.append(Node(tag, label, self, furniture))
             self.children.append(alike[-1])
+        else:
+            alike[-1].elements += 1
         return alike[-1]
 
 

@@ -23,6 +23,9 @@ MENU_LINK_SHARE = 0.7
 # A slot rotates if the average text in it is used on this many pages.
 ROTATING_USES = 2
 
+# A body is made of paragraphs if they hold this many times the text of its bare boxes.
+PARAGRAPHS_OVER_BOXES = 5
+
 # The text under the headline is the article, unless it is less than this share of the richest text on the page.
 MIN_HEADED_SHARE = 0.2
 
@@ -117,18 +120,34 @@ class Wrapper:
         return content[first - 1] if first and content[first - 1].node.tag in HEADINGS else None
 
     def _without_insets(self, blocks: list[Block], body: Node) -> list[Block]:
-        """Leave out boxes that rotate a few texts, as adverts do, and lists of records that trail the body."""
-        last_own = max(at for at, block in enumerate(blocks) if _holder(block.node) is body)
-        around = set(body.lineage())
-
-        def is_inset(at: int, block: Block) -> bool:
-            boxes = [node for node in block.node.lineage() if node.tag in CONTAINERS and node not in around]
-            if not boxes or boxes[-1].label == body.label and boxes[-1].parent is body.parent:
+        """Leave out boxes that are adverts or comments by their shape.
+
+        An advert rotates a few texts, or is a bare box among paragraphs. Comments are like records after the body.
+        """
+        own = [at for at, block in enumerate(blocks) if _holder(block.node) is body]
+        chars_by_tag = Counter()
+        for slot in self._slot_of[body].children:
+            chars_by_tag[_tag(slot)] += slot.chars
+        has_paragraphs, around = chars_by_tag["p"] > PARAGRAPHS_OVER_BOXES * chars_by_tag["div"], set(body.lineage())
+
+        def is_inset(at: int, node: Node) -> bool:
+            boxes = [box for box in node.lineage() if _is_box(box) and box not in around]
+            if not boxes or boxes[-1] in body.alike() or node.tag == "h1":
                 return False
-            trails = at > last_own and any(_lists_records(self._slot_of[box]) for box in boxes)
-            return trails or block.node.tag != "h1" and _rotates(self._slot_of[block.node])
+            return (
+                _rotates(self._slot_of[node])
+                or (at > own[0] and has_paragraphs and node.tag == "div" and node.parent is body and not node.children)
+                or (at > own[-1] and any(self._is_record(part) for box in boxes for part in (box, *box.children)))
+            )
 
-        return [block for at, block in enumerate(blocks) if not is_inset(at, block)]
+        return [block for at, block in enumerate(blocks) if not is_inset(at, block.node)]
+
+    def _is_record(self, node: Node) -> bool:
+        """Whether the site repeats a box that has parts, none of which is the heading of a section."""
+        if node.tag == "td" or not _is_box(node) or any(part.tag in ("h2", "h3") for part in node.children):
+            return False
+        slots = [slot for slot in self._slot_of[node.parent].children if slot.label == node.label and slot.children]
+        return bool(node.children) and len(slots) * node.elements > 1
 
     def _absorb(self, node: Node, slot: Slot, matching: Matching) -> None:
         """Note the slot of each node. An unmatched node gets a new one, after that of its previous sibling."""
@@ -181,29 +200,28 @@ def _rotates(slot: Slot) -> bool:
     return slot.pages >= PAGES_AGAINST_COINCIDENCE and slot.uses >= ROTATING_USES * len(slot.texts)
 
 
-def _lists_records(slot: Slot) -> bool:
-    """Whether a slot repeats one container that has no heading of a part of an article, as a list of comments does."""
-    boxes = (child for child in slot.children if _tag(child) in CONTAINERS - {"td"})
-    records = Counter(box.label for box in boxes if not any(_tag(part) in ("h2", "h3") for part in box.children))
-    return any(count > 1 for count in records.values())
-
-
 def _tag(slot: Slot) -> str:
     return slot.label.partition(" ")[0]
 
 
+def _is_box(node: Node) -> bool:
+    return node.tag in CONTAINERS or node.tag == "li" and bool(node.children)
+
+
 def _holder(node: Node) -> Node:
-    """The container whose prose a node is. One of several like containers of bare text is itself just a paragraph."""
-    while node.parent and (node.tag not in CONTAINERS or not node.children and node.parent.by_label[node.label][1:]):
+    """The box whose prose a node is. One of several like boxes of bare text is itself just a paragraph."""
+    while node.parent and not (_is_box(node) and (node.children or len(node.alike()) == 1)):
         node = node.parent
     return node
 
 
 def _prose_by_holder(content: list[Block]) -> Counter:
+    """The characters outside headings and links that one element of each box holds."""
     sizes = Counter()
     for block in content:
         if block.node.tag not in HEADINGS:
-            sizes[_holder(block.node)] += len(block.text) - block.link_chars
+            holder = _holder(block.node)
+            sizes[holder] += (len(block.text) - block.link_chars) / holder.elements
     return sizes
 
 
@@ -211,8 +229,8 @@ def _main_part(content: list[Block], headline: Block | None, body: Node, scope:
     """The blocks of the body, with what leads up to it and what continues it."""
     body = next((node for node in body.lineage() if node.tag == "article"), body)
     # Unnamed containers side by side are layout, but sections and named ones are parts of one text.
-    is_part = body.parent and body.tag != "article" and (body.tag == "section" or body.label != body.tag)
-    parts = set(body.parent.by_label[body.label] if is_part else [body])
+    is_part = body.tag != "article" and (body.tag == "section" or body.label != body.tag)
+    parts = set(body.alike() if is_part else [body])
     around = set(body.lineage()) - set(scope.parent.lineage() if scope.parent else ())
 
     inside = [not parts.isdisjoint(block.node.lineage()) for block in content]
