@@ -13,6 +13,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def unicode_of(name: str = "text") -> Column:
+    """The text for Python code that reads characters. Spark lets a string hold any bytes; stray ones become U+FFFD."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeat. Only rows of equal id and text share a key."""
     return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.llm.byte_bpe import SPLIT_PATTERN, byte_pair_codec
-from tallyroom.llm.columns import attach, text_of
+from tallyroom.llm.columns import attach, unicode_of
 from tallyroom.llm.tasks import offsets_of, with_computed
 
 CHUNK_CHARS = 32_768
@@ -53,11 +53,11 @@ def encode_documents(
         packed = codec.encode(codec.stitch(text, (found.values.to_numpy().tolist() for found in chunks["boundaries"])))
         return pa.table([chunks["key"][:1], *results([packed])], ["key", *added])
 
-    is_long = F.length(text_of()) > chunk_chars + overlap_chars
-    long, key = docs.where(is_long), F.sha2(text_of(), 256)
+    is_long = F.length(unicode_of()) > chunk_chars + overlap_chars
+    long, key = docs.where(is_long), F.sha2(unicode_of(), 256)
     chunks = _pre_tokenised_chunks(long.select(key.alias("key"), "text"), ranks, pattern, chunk_chars, overlap_chars)
     stitched = chunks.groupBy("key").applyInArrow(encode_stitched, f"key string, {schema}")
-    return with_computed(docs.where(~is_long), encode_whole, schema, text_of()).union(attach(long, key, stitched))
+    return with_computed(docs.where(~is_long), encode_whole, schema, unicode_of()).union(attach(long, key, stitched))
 
 
 def decode_documents(rows: DataFrame, rank_file: str) -> DataFrame:
@@ -80,6 +80,6 @@ def _pre_tokenised_chunks(texts: DataFrame, ranks: bytes, pattern: str, size: in
         found = map(byte_pair_codec(ranks, pattern).boundaries, chunks.to_pylist())
         return [[np.array(own, np.int32) + start for own, start in zip(found, starts.to_pylist())]]
 
-    numbered = with_computed(texts, cut, "chunks array<string>", text_of()).select("key", F.posexplode("chunks"))
+    numbered = with_computed(texts, cut, "chunks array<string>", unicode_of()).select("key", F.posexplode("chunks"))
     chunks = numbered.select("key", (F.col("pos") * size).alias("start"), F.col("col").alias("chunk")).distinct()
     return with_computed(chunks, pre_tokenise, "boundaries array<int>", F.col("chunk"), F.col("start"))

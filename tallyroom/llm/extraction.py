@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroom.functions.names import quoted
-from tallyroom.llm.columns import text_of
+from tallyroom.llm.columns import text_of, unicode_of
 from tallyroom.llm.page_tree import parse_page
 from tallyroom.llm.tasks import ship_library
 from tallyroom.llm.urls import host_of
@@ -52,7 +52,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
 
 def _read_in_cohorts(keyed: DataFrame, large_hosts: DataFrame) -> DataFrame:
     cohort = F.pmod(F.xxhash64("key"), F.coalesce("cohorts", F.lit(1)))
-    dealt = lookup(keyed, large_hosts, "host", "left").withColumn("cohort", cohort)
+    dealt = lookup(keyed, large_hosts, "host", "left").withColumns({"cohort": cohort, "html": unicode_of("html")})
     schema = StructType([keyed.schema["key"], keyed.schema["page"]]).add("text", "string")
     return dealt.groupBy("host", "cohort").applyInArrow(_read_cohort, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
-from tallyroom.llm.columns import text_of
+from tallyroom.llm.columns import unicode_of
 from tallyroom.llm.huffman import CanonicalCode, code_lengths
 from tallyroom.llm.tasks import offsets_of, with_computed
 from tallyroom.llm.word_tokenizer import word_tokenizer
@@ -73,7 +73,8 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         return [word_tokenizer(definition, end_id).encode(texts)]
 
     id_bytes = np.dtype(word_tokenizer(definition, end_id).id_type).itemsize
-    tokens = with_computed(docs.select("doc_id", "text"), compute, "ids binary", text_of(), slice_bytes=4 << 20).select(
+    encoded = with_computed(docs.select("doc_id", "text"), compute, "ids binary", unicode_of(), slice_bytes=4 << 20)
+    tokens = encoded.select(
         F.col("doc_id").cast("bigint"),
         (F.octet_length("ids") / id_bytes).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("checksum"),

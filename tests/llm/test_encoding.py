@@ -49,3 +49,10 @@ def test_decoding_gives_raw_bytes_even_inside_a_character(spark):
     encoded = frame(spark, "ids array<int>", [([first_byte],), (None,)])
     rows = decode_documents(encoded, vocabulary_file(BYTE_VOCABULARY))
     assert [row.decoded for row in rows.collect()] == [b"\xf0", b""]
+
+
+def test_bytes_that_are_not_utf_8_are_encoded_as_replacement_characters(spark):
+    # The text is corrupted for this test.
+    docs = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    decoded = encode_documents(docs, vocabulary_file(BYTE_VOCABULARY), round_trip=True).collect()[0].decoded
+    assert decoded.decode() == "a\N{REPLACEMENT CHARACTER}b"
