@@ -78,7 +78,8 @@ def test_a_crawl_without_a_declared_column_is_refused(spark, tmp_path):
 
 
 def test_files_with_differing_headers_are_combined_by_exact_name(spark, tmp_path, as_if_large):
-    files = 'title,rating\n"Hat\nred",4\nx,1,2\n"open,3\nBag,2\n', '"title",No. (a)\n', "rating,Title,title\n4.5,T,Cap\n"
+    first = 'title,rating\n"Hat\nred",4\nx,1,2\n"open,3\nBag,2\n'
+    files = first, '"title",No. (a)\n', "rating,Title,title\n4.5,T,Cap\n"
     combined = jobs.combine_files(spark, crawl(tmp_path / "in", *files), str(tmp_path / "out"))
     expected = [(0, "Hat\nred", 4.0, None, None), (1, "Bag", 2.0, None, None), (2, "Cap", 4.5, None, "T")]
     assert_same_rows(combined, expected)
