@@ -6,9 +6,10 @@ windows that share their anchor, and its *lead* is the anchor's offset in it.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyroom.llm.suffix_array import common_prefixes, suffix_array
@@ -23,22 +24,33 @@ MAX_WIDTH = _BLOCK_BYTES // 2
 _MULTIPLIER = 0x9E3779B1
 
 
-def cut_into_pieces(texts: list[bytes], width: int) -> pa.ListArray:
-    """For each text the ``start``, ``size``, ``lead``, ``bucket`` and ``digest`` of pieces that hold all its windows.
+class Piece(NamedTuple):
+    """A piece of a text, which follows itself so many ``times`` in all where the text is periodic.
 
-    The bucket is a hash of the bytes at the anchor, and the digest a 128-bit hash of the whole piece.
+    The ``bucket`` is a hash of the bytes at the anchor, and the ``digest`` a 128-bit hash of the whole piece.
     """
+
+    start: int
+    size: int
+    lead: int
+    times: int
+    bucket: int
+    digest: bytes
+
+
+def cut_into_pieces(texts: list[bytes], width: int) -> list[list[Piece]]:
+    """For each text, pieces that hold each of its windows once."""
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
     gram = 1 << (max(width // 3, 1).bit_length() - 1)
-    runs = [np.empty((3, 0), np.int64), *_anchor_runs(np.frombuffer(data, np.uint8), bounds, width, gram)]
-    starts, ends, anchors = np.concatenate(runs, axis=1)
-    owners = np.searchsorted(bounds, starts, "right") - 1
-    buckets = [xxh3_64_intdigest(data[at : at + gram]) for at in anchors.tolist()]
-    digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    places = np.array([starts - bounds[owners], ends - starts, anchors - starts], np.int32)
-    columns = [*places, np.array(buckets, np.uint64).view(np.int64), pa.array(digests, pa.binary())]
-    pieces = pa.StructArray.from_arrays(columns, ["start", "size", "lead", "bucket", "digest"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), pieces)
+    pieces = [[] for _ in texts]
+    for runs in _anchor_runs(np.frombuffer(data, np.uint8), bounds, width, gram):
+        owners = np.searchsorted(bounds, runs[0], "right") - 1
+        places = zip(owners.tolist(), *(runs - bounds[owners]).tolist())
+        for (owner, content), alike in groupby(places, lambda at: (at[0], texts[at[0]][at[1] : at[2]])):
+            (_, start, end, anchor), *more = alike
+            bucket, digest = xxh3_64_intdigest(texts[owner][anchor : anchor + gram]) >> 1, xxh3_128_digest(content)
+            pieces[owner].append(Piece(start, end - start, anchor - start, 1 + len(more), bucket, digest))
+    return pieces
 
 
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> Iterator[np.ndarray]:

@@ -48,12 +48,13 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be between 1 and {repeat_search.MAX_WIDTH}")
     texts = docs.select(document_key().alias("key"), "text")
     places = materialize(_places_of_pieces(texts, min_bytes))
-    shared_anchors = places.groupBy("bucket").count().where(F.col("count") > 1)
+    shared_anchors = places.groupBy("bucket").agg(F.sum("times").alias("count")).where(F.col("count") > 1)
     candidates = materialize(lookup(places, shared_anchors, "bucket", "semi"))
 
     strides = [stride for stride in _STRIDES if stride <= min_bytes]
     found = materialize(_search(materialize(_fetch(texts, candidates)), min_bytes, max_bucket_pieces, strides))
-    spans = _in_owners(candidates.select("key", "start", "digest"), found)
+    last_start = F.col("start") + (F.col("times") - 1) * (F.col("size") - min_bytes + 1)
+    spans = _in_owners(candidates.select("key", "start", last_start.alias("last_start"), "digest"), found, "last_start")
     return _cut_out(docs, texts, spans.groupBy("key").agg(F.collect_set("span").alias("removed")))
 
 
@@ -61,7 +62,7 @@ def _places_of_pieces(texts: DataFrame, width: int) -> DataFrame:
     def compute(values: pa.Array) -> list:
         return [repeat_search.cut_into_pieces(values.to_pylist(), width)]
 
-    schema = "pieces array<struct<start int, size int, lead int, bucket bigint, digest binary>>"
+    schema = "pieces array<struct<start int, size int, lead int, times int, bucket bigint, digest binary>>"
     return with_computed(texts, compute, schema, text_of().cast("binary")).select("key", F.inline("pieces"))
 
 
@@ -73,7 +74,7 @@ def _fetch(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         return [[[text[at : at + size] for at, size in zip(*places)] for text, *places in wanted]]
 
     source = F.min(F.struct("key", "start", "size", "lead", "bucket")).alias("source")
-    distinct = candidates.groupBy("digest").agg(source, F.count("*").alias("copies"))
+    distinct = candidates.groupBy("digest").agg(source, F.sum("times").alias("copies"))
     request = F.struct("digest", "copies", "source.start", "source.size", "source.lead", "source.bucket")
     requests = distinct.groupBy("source.key").agg(F.collect_list(request).alias("request"))
     holders = lookup(_packed(texts, "packed"), requests, "key", keys_from=texts)
@@ -133,10 +134,14 @@ def _split(pieces: DataFrame, width: int, stride: int) -> DataFrame:
     )
 
 
-def _in_owners(places: DataFrame, found: DataFrame) -> DataFrame:
-    """Move the spans found in pieces to each place where those pieces ``start``."""
-    moved = F.struct(*((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end")))
-    return lookup(places, found, "digest").withColumn("span", moved).drop("start", "digest")
+def _in_owners(places: DataFrame, found: DataFrame, last_start: str = "start") -> DataFrame:
+    """Move the spans found in pieces to each place where those pieces ``start``.
+
+    A piece that follows itself is repeated whole, so its span reaches on to the end of its last occurrence.
+    """
+    start, end = F.col("start") + F.col("span.start"), F.col(last_start) + F.col("span.end")
+    moved = lookup(places, found, "digest").withColumn("span", F.struct(start.alias("start"), end.alias("end")))
+    return moved.drop("start", last_start, "digest")
 
 
 def _cut_out(docs: DataFrame, texts: DataFrame, spans: DataFrame) -> DataFrame:

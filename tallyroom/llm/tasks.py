@@ -10,6 +10,7 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,7 +55,7 @@ def _slices(batch: pa.StructArray, slice_bytes: int) -> Iterator[pa.StructArray]
     return (batch.slice(start, count) for start, count in zip(starts, counts))
 
 
-def offsets_of(sizes) -> np.ndarray:
+def offsets_of(sizes: ArrayLike) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 

@@ -38,17 +38,24 @@ def test_searching_each_bucket_alone_finds_every_repeat(width):
     rng = random.Random(width)
     phrases = [bytes(rng.choices(b"ab \0", k=rng.randint(1, width))) for _ in range(12)]
     texts = [b"".join(rng.choices(phrases, k=rng.randrange(14))) for _ in range(40)]
-    pieces = [(n, piece) for n, own in enumerate(cut_into_pieces(texts, width).to_pylist()) for piece in own]
+    texts.append(b"ab" * 3 * width)
+    pieces = [(n, piece) for n, own in enumerate(cut_into_pieces(texts, width)) for piece in own]
     masks = [np.zeros(len(text), bool) for text in texts]
-    for bucket in {piece["bucket"] for _, piece in pieces}:
-        shard = [(n, piece["start"], piece["size"], piece["lead"]) for n, piece in pieces if piece["bucket"] == bucket]
-        contents, leads = [texts[n][at : at + size] for n, at, size, _ in shard], np.array(shard)[:, 3]
-        for owner, start, end in zip(*repeated_spans(contents, leads, np.ones(len(shard), int), width)):
-            n, at, _, _ = shard[owner]
-            masks[n][at + start : at + end] = True
+    for bucket in {piece.bucket for _, piece in pieces}:
+        shard = np.array([(n, *piece[:4]) for n, piece in pieces if piece.bucket == bucket])
+        contents = [texts[n][at : at + size] for n, at, size, _, _ in shard]
+        for owner, start, end in zip(*repeated_spans(contents, shard[:, 3], shard[:, 4], width)):
+            n, at, size, _, times = shard[owner]
+            masks[n][at + start : at + (times - 1) * (size - width + 1) + end] = True
     assert all(map(np.array_equal, masks, repeated_bytes(texts, width)))
 
 
+def test_a_periodic_text_is_only_a_few_pieces():
+    (pieces,) = cut_into_pieces([b"ha " * 100_000], 400)
+    assert len(pieces) < 20
+    assert sum(piece.times * (piece.size - 399) for piece in pieces) == 300_000 - 399
+
+
 def test_a_repeat_must_reach_the_length_within_one_document(spark):
     passage, short, split = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(3))
     texts = [f"<{passage[:400]}>", f"[{passage[:400]}]", f"<{short[:399]}>", f"[{short[:399]}]"]
