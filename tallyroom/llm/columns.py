@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroom.functions.literals import literal_array
 from tallyroom.functions.names import quoted, unused_name
 from tallyroom.operators.joins import lookup
 
@@ -39,7 +40,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widen(so_far: Column, reach: Column) -> Column:
         return F.transform(so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own))
 
-    reaches = F.array(*(F.lit(1 << power) for power in range(31)))
+    reaches = literal_array([1 << power for power in range(31)], "int")
     return let(numbers, lambda given: F.aggregate(F.filter(reaches, lambda reach: reach < F.size(given)), given, widen))
 
 
