@@ -4,9 +4,12 @@ Texts become words without case or punctuation, and then templates in which each
 slot. Hashed windows of the documents' templates are joined to those of the items, and the matches are aligned.
 An alignment counts if it fills the item's slots consistently: a value that the item repeats has the same stand-in
 each time, and different names stay different. Only built-in Spark expressions are used.
+
+What a document shares with the benchmark is its quotation. Each distinct quotation is aligned once with each distinct
+item, so an instruction that opens many items and stands in many documents does not cost their product.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroom.llm.columns import attach, document_key, let, text_of
@@ -69,13 +72,27 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, window_words: int)
     texts = docs.select(document_key().alias("key"), _canonical_forms())
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
     hits = materialize(_sieved(windows, wanted).select("key", "window", "at", _in_window("words").alias("found")))
-    matches = lookup(hits, wanted.drop("width"), "window")
+    quoted = materialize(_with_quotations(lookup(hits, wanted.select("window").distinct(), "window", "semi")))
+    matches = lookup(quoted.drop("key").distinct(), wanted.drop("width"), "window")
+    quoters = quoted.select("key", "quotation").distinct()
+    return materialize(lookup(quoters, materialize(_leaks_by_quotation(matches)), "quotation").drop("quotation"))
+
+
+def _with_quotations(hits: DataFrame) -> DataFrame:
+    """Count ``at`` from each document's first hit, and add ``quotation``: a 128-bit digest of all its hits."""
+    document = Window.partitionBy("key")
+    placed = hits.distinct().withColumn("at", F.col("at") - F.min("at").over(document))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "window", "at", "found")).over(document) for seed in range(2))
+    return placed.withColumn("quotation", F.struct(*halves))
+
+
+def _leaks_by_quotation(matches: DataFrame) -> DataFrame:
     leaks = _leaked_words(matches).where(
         F.col("leaked_words") >= F.least(F.lit(LEAKED_WORDS), LEAKED_SHARE * F.col("item.n_words"))
     )
     largest = F.min(F.struct(-F.col("leaked_words"), "item.item_id", "leaked_words", "reparameterised"))
-    summary = leaks.groupBy("key").agg(F.count("*").alias("n_items"), largest.alias("leak"))
-    return materialize(summary.select("key", "n_items", "leak.item_id", "leak.leaked_words", "leak.reparameterised"))
+    summary = leaks.groupBy("quotation").agg(F.sum("item.n_ids").alias("n_items"), largest.alias("leak"))
+    return summary.select("quotation", "n_items", "leak.item_id", "leak.leaked_words", "leak.reparameterised")
 
 
 def _canonical_forms() -> Column:
@@ -127,7 +144,12 @@ def _window_hash(name: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    texts = benchmark.select("item_id", "text").distinct().select("item_id", _canonical_forms())
+    """The windows of each distinct item. One that is listed under several ids goes by the smallest."""
+    listed = benchmark.select("item_id", _canonical_forms()).distinct()
+    texts = listed.groupBy("words", "template", "caseless").agg(
+        F.min("item_id").alias("item_id"), F.count("*").alias("n_ids")
+    )
+    item = F.struct("item_id", "n_ids", F.xxhash64("words").alias("wording"), F.size("words").alias("n_words"))
     windows = _windows(texts.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
     is_caseless = F.col("window") == _window_hash("caseless")
     codes = F.when(is_caseless, _in_window("caseless")).otherwise(_in_window("template"))
@@ -135,7 +157,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return telling.select(
         "window",
         "width",
-        F.struct("item_id", F.xxhash64("words").alias("wording"), F.size("words").alias("n_words")).alias("item"),
+        item.alias("item"),
         F.col("at").alias("item_at"),
         _in_window("template").alias("code"),
         _in_window("words").alias("original"),
@@ -152,9 +174,12 @@ def _sieved(windows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _leaked_words(matches: DataFrame) -> DataFrame:
-    """For each document and item, the item's words in verbatim windows or in consistent alignments."""
+    """For each quotation and item, the item's words in verbatim windows or in consistent alignments.
+
+    They are at most the document's own words there, so a phrase that only the item repeats counts once.
+    """
     paired = matches.select(
-        "key",
+        "quotation",
         "item",
         "item_at",
         (F.col("at") - F.col("item_at")).alias("shift"),
@@ -163,20 +188,22 @@ def _leaked_words(matches: DataFrame) -> DataFrame:
     )
     place = F.col("item_at") + F.col("offset")
     # An alignment holds each word of the item at most once, which bounds these sets.
-    alignments = paired.groupBy("key", "item", "shift").agg(
+    alignments = paired.groupBy("quotation", "item", "shift").agg(
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
         F.collect_set(F.when(F.col("word.code").isin(*_SLOTS), F.col("word"))).alias("slots"),
     )
     consistent = _fills_consistently(F.col("slots"))
     counted = alignments.select(
-        "key",
+        "quotation",
         "item",
+        "shift",
         (consistent & F.exists("slots", lambda slot: slot["original"] != slot["found"])).alias("changed"),
         F.explode(F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))).alias("place"),
     )
-    return counted.groupBy("key", "item").agg(
-        F.size(F.collect_set("place")).alias("leaked_words"), F.bool_or("changed").alias("reparameterised")
+    in_item, in_document = (F.size(F.collect_set(at)) for at in (F.col("place"), F.col("place") + F.col("shift")))
+    return counted.groupBy("quotation", "item").agg(
+        F.least(in_item, in_document).alias("leaked_words"), F.bool_or("changed").alias("reparameterised")
     )
 
 

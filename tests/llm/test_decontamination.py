@@ -4,7 +4,7 @@ import pytest
 
 from tallyroom.llm.decontamination import find_leaks
 from tests.llm.corpus import numbered, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 FORM = (
     "{0} walks {2} {4} to the market and {1} cycles {3} {4} to the same market. "
@@ -12,6 +12,11 @@ FORM = (
 )
 QUESTION = FORM.format("Alice", "Bob", 3, 12, "miles", "Alice", 3)
 SHORT_QUESTION = "who painted the first green bicycle?"
+CHOICES = (
+    "what follows? a) at the end of the day it is warm b) at the end of the day it is cold "
+    "c) neither of these can be known in advance"
+)
+BENCHMARK = "item_id bigint, text string"
 
 CASES = {
     "verbatim": QUESTION,
@@ -25,15 +30,17 @@ CASES = {
     "one slip in a copy": FORM.format("Alice", "Bob", 3, 12, "miles", "Alice", 4),
     "same subject": "Alice walks to the market. How much further does Bob have to travel?",
     "short": SHORT_QUESTION,
+    "choices": CHOICES,
+    "a phrase of two choices": "well, at the end of the day it is only a game",
     "figures": "Rome 7 8 9 10 11 12 13 14 Paris",
 }
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark) -> dict:
-    items = [(7, QUESTION), (8, SHORT_QUESTION), (9, "Oslo 1 2 3 4 5 6 7 8 Bern")]
+    items = [(7, QUESTION), (8, SHORT_QUESTION), (9, "Oslo 1 2 3 4 5 6 7 8 Bern"), (10, CHOICES)]
     docs = numbered(spark, [f"{prose(1, 30)} {text} {prose(2, 30)}" for text in CASES.values()])
-    return dict(zip(CASES, sorted(find_leaks(docs, frame(spark, "item_id bigint, text string", items)).collect())))
+    return dict(zip(CASES, sorted(find_leaks(docs, frame(spark, BENCHMARK, items)).collect())))
 
 
 @pytest.mark.parametrize("case", ["verbatim", "shouted", "title case", "in part", "one slip in a copy"])
@@ -51,5 +58,19 @@ def test_a_different_question_is_left_alone(verdicts, case):
     assert (verdicts[case].contaminated, verdicts[case].n_items, verdicts[case].item_id) == (False, 0, None)
 
 
+def test_a_phrase_that_only_the_item_repeats_counts_once(verdicts):
+    assert not verdicts["a phrase of two choices"].contaminated
+    assert (verdicts["choices"].item_id, verdicts["choices"].leaked_words) == (10, len(CHOICES.split()))
+
+
+def test_documents_and_items_that_share_an_instruction_are_all_judged(spark, as_if_large):
+    instruction = "read the passage below and then choose the answer that best fits the question"
+    items = [(n, f"{instruction} {prose(n % 50, 20).lower()}") for n in range(100)]
+    quoting = [f"{'well ' * (n % 9)}{instruction} now" for n in range(300)]
+    judged = find_leaks(numbered(spark, [*quoting, items[57][1], "well now"]), frame(spark, BENCHMARK, items))
+    expected = [*((n, 100, 0, 14) for n in range(300)), (300, 100, 7, 34), (301, 0, None, None)]
+    assert_same_rows(judged.select("doc_id", "n_items", "item_id", "leaked_words"), expected)
+
+
 def test_an_item_shorter_than_a_window_is_matched_whole(verdicts):
     assert (verdicts["short"].item_id, verdicts["short"].leaked_words) == (8, 6)
