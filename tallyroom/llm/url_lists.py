@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyroom.llm.columns import attach
 from tallyroom.llm.urls import host_labels, host_of, path_segments
-from tallyroom.operators.joins import lookup
+from tallyroom.operators.joins import lookup, union_all
 from tallyroom.sources.scratch import materialize
 
 # Of a list's entries for one pattern on one day, the last of these wins.
@@ -44,6 +44,23 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.where((F.col("action") != "remove") & _holds_on(F.col("valid_from")))
 
 
+def intervals_as_of(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """An as-of join: for each distinct ``pattern`` and ``day`` asked about, each list's interval that holds then.
+
+    Questions and intervals share one timeline for each list and pattern, with at most two rows a day, on which a
+    question takes the interval before it. So the cost is the sum of visits and history, not their product.
+    """
+    lists = intervals.select("pattern", "list_name").distinct()
+    questions = asked.select("pattern", "day").distinct().join(lists, "pattern")
+    interval = F.struct(*intervals.columns).alias("interval")
+    starts = intervals.select("pattern", "list_name", F.col("valid_from").alias("day"), interval)
+    is_question = F.isnull("interval")
+    timeline = Window.partitionBy("pattern", "list_name").orderBy("day", is_question)
+    latest = F.last("interval", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    answered = union_all([starts, questions]).withColumn("latest", latest).where(is_question)
+    return answered.select("day", "latest.*").where(_holds_on(F.col("day")))
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked`` to each capture (``url``, ``fetched_at``), and the validity interval that decided it.
 
@@ -66,8 +83,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     visits = captures.select(visit.alias("key")).distinct()
     covering = _covering_patterns(F.col("key"), host_depths, path_depths)
-    probes = materialize(visits.select("key", F.explode(covering).alias("pattern")))
-    active = lookup(probes, intervals, "pattern").where(_holds_on(F.col("key.day")))
+    probes = materialize(visits.select("key", "key.day", F.explode(covering).alias("pattern")))
+    probe = F.struct("pattern", "day").alias("probe")
+    holding = materialize(intervals_as_of(probes, intervals).select(probe, *intervals.columns))
+    active = lookup(probes.select("key", probe), holding, "probe")
     precedence = F.struct(-host_depth, -path_depth, F.col("action") != "block", "list_name")
     verdicts = active.groupBy("key").agg(F.min_by(F.struct(*intervals.columns), precedence).alias("entry"))
     judged = attach(captures, visit, materialize(verdicts.select("key", "entry.*")))

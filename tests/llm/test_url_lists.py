@@ -3,6 +3,8 @@
 import random
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from tallyroom.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from tests.support import assert_same_rows, frame
 
@@ -73,6 +75,18 @@ def test_verdicts_equal_replaying_the_lists_up_to_each_fetch(spark, as_if_large)
     assert_same_rows(judged.select("url", "fetched_at", "blocked"), [(*row, blocked(*row)) for row in captures])
 
 
+def test_a_much_visited_host_may_be_listed_anew_every_day(spark):
+    days, visits = 3650, 40_000
+    daily = [("feed", "hot.example", ("block", "allow", "remove")[n % 3], day(n), None) for n in range(days)]
+    entries = frame(spark, ENTRIES, [*daily, ("feed", "other.example/a", "block", day(0), None)])
+    number = (F.col("id") % days).cast("int")
+    captures = spark.range(visits).withColumns(
+        {"url": F.concat(F.lit("hot.example/"), "id"), "fetched_at": F.date_add(F.lit(day(0)), number)}
+    )
+    is_right = F.col("blocked") == (number % 3 == 0)
+    assert_same_rows(judge_captures(captures, entries).groupBy(is_right).count(), [(True, visits)])
+
+
 def test_either_side_may_be_empty(spark):
     captures = frame(spark, CAPTURES, [("a", day(1))])
     entries = frame(spark, ENTRIES, [("a", "a", "block", day(1), None)])
