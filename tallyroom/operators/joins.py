@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyroom.functions.literals import literal_array
 from tallyroom.functions.names import quoted, unused_name
-from tallyroom.operators.sizing import for_sketching, input_bytes, is_small, measures_small
+from tallyroom.operators.sizing import input_bytes, is_small, measures_small
+from tallyroom.operators.sketches import frequent_shares
 from tallyroom.session import shuffle_width
 
 # At most this many keys are spread, which covers every key with more than half a percent of the rows.
@@ -89,10 +90,8 @@ def _pieces_by_key_hash(keys: _Keys) -> dict[int, int]:
 
     Joins on the same keys share the answer. One that is out of date would cost balance, but never change a result.
     """
-    hashes = for_sketching(keys.rows.select(F.xxhash64(*keys.rows.columns).alias("key")))
-    frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})")
-    total, counts = hashes.agg(F.count("*"), frequent).first()
-    pieces = {key_hash: count * keys.width * PIECES_PER_TASK // total for key_hash, count in counts}
+    shares = frequent_shares(keys.rows, F.xxhash64(*keys.rows.columns), MAX_HOT_KEYS)
+    pieces = {key_hash: int(share * keys.width * PIECES_PER_TASK) for key_hash, share in shares.items()}
     return {key_hash: count for key_hash, count in pieces.items() if count > 1}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroom.operators.cleaning import fill_constants, nan_to_null
-from tallyroom.operators.sizing import for_sketching
+from tallyroom.operators.sketches import quantile_sketches, quantiles, value_count
 
 # A sketch of this accuracy misplaces a value by at most one part in so many.
 ACCURACY = 1000
@@ -28,15 +28,15 @@ def fill_medians(rows: DataFrame, columns: Sequence[str], exact: bool = True) ->
 
 def approximate_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, float | None]:
     """For each column of doubles, one of its values whose rank is within ``1 / accuracy`` of the middle."""
-    sketches = [F.percentile_approx(name, 0.5, accuracy).alias(name) for name in numbers.columns]
-    return for_sketching(nan_to_null(numbers)).agg(*sketches).first().asDict()
+    medians = (quantiles(name, [0.5])[0].alias(name) for name in numbers.columns)
+    return _column_sketches(numbers, accuracy).select(*medians).first().asDict()
 
 
 def exact_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, float | None]:
     """For each column of doubles, its middle value, or the mean of the two middle values."""
     numbers = nan_to_null(numbers)
-    first_look = for_sketching(numbers).agg(
-        *(F.struct(F.count(name), _pivots(F.col(name), 0.5, accuracy)) for name in numbers.columns)
+    first_look = _column_sketches(numbers, accuracy).select(
+        *(F.struct(value_count(name), _pivots(name, 0.5, accuracy)) for name in numbers.columns)
     ).first()
     searches = [
         _Search(name, rank, pivots, candidates=count)
@@ -51,7 +51,9 @@ def exact_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, flo
             search.narrow(counts)
         unsettled = [search for search in unsettled if search.value is None]
         if unsettled:
-            proposals = for_sketching(numbers).agg(*(search.next_pivots(accuracy) for search in unsettled)).first()
+            named = {f"search_{place}": search for place, search in enumerate(unsettled)}
+            sketches = quantile_sketches(numbers, {name: s.remaining() for name, s in named.items()}, accuracy)
+            proposals = sketches.select(*(_pivots(name, s.share(), accuracy) for name, s in named.items())).first()
             for search, pivots in zip(unsettled, proposals):
                 search.pivots = pivots
 
@@ -59,9 +61,14 @@ def exact_medians(numbers: DataFrame, accuracy: int = ACCURACY) -> dict[str, flo
     return {name: sum(v / len(values) for v in values) if values else None for name, values in middles.items()}
 
 
-def _pivots(values: Column, share: float, accuracy: int) -> Column:
+def _column_sketches(numbers: DataFrame, accuracy: int) -> DataFrame:
+    return quantile_sketches(numbers, {name: F.col(name) for name in numbers.columns}, accuracy)
+
+
+def _pivots(sketch: str, share: float, accuracy: int) -> Column:
+    """Two of the sketched values, estimated to lie just below and just above a share of them."""
     margin = 2 / accuracy
-    return F.percentile_approx(values, [max(share - margin, 0.0), min(share + margin, 1.0)], accuracy)
+    return quantiles(sketch, [max(share - margin, 0.0), min(share + margin, 1.0)])
 
 
 @dataclass
@@ -96,10 +103,13 @@ class _Search:
                 break
         self.candidates = end - self.passed
 
-    def next_pivots(self, accuracy: int) -> Column:
-        """Two of the remaining values, estimated to lie just below and just above the rank."""
+    def remaining(self) -> Column:
+        """The column's value if it is still a candidate."""
         value = F.col(self.column)
         above_low = F.lit(True) if self.low is None else value > self.low
         below_high = F.lit(True) if self.high is None else value < self.high
-        share = (self.rank - self.passed - 0.5) / self.candidates
-        return _pivots(F.when(above_low & below_high, value), share, accuracy)
+        return F.when(above_low & below_high, value)
+
+    def share(self) -> float:
+        """Where the rank lies among the candidates, from 0 to 1."""
+        return (self.rank - self.passed - 0.5) / self.candidates

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroom.functions.literals import literal_array
-from tallyroom.operators.sizing import for_sketching, input_bytes
+from tallyroom.operators.sizing import input_bytes
+from tallyroom.operators.sketches import quantile_sketches, quantiles
 from tallyroom.session import shuffle_width
 
 BYTES_PER_RANGE = 128 << 20
@@ -22,7 +23,7 @@ BYTES_PER_RANGE = 128 << 20
 # Bounds the cut points that are collected and the summary that is broadcast.
 MAX_RANGES = 50_000
 
-# A sketch grows with the number of ranges. Beyond the first number it is fed only so many positions per range.
+# A sketch grows with the number of ranges. Beyond the first number, so many positions per range are sorted instead.
 MAX_SKETCHED_RANGES = 1000
 POSITIONS_PER_RANGE = 200
 
@@ -45,12 +46,23 @@ def cut_points(rows: DataFrame, position: Column, ranges: int) -> list[float]:
         return []
     positions = rows.select(position.cast("double").alias("position"))
     if ranges > MAX_SKETCHED_RANGES:
-        positions = positions.sample(min(POSITIONS_PER_RANGE * ranges / max(rows.count(), 1), 1.0), seed=0)
-    shares = literal_array([part / ranges for part in range(1, ranges)], "double")
-    points = for_sketching(positions).agg(F.percentile_approx("position", shares, 10 * ranges)).first()[0]
+        return _sampled_cut_points(positions, ranges)
+    sketch = quantile_sketches(positions, {"sketch": F.col("position")}, 10 * ranges)
+    points = sketch.select(quantiles("sketch", [part / ranges for part in range(1, ranges)])).first()[0]
     return sorted(set(points or []))
 
 
+def _sampled_cut_points(positions: DataFrame, ranges: int) -> list[float]:
+    """The cluster sorts a sample and thins it out, so that about ten positions for each range are collected."""
+    count = max(positions.count(), 1)
+    sampled = min(POSITIONS_PER_RANGE * ranges, count)
+    # A sort reads its input twice. The shuffle before it keeps the second reading away from the table.
+    ascending = positions.dropna().sample(sampled / count, seed=0).repartition("position").sort("position")
+    thinned = ascending.where(F.monotonically_increasing_id() % max(sampled // (10 * ranges), 1) == 0)
+    points = thinned.toArrow()["position"].to_pylist()
+    return sorted({points[part * len(points) // ranges] for part in range(1, ranges)}) if points else []
+
+
 def range_number(value: Column, cuts: Sequence[float], data_type: str = "double") -> Column:
     """How many of the ascending cut points are at most the value, by binary search; 0 for null."""
     return _search(value.cast(data_type), literal_array(cuts, data_type), len(cuts)) if cuts else F.lit(0)

@@ -44,9 +44,12 @@ def use_idle_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 else rows
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read rows in no more tasks than a shuffle has, because one task must merge the sketches of them all."""
-    return rows.coalesce(shuffle_width(rows.sparkSession))
+def split_count(rows: DataFrame) -> int:
+    """About how many tasks read a frame's input; as many as a shuffle has if a source does not say its size."""
+    size = input_bytes(rows)
+    if math.isinf(size):
+        return shuffle_width(rows.sparkSession)
+    return math.ceil(size / _settings(rows).filesMaxPartitionBytes())
 
 
 def _settings(rows: DataFrame):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroom.operators.sizing import for_sketching
+from tallyroom.operators.sketches import by_part, quantile_sketches, quantiles, value_count
 from tallyroom.sources.journal import publish
 
 # 2 ** 15 registers give a standard error of 0.6 % in at most 32 KB.
@@ -19,9 +19,12 @@ def write_customer_sketches(lines: DataFrame, output: str) -> DataFrame:
     """Store a HyperLogLog sketch of the customers of each region and year, and return the stored table."""
     # Hashed first, because the sketch would skip an empty id as if it were null.
     customer = F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id"))
-    sketches = for_sketching(lines).groupBy("region", F.year("order_date").alias("year")).agg(
+    parts = by_part(lines, "region", F.year("order_date").alias("year")).agg(
         F.count("*").alias("line_count"), F.hll_sketch_agg(customer, SKETCH_BITS).alias("customers")
     )
+    sketches = parts.groupBy("region", "year").agg(
+        F.sum("line_count").alias("line_count"), F.hll_union_agg("customers").alias("customers")
+    )
     return publish(sketches, output, "customer_sketches")
 
 
@@ -37,11 +40,9 @@ def customers_from_sketches(sketches: DataFrame) -> DataFrame:
 
 def sales_quantiles(lines: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Estimated percentiles of line sales, one row for each category and percentile."""
-    quantiles = F.percentile_approx("sales", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
-    categories = (
-        for_sketching(lines.where(F.isnotnull("sales")))
-        .groupBy("category")
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("spread"))
-    )
-    rows = categories.select("*", F.explode("spread").alias("percentile", "approx_sales"))
-    return rows.select("category", "percentile", "value_count", "approx_sales")
+    priced = lines.where(F.isnotnull("sales"))
+    categories = quantile_sketches(priced, {"sketch": F.col("sales")}, QUANTILE_ACCURACY, keys=["category"])
+    shares = [percentile / 100 for percentile in percentiles]
+    spread = F.map_from_arrays(F.lit(list(percentiles)), quantiles("sketch", shares))
+    rows = categories.select("*", F.explode(spread).alias("percentile", "approx_sales"))
+    return rows.select("category", "percentile", value_count("sketch").alias("value_count"), "approx_sales")
