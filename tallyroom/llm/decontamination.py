@@ -22,7 +22,7 @@ WINDOW_WORDS = 8
 LEAKED_WORDS = 13
 LEAKED_SHARE = 0.8
 
-# A window with fewer words outside its slots would match any list of names or figures.
+# A window with fewer words outside its slots would match any list of names or figures, so it must match literally.
 MIN_FIXED_WORDS = 4
 
 NUMBER_WORDS = (
@@ -43,6 +43,7 @@ _WORD = rf"[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*+|[{UNIT_SIGNS}]"
 
 # In a template each fixed word is its hash, and each slot one of these.
 _NUMBER, _UNIT, _NAME = _SLOTS = (1, 2, 3)
+_TEMPLATES = ("template", "caseless")
 
 # The sieve has at most two to the power of this many rows, of 16 bytes each, whatever the benchmark's size.
 _SIEVE_BITS = 21
@@ -52,9 +53,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     """Add ``contaminated`` and ``n_items``, the number of ``benchmark`` items (``item_id``, ``text``) that leak.
 
     ``item_id``, ``leaked_words`` and ``reparameterised`` describe the largest leak, ties going to the smaller id,
-    and are null for a clean document. An item shorter than a window is matched whole. Items with fewer than
-    ``MIN_FIXED_WORDS`` words besides numbers and units match nothing, null and empty ones among them. Null and
-    empty documents are clean, repeated documents are judged alike, and a repeated item counts once.
+    and are null for a clean document. An item shorter than a window is matched whole. A window with fewer than
+    ``MIN_FIXED_WORDS`` words besides numbers and units is matched word for word. Items without words match nothing.
+    Null and empty documents are clean, repeated documents are judged alike, and a repeated item counts once.
     Texts may be of any length and no rows give no rows. Other columns pass through, unless a result has their name.
     """
     judged = attach(docs, document_key(), _leaks_by_document(docs, benchmark, window_words))
@@ -68,12 +69,14 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     wanted = materialize(_item_windows(benchmark, window_words))
-    widths = [row.width for row in wanted.select("width").distinct().collect()] or [window_words]
+    shapes = wanted.groupBy("width").agg(F.bool_or("literal").alias("literal")).collect()
+    widths = [shape.width for shape in shapes] or [window_words]
+    forms = (*_TEMPLATES, "words") if any(shape.literal for shape in shapes) else _TEMPLATES
     texts = docs.select(document_key().alias("key"), _canonical_forms())
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))))
+    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), forms)
     hits = materialize(_sieved(windows, wanted).select("key", "window", "at", _in_window("words").alias("found")))
     quoted = materialize(_with_quotations(lookup(hits, wanted.select("window").distinct(), "window", "semi")))
-    matches = lookup(quoted.drop("key").distinct(), wanted.drop("width"), "window")
+    matches = lookup(quoted.drop("key").distinct(), wanted.drop("width", "literal"), "window")
     quoters = quoted.select("key", "quotation").distinct()
     return materialize(lookup(quoters, materialize(_leaks_by_quotation(matches)), "quotation").drop("quotation"))
 
@@ -128,11 +131,11 @@ def _canonical_forms() -> Column:
     return F.inline(F.array(let(F.regexp_extract_all(text_of(), F.lit(_WORD), 0), from_spelling)))
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """For each position ``at``, one row for each template with the hash of its ``window`` of ``width`` words."""
+def _windows(texts: DataFrame, forms: tuple[str, ...]) -> DataFrame:
+    """For each position ``at``, one row for each of the forms with the hash of its ``window`` of ``width`` words."""
     last = F.size("words") - F.col("width") + 1
     placed = texts.withColumn("at", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    return placed.withColumn("window", F.explode(F.array(_window_hash("template"), _window_hash("caseless"))))
+    return placed.withColumn("window", F.explode(F.array(*map(_window_hash, forms))))
 
 
 def _in_window(name: str) -> Column:
@@ -144,18 +147,23 @@ def _window_hash(name: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The windows of each distinct item. One that is listed under several ids goes by the smallest."""
+    """The windows of each distinct item. One that is listed under several ids goes by the smallest.
+
+    A window with too few fixed words is ``literal``: its hash is that of its words, not of a template.
+    """
     listed = benchmark.select("item_id", _canonical_forms()).distinct()
     texts = listed.groupBy("words", "template", "caseless").agg(
         F.min("item_id").alias("item_id"), F.count("*").alias("n_ids")
     )
     item = F.struct("item_id", "n_ids", F.xxhash64("words").alias("wording"), F.size("words").alias("n_words"))
-    windows = _windows(texts.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
+    sized = texts.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
+    windows = _windows(sized.where(F.col("width") > 0), _TEMPLATES)
     is_caseless = F.col("window") == _window_hash("caseless")
     codes = F.when(is_caseless, _in_window("caseless")).otherwise(_in_window("template"))
-    telling = windows.where(F.size(F.filter(codes, lambda code: ~code.isin(*_SLOTS))) >= MIN_FIXED_WORDS)
-    return telling.select(
-        "window",
+    literal = F.size(F.filter(codes, lambda code: ~code.isin(*_SLOTS))) < MIN_FIXED_WORDS
+    return windows.withColumn("literal", literal).select(
+        F.when(F.col("literal"), _window_hash("words")).otherwise(F.col("window")).alias("window"),
+        "literal",
         "width",
         item.alias("item"),
         F.col("at").alias("item_at"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyroom.llm.decontamination import find_leaks
+from tallyroom.llm.decontamination import find_leaks, remove_contaminated
 from tests.llm.corpus import numbered, prose
 from tests.support import assert_same_rows, frame
 
@@ -74,3 +74,19 @@ def test_documents_and_items_that_share_an_instruction_are_all_judged(spark, as_
 
 def test_an_item_shorter_than_a_window_is_matched_whole(verdicts):
     assert (verdicts["short"].item_id, verdicts["short"].leaked_words) == (8, 6)
+
+
+def test_a_copy_of_an_item_with_few_fixed_words_is_caught_whole(spark):
+    items = [
+        "What is the median of 12, 15, 18, 21, 24, 27, 30, 33, 36 and 39?",
+        "Add 3 kg, 12 kg and 7 kg, then subtract 5 kg, 2 kg and 1 kg.",
+        "2 3 5 7 11 13 17 19 23 29",
+        "Factorise 8051 completely",
+    ]
+    clean = ["40 41 42 43 44 45 46 47 48 and 49", "Factorise 77 completely", "", None]
+    docs = numbered(spark, [*(f"{prose(1, 30)} {item.upper()} {prose(2, 30)}" for item in items), *clean])
+    benchmark = frame(spark, BENCHMARK, list(enumerate([*items, "?", None])))
+    copies = [(n, n, len(item.split()), False) for n, item in enumerate(items)]
+    judged = find_leaks(docs, benchmark).where("contaminated")
+    assert_same_rows(judged.select("doc_id", "item_id", "leaked_words", "reparameterised"), copies)
+    assert_same_rows(remove_contaminated(docs, benchmark).select("text"), list(zip(clean)))
