@@ -1,8 +1,9 @@
-"""Judging each capture of a crawl by the block and allow lists as they stood on the day it was fetched.
+"""Judging each capture of a crawl by the block and allow lists as they stood when it was fetched.
 
 A list is a log of dated entries: ``list_name``, ``pattern``, ``action``, ``listed_on`` and ``expires_on``.
 A pattern is a host, which covers its subdomains, with an optional path, which covers everything below it.
 The action is ``block``, ``allow``, or ``remove`` to take the pattern off that list.
+Entries may have a time of day. A plain date means the start of that day in the session's time zone.
 """
 
 from datetime import date
@@ -15,56 +16,54 @@ from tallyroom.llm.urls import host_labels, host_of, path_segments
 from tallyroom.operators.joins import lookup, union_all
 from tallyroom.sources.scratch import materialize
 
-# Of a list's entries for one pattern on one day, the last of these wins.
+# Of a list's entries for one pattern at one moment, the last of these wins.
 ACTIONS = ("remove", "allow", "block")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """The days ``valid_from`` (inclusive) to ``valid_to`` (exclusive, null if open) on which each entry holds.
+    """The time from ``valid_from`` (inclusive) to ``valid_to`` (exclusive, null if open) in which each entry holds.
 
     An entry holds until it expires or its list has a later entry for the pattern. Entries without a date, a host
-    or a known action are ignored. Between entries of one day the strictest wins, and then the longest-lived.
+    or a known action are ignored. Between entries of one moment the strictest wins, and then the longest-lived.
+    The bounds are dates if both columns of the entries are, and timestamps otherwise.
     """
-    pattern = F.col("pattern")
+    pattern, time_type = F.col("pattern"), _time_type(entries, "listed_on", "expires_on")
+    never = F.lit(date.max).cast(time_type)
     usable = entries.where(F.col("action").isin(*ACTIONS) & F.isnotnull("listed_on") & (host_of(pattern) != ""))
     claim = F.struct(
         F.array_position(F.lit(list(ACTIONS)), F.col("action")),
-        F.coalesce(F.col("expires_on").cast("date"), F.lit(date.max)).alias("expires_on"),
+        F.coalesce(F.col("expires_on").cast(time_type), never).alias("expires_on"),
         "action",
     )
-    # One row a day is left for a pattern, so that its window is bounded however often it was listed.
-    daily = usable.groupBy(
+    winners = usable.groupBy(
         "list_name",
         _address(host_labels(pattern), path_segments(pattern)).alias("pattern"),
-        F.col("listed_on").cast("date").alias("valid_from"),
+        F.col("listed_on").cast(time_type).alias("valid_from"),
     ).agg(F.max(claim).alias("claim"))
-    superseded_on = F.lead("valid_from").over(Window.partitionBy("list_name", "pattern").orderBy("valid_from"))
-    valid_to = F.nullif(F.least("claim.expires_on", superseded_on), F.lit(date.max))
-    intervals = daily.select("list_name", "pattern", "claim.action", "valid_from", valid_to.alias("valid_to"))
+    history = _with_nearest(winners, "superseded_on", "valid_from", "valid_from", later=True)
+    valid_to = F.nullif(F.least("claim.expires_on", "superseded_on"), never)
+    intervals = history.select("list_name", "pattern", "claim.action", "valid_from", valid_to.alias("valid_to"))
     return intervals.where((F.col("action") != "remove") & _holds_on(F.col("valid_from")))
 
 
 def intervals_as_of(asked: DataFrame, intervals: DataFrame) -> DataFrame:
-    """An as-of join: for each distinct ``pattern`` and ``day`` asked about, each list's interval that holds then.
+    """An as-of join: for each distinct ``pattern`` and ``moment`` asked about, each list's interval that holds then.
 
-    Questions and intervals share one timeline for each list and pattern, with at most two rows a day, on which a
+    Questions and intervals share one timeline for each list and pattern, with at most two rows a moment, on which a
     question takes the interval before it. So the cost is the sum of visits and history, not their product.
     """
     lists = intervals.select("pattern", "list_name").distinct()
-    questions = asked.select("pattern", "day").distinct().join(lists, "pattern")
+    questions = asked.select("pattern", "moment").distinct().join(lists, "pattern")
     interval = F.struct(*intervals.columns).alias("interval")
-    starts = intervals.select("pattern", "list_name", F.col("valid_from").alias("day"), interval)
-    is_question = F.isnull("interval")
-    timeline = Window.partitionBy("pattern", "list_name").orderBy("day", is_question)
-    latest = F.last("interval", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
-    answered = union_all([starts, questions]).withColumn("latest", latest).where(is_question)
-    return answered.select("day", "latest.*").where(_holds_on(F.col("day")))
+    starts = intervals.select("pattern", "list_name", F.col("valid_from").alias("moment"), interval)
+    answered = _with_nearest(union_all([starts, questions]), "latest", "interval", "moment").where(F.isnull("interval"))
+    return answered.select("moment", "latest.*").where(_holds_on(F.col("moment")))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked`` to each capture (``url``, ``fetched_at``), and the validity interval that decided it.
 
-    Of the entries that hold on the day of the fetch, in the session's time zone, the one with the longest host
+    Of the entries that hold at the time of the fetch, in the session's time zone, the one with the longest host
     decides, then the one with the longest path, then a block before an allow, then the first list by name.
     A capture that no entry covers, or that has no URL or no fetch time, is not blocked and has a null interval.
     Every input row gives one output row, so repeated rows stay and no rows give none. URLs may be of any length.
@@ -79,12 +78,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     visit = F.struct(
         F.reverse(F.slice(F.reverse(host_labels(url)), 1, max(host_depths, default=0))).alias("labels"),
         F.slice(path_segments(url), 1, max(path_depths, default=0)).alias("segments"),
-        F.to_date("fetched_at").alias("day"),
+        # Lists of plain dates change only at midnight, so there the day of a fetch tells as much as its time.
+        F.col("fetched_at").cast(_time_type(intervals, "valid_from")).alias("moment"),
     )
     visits = captures.select(visit.alias("key")).distinct()
     covering = _covering_patterns(F.col("key"), host_depths, path_depths)
-    probes = materialize(visits.select("key", "key.day", F.explode(covering).alias("pattern")))
-    probe = F.struct("pattern", "day").alias("probe")
+    probes = materialize(visits.select("key", "key.moment", F.explode(covering).alias("pattern")))
+    probe = F.struct("pattern", "moment").alias("probe")
     holding = materialize(intervals_as_of(probes, intervals).select(probe, *intervals.columns))
     active = lookup(probes.select("key", probe), holding, "probe")
     precedence = F.struct(-host_depth, -path_depth, F.col("action") != "block", "list_name")
@@ -93,8 +93,36 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judged.withColumn("blocked", F.col("action").eqNullSafe("block"))
 
 
-def _holds_on(day: Column) -> Column:
-    return (F.col("valid_from") <= day) & (F.isnull("valid_to") | (day < F.col("valid_to")))
+def _time_type(rows: DataFrame, *columns: str) -> str:
+    """The type that holds the times in some columns without loss."""
+    finer = {kind for _, kind in rows.select(*columns).dtypes} - {"date", "void"}
+    if not finer:
+        return "date"
+    return "timestamp_ntz" if finer == {"timestamp_ntz"} else "timestamp"
+
+
+def _with_nearest(rows: DataFrame, name: str, value: str, time: str, later: bool = False) -> DataFrame:
+    """Add the nearest non-null ``value`` of an earlier, or a ``later``, row of the same list and pattern.
+
+    A row without a value also sees that of its own moment. Timestamps are ordered day by day, with a carry between
+    days, so a window holds either one day of a pattern or at most two rows for each of its days.
+    """
+    direction, closing = (F.desc, F.min_by) if later else (F.asc, F.max_by)
+
+    def nearest(by: str, *within: str) -> Column:
+        timeline = Window.partitionBy(*within).orderBy(direction(by), F.isnull(value))
+        return F.last(value, ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+
+    if _time_type(rows, time) == "date":
+        return rows.withColumn(name, nearest(time, "list_name", "pattern"))
+    dated = materialize(rows).withColumn("day", F.struct("list_name", "pattern", F.to_date(time).alias("date")))
+    days = dated.groupBy("day").agg(closing(value, F.when(F.isnotnull(value), F.col(time))).alias(value))
+    carries = days.select("day", nearest("day.date", "day.list_name", "day.pattern").alias("carry"))
+    return dated.join(carries, "day").withColumn(name, F.coalesce(nearest(time, "day"), "carry")).drop("day", "carry")
+
+
+def _holds_on(moment: Column) -> Column:
+    return (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (moment < F.col("valid_to")))
 
 
 def _address(labels: Column, segments: Column) -> Column:

@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyroom.llm.url_lists import ACTIONS, judge_captures, validity_intervals
@@ -92,3 +93,33 @@ def test_either_side_may_be_empty(spark):
     entries = frame(spark, ENTRIES, [("a", "a", "block", day(1), None)])
     assert [row.blocked for row in judge_captures(captures, entries.limit(0)).collect()] == [False]
     assert judge_captures(captures.limit(0), entries).isEmpty()
+
+
+@pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz", "string"])
+def test_times_of_day_decide_within_a_day_and_carry_over(spark, time_type):
+    log = [
+        ("block", "2024-01-01 09:00:00", None),
+        ("remove", "2024-01-01 15:00:00", None),
+        ("allow", "2024-01-03 06:00:00", None),
+        ("block", "2024-01-03 20:00:00", None),
+        ("block", "2024-01-07 10:00:00", "2024-01-07 12:30:00"),
+        ("remove", "2024-01-07 18:00:00", None),
+    ]
+    verdicts = [
+        ("2024-01-01 08:00:00", False, None),
+        ("2024-01-01 09:00:00", True, "2024-01-01 15:00:00"),
+        ("2024-01-01 15:00:00", False, None),
+        ("2024-01-02 12:00:00", False, None),
+        ("2024-01-03 19:59:59", False, "2024-01-03 20:00:00"),
+        ("2024-01-05 12:00:00", True, "2024-01-07 10:00:00"),
+        ("2024-01-07 09:00:00", True, "2024-01-07 10:00:00"),
+        ("2024-01-07 12:29:59", True, "2024-01-07 12:30:00"),
+        ("2024-01-07 12:30:00", False, None),
+    ]
+    entries = frame(spark, ENTRIES.replace("date", "string"), [(None, "bad.example", *entry) for entry in log])
+    captures = frame(spark, CAPTURES.replace("date", "string"), [("bad.example/a", row[0]) for row in verdicts])
+    judged = judge_captures(
+        captures.withColumn("fetched_at", F.col("fetched_at").cast(time_type)),
+        entries.withColumns({name: F.col(name).cast(time_type) for name in ("listed_on", "expires_on")}),
+    )
+    assert_same_rows(judged.selectExpr("string(fetched_at)", "blocked", "string(valid_to)"), verdicts)
