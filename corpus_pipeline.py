@@ -47,9 +47,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-level BPE ids of each document; none for a null or empty text."""
-    encoded = encode_documents(docs, vocabulary_file(BYTE_VOCABULARY))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """The byte-level BPE ids of each document, none for a null or empty text, and a digest of what they decode to."""
+    encoded = encode_documents(docs, vocabulary_file(BYTE_VOCABULARY), round_trip=True)
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyroom.llm.tables import DOCUMENTS
 from tallyroom.sources.tables import read_table
-from tests.llm.brute_force import byte_pair_encoding
-from tests.llm.corpus import AWKWARD_DOCUMENTS, QUESTION, prose, write_corpus
+from tests.llm.brute_force import byte_pair_encoding, digest
+from tests.llm.corpus import AWKWARD_DOCUMENTS, QUESTION, documents_in, prose, write_corpus
+from tests.support import assert_same_rows
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -36,3 +37,9 @@ def test_each_stage_takes_awkward_rows_and_clashing_columns(spark, awkward_corpu
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_the_last_stage_decodes_its_ids_to_the_text(spark, awkward_corpus):
+    encoded = corpus_pipeline.encode_tokens(spark, read_table(spark, awkward_corpus, DOCUMENTS), awkward_corpus)
+    expected = [(doc_id, digest(text or "")) for doc_id, text in documents_in(awkward_corpus)]
+    assert_same_rows(encoded.select("doc_id", "decoded_sha256"), expected)
