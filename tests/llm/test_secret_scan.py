@@ -80,3 +80,19 @@ def test_overlapping_secrets_are_redacted_as_one(spark):
     }
     found = sorted(redact_secrets(numbered(spark, list(redacted)), "#").collect())
     assert [row.text for row in found] == list(redacted.values())
+
+
+def test_a_key_is_found_in_a_run_that_no_encoding_holds(spark):
+    rng = random.Random(3)
+    halves = ["".join(rng.choices(ALPHABETS[6], k=24)) for _ in range(4)]
+    url_safe, padless = "_".join(halves[:2]), "+".join(halves[2:])
+    path = "usr/share/doc/python3/examples/tests/api/webhooks/123/"
+    name = "the_name_of_the_service_account_for_the_nightly_backup-"
+    cases = [(f"é {path}", url_safe, ""), (name, padless, "."), ("a-b/", halves[0], f"/{path}")]
+    # Read as base 64, the key's second half goes on to the slash. Both readings make one span.
+    cases.append((path, f"{url_safe}/", " é"))
+    texts = [*map("".join, cases), f"{path}{name}2"]
+    spans = [[("random", len(before), len(before + key))] for before, key, _ in cases]
+    assert secrets_of(spark, texts) == [*spans, []]
+    redacted = [row.text for row in sorted(redact_secrets(numbered(spark, texts), "#").collect())]
+    assert redacted == [*(f"{before}#{after}" for before, _, after in cases), texts[-1]]
