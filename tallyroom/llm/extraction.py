@@ -1,9 +1,12 @@
 """Extracting the articles of web pages with wrappers that are induced from each host's own pages.
 
 A host's pages are dealt by hash into cohorts of a bounded size, and each cohort induces a wrapper and is read with it.
-So every page takes part, the pages are shuffled once, and a host of any size is spread over as many tasks as it needs.
+So every page takes part, and a host of any size is spread over as many tasks as it needs. A host of several cohorts
+is read twice: first to count over all its articles which texts are template and which slots rotate.
 """
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from tallyroom.functions.names import quoted
 from tallyroom.llm.columns import text_of, unicode_of
-from tallyroom.llm.page_tree import parse_page
+from tallyroom.llm.page_tree import Page, parse_page
 from tallyroom.llm.tasks import ship_library
 from tallyroom.llm.urls import host_of
-from tallyroom.llm.wrapper import Wrapper
+from tallyroom.llm.wrapper import TEMPLATE_SHARE_OF_SITE, Tally, Wrapper
 from tallyroom.operators.joins import lookup
 from tallyroom.sources.scratch import materialize
 
@@ -54,17 +57,57 @@ def _read_in_cohorts(keyed: DataFrame, large_hosts: DataFrame) -> DataFrame:
     cohort = F.pmod(F.xxhash64("key"), F.coalesce("cohorts", F.lit(1)))
     dealt = lookup(keyed, large_hosts, "host", "left").withColumns({"cohort": cohort, "html": unicode_of("html")})
     schema = StructType([keyed.schema["key"], keyed.schema["page"]]).add("text", "string")
-    return dealt.groupBy("host", "cohort").applyInArrow(_read_cohort, schema)
+    if large_hosts.isEmpty():
+        return dealt.groupBy("host").applyInArrow(lambda pages: _read_cohort(pages, pa.table({})), schema)
+    divided = dealt.where(F.isnotnull("cohorts")).select("host", "cohort", "html").groupBy("host", "cohort")
+    uses = divided.applyInArrow(_list_uses, "host string, cohort bigint, path bigint, text bigint, article bigint")
+    tallies = _host_tallies(materialize(uses)).groupBy("host", "cohort")
+    return dealt.groupBy("host", "cohort").cogroup(tallies).applyInArrow(_read_cohort, schema)
 
 
-def articles_of(documents: list[str]) -> list[str]:
-    """The article of each of some pages from one site. Their order makes no difference."""
-    parsed = {html: parse_page(html) for html in sorted(set(documents))}
-    wrapper = Wrapper(list(parsed.values()))
+def _host_tallies(uses: DataFrame) -> DataFrame:
+    """For each slot ``path`` of each cohort, the ``tally`` over its whole host, in which an article counts once."""
+    articles, slot = F.count_distinct("article"), F.struct("host", "path").alias("slot")
+    hosts = materialize(uses.groupBy("host").agg(articles.alias("site_articles")))
+    texts = lookup(uses.groupBy("host", "path", "text").agg(articles.alias("count")), hosts, "host", keys_from=uses)
+    may_be_template = F.col("count") >= TEMPLATE_SHARE_OF_SITE * F.col("site_articles")
+    slots = texts.groupBy(slot, "site_articles").agg(
+        F.count("*").alias("variety"),
+        F.sum("count").alias("uses"),
+        F.map_from_entries(F.collect_list(F.when(may_be_template, F.struct("text", "count")))).alias("texts"),
+    )
+    tallies = materialize(slots.join(uses.groupBy(slot).agg(articles.alias("articles")), "slot"))
+    wanted = materialize(uses.select(slot, "cohort").distinct())
+    tally = F.struct("site_articles", "articles", "variety", "uses").alias("tally")
+    return lookup(wanted, tallies, "slot").select("slot.*", "cohort", tally, "texts")
+
+
+def articles_of(documents: list[str], tallies: Mapping[int, Tally] | None = None) -> list[str]:
+    """The article of each of some pages from one site. Their order makes no difference.
+
+    If the site has more pages than these, ``tallies`` are those of all of them, by slot path.
+    """
+    parsed, wrapper = _induce(documents)
+    if tallies:
+        wrapper.adopt(tallies)
     texts = {html: "\n".join(wrapper.article(page)) for html, page in parsed.items()}
     return [texts[html] for html in documents]
 
 
-def _read_cohort(cohort: pa.Table) -> pa.Table:
-    texts = pa.array(articles_of(cohort["html"].to_pylist()), pa.string())
+def _induce(documents: list[str]) -> tuple[dict[str, Page], Wrapper]:
+    parsed = {html: parse_page(html) for html in sorted(set(documents))}
+    return parsed, Wrapper(list(parsed.values()))
+
+
+def _list_uses(cohort: pa.Table) -> pa.Table:
+    _, wrapper = _induce(cohort["html"].to_pylist())
+    uses = wrapper.uses()
+    hashes = (pa.array([use[at] for use in uses], pa.int64()) for at in range(3))
+    keys = (pa.repeat(cohort[name][0], len(uses)) for name in ("host", "cohort"))
+    return pa.table([*keys, *hashes], ["host", "cohort", "path", "text", "article"])
+
+
+def _read_cohort(cohort: pa.Table, slots: pa.Table) -> pa.Table:
+    tallies = {slot["path"]: Tally(**slot["tally"], texts=dict(slot["texts"])) for slot in slots.to_pylist()}
+    texts = pa.array(articles_of(cohort["html"].to_pylist(), tallies), pa.string())
     return cohort.select(["key", "page"]).append_column("text", texts)

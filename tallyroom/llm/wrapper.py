@@ -5,10 +5,12 @@ of the wrapper then knows what the pages put in it. Text that stays the same is
 are menus, and the rest is content, of which the article is the richest part under the headline.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from xxhash import xxh64_intdigest
+
 from tallyroom.llm.page_tree import CONTAINERS, HEADINGS, Block, Node, Page
 
 # A text is template if it fills its slot on this share of the pages that use the slot, and this share of all pages.
@@ -30,15 +32,27 @@ PARAGRAPHS_OVER_BOXES = 5
 MIN_HEADED_SHARE = 0.2
 
 
+@dataclass(slots=True)
+class Tally:
+    """The ``articles`` that fill a slot, the ``variety`` of their texts there, and their ``uses`` of them in all.
+
+    ``texts`` has the uses of each text by its hash. Those too rare on the site to be template may be left out.
+    """
+
+    site_articles: int = 0
+    articles: int = 0
+    variety: int = 0
+    uses: int = 0
+    texts: Mapping[int, int] = field(default_factory=dict)
+
+
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A place in the wrapper. It counts the distinct pages that fill it, and their ``uses`` of each text and in all."""
+    """A place in the wrapper, and what the pages put in it."""
 
     label: str
     children: list["Slot"] = field(default_factory=list)
-    pages: int = 0
-    texts: Counter = field(default_factory=Counter)
-    uses: int = 0
+    tally: Tally = field(default_factory=Tally)
     chars: int = 0
     link_chars: int = 0
 
@@ -77,46 +91,63 @@ def match_trees(node: Node, slot: Slot) -> Matching:
 
 
 class Wrapper:
-    """What a set of pages from one site have in common. Pages with the same text count as one."""
+    """What a set of pages from one site have in common. Copies of an article count as one."""
 
     def __init__(self, pages: Sequence[Page]):
         root = Slot("body")
         self._slot_of: dict[Node, Slot] = {}
         for page in pages:
             self._absorb(page.root, root, match_trees(page.root, root))
-        distinct = list({tuple(block.text for block in page.blocks): page for page in pages}.values())
-        for page in distinct:
-            self._count_texts(page)
-        self._template = {slot: _template_texts(slot, len(distinct)) for slot in set(self._slot_of.values())}
-
-        chars, uses = Counter(), Counter()
-        for page in distinct:
-            for holder, size in _prose_by_holder(self._content(page)).items():
-                chars[self._slot_of[holder]] += size
-                uses[self._slot_of[holder]] += 1
-        self._usual_prose = {slot: chars[slot] / uses[slot] for slot in uses}
+        self._pages = list({tuple(block.text for block in page.blocks): page for page in pages}.values())
+        for page in self._pages:
+            self._count_chars(page)
+
+        # Copies are known by headline and body, which takes a first reading in which every page counts.
+        self._article_of = {page: at for at, page in enumerate(self._pages)}
+        self._learn(self._own_tallies())
+        self._article_of = {page: self._identity(page) for page in self._pages}
+        if len(set(self._article_of.values())) < len(self._pages):
+            self._learn(self._own_tallies())
+
+    def uses(self) -> list[tuple[int, int, int]]:
+        """Hashes of the slot's path, the text and the article for each use, to be counted with the site's others."""
+        paths = self._paths()
+        return [(paths[slot], text, article) for slot, uses in self._uses_by_slot().items() for text, article in uses]
+
+    def adopt(self, tallies: Mapping[int, Tally]) -> None:
+        """Judge by the whole site's tallies, given by slot path, instead of those of the wrapper's own pages."""
+        self._learn({slot: tallies[path] for slot, path in self._paths().items() if path in tallies})
 
     def article(self, page: Page) -> list[str]:
         """The blocks of the article on one of the wrapper's pages."""
         content = self._content(page)
-        # Judged by what the site usually puts there, so that a short article still outweighs a long comment.
-        richness = {
-            holder: self._usual_prose.get(self._slot_of[holder], size)
-            for holder, size in _prose_by_holder(content).items()
-        }
-        if not richness:
+        if not (richness := self._richness(content)):
             return [block.text for block in content]
         headline = self._headline(content, richness)
         body, scope = _body_and_scope(headline, richness)
         return [block.text for block in self._without_insets(_main_part(content, headline, body, scope), body)]
 
+    def _identity(self, page: Page) -> int:
+        """A hash of the headline and the body's own prose, which stay when the boxes around them change."""
+        content, blocks = self._content(page), page.blocks
+        if richness := self._richness(content):
+            headline = self._headline(content, richness)
+            body, _ = _body_and_scope(headline, richness)
+            blocks = [block for block in blocks if block is headline or _holder(block.node) is body]
+        return _hash("\n".join(block.text for block in blocks))
+
+    def _richness(self, content: list[Block]) -> dict[Node, float]:
+        """The prose that the site usually puts in each box, so that a short article still outweighs a long comment."""
+        sizes = _prose_by_holder(content)
+        return {holder: self._usual_prose.get(self._slot_of[holder], size) for holder, size in sizes.items()}
+
     def _headline(self, content: list[Block], richness: dict[Node, float]) -> Block | None:
         """The top-level heading that varies most on the site, or else a heading just before the richest text."""
         richest = max(richness, key=richness.get)
         first = next(at for at, block in enumerate(content) if richest in block.node.lineage())
         nearest_first = content[first::-1] + content[first + 1 :]
         if titles := [block for block in nearest_first if block.node.tag == "h1"]:
-            return max(titles, key=lambda block: len(self._slot_of[block.node].texts))
+            return max(titles, key=lambda block: self._slot_of[block.node].tally.variety)
         return content[first - 1] if first and content[first - 1].node.tag in HEADINGS else None
 
     def _without_insets(self, blocks: list[Block], body: Node) -> list[Block]:
@@ -164,16 +195,50 @@ class Wrapper:
             self._absorb(child, merged[-1], inner)
         slot.children = merged + slot.children[taken:]
 
-    def _count_texts(self, page: Page) -> None:
+    def _count_chars(self, page: Page) -> None:
         for block in page.blocks:
             slot = self._slot_of[block.node]
             slot.chars += len(block.text)
             slot.link_chars += block.link_chars
-        for node, text in {(block.node, block.text) for block in page.blocks}:
-            self._slot_of[node].texts[text] += 1
-            self._slot_of[node].uses += 1
-        for node in {block.node for block in page.blocks}:
-            self._slot_of[node].pages += 1
+
+    def _uses_by_slot(self) -> dict[Slot, set[tuple[int, int]]]:
+        uses = defaultdict(set)
+        for page, article in self._article_of.items():
+            for block in page.blocks:
+                uses[self._slot_of[block.node]].add((_hash(block.text), article))
+        return uses
+
+    def _own_tallies(self) -> dict[Slot, Tally]:
+        site_articles, tallies = len({article for page, article in self._article_of.items() if page.blocks}), {}
+        for slot, uses in self._uses_by_slot().items():
+            texts = Counter(text for text, _ in uses)
+            tallies[slot] = Tally(site_articles, len({article for _, article in uses}), len(texts), len(uses), texts)
+        return tallies
+
+    def _learn(self, tallies: Mapping[Slot, Tally]) -> None:
+        for slot, tally in tallies.items():
+            slot.tally = tally
+        self._template = {slot: _template_texts(slot) for slot in set(self._slot_of.values())}
+
+        chars, uses = Counter(), Counter()
+        for page in self._pages:
+            for holder, size in _prose_by_holder(self._content(page)).items():
+                chars[self._slot_of[holder]] += size
+                uses[self._slot_of[holder]] += 1
+        self._usual_prose = {slot: chars[slot] / uses[slot] for slot in uses}
+
+    def _paths(self) -> dict[Slot, int]:
+        """Name each slot by the path that most pages have to it, so that one page's extra box renames no other."""
+        path_of, votes = {None: 0}, defaultdict(Counter)
+        for node, slot in self._slot_of.items():
+            path_of[node] = _hash(f"{path_of[node.parent]} {node.alike().index(node)} {node.label}")
+            votes[slot][path_of[node]] += 1
+        paths, taken = {}, Counter()
+        for slot in sorted(votes, key=lambda slot: -votes[slot].total()):
+            usual = max(sorted(votes[slot]), key=votes[slot].get)
+            paths[slot] = _hash(f"{usual} {taken[usual]}")
+            taken[usual] += 1
+        return paths
 
     def _content(self, page: Page) -> list[Block]:
         def is_content(block: Block) -> bool:
@@ -181,23 +246,28 @@ class Wrapper:
             is_menu = slot.link_chars > MENU_LINK_SHARE * slot.chars and block.node.tag != "h1"
             # What a page marks as the title or running text of its article stays, however many articles share it.
             is_marked = (_varies(slot) or block.node.tag == "h1") and _holder(block.node).tag == "article"
-            return not is_menu and (is_marked or block.text not in self._template[slot])
+            return not is_menu and (is_marked or _hash(block.text) not in self._template[slot])
 
         return list(filter(is_content, page.blocks))
 
 
-def _template_texts(slot: Slot, site_pages: int) -> set[str]:
-    least = PAGES_AGAINST_COINCIDENCE if _varies(slot) or _tag(slot) == "h1" else 2
-    needed = max(least, TEMPLATE_SHARE_OF_SLOT * slot.pages, TEMPLATE_SHARE_OF_SITE * site_pages)
-    return {text for text, count in slot.texts.items() if count >= needed}
+def _hash(text: str) -> int:
+    """63 bits, which fit a signed column."""
+    return xxh64_intdigest(text.encode(errors="surrogatepass")) >> 1
+
+
+def _template_texts(slot: Slot) -> set[int]:
+    tally, least = slot.tally, PAGES_AGAINST_COINCIDENCE if _varies(slot) or _tag(slot) == "h1" else 2
+    needed = max(least, TEMPLATE_SHARE_OF_SLOT * tally.articles, TEMPLATE_SHARE_OF_SITE * tally.site_articles)
+    return {text for text, count in tally.texts.items() if count >= needed}
 
 
 def _varies(slot: Slot) -> bool:
-    return slot.uses < slot.pages * len(slot.texts)
+    return slot.tally.uses < slot.tally.articles * slot.tally.variety
 
 
 def _rotates(slot: Slot) -> bool:
-    return slot.pages >= PAGES_AGAINST_COINCIDENCE and slot.uses >= ROTATING_USES * len(slot.texts)
+    return slot.tally.articles >= PAGES_AGAINST_COINCIDENCE and slot.tally.uses >= ROTATING_USES * slot.tally.variety
 
 
 def _tag(slot: Slot) -> str:
