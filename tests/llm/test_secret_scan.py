@@ -25,6 +25,11 @@ def test_pattern_spans_equal_a_plain_search(spark):
         assert [span for span in spans if span[0] != "random"] == pattern_secrets(text)
 
 
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark):
+    texts = ['😀 token = "9f86d081884c7d659a2feaa0"', "my_API_KEY:abcdef", "password = 12345"]
+    assert secrets_of(spark, texts) == [[("assign", 2, 35), ("hex", 11, 35)], [("assign", 3, 17)], []]
+
+
 def test_random_keys_are_found_and_structured_tokens_are_not(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(alphabet, k=size)) for alphabet in ALPHABETS[2:] for size in (28, 40, 90) * 10]
