@@ -1,10 +1,10 @@
 """The sales table as a star: customer, place and product dimensions around a table of facts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyroom.functions.csv import STANDARD_CSV, CsvFormat
-from tallyroom.operators.joins import lookup
+from tallyroom.operators.joins import join_dimensions, lookup
 from tallyroom.plans.sales.loading import DELIVERY, new_files, validate_files
 from tallyroom.schemas import ORDER_LINES
 from tallyroom.sources.journal import Entry, Journal
@@ -25,7 +25,8 @@ class SalesStar:
     """A star that only grows. Each run adds its facts and its new dimension rows together, or not at all.
 
     A dimension has one row and key for each combination of its columns; text compares exactly and null equals null.
-    Keys are never changed or reused, but have gaps.
+    Keys are never changed or reused. A member's key is the hash of its columns, so lines get their keys without a
+    shuffle. Only a member whose hash is already taken gets a spare, negative key, which its lines look up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,9 +52,7 @@ class SalesStar:
 
     def lines(self) -> DataFrame:
         """The facts joined to their dimensions."""
-        joined = facts = self.facts()
-        for name, key in zip(DIMENSIONS, _KEYS):
-            joined = lookup(joined, self.dimension(name), key, keys_from=facts)
+        joined = join_dimensions(self.facts(), dict(zip(_KEYS, map(self.dimension, DIMENSIONS))))
         return joined.select("run_no", *_KEYS, *ORDER_LINES.columns)
 
     def _read(self, table: str, *columns: str) -> DataFrame:
@@ -65,17 +64,36 @@ class SalesStar:
         facts = packed
         for name, key in zip(DIMENSIONS, _KEYS):
             members = self.dimension(name).union(added[name]).select(_member(name), key)
-            facts = lookup(facts, members, name, keys_from=packed).drop(name)
+            value = _hashed_key(name)
+            displaced = members.where(F.col(key) != value)
+            if displaced.count():
+                facts = lookup(facts, materialize(displaced), name, "left", keys_from=packed)
+                value = F.coalesce(key, value)
+            facts = facts.withColumn(key, value).drop(name)
         run.write("facts", facts.withColumn("run_no", F.lit(len(self._journal.entries()) + 1)))
 
     def _new_members(self, packed: DataFrame, name: str) -> DataFrame:
-        """Each task numbers its rows in a range of its own. Once they are written, no retry can change the keys."""
+        """The members that a dimension lacks. Each gets its hash, unless a stored or a smaller new one has that key.
+
+        Each task takes spare keys from a range of its own. Once they are written, no retry can change them.
+        """
         known, key = self.dimension(name), f"{name}_key"
-        new = packed.select(name).distinct().join(known.select(_member(name)), name, "anti")
-        first_free = (known.agg(F.max(key)).first()[0] or 0) + 1
-        return new.select((first_free + F.monotonically_increasing_id()).alias(key), f"{name}.*")
+        offered = known.select(_member(name), key).unionByName(packed.select(name), allowMissingColumns=True)
+        members = offered.groupBy(name).agg(F.max(key).alias("stored"))
+        claims = members.withColumn(key, F.coalesce("stored", _hashed_key(name)))
+        turn = F.row_number().over(Window.partitionBy(key).orderBy(F.isnull("stored"), name))
+        new = claims.withColumn("turn", turn).where(F.isnull("stored"))
+        first_spare = min(known.agg(F.min(key)).first()[0] or 0, 0) - 1
+        granted = F.when(F.col("turn") == 1, F.col(key)).otherwise(first_spare - F.monotonically_increasing_id())
+        return new.select(granted.alias(key), f"{name}.*")
 
 
 def _member(name: str) -> Column:
     """A dimension's columns as one struct, in which null equals null."""
     return F.struct(*DIMENSIONS[name]).alias(name)
+
+
+def _hashed_key(name: str) -> Column:
+    """A non-negative hash of the struct from ``_member``. Spark's hash skips nulls, so their places are hashed too."""
+    fields = [F.col(name)[column] for column in DIMENSIONS[name]]
+    return F.shiftrightunsigned(F.xxhash64(*fields, *map(F.isnull, fields)), 1)

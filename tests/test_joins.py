@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroom.operators.joins import lookup, with_any_children
+from tallyroom.operators.joins import join_dimensions, lookup, with_any_children
 from tests.support import assert_same_rows, configured, plan_of
 
 
@@ -59,6 +59,16 @@ def test_a_filtered_table_is_broadcast_if_it_measures_small(spark, orders, kept,
         assert_same_rows(joined, orders.join(table, "customer", "left"))
 
 
+def test_only_a_large_dimension_shuffles_the_facts_and_without_the_columns_of_the_others(spark, orders, customers):
+    facts = orders.withColumn("shop", F.col("order") % 200)
+    shops = spark.range(200).select(F.col("id").alias("shop"), F.hex("id").alias("address"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = join_dimensions(facts, {"shop": shops, "customer": customers})
+        shuffles = [step for step in plan_of(joined).split("\n\n") if "hashpartitioning" in step]
+        assert len(shuffles) == 2 and not any("address" in step for step in shuffles)
+        assert_same_rows(joined, facts.join(shops, "shop").join(customers, "customer").select(joined.columns))
+
+
 def test_exact_copies_of_one_row_are_spread_too(spark, customers, as_if_large):
     copies = spark.range(200_000, numPartitions=200).selectExpr("if(id % 3 = 0, 7, id % 1000) AS customer")
     joined = lookup(copies, customers, "customer")

@@ -1,5 +1,9 @@
 """Auditing the sales table and splitting it into a star. The lines written here are made up."""
 
+from unittest.mock import patch
+
+from pyspark.sql import functions as F
+
 from tallyroom.plans.sales.audit import audit_lines
 from tallyroom.plans.sales.queries import build_sales_star
 from tallyroom.plans.sales.sql import LOAD_SALES_FILES
@@ -7,9 +11,9 @@ from tallyroom.plans.sales.star import DIMENSIONS, SalesStar
 from tallyroom.schemas import ORDER_LINES
 from tallyroom.sources.csv_files import LINE_SCHEMA
 from tallyroom.sources.csv_strict import check_lines
-from tallyroom.sources.journal import Journal
+from tallyroom.sources.journal import Entry, Journal
 from tests.awkward import deliver, sales_line
-from tests.support import assert_matches_sql, assert_same_rows, frame, stopping_before_finish
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, stopping_before_finish
 
 
 def typed(spark, *lines: bytes):
@@ -52,3 +56,27 @@ def test_a_delivery_keeps_earlier_keys_and_counts_once(spark, tmp_path):
     assert earlier == first
     assert (later.run_no, later.place_key, later.product_key) == (2, first.place_key, first.product_key)
     assert later.customer_key != first.customer_key
+
+
+def test_facts_get_their_keys_without_a_shuffle(spark, tmp_path, as_if_large):
+    lines = typed(spark, sales_line(city="", state="Ohio"), sales_line(city="Ohio", state=""))
+    with patch.object(Entry, "write", autospec=True, side_effect=Entry.write) as write:
+        SalesStar(spark, str(tmp_path)).start_from(lines)
+    written = dict(call.args[1:] for call in write.call_args_list)
+    assert "Exchange" not in plan_of(written["facts"])
+
+
+def test_members_with_one_hash_get_lasting_keys_of_their_own(spark, tmp_path):
+    star, inbox = SalesStar(spark, str(tmp_path / "star")), tmp_path / "inbox"
+    runs = ["CDD", "ABCD", "ABDE"]
+    with patch("tallyroom.plans.sales.star._hashed_key", return_value=F.lit(7).cast("bigint")):
+        star.start_from(typed(spark, *(sales_line(customer_name=name) for name in runs[0])))
+        deliver(inbox, 1, *(sales_line(customer_name=name) for name in runs[1]))
+        star.add_delivery(str(inbox))
+    # By now no stored key is its member's hash, as in a star whose keys were counted.
+    deliver(inbox, 2, *(sales_line(customer_name=name) for name in runs[2]))
+    star.add_delivery(str(inbox))
+
+    rows = star.lines().select("run_no", "customer_name", "customer_key").collect()
+    assert_same_rows([row[:2] for row in rows], [(run, name) for run, names in enumerate(runs, 1) for name in names])
+    assert len({row[1:] for row in rows}) == len({row.customer_key for row in rows}) == 5
